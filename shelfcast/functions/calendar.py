@@ -7,6 +7,7 @@ several of which move with the weekday. The two are deliberately kept apart.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ US_FLOATING_HOLIDAYS = {
     "columbus_day": (10, 8, MONDAY),
     "thanksgiving": (11, 22, THURSDAY),
 }
-US_FIRST_YEAR = {"juneteenth": 2021}
+JUNETEENTH_SINCE = 2021
 
 
 def _month_day(day: Column) -> Column:
@@ -61,14 +62,17 @@ def calendar_features(day: Column) -> dict[str, Column]:
 
 def us_holiday(day: Column) -> Column:
     """The name of the US federal holiday on that day, else null. Dates are not moved off weekends."""
-    month_day, weekday = _month_day(day), F.dayofweek(day)
-    rules = {name: month_day == month * 100 + on for name, (month, on) in US_DATED_HOLIDAYS.items()}
-    for name, (month, earliest, on_weekday) in US_FLOATING_HOLIDAYS.items():
-        start = month * 100 + earliest
-        rules[name] = month_day.between(start, start + 6) & (weekday == on_weekday)
-    for name, year in US_FIRST_YEAR.items():
-        rules[name] &= F.year(day) >= year
-    return F.coalesce(*(F.when(rule, name) for name, rule in rules.items()))
+    names = {
+        **{(month, on, weekday): name for name, (month, on) in US_DATED_HOLIDAYS.items() for weekday in WEEKDAYS},
+        **{
+            (month, on, weekday): name
+            for name, (month, earliest, weekday) in US_FLOATING_HOLIDAYS.items()
+            for on in range(earliest, earliest + 7)
+        },
+    }
+    entries = ", ".join(f"{month}{on:02}{weekday}, '{name}'" for (month, on, weekday), name in names.items())
+    name = F.try_element_at(F.expr(f"map({entries})"), _month_day(day) * 10 + F.dayofweek(day))
+    return F.when((name != "juneteenth") | (day >= date(JUNETEENTH_SINCE, 1, 1)), name)
 
 
 def each_day(first: Column, last: Column) -> Column:

@@ -30,3 +30,8 @@ def so_far(keys: Sequence[str]) -> WindowSpec:
 def whole_series(keys: Sequence[str]) -> WindowSpec:
     """All rows of the series; Spark evaluates such an aggregate once per series."""
     return by_date(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def days_between(keys: Sequence[str], first: int, last: int, gapless: bool = False) -> WindowSpec:
+    """The rows from ``first`` to ``last`` calendar days away. Counting rows is cheaper where there are no gaps."""
+    return by_date(keys).rowsBetween(first, last) if gapless else by_date(keys).rangeBetween(first, last)

@@ -40,9 +40,9 @@ def _level_test(values: np.ndarray) -> tuple[bool, float]:
 
 
 def _lags(values: np.ndarray, count: int) -> np.ndarray:
-    """Along a new last axis, the ``count`` values before each one; zero before the start."""
+    """Each series as ``count`` rows, delayed by 1 to ``count`` days and zero before its start."""
     padded = np.concatenate([np.zeros((*values.shape[:-1], count)), values[..., :-1]], axis=-1)
-    return sliding_window_view(padded, count, axis=-1)[..., ::-1]
+    return sliding_window_view(padded, values.shape[-1], axis=-1)[..., ::-1, :]
 
 
 def _inside_unit_circle(coefficients: np.ndarray) -> np.ndarray:
@@ -62,15 +62,14 @@ def _fit_candidates(centred: np.ndarray, order: int) -> tuple[np.ndarray, np.nda
     used = (np.arange(order) < np.array(candidate_orders(order))[..., None]).reshape(-1, 2 * order)
     ridge = 1e-6 * (centred @ centred)
 
-    def regress(design: np.ndarray, target: np.ndarray) -> np.ndarray:
-        transposed = np.swapaxes(design, -1, -2)
-        gram = (transposed @ design) * used[:, :, None] * used[:, None, :] + ridge * np.eye(2 * order)
-        return np.linalg.solve(gram, (transposed @ target[..., None]) * used[..., None])[..., 0]
+    def regress(rows: np.ndarray, target: np.ndarray) -> np.ndarray:
+        gram = (rows @ np.swapaxes(rows, -1, -2)) * used[:, :, None] * used[:, None, :] + ridge * np.eye(2 * order)
+        return np.linalg.solve(gram, (rows @ target[..., None]) * used[..., None])[..., 0]
 
     # The error recursion divides by the MA polynomial, which an FFT does without a loop over days.
     # Damping the series first makes the FFT's wrap-around negligible.
-    size = 1 << (3 * n // 2).bit_length()
-    rate = 1e-9 ** (1 / size)
+    size = min(base << (n // base).bit_length() for base in (4, 5, 6))
+    rate = 1e-8 ** (1 / size)
     damping = rate ** np.arange(n)
     spectrum = np.fft.rfft(centred * damping, size)
     shifts = np.cumprod([rate * np.exp(-2j * np.pi * np.fft.rfftfreq(size))] * order, axis=0)
@@ -83,13 +82,13 @@ def _fit_candidates(centred: np.ndarray, order: int) -> tuple[np.ndarray, np.nda
         return inverse_ma, inverse_ma * (1 - coefficients[:, :order] @ shifts)
 
     past = np.ascontiguousarray(_lags(centred, min(int(np.log(n) ** 2), n // 4)))
-    shocks = centred - past @ np.linalg.solve(past.T @ past + ridge * np.eye(past.shape[1]), past.T @ centred)
-    first = _inside_unit_circle(regress(np.hstack([_lags(centred, order), _lags(shocks, order)]), centred))
+    shocks = centred - np.linalg.solve(past @ past.T + ridge * np.eye(len(past)), past @ centred) @ past
+    first = _inside_unit_circle(regress(np.vstack([_lags(centred, order), _lags(shocks, order)]), centred))
 
     inverse_ma, whitening = responses(first)
     first_errors = filtered(whitening)
-    slopes = np.concatenate([_lags(filtered(inverse_ma), order), _lags(filtered(whitening * inverse_ma), order)], axis=-1)
-    second = _inside_unit_circle(first + regress(slopes[:, order:], first_errors[:, order:]))
+    slopes = _lags(np.stack([filtered(inverse_ma), filtered(whitening * inverse_ma)], axis=1), order)
+    second = _inside_unit_circle(first + regress(slopes.reshape(-1, 2 * order, n), first_errors))
     second_errors = filtered(responses(second)[1])
 
     improved = (second_errors[:, order:] ** 2 - first_errors[:, order:] ** 2).sum(axis=1, keepdims=True) < 0

@@ -14,10 +14,10 @@ from shelfcast.functions.values import array_sum, or_zero
 from shelfcast.functions.windows import day_number
 from shelfcast.models.arima.orders import candidate_orders, search
 from shelfcast.operators.cleaning import adjust_step_changes, clean_spikes_and_dips
-from shelfcast.operators.decomposition import YEARLY_HARMONICS, decompose
-from shelfcast.operators.holidays import weekday_baseline, with_events
+from shelfcast.operators.decomposition import YEARLY_HARMONICS, with_seasons
+from shelfcast.operators.holidays import with_baseline, with_events
 from shelfcast.operators.relational import named
-from shelfcast.operators.series import regularize
+from shelfcast.operators.series import regularize, spread
 from shelfcast.settings import SERIES
 
 FITTED, FALLBACK = "fitted", "fallback"
@@ -74,21 +74,22 @@ def event_effect(events: Column) -> Column:
 def _prepare(daily: DataFrame, keys: Sequence[str], options: ArimaOptions, calendar: DataFrame | None) -> DataFrame:
     """Reduce ``units`` to what ARIMA has to explain. Holidays go first, or they would pass for spikes."""
     units = F.col("units")
-    days = with_special_days(regularize(daily.select(*keys, "sale_date", day_number(), "units"), keys), calendar)
+    values = spread(daily.select(*keys, "sale_date", "units"), keys).select("*", day_number())
+    days = with_special_days(regularize(values, keys), calendar)
     if not options.us_holidays:
         days = days.withColumn("holiday", F.lit(None).cast("string"))
     is_special = F.col("holiday").isNotNull() | (F.size("events") > 0)
-    lift = F.when(is_special, units - weekday_baseline(is_special, keys))
+    lift = F.when(is_special, units - F.col("baseline"))
     special_day = F.when(F.col("observed") & F.col("lift").isNotNull(), F.struct("day", "holiday", "events", "lift"))
-    days = days.withColumn("lift", lift).withColumns(
-        {"special_day": special_day, "units": units - or_zero(F.col("lift")), "spike": F.lit(0.0)}
-    )
+    days = with_baseline(days, is_special, keys, gapless=True).withColumn("lift", lift)
+    days = days.withColumns({"special_day": special_day, "units": units - or_zero(F.col("lift")), "spike": F.lit(0.0)})
     if options.clean_spikes:
-        days = clean_spikes_and_dips(days, keys).withColumns({"spike": units - F.col("cleaned"), "units": F.col("cleaned")})
+        days = clean_spikes_and_dips(days, keys, gapless=True)
+        days = days.withColumns({"spike": units - F.col("cleaned"), "units": F.col("cleaned")})
     if options.adjust_steps:
         days = adjust_step_changes(days, keys).withColumn("units", F.col("adjusted"))
     if options.seasons:
-        return decompose(days, keys).withColumn("units", units - F.col("weekly") - F.col("yearly"))
+        return with_seasons(days, keys).withColumn("units", units - F.col("weekly") - F.col("yearly"))
     return days.withColumns({"weekly_profile": F.lit([0.0] * 7), "yearly_profile": F.lit([0.0] * 2 * YEARLY_HARMONICS)})
 
 

@@ -7,20 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.windows import by_date, so_far, whole_series
+from shelfcast.functions.values import or_zero
+from shelfcast.functions.windows import by_date, days_between, so_far, whole_series
 from shelfcast.settings import SERIES
 
 # The standard deviation of a normal distribution, in median absolute deviations.
 MAD_TO_SIGMA = 1.4826
 
 
-def _median_of_sorted(values: str) -> Column:
+def _median_of_sorted(values: Column) -> Column:
     size = F.size(values)
-    return (F.col(values)[F.shiftright(size - 1, 1)] + F.col(values)[F.shiftright(size, 1)]) / 2
+    return (values[F.shiftright(size - 1, 1)] + values[F.shiftright(size, 1)]) / 2
 
 
 def clean_spikes_and_dips(
-    daily: DataFrame, keys: Sequence[str] = SERIES, reach: int = 14, sigmas: float = 3.0
+    daily: DataFrame, keys: Sequence[str] = SERIES, reach: int = 14, sigmas: float = 3.0, gapless: bool = False
 ) -> DataFrame:
     """Hampel filter: add ``local_median``, ``is_outlier`` and ``cleaned``.
 
@@ -28,12 +29,21 @@ def clean_spikes_and_dips(
     the values within ``reach`` calendar days. Where most of those are equal there is no spread to
     judge by, so the rare sales of a slow mover are left alone.
     """
-    units, median, mad = F.col("units"), F.col("local_median"), _median_of_sorted("_distances")
+    units, nearby, median = F.col("units"), F.col("_nearby"), F.col("local_median")
+
+    def beyond(deviation: Column) -> Column:
+        return F.abs(units - median) > sigmas * MAD_TO_SIGMA * deviation
+
+    # The MAD is at least the distance to the nearer quartile, which clears most days without computing it.
+    quarter, half = F.shiftright(F.size(nearby), 2), F.shiftright(F.size(nearby), 1)
+    is_suspect = beyond(F.least(median - nearby[quarter], nearby[quarter + half] - median))
+    distances = F.sort_array(F.transform(nearby, lambda value: F.abs(value - median)))
+    mad = or_zero(_median_of_sorted(F.col("_distances")))
     return (
-        daily.withColumn("_nearby", F.sort_array(F.collect_list(units).over(by_date(keys).rangeBetween(-reach, reach))))
-        .withColumn("local_median", _median_of_sorted("_nearby"))
-        .withColumn("_distances", F.sort_array(F.transform("_nearby", lambda value: F.abs(value - median))))
-        .withColumn("is_outlier", (mad > 0) & (F.abs(units - median) > sigmas * MAD_TO_SIGMA * mad))
+        daily.withColumn("_nearby", F.sort_array(F.collect_list(units).over(days_between(keys, -reach, reach, gapless))))
+        .withColumn("local_median", _median_of_sorted(nearby))
+        .withColumn("_distances", F.when(is_suspect, distances))
+        .withColumn("is_outlier", (mad > 0) & beyond(mad))
         .withColumn("cleaned", F.when(F.col("is_outlier"), median).otherwise(units))
         .drop("_nearby", "_distances")
     )
@@ -53,24 +63,24 @@ def adjust_step_changes(
     of ``min_ratio`` and by ``min_score`` standard errors, and no day within half a window separates
     the series better. Means come from running sums, so the cost does not depend on the window.
     """
-    units, order, half = F.col("units"), by_date(keys), window // 2
-    n_before, n_after, before, after = (F.col(name) for name in ("_n_before", "_n_after", "_before", "_after"))
-    moments = {"_count": F.lit(1), "_sum": units, "_squares": units * units}
+    units, order, whole, half = F.col("units"), by_date(keys), whole_series(keys), window // 2
+    position = F.col("_position")
+    n_before, n_after = F.least(position, F.lit(window)), F.least(F.col("_n") - position, F.lit(window))
+    before, after = F.try_divide("_sum_before", n_before), F.col("_sum_after") / n_after
 
-    def preceding(moment: str) -> Column:
-        return F.col(moment) - F.lag(moment, window, 0).over(order)
+    def preceding(running: str) -> Column:
+        return F.col(running) - F.lag(running, window, 0).over(order)
 
-    def following(moment: str) -> Column:
-        end = F.coalesce(F.lead(moment, window).over(order), F.sum(moments[moment]).over(whole_series(keys)))
-        return end - F.col(moment)
+    def following(running: str) -> Column:
+        return F.coalesce(F.lead(running, window).over(order), F.col(f"{running}_total")) - F.col(running)
 
-    running = daily.withColumns({name: F.sum(value).over(so_far(keys)) - value for name, value in moments.items()})
-    sides = running.withColumns(
+    sums = {"_position": F.row_number().over(order) - 1, "_n": F.count("*").over(whole)}
+    for name, value in (("_units", units), ("_squares", units * units)):
+        sums |= {name: F.sum(value).over(so_far(keys)) - value, f"{name}_total": F.sum(value).over(whole)}
+    sides = daily.withColumns(sums).withColumns(
         {
-            "_n_before": preceding("_count"),
-            "_n_after": following("_count"),
-            "_before": F.try_divide(preceding("_sum"), preceding("_count")),
-            "_after": following("_sum") / following("_count"),
+            "_sum_before": preceding("_units"),
+            "_sum_after": following("_units"),
             "_energy": preceding("_squares") + following("_squares"),
         }
     )

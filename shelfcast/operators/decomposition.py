@@ -58,41 +58,46 @@ def _with_moving_average(regular: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.withColumn("_average", average)
 
 
-def _profiles(keys: Sequence[str]) -> dict[str, Column]:
-    """The seven weekday effects and the yearly Fourier coefficients of the detrended series."""
-    t, n, whole = F.col("_t"), F.col("_n"), whole_series(keys)
-    detrended = F.col("units") - F.col("_average")
-    by_weekday = [F.avg(F.when(F.dayofweek("sale_date") == on, detrended)).over(whole) for on in WEEKDAYS]
+def _with_profiles(averaged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the seven weekday effects and the yearly Fourier coefficients of the detrended series."""
+    t, n, day, whole = F.col("_t"), F.col("_n"), F.col("sale_date"), whole_series(keys)
+    detrended, weekday = F.col("units") - F.col("_average"), F.dayofweek(day)
+    weekly_part = F.when(n >= MIN_DAYS_FOR_WEEKLY, detrended)
     # Weighting a day by how rarely its part of the year occurs keeps the harmonics orthogonal.
     occurrences = F.floor(n / 365) + ((t - 1) % 365 < n % 365).cast("long")
-    fourier = [F.sum(detrended * wave / occurrences).over(whole) * 2 / 365 for wave in _harmonics(F.col("sale_date"))]
-    centre = sum(by_weekday) / 7
-    return {
-        "weekly_profile": F.array(*(or_zero(F.when(n >= MIN_DAYS_FOR_WEEKLY, mean - centre)) for mean in by_weekday)),
-        "yearly_profile": F.array(*(or_zero(F.when(n >= MIN_DAYS_FOR_YEARLY, weight)) for weight in fourier)),
-    }
+    yearly_part = F.when(n >= MIN_DAYS_FOR_YEARLY, detrended / occurrences * 2 / 365)
+    by_weekday = {f"_on_{on}": or_zero(F.avg(F.when(weekday == on, weekly_part)).over(whole)) for on in WEEKDAYS}
+    fourier = F.array(*(or_zero(F.sum(yearly_part * wave).over(whole)) for wave in _harmonics(day)))
+    centre = sum(map(F.col, by_weekday)) / 7
+    return averaged.withColumns({**by_weekday, "yearly_profile": fourier}).withColumn(
+        "weekly_profile", F.array(*(F.col(name) - centre for name in by_weekday))
+    )
+
+
+def with_seasons(regular: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Add the ``weekly`` and ``yearly`` seasons, and the two profiles that extend them to other days."""
+    day = F.col("sale_date")
+    profiles = _with_profiles(_with_moving_average(regular, keys), keys)
+    return profiles.withColumns({"weekly": weekly_season(day), "yearly": yearly_season(day)})
 
 
 def decompose(regular: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Add ``trend``, ``weekly``, ``yearly`` and ``remainder``, which sum to ``units``.
 
-    ``weekly_profile`` and ``yearly_profile`` extend the seasons to other days. The trend is a moving
-    average. In a series that is mostly interpolation, it would just trace the made-up line, so it
-    is flattened until it moves far less than the series does.
+    The trend is a moving average. In a series that is mostly interpolation it would just trace the
+    made-up line, so it is flattened until it moves far less than the series does.
     """
     units, average, whole = F.col("units"), F.col("_average"), whole_series(keys)
-
-    def movement(value: Column) -> Column:
-        return F.abs(value - F.lag(value).over(by_date(keys)))
-
-    seasonal = (
-        _with_moving_average(regular, keys)
-        .withColumns({**_profiles(keys), "_units_moved": movement(units), "_average_moved": movement(average)})
-        .withColumns({"weekly": weekly_season(F.col("sale_date")), "yearly": yearly_season(F.col("sale_date"))})
-    )
-    allowed = F.try_divide(MAX_TREND_MOVEMENT * F.sum("_units_moved").over(whole), F.sum("_average_moved").over(whole))
+    moves = {
+        "_series_move": F.abs(units - F.lag(units).over(by_date(keys))),
+        "_trend_move": F.abs(average - F.lag(average).over(by_date(keys))),
+    }
+    allowed = F.try_divide(MAX_TREND_MOVEMENT * F.sum("_series_move").over(whole), F.sum("_trend_move").over(whole))
     deseasonalized = units - F.col("weekly") - F.col("yearly")
     trend = F.avg(deseasonalized).over(whole) + F.least(allowed, F.lit(1.0)) * (average - F.avg(average).over(whole))
-    return seasonal.select(
-        *regular.columns, "weekly_profile", "yearly_profile", trend.alias("trend"), "weekly", "yearly"
-    ).withColumn("remainder", deseasonalized - F.col("trend"))
+    return (
+        with_seasons(regular, keys)
+        .withColumns(moves)
+        .select(*regular.columns, trend.alias("trend"), "weekly", "yearly")
+        .withColumn("remainder", deseasonalized - F.col("trend"))
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import each_day, us_holiday
 from shelfcast.functions.values import or_zero
-from shelfcast.functions.windows import by_date
+from shelfcast.functions.windows import days_between
 from shelfcast.operators.relational import named
 from shelfcast.settings import SERIES
 
@@ -47,19 +47,25 @@ def with_events(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, F.sort_array(both).alias("events"))
 
 
-def weekday_baseline(is_special: Column, keys: Sequence[str] = SERIES) -> Column:
-    """A series' mean ``units`` on the same weekday of the nearby weeks, leaving out special days."""
-    ordinary = F.when(~is_special, F.col("units"))
-    neighbours = [F.max(ordinary).over(by_date(keys).rangeBetween(days, days)) for days in BASELINE_OFFSETS]
-    return F.try_divide(sum(map(or_zero, neighbours)), sum(value.isNotNull().cast("int") for value in neighbours))
+def with_baseline(
+    daily: DataFrame, is_special: Column, keys: Sequence[str] = SERIES, gapless: bool = False
+) -> DataFrame:
+    """Add ``baseline``: the mean ``units`` on the same weekday of nearby weeks, leaving out special days."""
+    neighbours = {
+        f"_neighbour_{position}": F.max("_ordinary").over(days_between(keys, days, days, gapless))
+        for position, days in enumerate(BASELINE_OFFSETS)
+    }
+    values = [F.col(name) for name in neighbours]
+    baseline = F.try_divide(sum(map(or_zero, values)), sum(value.isNotNull().cast("int") for value in values))
+    ordinary = daily.withColumn("_ordinary", F.when(~is_special, F.col("units")))
+    return ordinary.withColumns(neighbours).select(*daily.columns, baseline.alias("baseline"))
 
 
 def holiday_effects(daily: DataFrame) -> DataFrame:
     """Each series' additive lift on each US holiday, averaged over the years."""
     is_holiday = F.col("holiday").isNotNull()
     return (
-        daily.withColumn("holiday", us_holiday(F.col("sale_date")))
-        .withColumn("baseline", weekday_baseline(is_holiday))
+        with_baseline(daily.withColumn("holiday", us_holiday(F.col("sale_date"))), is_holiday)
         .where(is_holiday & F.col("baseline").isNotNull())
         .groupBy(*SERIES, "holiday")
         .agg(*named(n_years=F.count("*"), mean_units=F.avg("units"), mean_baseline=F.avg("baseline")))
@@ -74,8 +80,7 @@ def event_effects(daily: DataFrame, calendar: DataFrame) -> DataFrame:
     """
     total_baseline = F.sum("baseline")
     return (
-        with_events(daily, calendar)
-        .withColumn("baseline", weekday_baseline(F.size("events") > 0))
+        with_baseline(with_events(daily, calendar), F.size("events") > 0)
         .where(F.col("baseline").isNotNull())
         .withColumn("holiday_name", F.explode("events"))
         .groupBy("holiday_name", "category")

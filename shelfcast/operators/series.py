@@ -24,6 +24,15 @@ def daily_values(fact: DataFrame, *extra: Column, keys: Sequence[str] = SERIES)
     return days.where(F.col("units").isNotNull()).select("*", day_number())
 
 
+def spread(daily: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Shuffle by series into all of the session's shuffle partitions, ahead of costly per-series work.
+
+    Daily values compress to a few bytes each. Left to size tasks by bytes, Spark would give a few
+    tasks a very long time's work.
+    """
+    return daily.repartition(int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def regularize(daily: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """One row per calendar day of each series' own span, with ``units`` interpolated linearly.
 
