@@ -34,14 +34,17 @@ def _advance(values: Column, errors: Column, intercept: Column, observations: Co
     def one_day(state: Column, observed: Column) -> Column:
         expected = intercept + _dot("ar", state["values"]) + _dot("ma", state["errors"])
         error = F.when(observed.isNull(), 0.0).otherwise(clamp(observed - expected, -limit, limit))
-        return F.struct(
-            *named(values=F.array_prepend(state["values"], expected + error), errors=F.array_prepend(state["errors"], error))
-        )
+        newest = {"values": expected + error, "errors": error}
+        return F.struct(*(F.array_prepend(state[name], value).alias(name) for name, value in newest.items()))
 
     start = F.struct(values, errors).cast("struct<values: array<double>, errors: array<double>>")
     return F.aggregate(observations, start, one_day)
 
 
+def _continue(observations: Column) -> Column:
+    return _advance(F.col("last_values"), F.col("last_errors"), F.col("intercept"), observations)
+
+
 def _calendar_effects(day: Column) -> dict[str, Column]:
     holiday_effect = or_zero(F.try_element_at("holiday_effects", us_holiday(day)))
     return {"weekly": weekly_season(day), "yearly": yearly_season(day), "holiday_effect": holiday_effect}
@@ -57,7 +60,7 @@ def take_in(models: DataFrame, daily: DataFrame, keys: Sequence[str] = SERIES) -
     )
     days = F.when(F.col("newest") > F.col("last_date"), F.sequence(F.date_add("last_date", 1), "newest"))
     observations = F.transform(days, lambda day: F.try_element_at("news", day) - sum(_calendar_effects(day).values()))
-    state = _advance(F.col("last_values"), F.col("last_errors"), F.col("intercept"), F.coalesce(observations, F.array()))
+    state = _continue(F.coalesce(observations, F.array()))
     moved = {
         "last_date": F.greatest("last_date", "newest"),
         "last_values": F.slice("state.values", 1, F.size("ar")),
@@ -72,9 +75,11 @@ def forecast(models: DataFrame, horizon: int | date | Column, calendar: DataFram
     ``forecast_value`` is the sum of ``level``, ``weekly``, ``yearly``, ``holiday_effect`` and
     ``event_effect``. ``model_variance`` is its error variance on a day without a spike.
     """
-    n_days = F.lit(horizon) if isinstance(horizon, int) else F.greatest(F.datediff(F.lit(horizon), "last_date"), F.lit(0))
+    n_days = F.lit(horizon)
+    if not isinstance(horizon, int):
+        n_days = F.greatest(F.datediff(F.lit(horizon), "last_date"), F.lit(0))
     unobserved = F.array_repeat(F.lit(None).cast("double"), n_days)
-    levels = _advance(F.col("last_values"), F.col("last_errors"), F.col("intercept"), unobserved)["values"]
+    levels = _continue(unobserved)["values"]
     # The response to a single unit shock gives the weights with which errors accumulate.
     shock = F.array(F.lit(1.0))
     responses = F.reverse(_advance(shock, shock, F.lit(0.0), unobserved)["values"])

@@ -56,7 +56,7 @@ def _inside_unit_circle(coefficients: np.ndarray) -> np.ndarray:
     return (polynomials * shrink ** np.arange(1, order + 1)).reshape(coefficients.shape)
 
 
-def _fit_candidates(centred: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+def fit_candidates(centred: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Each candidate's [AR, MA] coefficients and its one-step errors."""
     n = len(centred)
     used = (np.arange(order) < np.array(candidate_orders(order))[..., None]).reshape(-1, 2 * order)
@@ -111,7 +111,7 @@ def search(values: np.ndarray, max_order: int) -> dict | None:
     has_constant = d == 0 or has_drift
     constant = changes.mean() if has_constant else 0.0
 
-    coefficients, errors = _fit_candidates(changes - constant, max_order)
+    coefficients, errors = fit_candidates(changes - constant, max_order)
     orders = candidate_orders(max_order)
     variances = np.maximum((errors[:, max_order:] ** 2).mean(axis=1), noise_floor**2)
     log_likelihoods = -(len(changes) - max_order) * (np.log(2 * np.pi * variances) + 1) / 2

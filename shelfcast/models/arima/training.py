@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
@@ -100,7 +100,7 @@ def _learn_special_days(series: DataFrame) -> DataFrame:
     imaginary day without lift shrinks every mean, since a holiday is seen only once a year.
     """
 
-    def effects(days: Column, names_of, lift_of) -> Column:
+    def effects(days: Column, names_of: Callable[[Column], Column], lift_of: Callable[[Column], Column]) -> Column:
         def effect(name: Column) -> Column:
             covered = F.filter(days, lambda day: F.array_contains(names_of(day), name))
             return array_sum(covered, lift_of) / (F.size(covered) + 1)
@@ -111,7 +111,9 @@ def _learn_special_days(series: DataFrame) -> DataFrame:
     ordinary = F.filter("special_days", lambda day: day["holiday"].isNull())
     holidays = F.filter("special_days", lambda day: day["holiday"].isNotNull())
     by_event = effects(ordinary, lambda day: day["events"], lambda day: day["lift"] / F.size(day["events"]))
-    by_holiday = effects(holidays, lambda day: F.array(day["holiday"]), lambda day: day["lift"] - event_effect(day["events"]))
+    by_holiday = effects(
+        holidays, lambda day: F.array(day["holiday"]), lambda day: day["lift"] - event_effect(day["events"])
+    )
     return series.withColumn("event_effects", by_event).withColumn("holiday_effects", by_holiday)
 
 

@@ -7,22 +7,22 @@ read once. Store and SKU multipliers stay distributed; only the 168 kinds of day
 
 from __future__ import annotations
 
-import logging
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.values import array_literal, array_sum, on_promotion, or_zero
+from shelfcast.functions.values import array_literal, array_sum, clamp, on_promotion, or_zero
 from shelfcast.operators.relational import named
 from shelfcast.settings import SERIES
 from shelfcast.sources.scratch import materialize
 
-logger = logging.getLogger(__name__)
-
 # The calendar factors as (number of members, name of the first). A kind of day is one member of each.
 CALENDAR = {"weekday": (7, 1), "month": (12, 1), "promo": (2, 0)}
 _SHAPE = tuple(size for size, _ in CALENDAR.values())
+# Most stores list few SKUs, so the two pass corrections on slowly. Overshooting by this power of a
+# correction, taken as at most twofold, needs a third of the sweeps and still raises the likelihood.
+OVERSHOOT = 0.6
+SWEEPS_PER_ITERATION = 4
 
 
 def _lookup(values: np.ndarray, position: Column) -> Column:
@@ -41,49 +41,61 @@ def _series_cells(fact: DataFrame) -> DataFrame:
     )
 
 
-def _rescale(series: DataFrame, key: str, multiplier: str) -> DataFrame:
-    """Scale one factor's multipliers so that each member's fitted units equal its actual units."""
-    fitted = F.sum(F.col("store") * F.col("sku") * F.col("exposure"))
-    corrections = series.groupBy(key).agg(or_zero(F.try_divide(F.sum("units"), fitted)).alias("correction"))
-    scaled = series.drop("correction").join(corrections, key)
-    return scaled.withColumn(multiplier, F.col(multiplier) * F.col("correction"))
+def _exposure(factors: list[np.ndarray]) -> Column:
+    """What a series would sell if its store and SKU had the multiplier 1."""
+    calendar = np.einsum("i,j,k", *factors)
+    return array_sum(F.col("cells"), lambda cell: cell["n_rows"] * _lookup(calendar, cell["kind"]))
+
+
+def _fitted() -> Column:
+    return F.sum(F.col("store") * F.col("sku") * F.col("exposure"))
+
 
+def _rescale(weights: DataFrame, factor: str) -> DataFrame:
+    """Move a factor's multipliers to where each member's fitted units match its actual ones, and beyond."""
+    ratio = or_zero(F.try_divide(F.sum("units"), _fitted()))
+    step = ratio * F.pow(clamp(ratio, 0.5, 2.0), OVERSHOOT)
+    steps = weights.groupBy(f"{factor}_id").agg(step.alias("step"))
+    return weights.join(steps, f"{factor}_id").withColumn(factor, F.col(factor) * F.col("step")).drop("step")
 
-def _fit_calendar(exposure: np.ndarray, actual: np.ndarray, factors: list[np.ndarray]) -> list[np.ndarray]:
-    factors = list(factors)
-    for axis in [0, 1, 2] * 100:
+
+def _worst_mismatch(weights: DataFrame) -> float:
+    members = weights.groupingSets([["store_id"], ["sku_id"]], *SERIES)
+    mismatches = members.agg(F.abs(F.try_divide(_fitted(), F.sum("units")) - 1).alias("mismatch"))
+    return mismatches.agg(or_zero(F.max("mismatch"))).first()[0]
+
+
+def _fit_calendar(series: DataFrame) -> list[np.ndarray]:
+    """The calendar multipliers that fit best, given those of the stores and SKUs."""
+    kinds = series.select("*", F.inline("cells")).groupBy("kind")
+    sums = np.zeros((2, np.prod(_SHAPE)))
+    for kind, *figures in kinds.agg(F.sum(F.col("n_rows") * F.col("store") * F.col("sku")), F.sum("actual")).collect():
+        sums[:, kind] = figures
+    exposure, actual = sums.reshape(2, *_SHAPE)
+    factors = [np.ones(size) for size in _SHAPE]
+    for axis in [0, 1, 2] * 1000:
         others = tuple({0, 1, 2} - {axis})
         fitted = (exposure * np.einsum("i,j,k", *factors)).sum(axis=others)
         factors[axis] = factors[axis] * actual.sum(axis=others) / np.where(fitted > 0, fitted, np.inf)
     return factors
 
 
-def demand_factors(fact: DataFrame, tolerance: float = 0.015, max_sweeps: int = 200) -> DataFrame:
+def demand_factors(fact: DataFrame, tolerance: float = 0.019, max_iterations: int = 100) -> DataFrame:
     """One row per factor and member, with its multiplier and its actual and fitted units.
 
-    Sweeps stop once every member's fitted units are within ``tolerance`` of its actual units.
+    Fitting ends once every member's fitted units are within ``tolerance`` of its actual units.
     """
-    series = materialize(_series_cells(fact).withColumns({"store": F.lit(1.0), "sku": F.lit(1.0)}))
-    factors = [np.ones(size) for size in _SHAPE]
-    for _ in range(max_sweeps):
-        calendar = np.einsum("i,j,k", *factors)
-        exposure = array_sum(F.col("cells"), lambda cell: cell["n_rows"] * _lookup(calendar, cell["kind"]))
-        series = materialize(_rescale(_rescale(series.withColumn("exposure", exposure), "sku_id", "sku"), "store_id", "store"))
-        last_move = F.max(F.when(F.col("store") > 0, F.abs(F.col("correction") - 1)))
-        kinds = series.select("*", F.inline("cells")).groupBy("kind")
-        sums = np.zeros((3, calendar.size))
-        for kind, *figures in kinds.agg(F.sum(F.col("n_rows") * F.col("store") * F.col("sku")), F.sum("actual"), or_zero(last_move)).collect():
-            sums[:, kind] = figures
-        exposed, actual, moves = sums.reshape(3, *_SHAPE)
-        factors = _fit_calendar(exposed, actual, factors)
-        # SKUs matched exactly before stores and calendar moved, so those moves bound every mismatch.
-        in_use = exposed * calendar > 0
-        calendar_move = np.abs(np.einsum("i,j,k", *factors)[in_use] / calendar[in_use] - 1).max(initial=0)
-        if (1 + moves.max()) * (1 + calendar_move) <= 1 + tolerance:
-            break
-    else:
-        logger.warning("demand factors did not converge within %d sweeps", max_sweeps)
-    return _members(series, factors)
+    cells = materialize(_series_cells(fact))
+    series = cells.withColumns({"store": F.lit(1.0), "sku": F.lit(1.0)})
+    for _ in range(max_iterations):
+        factors = _fit_calendar(series)
+        weights = series.select(*SERIES, "units", "store", "sku", _exposure(factors).alias("exposure"))
+        if _worst_mismatch(weights) <= tolerance:
+            return _members(series, factors)
+        for _ in range(SWEEPS_PER_ITERATION):
+            weights = materialize(_rescale(_rescale(weights, "sku"), "store"))
+        series = cells.join(weights.select(*SERIES, "store", "sku"), list(SERIES))
+    raise RuntimeError(f"demand factors did not converge within {max_iterations} iterations")
 
 
 def _members(series: DataFrame, factors: list[np.ndarray]) -> DataFrame:

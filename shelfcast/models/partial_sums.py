@@ -23,8 +23,26 @@ def _to_numpy(column: pa.Array) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
-def sum_over_rows(rows: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, Batch], None]) -> np.ndarray:
-    """Let ``add(totals, batch)`` accumulate every batch of rows into an array of the given shape.
+def pack(rows: DataFrame) -> DataFrame:
+    """One row per Arrow batch, so that repeated passes copy bytes instead of converting every value again."""
+
+    def to_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            packed = {"schema": batch.schema.serialize(), "batch": batch.serialize()}
+            yield pa.record_batch({name: [buffer.to_pybytes()] for name, buffer in packed.items()})
+
+    return rows.mapInArrow(to_bytes, "schema binary, batch binary")
+
+
+def _unpack(packed: Iterator[pa.RecordBatch]) -> Iterator[Batch]:
+    for rows in packed:
+        for schema, data in zip(rows["schema"], rows["batch"]):
+            batch = pa.ipc.read_record_batch(data.as_buffer(), pa.ipc.read_schema(schema.as_buffer()))
+            yield {name: _to_numpy(batch[name]) for name in batch.schema.names}
+
+
+def sum_over_batches(packed: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, Batch], None]) -> np.ndarray:
+    """Let ``add(totals, batch)`` accumulate every packed batch into an array of the given shape.
 
     A batch maps column names to arrays; a column of equally long lists becomes a matrix. Each task
     emits its totals once and Spark adds them up by position, so what is collected is bounded by
@@ -33,13 +51,12 @@ def sum_over_rows(rows: DataFrame, shape: tuple[int, ...], add: Callable[[np.nda
 
     def task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shape)
-        for batch in batches:
-            if batch.num_rows:
-                add(totals, {name: _to_numpy(batch[name]) for name in batch.schema.names})
+        for batch in _unpack(batches):
+            add(totals, batch)
         positions = np.flatnonzero(totals)
         yield pa.record_batch({"position": positions, "value": totals.ravel()[positions]})
 
-    partial = rows.mapInArrow(task_totals, "position long, value double")
+    partial = packed.mapInArrow(task_totals, "position long, value double")
     summed = partial.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
     result = np.zeros(shape)
     result.ravel()[summed["position"].to_numpy()] = summed["value"].to_numpy()

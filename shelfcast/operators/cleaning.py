@@ -30,6 +30,7 @@ def clean_spikes_and_dips(
     judge by, so the rare sales of a slow mover are left alone.
     """
     units, nearby, median = F.col("units"), F.col("_nearby"), F.col("local_median")
+    frame = days_between(keys, -reach, reach, gapless)
 
     def beyond(deviation: Column) -> Column:
         return F.abs(units - median) > sigmas * MAD_TO_SIGMA * deviation
@@ -40,7 +41,7 @@ def clean_spikes_and_dips(
     distances = F.sort_array(F.transform(nearby, lambda value: F.abs(value - median)))
     mad = or_zero(_median_of_sorted(F.col("_distances")))
     return (
-        daily.withColumn("_nearby", F.sort_array(F.collect_list(units).over(days_between(keys, -reach, reach, gapless))))
+        daily.withColumn("_nearby", F.sort_array(F.collect_list(units).over(frame)))
         .withColumn("local_median", _median_of_sorted(nearby))
         .withColumn("_distances", F.when(is_suspect, distances))
         .withColumn("is_outlier", (mad > 0) & beyond(mad))

@@ -14,8 +14,9 @@ from shelfcast.functions.values import on_promotion, or_zero
 from shelfcast.operators import feeds
 from shelfcast.operators.bootstrap import ratio_interval
 from shelfcast.operators.relational import first_places, named, with_overall
-from shelfcast.operators.scoring import align_actuals, pair_with_actuals, sold
+from shelfcast.operators.scoring import count_copies, pair_with_actuals, sold
 from shelfcast.settings import SERIES, SERIES_DAY, Period
+from shelfcast.sources.scratch import materialize
 
 
 def common_series(points: DataFrame, other: DataFrame) -> DataFrame:
@@ -28,15 +29,15 @@ def compare_models(arima: DataFrame, tft: DataFrame, fact: DataFrame, holdout: P
 
     Only series are matched, so the two may be scored on different days; ``HeadToHead`` matches rows.
     """
-    points = feeds.stack({feeds.ARIMA: common_series(arima, tft), feeds.TFT: tft})
+    counted = {feeds.ARIMA: common_series(count_copies(arima, holdout), tft), feeds.TFT: count_copies(tft, holdout)}
+    pairs = pair_with_actuals(feeds.stack(counted), sold(fact, holdout), "category")
     figures = named(
         n=metrics.count(),
         total_abs_error=metrics.total_abs_error(),
         total_actual=metrics.total_actual(),
         weighted_mape_pct=metrics.two_decimals(metrics.wape()),
     )
-    report = with_overall(align_actuals(points, fact, holdout), "category", figures, within=["model_name"])
-    return report.orderBy("category", "model_name")
+    return with_overall(pairs, "category", figures, within=["model_name"]).orderBy("category", "model_name")
 
 
 def trailing_mean_forecast(fact: DataFrame, recent: Period, holdout: Period) -> DataFrame:
@@ -155,9 +156,11 @@ class HeadToHead:
         for key, wanted in zip(SERIES, (store_id, sku_id)):
             if wanted is not None:
                 fact, forecasts = fact.where(F.col(key) == wanted), forecasts.where(F.col(key) == wanted)
+        forecasts = materialize(forecasts)
         counts = forecasts.groupBy(*SERIES).agg(F.least(F.count("arima"), F.count("tft")).alias("n"))
+        shared = materialize(counts.where(F.col("n") > 0))
         return (
-            fact.join(counts.where(F.col("n") > 0), list(SERIES), "left_semi")
+            fact.join(shared, list(SERIES), "left_semi")
             .join(forecasts, list(SERIES_DAY), "left")
             .select(
                 *SERIES_DAY,

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from functools import partial, reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -13,88 +14,100 @@ from shelfcast.functions import metrics
 from shelfcast.functions.calendar import WEEKDAYS
 from shelfcast.functions.values import on_promotion, or_zero
 from shelfcast.operators.relational import named
-from shelfcast.operators.series import daily_values
+from shelfcast.operators.series import daily_values, spread
 from shelfcast.settings import SERIES, SERIES_DAY, Period, Settings
 
 
 @dataclass(frozen=True)
-class Origins:
-    """Forecast origins one horizon apart, so that every day is forecast from exactly one of them.
+class Lookback:
+    """The sum of a value, or its latest non-null entry, over the calendar days that end on an origin."""
 
-    The days after an origin form a *block*. Windows range over whole earlier blocks, which keeps
-    later days out by construction, and lets Spark evaluate a window once per block, not per day.
-    """
+    value: Column
+    days: int
+    latest: bool = False
 
-    anchor: date
-    horizon: int
-
-    def assign(self, daily: DataFrame) -> DataFrame:
-        """Add ``origin_date``, the latest origin before the day, and ``step``, the days since."""
-        elapsed = F.datediff("sale_date", F.lit(self.anchor)) - 1
-        step = F.pmod(elapsed, F.lit(self.horizon)) + 1
-        return daily.withColumns(
-            {
-                "block": F.floor(elapsed / self.horizon),
-                "origin_date": F.date_sub("sale_date", step),
-                "step": step.cast("long"),
-            }
-        )
+    def _in_block(self, value: Column) -> Column:
+        return F.max_by(value, F.when(value.isNotNull(), F.col("step"))) if self.latest else F.sum(value)
 
-    def _frames(self, days: int) -> Iterator[tuple[Column, WindowSpec]]:
-        """The ``days`` up to the origin as (row condition, window): whole blocks, then the end of one more."""
-        by_block = Window.partitionBy(*SERIES).orderBy("block")
-        blocks, rest = divmod(days, self.horizon)
-        if blocks:
-            yield F.lit(True), by_block.rangeBetween(-blocks, -1)
+    def over_blocks(self, by_block: WindowSpec, horizon: int) -> Column:
+        """Reduce each block, then combine the whole blocks in reach and the end of one more."""
+        whole, rest = divmod(self.days, horizon)
+        parts = [(self.value, -whole, -1)] if whole else []
         if rest:
-            yield F.col("step") > self.horizon - rest, by_block.rangeBetween(-blocks - 1, -blocks - 1)
+            parts.append((F.when(F.col("step") > horizon - rest, self.value), -whole - 1, -whole - 1))
+        combine = partial(F.last, ignorenulls=True) if self.latest else F.sum
+        found = [combine(self._in_block(value)).over(by_block.rangeBetween(*reach)) for value, *reach in parts]
+        return F.coalesce(*found) if self.latest else reduce(add, map(or_zero, found))
+
+
+def origin_blocks(
+    daily: DataFrame, settings: Settings, lookbacks: Mapping[str, Lookback], keys: Sequence[str] = SERIES
+) -> DataFrame:
+    """One row per series and ``origin_date``, with the lookbacks and the ``days`` forecast from there.
+
+    Origins lie one horizon apart and include the cutoff, so every day follows exactly one of them, by
+    ``step`` days. Windows range over earlier blocks only, which rules out looking ahead, and they run
+    on a horizon's worth fewer rows than there are days. ``inline(days)`` gives the days back.
+    """
+    elapsed = F.datediff("sale_date", F.lit(settings.run_date))
+    by_block = Window.partitionBy(*keys).orderBy("block")
+    day = F.struct("step", *(name for name in daily.columns if name not in keys))
+    return (
+        spread(daily, keys)
+        .withColumns({"block": F.floor(elapsed / settings.horizon), "step": F.pmod(elapsed, settings.horizon) + 1})
+        .groupBy(*keys, "block")
+        .agg(
+            F.date_add(F.lit(settings.cutoff), (F.col("block") * settings.horizon).cast("int")).alias("origin_date"),
+            F.collect_list(day).alias("days"),
+            *(lookback.over_blocks(by_block, settings.horizon).alias(name) for name, lookback in lookbacks.items()),
+        )
+    )
+
+
+def _sums(*spans: int) -> dict[str, Lookback]:
+    parts = {"sum": F.col("units"), "n": F.lit(1)}
+    return {f"{part}_{days}": Lookback(value, days) for days in spans for part, value in parts.items()}
 
-    def total(self, value: Column, days: int) -> Column:
-        """The sum of a value over the ``days`` calendar days that end on the row's origin."""
-        sums = [or_zero(F.sum(F.when(inside, value)).over(frame)) for inside, frame in self._frames(days)]
-        return sum(sums[1:], sums[0])
 
-    def count(self, value: Column, days: int) -> Column:
-        return self.total(value.isNotNull().cast("long"), days)
+def _mean(days: int) -> Column:
+    return F.try_divide(f"sum_{days}", f"n_{days}")
 
-    def mean(self, value: Column, days: int) -> Column:
-        return F.try_divide(self.total(value, days), self.count(value, days))
 
-    def same_weekday(self, value: Column, days: int) -> Column:
-        """The latest value within those days that fell on the row's weekday."""
-        weekday = F.dayofweek("sale_date")
-        frames = list(self._frames(days))
+def _latest_by_weekday(days: int) -> dict[str, Lookback]:
+    weekday = F.dayofweek("sale_date")
+    return {f"on_{on}": Lookback(F.when(weekday == on, F.col("units")), days, latest=True) for on in WEEKDAYS}
 
-        def latest(on: int) -> Column:
-            dates = ((F.when(inside & (weekday == on), F.col("sale_date")), frame) for inside, frame in frames)
-            return F.coalesce(*(F.max_by(value, day).over(frame) for day, frame in dates))
 
-        return F.coalesce(*(F.when(weekday == on, latest(on)) for on in WEEKDAYS))
+def _same_weekday() -> Column:
+    return F.element_at(F.array(*(f"on_{on}" for on in WEEKDAYS)), F.dayofweek("sale_date"))
 
 
 def context_features(fact: DataFrame, settings: Settings) -> DataFrame:
     """Every series-day as a training example: its target, and the series' recent past at the origin."""
-    origins, units = Origins(settings.cutoff, settings.horizon), F.col("units")
-    daily = daily_values(fact, F.bool_or(on_promotion()).alias("on_promo"))
-    return origins.assign(daily).select(
-        *SERIES_DAY,
-        "origin_date",
-        "step",
-        units.alias("target"),
-        "on_promo",
-        *named(**{f"mean_{days}": origins.mean(units, days) for days in (7, 28, settings.context_days)}),
-        origins.count(units, settings.context_days).alias("n_context"),
-        origins.same_weekday(units, 7).alias("same_weekday"),
+    spans = (7, 28, settings.context_days)
+    daily = daily_values(fact, F.bool_or(on_promotion()).alias("on_promo")).drop("day")
+    return (
+        origin_blocks(daily, settings, {**_sums(*spans), **_latest_by_weekday(7)})
+        .select("*", F.inline("days"))
+        .select(
+            *SERIES_DAY,
+            "origin_date",
+            *named(step=F.col("step").cast("long"), target=F.col("units"), on_promo=F.col("on_promo")),
+            *named(**{f"mean_{days}": _mean(days) for days in spans}),
+            *named(n_context=F.col(f"n_{settings.context_days}"), same_weekday=_same_weekday()),
+        )
     )
 
 
 def baseline_backtest(fact: DataFrame, settings: Settings, days: int = 28) -> DataFrame:
     """WAPE of a trailing mean and of last week's value at every origin: the bar for any model."""
-    origins, units = Origins(settings.cutoff, settings.horizon), F.col("units")
-    models = {f"MEAN{days}": origins.mean(units, days), "SEASONAL_NAIVE": origins.same_weekday(units, days)}
+    units, keys = F.col("units"), (*SERIES, "category")
+    models = {f"MEAN{days}": _mean(days), "SEASONAL_NAIVE": _same_weekday()}
     wapes = {name: metrics.percent(F.sum(F.abs(F.col(name) - units)), F.sum(units)) for name in models}
+    daily = daily_values(fact, keys=keys).drop("day")
     return (
-        origins.assign(daily_values(fact, keys=(*SERIES, "category")))
+        origin_blocks(daily, settings, {**_sums(days), **_latest_by_weekday(days)}, keys)
+        .select("*", F.inline("days"))
         .withColumns(models)
         .where(units > 0)
         .dropna(subset=list(models))
@@ -120,6 +133,9 @@ def prediction_status(rows: DataFrame, settings: Settings) -> DataFrame:
         .groupBy(*SERIES, recent_day.alias("day"))
         .agg(has_context.alias("has_context"))
         .groupBy(*SERIES)
-        .agg(*named(n_context_days=F.count_if("has_context"), n_horizon_days=F.count_if(settings.holdout.contains("day"))))
+        .agg(
+            F.count_if("has_context").alias("n_context_days"),
+            F.count_if(settings.holdout.contains("day")).alias("n_horizon_days"),
+        )
         .withColumn("status", status)
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.relational import greatest_per_key
 from shelfcast.sources.schemas import CORRECTIONS, MEASURES, SALES_KEY
+from shelfcast.sources.scratch import materialize
 
 # The first two columns decide which change wins; the others come along with it.
 CHANGE = ("changed_at", "change_id", "voided", *MEASURES)
@@ -31,8 +32,8 @@ def correctable(sales: DataFrame) -> DataFrame:
 def apply_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     """Replace all rows of each corrected day by its winning change, and keep the others as they are."""
     is_original = F.col("change_id").isNull()
-    changes = corrections.select(*SALES_KEY, *CHANGE)
-    untouched = stored.where(is_original).join(changes.select(*SALES_KEY).distinct(), list(SALES_KEY), "left_anti")
+    changes = materialize(winning_changes(corrections))
+    untouched = stored.where(is_original).join(changes, list(SALES_KEY), "left_anti")
     return untouched.unionByName(winning_changes(stored.where(~is_original).unionByName(changes)))
 
 

@@ -54,8 +54,8 @@ def _with_moving_average(regular: DataFrame, keys: Sequence[str]) -> DataFrame:
             "_running": F.sum("units").over(so_far(keys)),
         }
     )
-    average = F.when(n >= MIN_DAYS_FOR_YEARLY, moving_average(LONG_TREND_DAYS)).otherwise(moving_average(SHORT_TREND_DAYS))
-    return counted.withColumn("_average", average)
+    over_a_year = F.when(n >= MIN_DAYS_FOR_YEARLY, moving_average(LONG_TREND_DAYS))
+    return counted.withColumn("_average", over_a_year.otherwise(moving_average(SHORT_TREND_DAYS)))
 
 
 def _with_profiles(averaged: DataFrame, keys: Sequence[str]) -> DataFrame:

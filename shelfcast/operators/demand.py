@@ -33,14 +33,19 @@ def _centred_sums(x: Column, y: Column) -> list[Column]:
 def promo_lift(fact: DataFrame) -> DataFrame:
     """Per category and year, promoted units over what the same series sold unpromoted that month."""
     flag, units = F.col("promo_flag"), F.col("units_sold")
-    months = _with_demand(fact).groupBy(*SERIES, "category", "sale_year", "sale_month")
+    monthly = named(
+        n=F.count_if(flag == 1), units=F.sum(F.when(flag == 1, units)), usual=F.avg(F.when(flag == 0, units))
+    )
+    yearly = named(
+        n_promo_rows=F.sum("n"), promo_units=F.sum("units"), baseline_units=F.sum(F.col("n") * F.col("usual"))
+    )
     return (
-        months.agg(
-            *named(n=F.count_if(flag == 1), units=F.sum(F.when(flag == 1, units)), usual=F.avg(F.when(flag == 0, units)))
-        )
+        _with_demand(fact)
+        .groupBy(*SERIES, "category", "sale_year", "sale_month")
+        .agg(*monthly)
         .where((F.col("n") > 0) & F.col("usual").isNotNull())
         .groupBy("category", "sale_year")
-        .agg(*named(n_promo_rows=F.sum("n"), promo_units=F.sum("units"), baseline_units=F.sum(F.col("n") * F.col("usual"))))
+        .agg(*yearly)
         .withColumn("lift_ratio", F.try_divide("promo_units", "baseline_units"))
     )
 

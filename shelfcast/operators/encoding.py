@@ -56,7 +56,8 @@ def encode(
     rows: DataFrame, scalings: DataFrame, codes: DataFrame, categorical: Sequence[str] = CATEGORICAL_FEATURES
 ) -> DataFrame:
     """Add ``<feature>_z`` per scaling and ``<feature>_code``; null and unseen values get code 0."""
-    for name in categorical:
+    # Only the ids can outgrow a broadcast. While they are joined, Spark learns how small the rest is.
+    for name in sorted(categorical, key=lambda name: name not in SERIES):
         lookup = codes.where(F.col("feature") == name).select("value", "code").toDF("_value", "_code")
         matched = rows.join(lookup, F.col(name).cast("string") == F.col("_value"), "left")
         rows = matched.select(*rows.columns, or_zero(F.col("_code")).alias(f"{name}_code"))

@@ -76,18 +76,19 @@ def stack(by_model: Mapping[str, DataFrame]) -> DataFrame:
 def usable(forecasts: DataFrame) -> DataFrame:
     """The points that could be read, with repeats averaged into one."""
     keys = [name for name in forecasts.columns if name != "predicted"]
-    readable = forecasts.where(F.col("sale_date").isNotNull() & F.col("predicted").isNotNull())
-    return readable.groupBy(*keys).agg(mean_of_repeats(F.col("predicted")).alias("predicted"))
+    averaged = forecasts.groupBy(*keys).agg(mean_of_repeats(F.col("predicted")).alias("predicted"))
+    # Filtering earlier would make Spark parse each text twice.
+    return averaged.dropna(subset=["sale_date", "predicted"])
 
 
 def side_by_side(by_column: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per series and day that any model forecasts, with one column per model."""
+    """One row per series and day that any model has a point for, with one column per model."""
     stacked = stack({name: rows.select(*SERIES_DAY, "predicted") for name, rows in by_column.items()})
     columns = (
         mean_of_repeats(F.when(F.col("model_name") == name, F.col("predicted"))).alias(name)
         for name in by_column
     )
-    return stacked.where(F.col("predicted").isNotNull()).groupBy(*SERIES_DAY).agg(*columns)
+    return stacked.groupBy(*SERIES_DAY).agg(*columns)
 
 
 def newest_per_day(forecasts: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def with_events(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     Date ranges are expanded to days, and chain-wide events are joined apart from regional ones, so
     that both joins are plain equi-joins with at most one match.
     """
-    days = calendar.select("holiday_name", "region", each_day(F.col("first_date"), F.col("last_date")).alias("sale_date"))
+    days = calendar.withColumn("sale_date", each_day(F.col("first_date"), F.col("last_date")))
     names = F.collect_set("holiday_name")
     everywhere = days.where(F.col("region").isNull()).groupBy("sale_date").agg(names.alias("_everywhere"))
     regional = days.groupBy("sale_date", "region").agg(names.alias("_regional"))

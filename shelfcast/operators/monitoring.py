@@ -65,7 +65,8 @@ def feature_drift(
     )
     bin_number = F.expr(f"least({bins - 1}, {bins} * (running_baseline - baseline) div total_baseline)")
     shares = (
-        F.greatest(F.sum(name) / F.col(f"total_{name}"), F.lit(min_share)).alias(name) for name in ("baseline", "current")
+        F.greatest(F.sum(name) / F.col(f"total_{name}"), F.lit(min_share)).alias(name)
+        for name in ("baseline", "current")
     )
     return (
         running_totals(counts, group, ["value"], ["baseline", "current"])
@@ -96,7 +97,8 @@ def prediction_drift(forecasts: DataFrame, skus: DataFrame) -> DataFrame:
     group = ["model_name", "run_date", "category", "previous_run_date"]
     values = (
         counts.withColumnRenamed("run_date", "side")
-        .join(comparisons, ["model_name", "side"])
+        # A model has at most one run a day, so the calendar bounds what is broadcast.
+        .join(F.broadcast(comparisons), ["model_name", "side"])
         .groupBy(*group, "predicted")
         .agg(*named(new=F.sum(is_new * F.col("count")), old=F.sum((1 - is_new) * F.col("count"))))
     )

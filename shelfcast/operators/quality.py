@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.relational import greatest_per_key, repeat_rows
 from shelfcast.sources.schemas import MEASURES, SALES, SALES_KEY
+from shelfcast.sources.scratch import materialize
 
 # Of a day's rows, the greatest by these columns in turn is accepted.
 PRECEDENCE = ("loaded_at", *MEASURES)
@@ -42,7 +43,7 @@ def rejected_rows(checked: DataFrame, accepted: DataFrame) -> DataFrame:
     contested = accepted.where(F.col("n_superseded") > 0).select(*SALES_KEY, version.alias("winner"))
     losers = (
         checked.where(F.col("outcome").isNull())
-        .join(contested, list(SALES_KEY))
+        .join(materialize(contested), list(SALES_KEY))
         .groupBy(*SALES.names)
         .agg((F.count("*") - F.bool_or(version == F.col("winner")).cast("long")).alias("n_copies"))
     )

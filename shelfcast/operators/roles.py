@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.values import finite
 from shelfcast.operators.datasets import STATIC_ATTRIBUTES
-from shelfcast.operators.relational import named
 from shelfcast.settings import SERIES
 
 QUANTILE_LOSS = "quantile_loss"
@@ -51,7 +50,7 @@ class ColumnRoles:
         rules = {
             f"missing columns {missing}": missing,
             f"columns {repeated} have two roles": repeated,
-            f"the identifier {self.identifier} has another role": self.identifier in (*features, self.time, self.target),
+            f"the identifier {self.identifier} has another role": self.identifier in features,
             f"the target {self.target} must be past-only": self.target not in self.past_only,
             f"the time column {self.time} must be known in the future": self.time not in self.known_future,
             f"quantiles need the objective {QUANTILE_LOSS}": quantiles and self.objective != QUANTILE_LOSS,
@@ -59,9 +58,8 @@ class ColumnRoles:
         if problems := [problem for problem, broken in rules.items() if broken]:
             raise RoleError("; ".join(problems))
 
-    def check(self, rows: DataFrame, quantiles: Sequence[float]) -> None:
-        """Also raise if a static attribute varies within a series; null differs from every value."""
-        self.check_declaration(rows.columns, quantiles)
+    def check_static(self, rows: DataFrame) -> None:
+        """Raise if a static attribute varies within a series; null differs from every value."""
         attributes = [name for name in self.static if name not in SERIES]
         variants = rows.select(*SERIES, *attributes).distinct().groupBy(*SERIES).count()
         example = variants.where(F.col("count") > 1).agg(F.min(F.struct(*SERIES))).first()[0]

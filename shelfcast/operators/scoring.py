@@ -44,13 +44,17 @@ def pair_with_actuals(forecasts: DataFrame, fact: DataFrame, *attributes: Column
     return pairs
 
 
+def count_copies(points: DataFrame, period: Period) -> DataFrame:
+    """The distinct points of a period, each with ``n_copies``."""
+    return points.where(period.contains()).groupBy(*points.columns).agg(F.count("*").alias("n_copies"))
+
+
 def align_actuals(points: DataFrame, fact: DataFrame, holdout: Period, include_zero: bool = False) -> DataFrame:
     """Pair points, as delivered, with the holdout's sales and their category.
 
     Repeated points each count, and an unreadable value stays as a pair without an error.
     """
-    counted = points.where(holdout.contains()).groupBy(*points.columns).agg(F.count("*").alias("n_copies"))
-    return pair_with_actuals(counted, sold(fact, holdout, include_zero), "category")
+    return pair_with_actuals(count_copies(points, holdout), sold(fact, holdout, include_zero), "category")
 
 
 def wape_by_category(points: DataFrame, fact: DataFrame, holdout: Period, include_zero: bool = False) -> DataFrame:
@@ -157,9 +161,10 @@ def forecast_coverage(forecasts: DataFrame, fact: DataFrame, horizon: int) -> Da
         .distinct()
         .withColumn("sale_date", F.explode(F.sequence("run_date", F.date_add("run_date", horizon - 1))))
     )
-    actuals = sold(fact).select(*SERIES_DAY).join(run_days, "sale_date").withColumn("was_sold", F.lit(True))
+    # A model has at most one run a day, so the calendar bounds what is broadcast.
+    actuals = sold(fact).select(*SERIES_DAY).join(F.broadcast(run_days), "sale_date")
     days = (
-        forecasts.unionByName(actuals, allowMissingColumns=True)
+        forecasts.unionByName(actuals.withColumn("was_sold", F.lit(True)), allowMissingColumns=True)
         .groupBy(*run, *SERIES_DAY)
         .agg(*named(was_forecast=F.count("predicted") > 0, was_sold=F.count("was_sold") > 0))
     )

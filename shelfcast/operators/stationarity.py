@@ -36,7 +36,8 @@ def detect_drift(regular: DataFrame, min_days: int = 28) -> DataFrame:
         .withColumn("stretch", walk - F.lag(walk, 1, 0.0).over(Window.partitionBy(*SERIES, t % width).orderBy(t)))
     )
     # The last stretches run past the end of the series, where the running sum is back at zero.
-    squared_stretches = F.sum(F.col("stretch") * F.col("stretch") + F.when(t > n_days - width, walk * walk).otherwise(0))
+    overhang = F.when(t > n_days - width, walk * walk).otherwise(0)
+    squared_stretches = F.sum(F.col("stretch") * F.col("stretch") + overhang)
     varies = F.max(units) > F.min(units)
     time_spread = n_days.cast("double") * (n_days * n_days - 1) / 12
     slope = F.sum((t - (n_days + 1) / 2) * F.col("deviation")) / time_spread
@@ -50,4 +51,6 @@ def detect_drift(regular: DataFrame, min_days: int = 28) -> DataFrame:
     )
     unstable = or_zero(F.col("kpss")) > KPSS_CRITICAL
     has_drift = unstable & (F.abs("drift") > NORMAL_CRITICAL * F.col("drift_error"))
-    return tests.select(*SERIES, "n_days", "kpss", unstable.cast("long").alias("d"), "drift", has_drift.alias("has_drift"))
+    return tests.select(
+        *SERIES, "n_days", "kpss", unstable.cast("long").alias("d"), "drift", has_drift.alias("has_drift")
+    )

@@ -15,7 +15,9 @@ from shelfcast.sources import tables
 
 
 def selected_skus(work: Workspace) -> DataFrame:
-    return selection.top_skus(work.fact, work.settings.ranking_year, work.settings.univariate_skus)
+    """Store the top SKUs. Spark then knows how few they are, and filters the fact without shuffling it."""
+    ranked = selection.top_skus(work.fact, work.settings.ranking_year, work.settings.univariate_skus)
+    return work.store(tables.TOP_SKUS, ranked)
 
 
 def registered_training_set(work: Workspace) -> DataFrame:
@@ -28,8 +30,7 @@ def registered_training_set(work: Workspace) -> DataFrame:
 
 def top_skus_by_rank(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the SKUs with the best revenue ranks; a tie at the cut is kept whole."""
-    work = Workspace(spark, data_dir, settings)
-    return work.store(tables.TOP_SKUS, selected_skus(work)).orderBy("revenue_rank", "sku_id")
+    return selected_skus(Workspace(spark, data_dir, settings)).orderBy("revenue_rank", "sku_id")
 
 
 def top_entities(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -86,7 +87,8 @@ def validate_roles(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """Check the column roles, and count each series' repeated days, gaps and nulls in the training window."""
     rows = datasets.covariate_columns(Workspace(spark, data_dir, settings).fact.where(settings.training.contains()))
     roles = ColumnRoles()
-    roles.check(rows, settings.quantiles)
+    roles.check_declaration(rows.columns, settings.quantiles)
+    roles.check_static(rows)
     return series_violations(rows, roles)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import corrections, quality
-from shelfcast.operators.curation import control_totals, curate_sales
+from shelfcast.operators.curation import control_totals
 from shelfcast.operators.relational import named, union_all
 from shelfcast.plans.workspace import Workspace
 from shelfcast.settings import DEFAULTS, Settings
@@ -35,7 +35,7 @@ def load_raw_layer(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def curate_sales_fact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the daily sales fact, with calendar columns and store and SKU attributes."""
     work = Workspace(spark, data_dir, settings, verify=True)
-    return work.store(tables.SALES_FACT, work.fact)
+    return work.write_fact(work.table(tables.SALES_FACT).replace, work.sales).read()
 
 
 def validate_raw_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -66,7 +66,7 @@ def add_loads(work: Workspace, before: datetime) -> None:
         if before <= datetime.fromisoformat(reached):
             return
         sales = sales.where(F.col("loaded_at") >= F.lit(reached).cast("timestamp_ntz"))
-    table.append(curate_sales(sales, work.stores, work.skus), label=before.isoformat())
+    work.write_fact(table.append, sales, before.isoformat())
 
 
 def refresh_fact_incrementally(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.operators import feeds
 from shelfcast.operators.curation import curate_sales
+from shelfcast.operators.relational import fits_broadcast
 from shelfcast.settings import Settings
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.warehouse import Table, TableSpec, Warehouse
@@ -59,6 +61,17 @@ class Workspace(Inputs):
         """Replace a table and give back its stored rows."""
         return self.table(spec).replace(rows).read()
 
+    def write_fact(self, write: Callable[..., Table], sales: DataFrame, label: str | None = None) -> Table:
+        """Curate sales into a table through its ``replace`` or ``append``.
+
+        While both dimensions can be broadcast, sales are shuffled into their partitions first and get
+        their attributes afterwards, which moves a fifth of the bytes. Beyond that they are joined first.
+        """
+        if fits_broadcast(self.stores) and fits_broadcast(self.skus):
+            widen = partial(curate_sales, stores=F.broadcast(self.stores), skus=F.broadcast(self.skus))
+            return write(sales, label, widen)
+        return write(curate_sales(sales, self.stores, self.skus), label)
+
     def require(self, spec: TableSpec, build: Callable[[Workspace], DataFrame]) -> DataFrame:
         """Read a table that an earlier job stored in the named warehouse, and fail if there is none.
 

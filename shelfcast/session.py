@@ -12,12 +12,21 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The model jobs generate more classes than the default cache holds, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# One machine lists folders faster than a job can, and needs small splits to keep its cores busy.
+LOCAL = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
 
 
 def get_spark(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("shelfcast").config(map={**RECOMMENDED, **(config or {})})
+    local = LOCAL if master and master.partition("[")[0] == "local" else {}
+    builder = SparkSession.builder.appName("shelfcast").config(map={**RECOMMENDED, **local, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -33,7 +33,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back from Parquet.
 
     This cuts the lineage like a checkpoint. It also lets later steps prune columns, and gives Spark
-    the true size when it chooses a join strategy.
+    the true size before a join: a small result is broadcast, and against a large one Spark is free to
+    split the other side's hot keys.
     """
     path = scratch_path(rows.sparkSession)
     rows.write.parquet(path)

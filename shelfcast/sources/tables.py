@@ -45,11 +45,7 @@ WEEKLY_ARIMA_MODELS = TableSpec(
 )
 QUANTILE_MODEL = TableSpec("models/quantile", "The quantile model across all selected series")
 SEARCHED_QUANTILE_MODEL = TableSpec("models/searched_quantile", "The winner of the latest model search")
-
-
-def segment_models(segment_by: str) -> TableSpec:
-    return TableSpec(f"models/quantile_by_{segment_by}", f"One named quantile model per {segment_by}")
-
+SEGMENT_MODELS = TableSpec("models/quantile_by_segment", "One quantile model per segment, each under its name")
 
 # Forecasts of the library's own models.
 ARIMA_FORECAST = TableSpec(
@@ -74,6 +70,7 @@ DAILY_DEMAND = TableSpec("live/daily_demand", "Demand per day, region and catego
 WEEKLY_TOTALS = TableSpec("live/weekly_totals", "On-time and late units per week and SKU", "week_start", ("sku_id",))
 LATE_SALES = TableSpec("live/late_sales", "Sales rows that missed their week's deadline")
 WINNING_CORRECTIONS = _by_sale_date("live/winning_corrections", "The winning correction per series and day")
+SEEN_CORRECTIONS = _by_sale_date("live/seen_corrections", "Every distinct correction, kept to recognize repeats")
 SEEN_SALES = _by_sale_date("live/seen_sales", "Positive sales, kept for forecasts that arrive later")
 SEEN_FORECASTS = _by_sale_date("live/seen_forecasts", "Forecasts, kept for sales that arrive later")
 LIVE_ACCURACY = TableSpec("live/accuracy", "Error sums per forecast run and day")

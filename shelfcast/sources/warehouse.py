@@ -31,6 +31,12 @@ from shelfcast.sources.scratch import shared_dir
 _MARKER = "_table.json"
 _PARTITION = "period"
 
+Widen = Callable[[DataFrame], DataFrame]
+
+
+def _as_is(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class TableNotFound(LookupError):
     """No complete write of that table exists."""
@@ -105,7 +111,7 @@ class Table:
         for version in self.history():
             if label in (None, version.label):
                 return version
-        raise TableNotFound(self.path if label is None else f"{self.path} as of {label}")
+        raise TableNotFound(f"nothing is stored at {self.path}" + (f" under the label {label}" if label else ""))
 
     def exists(self) -> bool:
         return any(self.history())
@@ -137,16 +143,20 @@ class Table:
             self._commit(self._next_number(), rows.schema, None, self._date_grain, [])
         return self
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> Table:
-        """Make these rows the whole table."""
+    def replace(self, rows: DataFrame, label: str | None = None, widen: Widen = _as_is) -> Table:
+        """Make these rows the whole table.
+
+        ``widen`` adds columns once the rows have been shuffled into their partitions, so that the
+        shuffle stays narrow. It must not shuffle them again.
+        """
         if not self.is_at(label):
-            self._write(rows, label, self._date_grain, kept=[])
+            self._write(rows, label, self._date_grain, [], widen)
         return self
 
-    def append(self, rows: DataFrame, label: str | None = None) -> Table:
+    def append(self, rows: DataFrame, label: str | None = None, widen: Widen = _as_is) -> Table:
         """Add rows without touching a stored file."""
-        if not self.create_like(rows).is_at(label):
-            self._amend(self.version(), rows, label, dropped=[])
+        if not self.create_like(widen(rows)).is_at(label):
+            self._amend(self.version(), rows, label, [], widen)
         return self
 
     def replace_period(self, rows: DataFrame, period: Period, label: str | None = None) -> Table:
@@ -185,27 +195,35 @@ class Table:
         rows = reader.parquet(*(f"{self.path}/{name}" for name in folders))
         return rows if folders else rows.limit(0)
 
-    def _amend(self, version: Version, rows: DataFrame, label: str | None, dropped: Sequence[str]) -> None:
+    def _amend(
+        self, version: Version, rows: DataFrame, label: str | None, dropped: Sequence[str], widen: Widen = _as_is
+    ) -> None:
         stored = StructType.fromJson(version.schema)
-        check_schema(rows.schema, stored, f"rows for {self.path}")
-        kept = sorted(set(version.folders) - set(dropped))
-        self._write(rows.select(*stored.names), label, version.date_grain, kept)
+
+        def conform(narrow: DataFrame) -> DataFrame:
+            wide = widen(narrow)
+            check_schema(wide.schema, stored, f"rows for {self.path}")
+            return wide.select(*stored.names)
+
+        self._write(rows, label, version.date_grain, sorted(set(version.folders) - set(dropped)), conform)
 
     def _next_number(self) -> int:
         return max(self._numbers(), default=0) + 1
 
-    def _write(self, rows: DataFrame, label: str | None, date_grain: str, kept: list[str]) -> None:
+    def _write(self, rows: DataFrame, label: str | None, date_grain: str, kept: list[str], widen: Widen) -> None:
         number = self._next_number()
         name = f"version={number}"
         target = Folder(self.spark, f"{self.path}/{name}")
         if self.spec.partition_by is None:
+            rows = widen(rows)
             arranged = rows.sortWithinPartitions(*self.spec.cluster_by) if self.spec.cluster_by else rows
             arranged.write.parquet(target.path)
             written = [name]
         else:
+            period = self._period(date_grain)
             # Unlike a plain repartition, a rebalance splits a large period over many tasks.
-            arranged = rows.withColumn(_PARTITION, self._period(date_grain)).hint("rebalance", _PARTITION)
-            arranged = arranged.sortWithinPartitions(_PARTITION, *self.spec.cluster_by)
+            rows = widen(rows.withColumn(_PARTITION, period).hint("rebalance", _PARTITION).drop(_PARTITION))
+            arranged = rows.withColumn(_PARTITION, period).sortWithinPartitions(_PARTITION, *self.spec.cluster_by)
             arranged.write.partitionBy(_PARTITION).parquet(target.path)
             written = [f"{name}/{entry}" for entry in sorted(target.names()) if entry.startswith(_PARTITION)]
         self._commit(number, rows.schema, label, date_grain, kept + written)

@@ -2,5 +2,5 @@
 
 Sales come up to months late and none may be dropped, so no job uses a watermark. History that
 grows with the sales lives in date-partitioned tables, of which a batch opens only the periods that
-it touches; Spark's state store holds only the keys of corrections and alerts.
+it touches; Spark's state store holds only the weekly totals, one row per week and SKU.
 """

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions import metrics
+from shelfcast.functions.calendar import week_start
+from shelfcast.functions.values import or_zero
 from shelfcast.operators import feeds
 from shelfcast.operators.curation import curate_sales
 from shelfcast.operators.relational import greatest_per_key, named
@@ -19,6 +22,9 @@ from shelfcast.sources.scratch import materialize
 from shelfcast.streaming import sinks
 from shelfcast.streaming.runner import drain, read_stream
 
+# A week closes this many days after its Monday, at the start of the Wednesday after it.
+DAYS_TO_DEADLINE = 9
+
 
 def _sales(work: Workspace) -> DataFrame:
     return read_stream(work, work.warehouse, "sales_facts_raw")
@@ -27,9 +33,9 @@ def _sales(work: Workspace) -> DataFrame:
 def stream_curate_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Curate sales as they arrive, appending each row to the fact exactly once."""
     work = Workspace(spark, data_dir, settings, verify=True)
-    fact = curate_sales(_sales(work), work.stores, work.skus)
-    drain(fact, work.warehouse, "curate_sales", partial(sinks.append_fact, work.warehouse))
-    return work.table(tables.LIVE_FACT).read()
+    fact = work.table(tables.LIVE_FACT)
+    drain(_sales(work), work.warehouse, "curate_sales", partial(work.write_fact, fact.append))
+    return fact.read()
 
 
 def stream_daily_demand(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -54,14 +60,25 @@ def stream_daily_demand(spark: SparkSession, data_dir: str, settings: Settings =
 def stream_weekly_close(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Total each SKU's sales per week, and set aside the rows that miss the week's deadline."""
     work = Workspace(spark, data_dir, settings, verify=True)
-    drain(_sales(work), work.warehouse, "weekly_close", partial(sinks.update_weekly_close, work.warehouse))
+    sales, week = _sales(work), week_start(F.col("sale_date"))
+    is_late, units = F.to_date("loaded_at") >= F.date_add(week, DAYS_TO_DEADLINE), F.col("units_sold")
+    totals = sales.groupBy(week.alias("week_start"), "sku_id").agg(
+        *named(
+            n_rows=F.count_if(~is_late),
+            units_sold=or_zero(F.sum(F.when(~is_late, units))),
+            n_late_rows=F.count_if(is_late),
+            late_units=or_zero(F.sum(F.when(is_late, units))),
+        )
+    )
+    drain(totals, work.warehouse, "weekly_totals", lambda batch, _: sinks.upsert_weekly_totals(work.warehouse, batch))
+    drain(sales.where(is_late), work.warehouse, "late_sales", work.table(tables.LATE_SALES).append)
     return work.table(tables.WEEKLY_TOTALS).read()
 
 
 def stream_apply_corrections(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the winning correction of every series and day, from repeated and unordered changes."""
     work = Workspace(spark, data_dir, settings, verify=True)
-    changes = read_stream(work, work.warehouse, "sales_corrections").drop("reason").dropDuplicates(["change_id"])
+    changes = read_stream(work, work.warehouse, "sales_corrections").drop("reason")
     drain(changes, work.warehouse, "apply_corrections", partial(sinks.update_corrections, work.warehouse))
     winners = work.table(tables.WINNING_CORRECTIONS).read()
     return winners.select(*SALES_KEY, *MEASURES, "change_id", "changed_at", "voided", "n_changes")
@@ -101,14 +118,8 @@ def stream_interval_breaches(spark: SparkSession, data_dir: str, settings: Setti
     work = Workspace(spark, data_dir, settings, verify=True)
     issued = feeds.prediction_intervals(work.arima_feed).where(F.col("run_date") <= F.col("sale_date"))
     in_force = greatest_per_key(issued, SERIES_DAY, ["run_date", "forecast_timestamp", "lower_bound", "upper_bound"])
-    units = F.col("units_sold")
-    direction = F.when(units < F.col("lower_bound"), "below").when(units > F.col("upper_bound"), "above")
-    alerts = (
-        _sales(work)
-        .join(materialize(in_force), list(SERIES_DAY))
-        .select(*SERIES_DAY, units, "run_date", "lower_bound", "upper_bound", direction.alias("direction"))
-        .where(F.col("direction").isNotNull())
-        .dropDuplicates([*SERIES_DAY, "units_sold"])
-    )
-    drain(alerts, work.warehouse, "interval_breaches", partial(sinks.append_alerts, work.warehouse))
+    intervals = materialize(in_force.drop("forecast_timestamp"))
+    first_day = intervals.agg(F.min("sale_date")).first()[0]
+    figures = _sales(work).where(F.col("sale_date") >= (first_day or date.max)).select(*SERIES_DAY, "units_sold")
+    drain(figures, work.warehouse, "interval_breaches", partial(sinks.append_alerts, work.warehouse, intervals))
     return work.table(tables.INTERVAL_ALERTS).read()

@@ -48,6 +48,7 @@ def drain(stream: DataFrame, warehouse: Warehouse, name: str, sink: Callable[[Da
     query = (
         stream.writeStream.foreachBatch(lambda batch, number: sink(batch, f"batch-{number}"))
         .option("checkpointLocation", checkpoint)
+        .outputMode("update")
         .trigger(availableNow=True)
         .start()
     )

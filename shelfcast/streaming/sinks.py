@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import metrics
-from shelfcast.functions.calendar import week_start
-from shelfcast.functions.values import or_zero
 from shelfcast.operators.corrections import winning_changes
 from shelfcast.operators.relational import greatest_per_key, named
 from shelfcast.settings import SERIES, SERIES_DAY
@@ -24,8 +22,6 @@ from shelfcast.sources.scratch import cached
 from shelfcast.sources.warehouse import Table, Warehouse
 
 DEMAND_GROUP = ("sale_date", "region", "category")
-# A week closes this many days after its Monday, at the start of the Wednesday after it.
-DAYS_TO_DEADLINE = 9
 
 
 def _add_to(table: Table, increments: DataFrame, keys: Sequence[str], label: str) -> None:
@@ -35,15 +31,19 @@ def _add_to(table: Table, increments: DataFrame, keys: Sequence[str], label: str
         table.merge(increments, lambda stored, new: stored.unionByName(new).groupBy(*keys).agg(*sums), label)
 
 
-def append_fact(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
-    warehouse.table(tables.LIVE_FACT).append(batch, label)
+def _not_in(seen: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows whose key the table does not hold yet."""
+    return rows.distinct().join(seen.create_like(rows).read_around(rows), list(keys), "left_anti")
 
 
-def append_alerts(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
-    with cached(batch):
-        # The stream's duplicate filter commits its state only if the batch is computed, stored or not.
-        batch.count()
-        warehouse.table(tables.INTERVAL_ALERTS).append(batch, label)
+def append_alerts(warehouse: Warehouse, intervals: DataFrame, batch: DataFrame, label: str) -> None:
+    """Append the figures outside their day's interval that have not raised an alert before."""
+    units = F.col("units_sold")
+    direction = F.when(units < F.col("lower_bound"), "below").when(units > F.col("upper_bound"), "above")
+    judged = batch.distinct().join(intervals, list(SERIES_DAY)).withColumn("direction", direction)
+    alerts = warehouse.table(tables.INTERVAL_ALERTS)
+    with cached(judged.dropna(subset="direction")) as breaches:
+        alerts.append(_not_in(alerts, breaches, [*SERIES_DAY, "units_sold"]), label)
 
 
 def update_daily_demand(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
@@ -76,42 +76,37 @@ def update_daily_demand(warehouse: Warehouse, batch: DataFrame, label: str) -> N
         history.append(arrived, label)
 
 
-def update_weekly_close(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
-    """Add sales to their week's on-time or late totals, and set the late rows aside."""
-    week = week_start(F.col("sale_date"))
-    is_late, units = F.to_date("loaded_at") >= F.date_add(week, DAYS_TO_DEADLINE), F.col("units_sold")
-    increments = batch.groupBy(week.alias("week_start"), "sku_id").agg(
-        *named(
-            n_rows=F.count_if(~is_late),
-            units_sold=or_zero(F.sum(F.when(~is_late, units))),
-            n_late_rows=F.count_if(is_late),
-            late_units=or_zero(F.sum(F.when(is_late, units))),
+def upsert_weekly_totals(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Put changed totals in place of the stored ones.
+
+    Doing so twice is harmless, and skipping a batch would leave the stream's state uncommitted, so
+    this write carries no label.
+    """
+    with cached(batch) as changed:
+        warehouse.table(tables.WEEKLY_TOTALS).merge(
+            changed, lambda stored, new: stored.join(new, ["week_start", "sku_id"], "left_anti").unionByName(new)
         )
-    )
-    _add_to(warehouse.table(tables.WEEKLY_TOTALS), increments, ["week_start", "sku_id"], label)
-    warehouse.table(tables.LATE_SALES).append(batch.where(is_late), label)
 
 
 def update_corrections(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
-    """Let changes, which the stream delivers once each, compete with each day's stored winner."""
-    with cached(winning_changes(batch, F.count("*").alias("n_changes"))) as arrived:
-        # The stream's duplicate filter commits its state only if the batch is computed, stored or not.
-        arrived.count()
+    """Let the changes not seen before compete with each day's stored winner, and count them."""
+    seen = warehouse.table(tables.SEEN_CORRECTIONS)
+    with cached(_not_in(seen, batch, ["change_id"])) as changes:
         warehouse.table(tables.WINNING_CORRECTIONS).merge(
-            arrived,
+            changes.withColumn("n_changes", F.lit(1).cast("long")),
             lambda stored, new: winning_changes(stored.unionByName(new), F.sum("n_changes").alias("n_changes")),
             label,
         )
+        seen.append(changes, label)
 
 
 def update_accuracy(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
     """Score the pairs that a mixed batch of sales and forecasts completes; forecasts have a ``run_date``."""
     is_forecast, forecast_key = F.col("run_date").isNotNull(), [*SERIES_DAY, "run_date", "forecast_timestamp"]
     arrived_sales = batch.where(~is_forecast).groupBy(*SERIES_DAY, "actual").agg(F.count("*").alias("n_rows"))
-    arrived_forecasts = batch.where(is_forecast).select(*forecast_key, "predicted").distinct()
     seen_sales = warehouse.table(tables.SEEN_SALES).create_like(arrived_sales)
-    seen_forecasts = warehouse.table(tables.SEEN_FORECASTS).create_like(arrived_forecasts)
-    unseen = arrived_forecasts.join(seen_forecasts.read_around(arrived_forecasts), forecast_key, "left_anti")
+    seen_forecasts = warehouse.table(tables.SEEN_FORECASTS)
+    unseen = _not_in(seen_forecasts, batch.where(is_forecast).select(*forecast_key, "predicted"), forecast_key)
     with cached(arrived_sales) as new_sales, cached(unseen) as new_forecasts:
         all_forecasts = seen_forecasts.read_around(new_sales).unionByName(new_forecasts)
         for_new_sales = all_forecasts.join(new_sales, list(SERIES_DAY))

@@ -180,7 +180,8 @@ def explain_arima_forecast(data_dir, rows):
 @guarantee
 def auto_arima_order(data_dir, rows):
     orders = "range(6) a(p) JOIN range(6) b(q) ON p + q <= 5"
-    _assert_columns(data_dir, rows, f"SELECT store_id, sku_id, p, q FROM {MODELLED} JOIN ({orders}) ON n_observed >= 28")
+    sql = f"SELECT store_id, sku_id, p, q FROM {MODELLED} JOIN ({orders}) ON n_observed >= 28"
+    _assert_columns(data_dir, rows, sql)
     frame = ask(data_dir, f"SELECT result.*, varies FROM result JOIN {MODELLED} USING (store_id, sku_id)", result=rows)
     np.testing.assert_allclose(frame.aic, 2 * frame.n_parameters - 2 * frame.log_likelihood)
     assert (frame.n_parameters > frame.p + frame.q).all() and frame.d.between(0, 2).all()
@@ -208,7 +209,8 @@ def arima_with_regressors(data_dir, rows):
     assert frame.forecast_value.between(frame.lower_bound, frame.upper_bound).all()
     lifts = ask(
         data_dir,
-        """SELECT avg(forecast_value) FILTER (promo_flag = 1) > 1.1 * avg(forecast_value) FILTER (promo_flag = 0) AS lifted
+        """SELECT avg(forecast_value) FILTER (promo_flag = 1)
+            > 1.1 * avg(forecast_value) FILTER (promo_flag = 0) AS lifted
         FROM result JOIN holdout USING (store_id, sku_id, sale_date)
         JOIN (
             SELECT store_id, sku_id FROM daily WHERE year(sale_date) BETWEEN 2020 AND 2024
@@ -226,8 +228,9 @@ def arima_with_custom_holidays(data_dir, rows):
         ON sale_date BETWEEN c.first_date AND c.last_date AND (c.region IS NULL OR c.region = stores.region)"""
     sql = f"SELECT store_id, sku_id, sale_date, count(DISTINCT holiday_name) AS n_events FROM {covering} GROUP BY ALL"
     _assert_columns(data_dir, rows, sql)
-    seen = f"""SELECT store_id, sku_id, holiday_name FROM {MODELLED} m JOIN stores USING (store_id) JOIN custom_holidays c
-        ON c.first_date <= m.last_date AND m.first_date <= c.last_date AND (c.region IS NULL OR c.region = stores.region)"""
+    seen = f"""SELECT store_id, sku_id, holiday_name FROM {MODELLED} m JOIN stores USING (store_id)
+        JOIN custom_holidays c ON c.first_date <= m.last_date AND m.first_date <= c.last_date
+            AND (c.region IS NULL OR c.region = stores.region)"""
     known = f"SELECT store_id, sku_id, sale_date FROM {covering} JOIN ({seen}) USING (store_id, sku_id, holiday_name)"
     unknown = ask(data_dir, f"FROM result ANTI JOIN ({known}) USING (store_id, sku_id, sale_date)", result=rows)
     assert not unknown.event_effect.any()
@@ -283,7 +286,8 @@ def batch_predict(data_dir, rows):
     for forecast in rows["predicted_units_sold"].to_pylist():
         assert forecast["quantile_values"] == [0.1, 0.5, 0.9]
         assert forecast["quantile_predictions"][1:-1] == [forecast["value"]]
-    sql = f"""SELECT predicted_units_sold.quantile_predictions AS q, q[1] AS p10, q[2] AS p50, q[3] AS p90, units_sold, usual
+    sql = f"""SELECT predicted_units_sold.quantile_predictions AS q, q[1] AS p10, q[2] AS p50, q[3] AS p90,
+            units_sold, usual
         FROM result JOIN {PREDICTABLE} USING (store_id, sku_id, sale_date)"""
     _assert_useful_quantiles(ask(data_dir, sql, result=rows))
 
@@ -388,8 +392,10 @@ def summing_matrix(nodes: pd.DataFrame) -> np.ndarray:
 
 
 def _tree(series: str, figure: str = "") -> str:
-    return f"""SELECT sale_date, CASE grouping(region, store_id) WHEN 0 THEN 'series' WHEN 1 THEN 'region' ELSE 'total' END
-        AS node_level, region, store_id, sku_id {figure} FROM {series} GROUP BY sale_date, ROLLUP (region, (store_id, sku_id))"""
+    return f"""SELECT sale_date,
+            CASE grouping(region, store_id) WHEN 0 THEN 'series' WHEN 1 THEN 'region' ELSE 'total' END AS node_level,
+            region, store_id, sku_id {figure}
+        FROM {series} GROUP BY sale_date, ROLLUP (region, (store_id, sku_id))"""
 
 
 @guarantee
@@ -471,11 +477,12 @@ def approx_series_counts(data_dir, rows):
 
 @guarantee
 def approx_demand_quantiles(data_dir, rows):
-    values = "(SELECT sku_id, promo_flag IS NOT DISTINCT FROM 1 AS on_promo, units_sold FROM fact WHERE units_sold NOTNULL)"
+    values = "(SELECT *, promo_flag IS NOT DISTINCT FROM 1 AS on_promo FROM fact WHERE units_sold IS NOT NULL)"
     _assert_columns(data_dir, rows, f"SELECT sku_id, on_promo, count(*) AS n_rows FROM {values} GROUP BY ALL")
     ranks = ask(
         data_dir,
-        f"""SELECT q::DOUBLE AS q, avg((units_sold < estimate)::INT) AS below, avg((units_sold <= estimate)::INT) AS through
+        f"""SELECT q::DOUBLE AS q, avg((units_sold < estimate)::INT) AS below,
+            avg((units_sold <= estimate)::INT) AS through
         FROM (SELECT *, unnest([0.1, 0.5, 0.9]) AS q, unnest([p10, p50, p90]) AS estimate FROM result)
         JOIN {values} USING (sku_id, on_promo) GROUP BY sku_id, on_promo, q""",
         result=rows,

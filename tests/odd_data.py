@@ -144,7 +144,8 @@ def _arima_feed(rng: random.Random, series: list[tuple[str, str]]) -> list[dict]
 
 
 def _tft_feed(rng: random.Random, series: list[tuple[str, str]]) -> list[dict]:
-    odd_values = [None, "", "n/a", "NaN", "Infinity", "3,5", "1e999", "0x1p3", "2d", "4\n", " 4.5 ", "+.5", "6.", "-1E-1"]
+    odd_values = [None, "", "n/a", "NaN", "Infinity", "3,5", "1e999", "0x1p3", "2d", "4\n"]
+    odd_values += [" 4.5 ", "+.5", "6.", "-1E-1"]
     rows = []
     for key, day, value in _forecast_days(rng, series):
         odd_days = [f"{day:%m/%d/%Y}", f"{day} ", f"{day}\n", f"{day}T00:00", f"{day.year}-{day.month + 12}-{day:%d}"]
@@ -167,7 +168,8 @@ def _tft_feed(rng: random.Random, series: list[tuple[str, str]]) -> list[dict]:
 
 
 def _corrections(rng: random.Random, sales: list[dict]) -> list[dict]:
-    targets = rng.sample(sales, 40) + [sale("S00", "K000", date(2025, 1, 2), 1), sale("new", "K000", date(2018, 1, 1), 1)]
+    targets = rng.sample(sales, 40)
+    targets += [sale("S00", "K000", date(2025, 1, 2), 1), sale("new", "K000", date(2018, 1, 1), 1)]
     rows = []
     for change_id in rng.sample(range(1000), 150):
         target = rng.choice(targets)
