@@ -7,7 +7,7 @@ several of which move with the weekday. The two are deliberately kept apart.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 SUNDAY, MONDAY, THURSDAY, SATURDAY = 1, 2, 5, 7
 WEEKDAYS = range(SUNDAY, SATURDAY + 1)
 DAYS_PER_YEAR = 365.25
+_COMMON_YEAR, _LEAP_YEAR = 2023, 2024
 
 # The retail holidays as (month, day), the same in every year.
 FIXED_HOLIDAYS = ((1, 1), (2, 14), (7, 4), (10, 31), (11, 28), (12, 24), (12, 25), (12, 31))
@@ -60,21 +61,36 @@ def calendar_features(day: Column) -> dict[str, Column]:
     }
 
 
+def _us_holiday_slots() -> dict[tuple[int, int, int], str]:
+    """The holiday of every (month, day, weekday) that can be one."""
+    slots = {(month, on, weekday): name for name, (month, on) in US_DATED_HOLIDAYS.items() for weekday in WEEKDAYS}
+    for name, (month, earliest, weekday) in US_FLOATING_HOLIDAYS.items():
+        slots |= {(month, on, weekday): name for on in range(earliest, earliest + 7)}
+    return slots
+
+
+def _slot(day: Column) -> Column:
+    return _month_day(day) * 10 + F.dayofweek(day)
+
+
 def us_holiday(day: Column) -> Column:
     """The name of the US federal holiday on that day, else null. Dates are not moved off weekends."""
-    names = {
-        **{(month, on, weekday): name for name, (month, on) in US_DATED_HOLIDAYS.items() for weekday in WEEKDAYS},
-        **{
-            (month, on, weekday): name
-            for name, (month, earliest, weekday) in US_FLOATING_HOLIDAYS.items()
-            for on in range(earliest, earliest + 7)
-        },
-    }
-    entries = ", ".join(f"{month}{on:02}{weekday}, '{name}'" for (month, on, weekday), name in names.items())
-    name = F.try_element_at(F.expr(f"map({entries})"), _month_day(day) * 10 + F.dayofweek(day))
+    entries = (f"{month}{on:02}{weekday}, '{name}'" for (month, on, weekday), name in _us_holiday_slots().items())
+    name = F.try_element_at(F.expr(f"map({', '.join(entries)})"), _slot(day))
     return F.when((name != "juneteenth") | (day >= date(JUNETEENTH_SINCE, 1, 1)), name)
 
 
+def may_be_near_us_holiday(day: Column, offsets: Iterable[int]) -> Column:
+    """A cheap filter that keeps at least the days lying one of these many days from a US holiday."""
+    slots = {
+        int(f"{date(year, month, on) + timedelta(offset):%m%d}{(weekday + offset - 1) % 7 + 1}")
+        for offset in offsets
+        for month, on, weekday in _us_holiday_slots()
+        for year in (_COMMON_YEAR, _LEAP_YEAR)
+    }
+    return _slot(day).isin(sorted(slots))
+
+
 def each_day(first: Column, last: Column) -> Column:
     """Generate one row per day from ``first`` through ``last``, and none for a reversed range."""
     return F.explode(F.when(first <= last, F.sequence(first, last)))

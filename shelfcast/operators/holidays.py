@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.calendar import each_day, us_holiday
+from shelfcast.functions.calendar import each_day, may_be_near_us_holiday, us_holiday
 from shelfcast.functions.values import or_zero
 from shelfcast.functions.windows import days_between
 from shelfcast.operators.relational import named
+from shelfcast.operators.series import daily_values
 from shelfcast.settings import SERIES
 
 BASELINE_OFFSETS = (-14, -7, 7, 14)
@@ -61,8 +62,10 @@ def with_baseline(
     return ordinary.withColumns(neighbours).select(*daily.columns, baseline.alias("baseline"))
 
 
-def holiday_effects(daily: DataFrame) -> DataFrame:
+def holiday_effects(fact: DataFrame) -> DataFrame:
     """Each series' additive lift on each US holiday, averaged over the years."""
+    # Only about a seventh of all days can be a holiday or its baseline; the rest is never shuffled.
+    daily = daily_values(fact.where(may_be_near_us_holiday(F.col("sale_date"), (0, *BASELINE_OFFSETS))))
     is_holiday = F.col("holiday").isNotNull()
     return (
         with_baseline(daily.withColumn("holiday", us_holiday(F.col("sale_date"))), is_holiday)

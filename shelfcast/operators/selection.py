@@ -9,6 +9,7 @@ from shelfcast.functions.values import or_zero
 from shelfcast.operators.relational import first_places, join_null_safe, named, union_all
 from shelfcast.settings import SERIES, Period, Settings
 from shelfcast.sources.schemas import MONEY_TOTAL
+from shelfcast.sources.scratch import materialize
 
 
 def revenue_by(fact: DataFrame, year: int, *keys: str) -> DataFrame:
@@ -72,7 +73,7 @@ def top_series_per_category(fact: DataFrame, settings: Settings) -> DataFrame:
 
 def selection_summary(fact: DataFrame, settings: Settings) -> DataFrame:
     """Size, revenue range and revenue share of the univariate and the covariate selection."""
-    series = revenue_by(fact, settings.ranking_year, *SERIES)
+    series = materialize(revenue_by(fact, settings.ranking_year, *SERIES))
     by_sku, by_store = _roll_up(series, "sku_id"), _roll_up(series, "store_id")
     best_stores = keep_best_placed(series, by_store, "store_id", settings.covariate_stores)
     selections = {

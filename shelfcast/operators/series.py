@@ -12,6 +12,7 @@ from shelfcast.functions.values import or_zero
 from shelfcast.functions.windows import by_date, day_number
 from shelfcast.operators.relational import named
 from shelfcast.settings import SERIES
+from shelfcast.sources.sizes import task_count
 
 
 def daily_values(fact: DataFrame, *extra: Column, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -25,12 +26,12 @@ def daily_values(fact: DataFrame, *extra: Column, keys: Sequence[str] = SERIES)
 
 
 def spread(daily: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Shuffle by series into all of the session's shuffle partitions, ahead of costly per-series work.
+    """Shuffle by series into a fixed number of tasks, ahead of costly per-series work.
 
     Daily values compress to a few bytes each. Left to size tasks by bytes, Spark would give a few
     tasks a very long time's work.
     """
-    return daily.repartition(int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return daily.repartition(task_count(daily), *keys)
 
 
 def regularize(daily: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:

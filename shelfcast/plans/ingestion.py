@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, time, timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +15,13 @@ from shelfcast.plans.workspace import Workspace
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources import tables
 from shelfcast.sources.inputs import read_by_year, write_by_year
-from shelfcast.sources.scratch import scratch_path
 
 
 def load_raw_layer(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Land sales by year, load them and both dimensions unchanged, and return control totals."""
     work = Workspace(spark, data_dir, settings, verify=True)
     sales, stores, skus = work.sales, work.stores, work.skus
-    landing = scratch_path(spark)
+    landing = f"{work.warehouse.root}/landing/sales_by_year/{uuid4().hex}"
     write_by_year(sales, landing)
     loaded = work.store(tables.RAW_SALES, read_by_year(spark, landing))
     by_year = named(table_name=F.lit("sales_facts_raw"), sale_year=F.year("sale_date").cast("long"))

@@ -36,7 +36,7 @@ def holiday_calendar(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def holiday_effects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate each series' lift on each US holiday."""
-    return holidays.holiday_effects(_daily(spark, data_dir, settings))
+    return holidays.holiday_effects(Workspace(spark, data_dir, settings).fact)
 
 
 def custom_holiday_effects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

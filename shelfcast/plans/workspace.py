@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import feeds
 from shelfcast.operators.curation import curate_sales
-from shelfcast.operators.relational import fits_broadcast
 from shelfcast.settings import Settings
 from shelfcast.sources.inputs import Inputs
+from shelfcast.sources.sizes import fits_broadcast
 from shelfcast.sources.warehouse import Table, TableSpec, Warehouse
 
 

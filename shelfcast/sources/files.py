@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -48,10 +50,16 @@ class Folder:
         if not self._fs.rename(draft, self._child(name)):
             raise OSError(f"could not create {self.path}/{name}")
 
-    def create_temporary(self, name: str) -> str:
-        """Make a new subfolder that is removed again when the application exits."""
-        if self.has(name):
-            raise FileExistsError(f"{self.path}/{name}")
-        self._fs.mkdirs(self._child(name))
-        self._fs.deleteOnExit(self._child(name))
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named subfolder. It is removed on request, or else when the application exits."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/shelfcast-scratch-{uuid4().hex}")
+        self._own = self._to_path(self.path)
+        self._fs.mkdirs(self._own)
+        self._fs.deleteOnExit(self._own)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._own)
+        self._fs.delete(self._own, True)

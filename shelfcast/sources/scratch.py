@@ -5,11 +5,10 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.sources.files import Folder
+from shelfcast.sources.files import TemporaryFolder
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -24,21 +23,33 @@ def shared_dir(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder; what is written there lasts until the application exits."""
-    return Folder(spark, shared_dir(spark)).create_temporary(f"shelfcast-scratch-{uuid4().hex}") + "/data"
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared_dir(spark))
+
+
+def _write_and_read(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    rows.write.parquet(f"{folder.path}/data")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/data")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and read them back from Parquet.
+    """Compute rows once and read them back from Parquet files, which last until the application exits.
 
     This cuts the lineage like a checkpoint. It also lets later steps prune columns, and gives Spark
     the true size before a join: a small result is broadcast, and against a large one Spark is free to
     split the other side's hot keys.
     """
-    path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, _new_folder(rows.sparkSession))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize rows for the length of a block only, as a stream does for each batch."""
+    folder = _new_folder(rows.sparkSession)
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        folder.remove()
 
 
 @contextmanager

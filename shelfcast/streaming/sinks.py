@@ -18,7 +18,7 @@ from shelfcast.operators.relational import greatest_per_key, named
 from shelfcast.settings import SERIES, SERIES_DAY
 from shelfcast.sources import tables
 from shelfcast.sources.schemas import MONEY_TOTAL
-from shelfcast.sources.scratch import cached
+from shelfcast.sources.scratch import staged
 from shelfcast.sources.warehouse import Table, Warehouse
 
 DEMAND_GROUP = ("sale_date", "region", "category")
@@ -27,8 +27,8 @@ DEMAND_GROUP = ("sale_date", "region", "category")
 def _add_to(table: Table, increments: DataFrame, keys: Sequence[str], label: str) -> None:
     """Add increments to a table of sums."""
     sums = [F.sum(name).cast(kind).alias(name) for name, kind in increments.dtypes if name not in keys]
-    with cached(increments):
-        table.merge(increments, lambda stored, new: stored.unionByName(new).groupBy(*keys).agg(*sums), label)
+    with staged(increments) as computed:
+        table.merge(computed, lambda stored, new: stored.unionByName(new).groupBy(*keys).agg(*sums), label)
 
 
 def _not_in(seen: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,7 +42,7 @@ def append_alerts(warehouse: Warehouse, intervals: DataFrame, batch: DataFrame,
     direction = F.when(units < F.col("lower_bound"), "below").when(units > F.col("upper_bound"), "above")
     judged = batch.distinct().join(intervals, list(SERIES_DAY)).withColumn("direction", direction)
     alerts = warehouse.table(tables.INTERVAL_ALERTS)
-    with cached(judged.dropna(subset="direction")) as breaches:
+    with staged(judged.dropna(subset="direction")) as breaches:
         alerts.append(_not_in(alerts, breaches, [*SERIES_DAY, "units_sold"]), label)
 
 
@@ -50,7 +50,7 @@ def update_daily_demand(warehouse: Warehouse, batch: DataFrame, label: str) -> N
     """Count each series-day's newest version in the totals, and take back the version that it replaces."""
     # The first three columns decide which version is newest.
     version = ("loaded_at", "units_sold", "net_revenue", "region", "category")
-    with cached(greatest_per_key(batch, SERIES_DAY, version)) as arrived:
+    with staged(greatest_per_key(batch, SERIES_DAY, version)) as arrived:
         history = warehouse.table(tables.SALES_VERSIONS).create_like(arrived)
         new = arrived.select(*SERIES_DAY, F.struct(*version).alias("new"))
         # Of a counted version and a newly arrived one, the older must not stay in the totals.
@@ -82,7 +82,7 @@ def upsert_weekly_totals(warehouse: Warehouse, batch: DataFrame) -> None:
     Doing so twice is harmless, and skipping a batch would leave the stream's state uncommitted, so
     this write carries no label.
     """
-    with cached(batch) as changed:
+    with staged(batch) as changed:
         warehouse.table(tables.WEEKLY_TOTALS).merge(
             changed, lambda stored, new: stored.join(new, ["week_start", "sku_id"], "left_anti").unionByName(new)
         )
@@ -91,7 +91,7 @@ def upsert_weekly_totals(warehouse: Warehouse, batch: DataFrame) -> None:
 def update_corrections(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
     """Let the changes not seen before compete with each day's stored winner, and count them."""
     seen = warehouse.table(tables.SEEN_CORRECTIONS)
-    with cached(_not_in(seen, batch, ["change_id"])) as changes:
+    with staged(_not_in(seen, batch, ["change_id"])) as changes:
         warehouse.table(tables.WINNING_CORRECTIONS).merge(
             changes.withColumn("n_changes", F.lit(1).cast("long")),
             lambda stored, new: winning_changes(stored.unionByName(new), F.sum("n_changes").alias("n_changes")),
@@ -107,7 +107,7 @@ def update_accuracy(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
     seen_sales = warehouse.table(tables.SEEN_SALES).create_like(arrived_sales)
     seen_forecasts = warehouse.table(tables.SEEN_FORECASTS)
     unseen = _not_in(seen_forecasts, batch.where(is_forecast).select(*forecast_key, "predicted"), forecast_key)
-    with cached(arrived_sales) as new_sales, cached(unseen) as new_forecasts:
+    with staged(arrived_sales) as new_sales, staged(unseen) as new_forecasts:
         all_forecasts = seen_forecasts.read_around(new_sales).unionByName(new_forecasts)
         for_new_sales = all_forecasts.join(new_sales, list(SERIES_DAY))
         for_earlier_sales = new_forecasts.join(seen_sales.read_around(new_forecasts), list(SERIES_DAY))
