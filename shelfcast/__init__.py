@@ -1,5 +1,11 @@
-"""Retail demand forecasting and forecast evaluation on Apache Spark."""
+"""Retail demand forecasting and forecast evaluation on Apache Spark.
 
-from shelfcast.settings import Period, Settings
+``plans`` and ``streaming`` hold the jobs, and ``jobs`` lists them by name. They are built from
+``operators`` and ``models``, which take and return DataFrames and can be used on their own.
+``functions`` holds column expressions, and ``sources`` reads the inputs and keeps the stored tables.
+"""
 
-__all__ = ["Period", "Settings"]
+from shelfcast.session import get_spark
+from shelfcast.settings import ArimaOptions, Budget, Period, Settings
+
+__all__ = ["ArimaOptions", "Budget", "Period", "Settings", "get_spark"]

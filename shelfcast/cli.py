@@ -1,4 +1,4 @@
-"""The command line: ``shelfcast jobs``, ``shelfcast run`` and ``shelfcast tables``."""
+"""The command line: list, describe and run jobs, and list and query the tables that they stored."""
 
 from __future__ import annotations
 
@@ -6,27 +6,44 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from dataclasses import fields
+from dataclasses import fields, is_dataclass
 from datetime import date
+from typing import TypeVar
+
+from pyspark.sql import DataFrame
 
 from shelfcast.jobs import JOBS
+from shelfcast.operators.roles import RoleError
 from shelfcast.session import get_spark
-from shelfcast.settings import Settings
+from shelfcast.settings import CHOICES, Settings
 from shelfcast.sources import tables
 from shelfcast.sources.schemas import SchemaError
-from shelfcast.sources.warehouse import TableNotFound, TableSpec, Warehouse
+from shelfcast.sources.warehouse import TableNotFound, Warehouse
+
+Options = TypeVar("Options")
 
 # Arguments that only some jobs take.
 _JOB_OPTIONS = {
     "store_id": {"help": "series_drilldown: show this store only"},
     "sku_id": {"help": "series_drilldown: show this SKU only"},
     "trials": {"type": int, "help": "model_search: configurations to try"},
+    "folds": {"type": int, "help": "rolling_backtest: holdouts to test on"},
     "days": {"type": int, "help": "daily_forecast_weekly_retrain: run dates to cover"},
     "segment_by": {"nargs": "+", "help": "quantile_models_by_segment: static attributes to split by"},
 }
+_OUTPUT_HELP = "write the result to this new Parquet folder instead of showing its first rows"
+
+
+def _flag(name: str) -> str:
+    return "--" + name.replace("_", "-")
 
 
-def _setting_option(default: object) -> dict:
+def _how_to_read(name: str, default: object) -> dict:
+    """The arguments of ``add_argument`` for a setting with this default."""
+    if name in CHOICES:
+        return {"choices": CHOICES[name]}
+    if isinstance(default, bool):
+        return {"action": argparse.BooleanOptionalAction}
     if isinstance(default, tuple):
         return {"type": float, "nargs": "+"}
     if isinstance(default, date):
@@ -34,26 +51,39 @@ def _setting_option(default: object) -> dict:
     return {} if default is None else {"type": type(default)}
 
 
-def _flag(name: str) -> str:
-    return "--" + name.replace("_", "-")
+def _add_settings(parser: argparse.ArgumentParser, options: type) -> None:
+    """Add one flag per field, including the fields of nested options."""
+    group = parser.add_argument_group(options.__name__, inspect.getdoc(options).splitlines()[0])
+    for field in fields(options):
+        if is_dataclass(field.default):
+            _add_settings(parser, type(field.default))
+        else:
+            how = _how_to_read(field.name, field.default)
+            group.add_argument(_flag(field.name), default=field.default, help="default: %(default)s", **how)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelfcast", description="Retail demand forecasting on Apache Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("jobs", help="list the jobs")
-    commands.add_parser("tables", help="list a warehouse's tables").add_argument("warehouse_dir")
-    run = commands.add_parser("run", help="run a job")
-    run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("data_dir", help="folder of the input tables")
-    run.add_argument("--output", help="write the result to this new Parquet folder instead of showing its top")
-    for name, option in _JOB_OPTIONS.items():
-        run.add_argument(_flag(name), **option)
-    settings = run.add_argument_group("settings")
-    for field in fields(Settings):
-        option = _setting_option(field.default)
-        settings.add_argument(_flag(field.name), default=field.default, help="default: %(default)s", **option)
-    return parser
+def _read_settings(args: argparse.Namespace, options: type[Options]) -> Options:
+    values = {}
+    for field in fields(options):
+        value = _read_settings(args, type(field.default)) if is_dataclass(field.default) else getattr(args, field.name)
+        values[field.name] = tuple(value) if isinstance(value, list) else value
+    return options(**values)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
+
+def _list_jobs(parser: argparse.ArgumentParser, args: argparse.Namespace) -> None:
+    for name, job in JOBS.items():
+        print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _describe(parser: argparse.ArgumentParser, args: argparse.Namespace) -> None:
+    print(inspect.getdoc(JOBS[args.job]))
 
 
 def _run(parser: argparse.ArgumentParser, args: argparse.Namespace) -> None:
@@ -62,24 +92,59 @@ def _run(parser: argparse.ArgumentParser, args: argparse.Namespace) -> None:
     for name in options.keys() - inspect.signature(job).parameters.keys():
         parser.error(f"{args.job} does not take {_flag(name)}")
     try:
-        settings = Settings(**{field.name: getattr(args, field.name) for field in fields(Settings)})
+        settings = _read_settings(args, Settings)
     except ValueError as error:
         parser.error(str(error))
     try:
         result = job(get_spark(), args.data_dir, settings, **options)
-    except (SchemaError, TableNotFound) as error:
+    except (RoleError, SchemaError, TableNotFound) as error:
         parser.exit(1, f"{args.job} failed: {error}\n")
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    _deliver(result, args.output)
+
+
+def _list_tables(parser: argparse.ArgumentParser, args: argparse.Namespace) -> None:
+    for table in Warehouse(get_spark(), args.warehouse_dir).stored(tables.ALL):
+        version = table.version()
+        print(f"{table.spec.view_name:32} {version.written_at[:19]}  {version.description}")
+
+
+def _query(parser: argparse.ArgumentParser, args: argparse.Namespace) -> None:
+    spark = get_spark()
+    # Opening a table lists its files, so only those that the statement names are opened.
+    mentioned = [spec for spec in tables.ALL if spec.view_name in args.statement.lower()]
+    Warehouse(spark, args.warehouse_dir).create_views(mentioned)
+    _deliver(spark.sql(args.statement), args.output)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="shelfcast", description="Retail demand forecasting on Apache Spark.")
+    commands = parser.add_subparsers(dest="command", required=True)
 
+    commands.add_parser("jobs", help="list the jobs").set_defaults(handler=_list_jobs)
 
-def _list_tables(warehouse: Warehouse) -> None:
-    for spec in vars(tables).values():
-        if isinstance(spec, TableSpec) and (table := warehouse.table(spec)).exists():
-            version = table.version()
-            print(f"{spec.name:32} {version.written_at[:19]}  {version.description}")
+    describe = commands.add_parser("describe", help="explain what a job does and returns")
+    describe.add_argument("job", choices=JOBS, metavar="job")
+    describe.set_defaults(handler=_describe)
+
+    run = commands.add_parser("run", help="run a job")
+    run.add_argument("job", choices=JOBS, metavar="job")
+    run.add_argument("data_dir", help="folder of the input tables")
+    run.add_argument("--output", help=_OUTPUT_HELP)
+    for name, option in _JOB_OPTIONS.items():
+        run.add_argument(_flag(name), **option)
+    _add_settings(run, Settings)
+    run.set_defaults(handler=_run)
+
+    stored = commands.add_parser("tables", help="list a warehouse's tables")
+    stored.add_argument("warehouse_dir")
+    stored.set_defaults(handler=_list_tables)
+
+    query = commands.add_parser("sql", help="query a warehouse's tables with Spark SQL")
+    query.add_argument("warehouse_dir")
+    query.add_argument("statement")
+    query.add_argument("--output", help=_OUTPUT_HELP)
+    query.set_defaults(handler=_query)
+    return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -87,10 +152,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("shelfcast").setLevel(logging.INFO)
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.command == "jobs":
-        for name, job in JOBS.items():
-            print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
-    elif args.command == "tables":
-        _list_tables(Warehouse(get_spark(), args.warehouse_dir))
-    else:
-        _run(parser, args)
+    args.handler(parser, args)

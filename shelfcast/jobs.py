@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.plans import (
     accuracy,
+    challengers,
     covariate,
     daily_runs,
     datasets,
@@ -31,6 +32,7 @@ _MODULES = (
     daily_runs,
     covariate,
     end_to_end,
+    challengers,
     hierarchy,
     feeds,
     accuracy,

@@ -17,7 +17,7 @@ from shelfcast.functions.values import finite, on_promotion, or_zero
 from shelfcast.models.arima import forecasting, training
 from shelfcast.operators.relational import named
 from shelfcast.operators.series import daily_values
-from shelfcast.settings import SERIES, SERIES_DAY
+from shelfcast.settings import SERIES, SERIES_DAY, ArimaOptions
 from shelfcast.sources.scratch import materialize
 
 # Ridge penalty per regressor: about (daily noise / a plausible effect of one unit of it) squared.
@@ -63,7 +63,7 @@ def _regress(daily: DataFrame) -> DataFrame:
     )
 
 
-def fit(fact: DataFrame, options: training.ArimaOptions = training.ArimaOptions()) -> DataFrame:
+def fit(fact: DataFrame, options: ArimaOptions = ArimaOptions()) -> DataFrame:
     """One model row per series of the given fact rows, with its ``slopes`` and ``centres``."""
     daily = materialize(daily_values(fact, *_daily_regressors()))
     regressions = materialize(_regress(daily))

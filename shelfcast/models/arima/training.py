@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -17,8 +16,8 @@ from shelfcast.operators.cleaning import adjust_step_changes, clean_spikes_and_d
 from shelfcast.operators.decomposition import YEARLY_HARMONICS, with_seasons
 from shelfcast.operators.holidays import with_baseline, with_events
 from shelfcast.operators.relational import named
-from shelfcast.operators.series import regularize, spread
-from shelfcast.settings import SERIES
+from shelfcast.operators.series import daily_values, regularize, spread
+from shelfcast.settings import MAX_ARIMA_ORDER, SERIES, ArimaOptions
 
 FITTED, FALLBACK = "fitted", "fallback"
 # A shorter series gets no ARIMA model, and is forecast with the mean of this many last days.
@@ -43,21 +42,6 @@ _SEARCH_RESULT = {
 }
 
 
-@dataclass(frozen=True)
-class ArimaOptions:
-    """The bound on p + q, and which effects are taken out of a series before ARIMA sees it."""
-
-    max_order: int = 5
-    us_holidays: bool = True
-    clean_spikes: bool = True
-    adjust_steps: bool = True
-    seasons: bool = True
-
-    def __post_init__(self) -> None:
-        if not 1 <= self.max_order <= MIN_DAYS // 4:
-            raise ValueError(f"max_order must lie between 1 and {MIN_DAYS // 4}")
-
-
 def with_special_days(days: DataFrame, calendar: DataFrame | None) -> DataFrame:
     """Add each day's US ``holiday`` and, given the chain's calendar and a ``region`` column, its ``events``."""
     days = days.withColumn("holiday", us_holiday(F.col("sale_date")))
@@ -174,6 +158,7 @@ def fit(
         "n_observed",
         F.when(F.col("found.aic").isNotNull(), FITTED).otherwise(FALLBACK).alias("status"),
         *(F.coalesce(F.col("found")[name], fallback.get(name, F.lit(None))).alias(name) for name in _SEARCH_RESULT),
+        F.lit(options.max_order).alias("max_order"),
         "spike_variance",
         "weekly_profile",
         "yearly_profile",
@@ -182,15 +167,23 @@ def fit(
     )
 
 
-def order_search(models: DataFrame, options: ArimaOptions = ArimaOptions(), keys: Sequence[str] = SERIES) -> DataFrame:
-    """One row per model and candidate order that its search tried."""
-    orders = F.array(*(F.struct(*named(p=F.lit(p), q=F.lit(q))) for p, q in candidate_orders(options.max_order)))
-    p, q = F.col("candidate.p").cast("long"), F.col("candidate.q").cast("long")
+def fit_with_events(fact: DataFrame, calendar: DataFrame, options: ArimaOptions = ArimaOptions()) -> DataFrame:
+    """One model row per series of the given fact rows, with an effect for each event in its ``region``."""
+    keys = (*SERIES, "region")
+    return fit(daily_values(fact, keys=keys), keys, options, calendar)
+
+
+def order_search(models: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """One row per model and candidate order that its search tried. A fallback's candidates have no fit."""
+    # Candidates are listed simplest first, so every search tried the start of this one list.
+    orders = F.lit([list(order) for order in candidate_orders(MAX_ARIMA_ORDER)])
+    p, q = F.col("candidate")[0].cast("long"), F.col("candidate")[1].cast("long")
     d = or_zero(F.col("d"))
     n_parameters = p + q + 1 + ((d == 0) | F.col("has_drift")).cast("long")
     log_likelihood = F.col("log_likelihoods")[F.col("position")]
     is_best = p.eqNullSafe(F.col("p")) & q.eqNullSafe(F.col("q"))
-    return models.select("*", F.posexplode(orders).alias("position", "candidate")).select(
+    candidates = models.select("*", F.posexplode(orders).alias("position", "candidate"))
+    return candidates.where(p + q <= F.col("max_order")).select(
         *keys,
         *named(p=p, q=q, d=d, n_parameters=n_parameters, log_likelihood=log_likelihood),
         *named(aic=2 * n_parameters - 2 * log_likelihood, is_best=is_best),

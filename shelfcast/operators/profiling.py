@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.calendar import calendar_features, each_day
 from shelfcast.functions.values import on_promotion, or_zero
 from shelfcast.operators.curation import control_totals
 from shelfcast.operators.feeds import level_name
@@ -41,6 +42,14 @@ def dataset_profile(fact: DataFrame) -> DataFrame:
     return years.unionByName(series_years.agg(*figures), allowMissingColumns=True)
 
 
+def sales_calendar(fact: DataFrame) -> DataFrame:
+    """Every day from the fact's first to its last, with its calendar columns and control totals."""
+    totals = fact.groupBy("sale_date").agg(*control_totals())
+    span = totals.agg(*named(first=F.min("sale_date"), last=F.max("sale_date")))
+    days = span.select(each_day(F.col("first"), F.col("last")).alias("sale_date"))
+    return days.withColumns(calendar_features(F.col("sale_date"))).join(totals, "sale_date", "left").fillna(0, "n_rows")
+
+
 def approx_series_counts(fact: DataFrame, relative_error: float = 0.015) -> DataFrame:
     """The number of series that sold, by month and category, from fixed-size HyperLogLog++ sketches."""
     return (

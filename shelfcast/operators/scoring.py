@@ -153,8 +153,8 @@ def zero_demand_accuracy(forecasts: DataFrame, fact: DataFrame, holdout: Period,
     )
 
 
-def forecast_coverage(forecasts: DataFrame, fact: DataFrame, horizon: int) -> DataFrame:
-    """Per model and run: the series forecast, scored, lost (never scored) and missed (never forecast)."""
+def series_coverage(forecasts: DataFrame, fact: DataFrame, horizon: int) -> DataFrame:
+    """Per model, run and series: its days forecast, sold and both, and whether it was scored, lost or missed."""
     run = ["model_name", "run_date"]
     run_days = (
         forecasts.select(*run)
@@ -168,19 +168,26 @@ def forecast_coverage(forecasts: DataFrame, fact: DataFrame, horizon: int) -> Da
         .groupBy(*run, *SERIES_DAY)
         .agg(*named(was_forecast=F.count("predicted") > 0, was_sold=F.count("was_sold") > 0))
     )
-    series = days.groupBy(*run, *SERIES).agg(
-        *named(n=F.count_if("was_forecast"), scored=F.bool_or(F.col("was_forecast") & F.col("was_sold")))
+    counts = named(
+        n_forecast_days=F.count_if("was_forecast"),
+        n_sold_days=F.count_if("was_sold"),
+        n_scored_days=F.count_if(F.col("was_forecast") & F.col("was_sold")),
     )
-    has_forecast = F.col("n") > 0
-    return series.groupBy(*run).agg(
-        *named(
-            n_series=F.count_if(has_forecast),
-            n_predictions=F.sum("n"),
-            n_series_scored=F.count_if("scored"),
-            n_series_lost=F.count_if(has_forecast & ~F.col("scored")),
-            n_series_missed=F.count_if(~has_forecast),
-        )
+    status = F.when(F.col("n_scored_days") > 0, "scored").when(F.col("n_forecast_days") > 0, "lost").otherwise("missed")
+    return days.groupBy(*run, *SERIES).agg(*counts).withColumn("status", status)
+
+
+def forecast_coverage(forecasts: DataFrame, fact: DataFrame, horizon: int) -> DataFrame:
+    """Per model and run: the series forecast, scored, lost (never scored) and missed (never forecast)."""
+    status = F.col("status")
+    counts = named(
+        n_series=F.count_if(status != "missed"),
+        n_predictions=F.sum("n_forecast_days"),
+        n_series_scored=F.count_if(status == "scored"),
+        n_series_lost=F.count_if(status == "lost"),
+        n_series_missed=F.count_if(status == "missed"),
     )
+    return series_coverage(forecasts, fact, horizon).groupBy("model_name", "run_date").agg(*counts)
 
 
 def _series_errors(forecasts: DataFrame, fact: DataFrame, holdout: Period, min_volume: int) -> DataFrame:

@@ -1,5 +1,14 @@
 """Batch jobs, which wire input tables through operators and models into stored tables.
 
-Every job is called as ``job(spark, data_dir, settings)`` and returns a DataFrame. The ``sql``
-folder states the result of each deterministic job independently, for the tests to compare with.
+Every job is called as ``job(spark, data_dir, settings)`` and returns a DataFrame. Their docstrings
+use these terms:
+
+* The *fact* is the sales joined to their store and SKU. Ids must match exactly, and rows that repeat
+  a store, SKU and day all stay.
+* A *series* is one SKU in one store. Its *value* on a day is the mean of that day's known units.
+* The *training window* ends on the cutoff, and the *holdout* is the horizon that follows it.
+* Text is compared exactly, and in every grouping null is a group of its own.
+
+The ``sql`` folder states the result of each deterministic job independently, for the tests to
+compare with.
 """

@@ -1,4 +1,12 @@
-"""Accuracy reports on the two delivered forecast feeds."""
+"""Accuracy reports on a per-series forecast (``ARIMA``) and a quantile forecast with covariates (``TFT``).
+
+The two are the delivered feeds, or under the ``forecast_source`` ``models`` the library's own stored
+forecasts. Reports on the holdout use the run that starts it; the others use every run.
+
+The headline metric is WAPE: the summed absolute error as a percentage of the summed actuals. Unless a
+report says otherwise, only rows with positive sales are scored, and forecasts that cannot be read are
+left out.
+"""
 
 from __future__ import annotations
 
@@ -12,12 +20,15 @@ from shelfcast.operators.feeds import ARIMA, TFT
 from shelfcast.plans.workspace import Workspace
 from shelfcast.settings import DEFAULTS, SERIES_DAY, Period, Settings
 
+# The naive forecasts look this many days back.
 BASELINE_DAYS = 28
+BASELINE = f"MEAN{BASELINE_DAYS}"
 
 
 def _head_to_head(spark: SparkSession, data_dir: str, settings: Settings) -> comparison.HeadToHead:
     work = Workspace(spark, data_dir, settings)
-    return comparison.HeadToHead(work.holdout_points[ARIMA], work.holdout_points[TFT], work.fact, settings.holdout)
+    points = work.holdout_points
+    return comparison.HeadToHead(points[ARIMA], points[TFT], work.holdout_fact, settings.holdout)
 
 
 def _fact_under_runs(work: Workspace) -> DataFrame:
@@ -25,52 +36,85 @@ def _fact_under_runs(work: Workspace) -> DataFrame:
 
 
 def align_actuals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the pairs behind the headline error: each forecast beside its positive actual."""
+    """List the pairs behind the headline error: each holdout forecast beside its positive actual.
+
+    Any figure of a report can be traced back to these rows. ``n_rows`` tells how many identical pairs
+    a row stands for.
+    """
     work = Workspace(spark, data_dir, settings)
-    pairs = scoring.align_actuals(feeds.stack(work.holdout_points), work.fact, settings.holdout)
+    pairs = scoring.align_actuals(feeds.stack(work.holdout_points), work.holdout_fact, settings.holdout)
     abs_error = F.abs(metrics.error()).alias("abs_error")
     return pairs.select("model_name", *SERIES_DAY, "category", "predicted", "actual", abs_error, "n_rows")
 
 
 def wape_by_category(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Score the per-series feed on the holdout, per category and overall."""
+    """Score the per-series forecast on the holdout, per category and overall.
+
+    The forecast is scored exactly as delivered: repeated rows each count, and a missing value adds its
+    actual but no error. ``OVERALL`` pools all pairs and is sorted among the categories, best first.
+    """
     work = Workspace(spark, data_dir, settings)
-    return scoring.wape_by_category(work.holdout_points_of(work.arima_feed), work.fact, settings.holdout)
+    return scoring.wape_by_category(work.holdout_points_of(work.arima_feed), work.holdout_fact, settings.holdout)
 
 
 def compare_models(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Score both feeds on the series that they share, per category and overall."""
+    """Score both forecasts on the series that the quantile model covers, per category and overall.
+
+    That model covers fewer and larger series, which are easier, so the other is cut down to them. Both
+    are scored as delivered, and ``n`` may differ between them; ``wape_delta`` matches them row by row.
+    """
     work = Workspace(spark, data_dir, settings)
-    return comparison.compare_models(work.holdout_points[ARIMA], work.holdout_points[TFT], work.fact, settings.holdout)
+    points = work.holdout_points
+    return comparison.compare_models(points[ARIMA], points[TFT], work.holdout_fact, settings.holdout)
 
 
 def wape_delta(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show both feeds' error side by side per category, with the gap between them."""
+    """Show both models' error side by side per category, with the gap between them.
+
+    Only holdout rows that both forecast are scored. A negative ``delta_pp`` favours the quantile model.
+    """
     return _head_to_head(spark, data_dir, settings).by_category()
 
 
 def wape_by_holiday(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compare both feeds on holidays and on other days."""
+    """Compare both models on the fixed retail holidays and on other days.
+
+    If ``improvement_pp`` is greater on holidays, knowing them is part of the quantile model's lead.
+    """
     return _head_to_head(spark, data_dir, settings).by_day_type(F.col("is_holiday"), "Holiday", "Non-Holiday")
 
 
 def wape_by_promo(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compare both feeds on promotion days and on other days."""
+    """Compare both models on promotion days and on other days.
+
+    A model without covariates cannot see a promotion coming, so this is where they should pay off most.
+    An unknown flag counts as no promotion.
+    """
     return _head_to_head(spark, data_dir, settings).by_day_type(on_promotion(), "Promo", "Non-Promo")
 
 
 def wape_by_weekend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compare both feeds on weekends and weekdays, where neither knows more than the other."""
+    """Compare both models on weekends and on weekdays.
+
+    Both know the weekday, so this is the control for the holiday and promotion breakdowns.
+    """
     return _head_to_head(spark, data_dir, settings).by_day_type(F.col("is_weekend"), "Weekend", "Weekday")
 
 
 def wape_gap_confidence(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Put a confidence interval on the gap between the two feeds' errors, per category."""
+    """Put a confidence interval on the gap between the two models' errors, per category.
+
+    An interval that contains 0 means that the gap may be chance. It comes from a repeatable bootstrap
+    over whole series, and is null for a category with fewer than ten of them.
+    """
     return _head_to_head(spark, data_dir, settings).gap_confidence(settings.confidence_level)
 
 
 def most_improved_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the five series on which the quantile feed beats the per-series feed by most."""
+    """List the five series on which the quantile model beats the per-series model by most.
+
+    They are the first to look up in ``series_drilldown`` to see what the covariates bring.
+    """
     return _head_to_head(spark, data_dir, settings).most_improved()
 
 
@@ -81,84 +125,144 @@ def series_drilldown(
     store_id: str | None = None,
     sku_id: str | None = None,
 ) -> DataFrame:
-    """Show actuals and both forecasts day by day, for all shared series or for one."""
+    """Show actuals and both forecasts day by day, for all shared series or for one.
+
+    One row per holdout fact row, including days without sales, with its weekday, promotion and holiday.
+    ``store_id`` and ``sku_id`` narrow the scans, so looking up one series is cheap.
+    """
     return _head_to_head(spark, data_dir, settings).drilldown(store_id, sku_id)
 
 
 def worst_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the five series with real volume on which the quantile feed does worst."""
+    """List the five series with real volume on which the quantile model does worst.
+
+    Series that sold no more than ``min_volume`` are left out, as their percentages are mostly noise.
+    """
     work = Workspace(spark, data_dir, settings)
     forecasts = feeds.usable(work.holdout_points_of(work.tft_feed))
-    worst = scoring.worst_series(forecasts, work.fact, settings.holdout, settings.min_volume)
+    worst = scoring.worst_series(forecasts, work.holdout_fact, settings.holdout, settings.min_volume)
     return worst.withColumnRenamed("wape", "tft_wape")
 
 
 def problem_skus(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find the SKUs that the quantile feed gets wrong in most of their stores."""
+    """Find the SKUs that the quantile model gets wrong in most of their stores.
+
+    One bad series may be chance, but many of one SKU point at something that the model lacks. One row
+    per SKU with real volume; ``n_poor`` counts its stores with over 1.5 times the pooled error.
+    """
     work = Workspace(spark, data_dir, settings)
     forecasts = feeds.usable(work.holdout_points_of(work.tft_feed))
-    skus = scoring.problem_skus(forecasts, work.fact, settings.holdout, settings.min_volume)
+    skus = scoring.problem_skus(forecasts, work.holdout_fact, settings.holdout, settings.min_volume)
     return skus.withColumnRenamed("wape", "tft_wape")
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rank both feeds and a trailing mean per category, on exactly the same rows."""
+    """Rank both models and a trailing mean per category, on exactly the same rows.
+
+    A model that places behind the trailing mean is not earning its cost. To rank other forecasts, pass
+    them to ``operators.comparison.leaderboard``.
+    """
     work = Workspace(spark, data_dir, settings)
     recent = Period.ending(settings.cutoff, BASELINE_DAYS)
-    baseline = {f"MEAN{BASELINE_DAYS}": comparison.trailing_mean_forecast(work.fact, recent, settings.holdout)}
-    return comparison.leaderboard({**work.holdout_points, **baseline}, work.fact, settings.holdout)
+    baseline = comparison.trailing_mean_forecast(work.fact_in(recent), recent, settings.holdout)
+    return comparison.leaderboard({**work.holdout_points, BASELINE: baseline}, work.holdout_fact, settings.holdout)
 
 
 def baseline_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Backtest two naive forecasts over the whole history."""
+    """Backtest two naive forecasts over the whole history.
+
+    A trailing mean and the latest same weekday are scored from origins one horizon apart. One row per
+    origin, category and method: the bar that models must clear, and how much it moves with the season.
+    """
     return context.baseline_backtest(Workspace(spark, data_dir, settings).fact, settings, BASELINE_DAYS)
 
 
 def accuracy_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Report WAPE, MAPE, sMAPE, RMSE and bias for every model, run and category."""
+    """Report WAPE, MAPE, sMAPE, RMSE and bias for every model, run and category.
+
+    Each shows something that WAPE hides: slow sellers, large misses, or a lean to one side. Days with
+    zero sales are scored here too, and a positive ``bias`` means forecasting too much.
+    """
     work = Workspace(spark, data_dir, settings)
     return scoring.accuracy_metrics(work.all_forecasts, _fact_under_runs(work), settings.horizon)
 
 
 def wape_by_horizon_step(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show how each model's error changes with the number of days ahead."""
+    """Show how each model's error changes with the number of days ahead.
+
+    One row per model and ``step``, pooled over all runs. A steep rise argues for forecasting more often.
+    """
     work = Workspace(spark, data_dir, settings)
     return scoring.wape_by_horizon_step(work.all_forecasts, _fact_under_runs(work), settings.horizon)
 
 
 def rolling_wape(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Track each model's error day by day and over the trailing 28 days."""
+    """Track each model's error day by day and over the trailing 28 days.
+
+    Each day is scored against the newest forecast issued by then, which is the one that the business
+    acted on. A rising trailing error is the signal to retrain.
+    """
     work = Workspace(spark, data_dir, settings)
     return scoring.rolling_wape(work.all_forecasts, _fact_under_runs(work))
 
 
 def forecast_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count per model and run the series that were forecast, scored, lost and missed."""
+    """Count per model and run the series that were forecast, scored, lost and missed.
+
+    An error figure says nothing about the series that it leaves out. A series is lost if none of its
+    forecasts met a sale, and missed if it sold but had no forecast.
+    """
     work = Workspace(spark, data_dir, settings)
     return scoring.forecast_coverage(work.all_forecasts, _fact_under_runs(work), settings.horizon)
 
 
+def series_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Name the series behind the counts of ``forecast_coverage``, so that each gap can be followed up.
+
+    One row per model, run and series that was forecast or sold, with its days of each kind and its
+    ``status``: ``scored``, ``lost`` or ``missed``.
+    """
+    work = Workspace(spark, data_dir, settings)
+    return scoring.series_coverage(work.all_forecasts, _fact_under_runs(work), settings.horizon)
+
+
 def rmsse_by_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Scale each series' holdout error by that of a naive forecast on its training history."""
+    """Scale each series' holdout error by that of a naive forecast on its training history.
+
+    Unlike a percentage, ``rmsse`` is comparable between fast and slow sellers, and days without sales
+    count. Below 1, the model beats repeating yesterday. One row per model and series.
+    """
     work = Workspace(spark, data_dir, settings)
     return scoring.rmsse_by_series(work.holdout_forecasts, work.fact, settings.training, settings.holdout)
 
 
 def zero_demand_accuracy(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measure how well each model foresees the days without sales, which WAPE leaves out."""
+    """Measure how well each model foresees the days without sales, which WAPE leaves out.
+
+    A forecast under half a unit counts as predicting no sale. One row per model and category, with the
+    four counts of right and wrong calls, and their precision and recall.
+    """
     work = Workspace(spark, data_dir, settings)
-    return scoring.zero_demand_accuracy(work.holdout_forecasts, work.fact, settings.holdout)
+    return scoring.zero_demand_accuracy(work.holdout_forecasts, work.holdout_fact, settings.holdout)
 
 
 def quantile_loss(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Score the delivered quantiles by pinball loss and calibration."""
+    """Score the forecast quantiles by pinball loss and calibration.
+
+    One row per run and level, over all known actuals. A level can be trusted for setting stock if
+    ``share_at_or_below`` is close to it.
+    """
     work = Workspace(spark, data_dir, settings)
     fact = scoring.since_first_run(work.fact, work.tft_feed)
     return uncertainty.quantile_loss(feeds.unpack_quantiles(work.tft_feed), fact, settings.horizon)
 
 
 def interval_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Check how often sales fall inside each model's interval, and how wide the intervals are."""
+    """Check how often sales fall inside each model's interval, and how wide the intervals are.
+
+    One row per model and run, over all known actuals. The two promise different coverage: the per-series
+    model its confidence level, and the quantile model the span between its outer levels.
+    """
     work = Workspace(spark, data_dir, settings)
     intervals = {
         ARIMA: feeds.prediction_intervals(work.arima_feed).drop("forecast_timestamp"),
@@ -168,7 +272,11 @@ def interval_coverage(spark: SparkSession, data_dir: str, settings: Settings = D
 
 
 def quantile_stock_outcome(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show the shortage and surplus that stocking to each delivered quantile would have left."""
+    """Show the shortage and surplus that stocking to each forecast quantile would have left.
+
+    This puts the choice of a quantile in units: one row per category and level, for a shelf that is
+    filled afresh on every holdout day.
+    """
     work = Workspace(spark, data_dir, settings)
     quantiles = feeds.unpack_quantiles(feeds.of_run(work.tft_feed, settings.run_date))
-    return uncertainty.stock_outcome(quantiles, work.fact, settings.holdout)
+    return uncertainty.stock_outcome(quantiles, work.holdout_fact, settings.holdout)

@@ -16,7 +16,6 @@ from shelfcast.plans.datasets import selected_skus
 from shelfcast.plans.workspace import Workspace
 from shelfcast.settings import DEFAULTS, SERIES, SERIES_DAY, Period, Settings
 from shelfcast.sources import tables
-from shelfcast.sources.scratch import materialize
 
 RETRAIN_DAYS = 7
 # A series without a value in this many days before a training is taken to be discontinued.
@@ -40,7 +39,7 @@ class DailyRuns:
     @cached_property
     def _sales(self) -> DataFrame:
         fact = curate_sales(self.work.sales, self.work.stores, self.work.skus, "loaded_at")
-        selected = fact.join(materialize(selected_skus(self.work)), "sku_id", "left_semi")
+        selected = fact.join(selected_skus(self.work), "sku_id", "left_semi")
         return selected.where(F.col("sale_date") >= self.settings.training_start)
 
     def model_date(self, run_date: date) -> date:
@@ -52,7 +51,8 @@ class DailyRuns:
         if not any(version.label == str(model_date) for version in self.models.history()):
             seen = self._sales.where(_seen_by(F.lit(model_date)) & F.col("units_sold").isNotNull())
             active = seen.where(F.col("sale_date") >= model_date - timedelta(ACTIVE_DAYS)).select(*SERIES).distinct()
-            fitted = training.fit(daily_values(seen).join(active, list(SERIES), "left_semi"))
+            history = daily_values(seen).join(active, list(SERIES), "left_semi")
+            fitted = training.fit(history, options=self.settings.arima)
             self.models.replace_period(fitted.withColumn("model_date", F.lit(model_date)), day, str(model_date))
         return self.models.read(day)
 
@@ -88,7 +88,12 @@ class DailyRuns:
 def daily_forecast_weekly_retrain(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, days: int = RETRAIN_DAYS + 1
 ) -> DataFrame:
-    """Replay daily forecast runs, each from the sales that had arrived by then, retraining weekly."""
+    """Make daily forecast runs, each from the sales that had arrived by then, retraining weekly.
+
+    Training is the costly part, so between trainings the models keep their coefficients and only take in
+    new sales. Finished runs are skipped, which lets a scheduler call this every day with one more in
+    ``days``. One row per run, active series of the top SKUs and day of the run's horizon.
+    """
     runs = DailyRuns(Workspace(spark, data_dir, settings))
     replayed = Period.starting(settings.run_date, days)
     runs.catch_up(replayed.last)

@@ -16,7 +16,7 @@ from shelfcast.sources import tables
 
 def selected_skus(work: Workspace) -> DataFrame:
     """Store the top SKUs. Spark then knows how few they are, and filters the fact without shuffling it."""
-    ranked = selection.top_skus(work.fact, work.settings.ranking_year, work.settings.univariate_skus)
+    ranked = selection.top_skus(work.ranking_fact, work.settings.ranking_year, work.settings.univariate_skus)
     return work.store(tables.TOP_SKUS, ranked)
 
 
@@ -29,13 +29,21 @@ def registered_training_set(work: Workspace) -> DataFrame:
 
 
 def top_skus_by_rank(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the SKUs with the best revenue ranks; a tie at the cut is kept whole."""
+    """Store the SKUs with the best revenue ranks, which get a model in every store.
+
+    SKUs are ranked by their revenue in the last whole year. Equal revenues share a rank, so a tie at
+    the cut is kept whole and more than ``univariate_skus`` may come back. Best first.
+    """
     return selected_skus(Workspace(spark, data_dir, settings)).orderBy("revenue_rank", "sku_id")
 
 
 def top_entities(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the stores and the SKUs selected for the quantile model, with their revenue and place."""
-    fact = Workspace(spark, data_dir, settings).fact
+    """List the stores and the SKUs selected for the quantile model, with their revenue and place.
+
+    This answers why a series is or is not in the covariate training set. Stores and SKUs are placed
+    independently, and a tie goes to the smaller id, so the selection never outgrows its size.
+    """
+    fact = Workspace(spark, data_dir, settings).ranking_fact
 
     def best(entity: str, n: int) -> DataFrame:
         key = f"{entity}_id"
@@ -46,46 +54,74 @@ def top_entities(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 
 def top_series_per_category(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store a selection that covers every category: its best SKUs in the best stores."""
+    """Store a selection that covers every category: its best SKUs in the best stores.
+
+    One ranking over all SKUs favours expensive goods and leaves cheap categories without a model.
+    Returns one row per selected series with training rows: its places, row count and revenue.
+    """
     work = Workspace(spark, data_dir, settings)
     return work.store(tables.BALANCED_SERIES, selection.top_series_per_category(work.fact, settings))
 
 
 def selection_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show how much of the chain's revenue each of the two selections covers."""
-    return selection.selection_summary(Workspace(spark, data_dir, settings).fact, settings)
+    """Show how much of the chain's revenue each of the two selections covers.
+
+    One row for ``univariate`` and one for ``covariate``, with their stores, SKUs, series and revenue in
+    the ranking year. The share tells how far an accuracy figure speaks for the whole business.
+    """
+    return selection.selection_summary(Workspace(spark, data_dir, settings).ranking_fact, settings)
 
 
 def temporal_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show each series' dates and totals on the training side and on the holdout side of the cutoff."""
+    """Show each series' dates and totals on the training side and on the holdout side of the cutoff.
+
+    One row per series and ``split``. A series with only one of the two cannot be both trained and scored.
+    """
     rows = datasets.temporal_split(Workspace(spark, data_dir, settings).fact, settings)
     dates = named(first_date=F.min("sale_date"), last_date=F.max("sale_date"))
     return rows.groupBy(*SERIES, "split").agg(*dates, *control_totals())
 
 
 def univariate_training_set(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the daily units of the top SKUs, which the per-series models learn from."""
+    """Store the daily units of the top SKUs, which the per-series models learn from.
+
+    The rows are the training window's fact rows in all stores, cut down to date, series and units and
+    otherwise unchanged. The holdout is left out, so that no model can have seen it.
+    """
     work = Workspace(spark, data_dir, settings)
-    rows = datasets.univariate_training_set(work.fact, selected_skus(work), settings.training)
+    rows = datasets.univariate_training_set(work.training_fact, selected_skus(work), settings.training)
     return work.store(tables.UNIVARIATE_TRAINING, rows)
 
 
 def covariate_training_set(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the sales and covariates of the top stores and SKUs, which the quantile model learns from."""
+    """Store the sales and covariates of the top stores and SKUs, which the quantile model learns from.
+
+    Each training row carries what will also be known for a future day (promotion, price, weather and
+    calendar) and the static attributes by which one model tells its series apart.
+    """
     work = Workspace(spark, data_dir, settings)
     return work.store(tables.COVARIATE_TRAINING, datasets.covariate_training_set(work.fact, settings))
 
 
 def prediction_request(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the trained series' recent history, and their days to forecast with the target hidden."""
+    """Store the trained series' recent history, and their days to forecast with the target hidden.
+
+    This is all that a batch prediction may see. The days to forecast are the holdout's own fact rows,
+    which supply the covariates, so a discontinued series asks for no forecast.
+    """
     work = Workspace(spark, data_dir, settings)
-    request = datasets.prediction_request(work.fact, datasets.covariate_training_set(work.fact, settings), settings)
+    training_set = datasets.covariate_training_set(work.fact, settings)
+    request = datasets.prediction_request(work.holdout_fact, training_set, settings)
     return work.store(tables.PREDICTION_REQUEST, request)
 
 
 def validate_roles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Check the column roles, and count each series' repeated days, gaps and nulls in the training window."""
-    rows = datasets.covariate_columns(Workspace(spark, data_dir, settings).fact.where(settings.training.contains()))
+    """Check the column roles, and count each series' repeated days, gaps and nulls in the training window.
+
+    Roles that would leak the target or mislead a model raise ``RoleError`` before any training is paid
+    for. Flaws in the data are only reported: one row per series and broken rule.
+    """
+    rows = datasets.covariate_columns(Workspace(spark, data_dir, settings).training_fact)
     roles = ColumnRoles()
     roles.check_declaration(rows.columns, settings.quantiles)
     roles.check_static(rows)
@@ -93,11 +129,19 @@ def validate_roles(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def encode_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Learn scalings and codes on the training window, store them, and apply them to the whole fact."""
+    """Learn scalings and codes on the training window, store them, and apply them to the whole fact.
+
+    Storing them lets prediction encode its rows exactly as training did. Returns one row per fact row,
+    with ``<feature>_z`` in standard deviations and ``<feature>_code`` numbered from the most frequent
+    value. Whatever is unknown or was never seen in training becomes 0.
+    """
     work = Workspace(spark, data_dir, settings)
-    training = work.fact.where(settings.training.contains())
-    scalings = work.store(tables.FEATURE_SCALINGS, encoding.learn_scalings(training))
-    codes = work.store(tables.FEATURE_CODES, encoding.learn_codes(training))
+    scalings, codes = work.store_all(
+        {
+            tables.FEATURE_SCALINGS: encoding.learn_scalings(work.training_fact),
+            tables.FEATURE_CODES: encoding.learn_codes(work.training_fact),
+        }
+    )
     return encoding.encode(work.fact, scalings, codes).select(
         *SERIES_DAY,
         F.datediff("sale_date", F.lit(settings.training_start)).cast("long").alias("day_number"),
@@ -107,10 +151,18 @@ def encode_features(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def context_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Turn every series-day into a training example whose features stop at its forecast origin."""
+    """Turn every series-day into a training example whose features stop at its forecast origin.
+
+    Origins lie one horizon apart, so there are as many examples as values. Each has its ``target``, its
+    ``step`` after the origin, and the means and same-weekday value that were known at that origin.
+    """
     return context.context_features(Workspace(spark, data_dir, settings).fact, settings)
 
 
 def prediction_status(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Tell for every series whether it can be forecast, or what it lacks."""
+    """Tell for every series whether it can be forecast, or what it lacks.
+
+    ``status`` is ``no_horizon`` without a day to forecast, ``short_context`` with too few recent values,
+    and otherwise ``ok``. A batch prediction skips the first two instead of failing.
+    """
     return context.prediction_status(Workspace(spark, data_dir, settings).fact, settings)

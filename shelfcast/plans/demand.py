@@ -1,4 +1,4 @@
-"""Analyses of what moves demand."""
+"""Analyses of what moves demand, which show what a model stands to gain from each covariate."""
 
 from __future__ import annotations
 
@@ -11,30 +11,54 @@ from shelfcast.settings import DEFAULTS, Settings
 
 
 def promo_lift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measure by what factor promotions raise demand, per category and year."""
+    """Measure by what factor promotions raise demand, per category and year.
+
+    A promoted day is compared with the unpromoted days of its own series and month, so promoting
+    best-sellers or in high season does not pass for lift.
+    """
     return demand.promo_lift(Workspace(spark, data_dir, settings).fact)
 
 
 def seasonal_indices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measure each category's pattern over the week and over the year."""
+    """Measure each category's pattern over the week and over the year.
+
+    One row per category and weekday or month. A ``seasonal_index`` of 1.2 means that its series sell a
+    fifth more then than on their own average day.
+    """
     return demand.seasonal_indices(Workspace(spark, data_dir, settings).fact)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Estimate each SKU's price elasticity and its mean discount."""
+    """Estimate each SKU's price elasticity and its mean discount.
+
+    An ``elasticity`` of -2 means that 1% off sells 2% more. Only price changes within a store count, so
+    it is null for a SKU that no store ever repriced.
+    """
     return demand.price_elasticity(Workspace(spark, data_dir, settings).fact)
 
 
 def weather_sensitivity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Estimate how demand responds to temperature, per category and region."""
+    """Estimate how demand responds to temperature, per category and region.
+
+    Only unpromoted days of the same series and month are compared, so ``units_per_degree`` is the effect
+    of a warm day and not that of summer.
+    """
     return demand.weather_sensitivity(Workspace(spark, data_dir, settings).fact)
 
 
 def multiplicative_demand_factors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fit the store, SKU, weekday, month and promotion multipliers of demand jointly."""
+    """Fit the store, SKU, weekday, month and promotion multipliers of demand jointly.
+
+    Separate averages would credit a store with the strength of the SKUs that it lists. One row per
+    factor and member; only the ratios between the multipliers of one factor have a meaning.
+    """
     return demand_factors(Workspace(spark, data_dir, settings).fact)
 
 
 def approx_demand_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Estimate quantiles of each SKU's daily demand, on and off promotion."""
+    """Estimate quantiles of each SKU's daily demand, on and off promotion.
+
+    They show the range in which a plausible forecast lies. Each is a value that occurred, within 0.2% of
+    the exact rank.
+    """
     return profiling.approx_demand_quantiles(Workspace(spark, data_dir, settings).fact, settings.quantiles)

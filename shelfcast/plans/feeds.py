@@ -15,20 +15,35 @@ LATEST_VIEW = "latest_predictions"
 
 
 def normalize_predictions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store both feeds as one typed table, and quarantine the rows that cannot be read."""
+    """Store both feeds as one typed table, and quarantine the rows that cannot be read.
+
+    A bad date or value never fails the job: its row is stored unchanged, with a reason, for the sender to
+    look at. Returns one row per model, run, series and day, with repeats averaged.
+    """
     work = Workspace(spark, data_dir, settings, verify=True)
-    work.table(tables.REJECTED_ARIMA_ROWS).replace(feeds.unusable_rows(work.arima_feed))
-    work.table(tables.REJECTED_TFT_ROWS).replace(feeds.unusable_rows(work.tft_feed))
-    return work.store(tables.FEED_FORECASTS, work.all_forecasts)
+    contents = {
+        tables.FEED_FORECASTS: work.all_forecasts,
+        tables.REJECTED_ARIMA_ROWS: feeds.unusable_rows(work.arima_feed),
+        tables.REJECTED_TFT_ROWS: feeds.unusable_rows(work.tft_feed),
+    }
+    return work.store_all(contents)[0]
 
 
 def unpack_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Unpack the quantile feed's parallel arrays into one row per level."""
+    """Unpack the quantile feed's parallel arrays into one row per level.
+
+    In this shape, quantiles can be filtered and joined like any column. Arrays of unequal length cannot
+    be paired and give no rows. Nothing is repaired.
+    """
     return feeds.unpack_quantiles(Workspace(spark, data_dir, settings).tft_feed)
 
 
 def repair_quantile_crossing(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the delivered quantiles typed and in order, with the median as the point forecast."""
+    """Store the delivered quantiles typed and in order, with the median as the point forecast.
+
+    Levels that are estimated apart can cross, and sorting them never makes them worse. One row per run,
+    series and day that has all levels; ``was_crossed`` tells whether it needed the repair.
+    """
     work = Workspace(spark, data_dir, settings)
     stored = work.store(tables.REPAIRED_QUANTILES, feeds.repair_quantile_crossing(work.tft_feed, settings.quantiles))
     return stored.select(*feeds.RUN_SERIES_DAY, *feeds.quantile_columns(settings.quantiles), "was_crossed")
@@ -50,7 +65,11 @@ def latest_run(table: Table) -> DataFrame:
 
 
 def latest_predictions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep every quantile run under its date, and show the newest as the view ``latest_predictions``."""
+    """Keep every quantile run under its date, and show the newest as the view ``latest_predictions``.
+
+    Readers then need no run's name. The view shows one whole run: a series that it lacks does not fall
+    back to an older one, as it does in ``merge_current_forecast``. Returns the view's rows.
+    """
     work = Workspace(spark, data_dir, settings)
     latest = latest_run(store_runs(work.table(tables.PREDICTION_RUNS), work.tft_feed))
     latest.createOrReplaceTempView(LATEST_VIEW)
@@ -63,7 +82,11 @@ def merge_run(table: Table, forecasts: DataFrame) -> Table:
 
 
 def merge_current_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Merge the feeds' runs one by one into a table of the newest forecast per series and day."""
+    """Merge the feeds' runs one by one into a table of the newest forecast per model, series and day.
+
+    This is the table to order stock from: where a newer run has no usable forecast, the older one stays.
+    Runs may be merged in any order and more than once. Returns the table's rows.
+    """
     work = Workspace(spark, data_dir, settings)
     runs = work.table(tables.FEED_FORECASTS).replace(work.all_forecasts)
     current = work.table(tables.CURRENT_FORECAST).create_like(feeds.newest_per_day(runs.read()))

@@ -18,28 +18,44 @@ from shelfcast.sources.inputs import read_by_year, write_by_year
 
 
 def load_raw_layer(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Land sales by year, load them and both dimensions unchanged, and return control totals."""
+    """Land sales by year, load them and both dimensions unchanged, and return control totals.
+
+    The raw layer is the record of what was delivered, so nothing is cleaned; only a missing or
+    mistyped column stops the load. The totals are read back from the loaded tables, so that they can
+    be reconciled with the sender's: one row per year of sales, and a row count for each dimension.
+    """
     work = Workspace(spark, data_dir, settings, verify=True)
-    sales, stores, skus = work.sales, work.stores, work.skus
+    dimensions = {tables.RAW_STORES: work.stores, tables.RAW_SKUS: work.skus}
     landing = f"{work.warehouse.root}/landing/sales_by_year/{uuid4().hex}"
-    write_by_year(sales, landing)
-    loaded = work.store(tables.RAW_SALES, read_by_year(spark, landing))
+    write_by_year(work.sales, landing)
+    sales, stores, skus = work.store_all({tables.RAW_SALES: read_by_year(spark, landing), **dimensions})
     by_year = named(table_name=F.lit("sales_facts_raw"), sale_year=F.year("sale_date").cast("long"))
-    totals = loaded.groupBy(*by_year).agg(*control_totals())
-    for name, spec, rows in (("stores", tables.RAW_STORES, stores), ("skus", tables.RAW_SKUS, skus)):
-        size = work.store(spec, rows).agg(*named(table_name=F.lit(name), n_rows=F.count("*")))
+    totals = sales.groupBy(*by_year).agg(*control_totals())
+    for name, rows in (("stores", stores), ("skus", skus)):
+        size = rows.agg(*named(table_name=F.lit(name), n_rows=F.count("*")))
         totals = totals.unionByName(size, allowMissingColumns=True)
     return totals
 
 
 def curate_sales_fact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the daily sales fact, with calendar columns and store and SKU attributes."""
+    """Store the daily sales fact, with calendar columns and store and SKU attributes.
+
+    Joining once spares every later job the joins; they read this table under the ``fact_source``
+    ``curated``. Sales of an unknown store or SKU are left out, while repeats, nulls and returns stay.
+    A rerun replaces the table. Returns its rows.
+    """
     work = Workspace(spark, data_dir, settings, verify=True)
     return work.write_fact(work.table(tables.SALES_FACT).replace, work.sales).read()
 
 
 def validate_raw_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Accept one sales row per series and day, quarantine the rest, and total both by month."""
+    """Accept one sales row per series and day, quarantine the rest, and total both by month.
+
+    Every input row ends up in exactly one of two stored tables, so that nothing is lost silently. Its
+    ``outcome`` is ``unknown_store``, ``unknown_sku`` or ``missing_units`` if it is unusable. Of a day's
+    usable rows, the one loaded last is ``accepted`` and the others are ``superseded``. Returns control
+    totals per month and outcome.
+    """
     work = Workspace(spark, data_dir, settings, verify=True)
     checked = quality.with_defects(work.sales, work.stores, work.skus)
     accepted = work.store(tables.ACCEPTED_SALES, quality.accepted_rows(checked))
@@ -49,7 +65,12 @@ def validate_raw_sales(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def merge_sales_corrections(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store a copy of the sales, and merge the back-office updates, inserts and deletes into it."""
+    """Store a copy of the sales, and merge the back-office updates, inserts and deletes into it.
+
+    The latest correction of a store, SKU and day takes the place of all its sales rows, or removes
+    them if it voids the day. Only the partitions with a correction are rewritten. Returns the corrected
+    sales, where ``change_id`` names the correction behind a row.
+    """
     work = Workspace(spark, data_dir, settings, verify=True)
     table = work.table(tables.CORRECTED_SALES).replace(corrections.correctable(work.sales))
     return corrections.current_sales(table.merge(work.corrections, corrections.apply_corrections).read())
@@ -72,25 +93,29 @@ def add_loads(work: Workspace, before: datetime) -> None:
 def refresh_fact_incrementally(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the fact current by appending new loads, and total it by day.
 
-    The loads up to the cutoff come first, then those of the month after, then all later ones.
-    ``n_added`` counts the rows that came after the first step.
+    A nightly load then costs what it holds, not what the fact holds: late rows are appended to the
+    partitions of their own dates, and no stored file is rewritten. The first run takes the loads up to
+    the cutoff, then those of the month after, then the rest; a later run takes only what is new.
+    Returns control totals per day, where ``n_added`` counts the rows loaded after the cutoff.
     """
     work = Workspace(spark, data_dir, settings, verify=True)
     start = datetime.combine(settings.run_date, time())
+    next_month = (start.replace(day=1) + timedelta(32)).replace(day=1)
     newest = work.sales.agg(F.max("loaded_at")).first()[0]
     # Progress never passes the newest load seen, or loads still to come would be skipped.
     end = newest + timedelta(microseconds=1) if newest else datetime.min
-    for before in (start, (start.replace(day=1) + timedelta(32)).replace(day=1), end):
+    for before in (start, next_month, end):
         add_loads(work, min(before, end))
+
     table = work.table(tables.INCREMENTAL_FACT)
     labels = (version.label for version in table.history() if version.label)
     initial = next((label for label in labels if datetime.fromisoformat(label) <= start), None)
-    first_step = table.read(label=initial) if initial else table.read().limit(0)
+    at_cutoff = table.read(label=initial) if initial else table.read().limit(0)
     n_added = F.col("n_rows") - F.coalesce("count", F.lit(0))
     return (
         table.read()
         .groupBy("sale_date")
         .agg(*control_totals())
-        .join(first_step.groupBy("sale_date").count(), "sale_date", "left")
+        .join(at_cutoff.groupBy("sale_date").count(), "sale_date", "left")
         .select("sale_date", "n_rows", n_added.alias("n_added"), "units_sold", "net_revenue")
     )

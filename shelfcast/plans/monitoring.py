@@ -10,33 +10,57 @@ from shelfcast.settings import DEFAULTS, Settings
 
 
 def dataset_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count the fact's stores, SKUs, categories and series, per year and overall."""
+    """Count the fact's stores, SKUs, categories and series, per year and overall.
+
+    The counts, dates and totals are exact, and are the first thing to check after a load. The row with a
+    null ``sale_year`` covers the whole fact.
+    """
     return profiling.dataset_profile(Workspace(spark, data_dir, settings).fact)
 
 
 def approx_series_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Estimate how many series sold per month and category, to size training runs."""
+    """Estimate how many series sold per month and category, to size training runs.
+
+    ``grain`` tells whether a row covers a month, a category, both or everything. The estimates have a
+    standard error of about 1.5%, and cost one scan without a shuffle of the series.
+    """
     return profiling.approx_series_counts(Workspace(spark, data_dir, settings).fact)
 
 
 def store_freshness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show how current and how punctual each store's sales are."""
+    """Show how current and how punctual each store's sales are.
+
+    To a model, a store that stopped reporting looks like one that stopped selling. One row per store,
+    also without sales, with its late rows, silent days, and ``days_behind`` the rest of the chain.
+    """
     work = Workspace(spark, data_dir, settings)
     return monitoring.store_freshness(work.sales, work.stores)
 
 
 def feature_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measure how far price, weather and promotions in the holdout have moved from the training window."""
+    """Measure how far price, weather and promotions in the holdout have moved from the training window.
+
+    One row per category and feature, with the population stability index. By the usual rule of thumb, a
+    ``psi`` under 0.1 is stable and one over 0.25 means that the model works on unfamiliar inputs.
+    """
     return monitoring.feature_drift(Workspace(spark, data_dir, settings).fact, settings.training, settings.holdout)
 
 
 def prediction_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measure how each model's distribution of forecasts changes from run to run."""
+    """Measure how each model's distribution of forecasts changes from run to run.
+
+    This needs no actuals, so it can catch a broken run on the day that it arrives. One row per model, run
+    and category; ``ks_distance`` runs from 0 for no change to 1 for no overlap.
+    """
     work = Workspace(spark, data_dir, settings)
     return monitoring.prediction_drift(feeds.within_horizon(work.all_forecasts, settings.horizon), work.skus)
 
 
 def training_serving_skew(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compare the static attributes of the rows to forecast with those seen in training."""
+    """Compare the static attributes of the rows to forecast with those seen in training.
+
+    A model has learned nothing about a new store or brand. One row per attribute, with its unseen values,
+    their share of the holdout's rows, and how far the whole mix has shifted.
+    """
     fact = Workspace(spark, data_dir, settings).fact
     return monitoring.training_serving_skew(fact, settings.training, settings.holdout)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import cleaning, holidays, stationarity
+from shelfcast.operators import cleaning, holidays, profiling, stationarity
 from shelfcast.operators.decomposition import decompose
 from shelfcast.operators.series import daily_values, lifecycle, regularize
 from shelfcast.plans.workspace import Workspace
@@ -17,7 +17,11 @@ def _daily(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
 
 
 def regularize_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give every series one row per calendar day, with gaps filled by interpolation and by zero."""
+    """Give every series one row per calendar day, with gaps filled by interpolation and by zero.
+
+    Time-series methods need equally spaced values. ``units_linear`` suits a gap that means lost data,
+    and ``units_zero`` one that means no sales. No series is extended beyond its first and last value.
+    """
     zero_filled = F.when(F.col("observed"), F.col("units")).otherwise(0.0)
     return regularize(_daily(spark, data_dir, settings)).select(
         *SERIES_DAY, "observed", F.col("units").alias("units_linear"), zero_filled.alias("units_zero")
@@ -25,43 +29,83 @@ def regularize_daily(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 
 def series_lifecycle(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Profile each series' span, gaps and zero days."""
+    """Profile each series' span, gaps and zero days, to see which are worth a model.
+
+    One row per series. ``stage`` is ``ended`` if it has no value after the cutoff, ``new`` if it has
+    none up to the cutoff, and otherwise ``running``.
+    """
     return lifecycle(_daily(spark, data_dir, settings), settings.cutoff)
 
 
+def calendar_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List every day that the fact spans, with its calendar columns and the chain's totals.
+
+    This is the date dimension to join reports to. A day with ``n_rows`` 0 is a load that never came.
+    """
+    return profiling.sales_calendar(Workspace(spark, data_dir, settings).fact)
+
+
 def holiday_calendar(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the US federal holidays of the years with sales, with the sales rows on each."""
+    """List the US federal holidays of the years with sales, with the raw sales rows on each.
+
+    These are the holidays that the per-series models learn; the count shows how much there is to learn
+    each from. The fact's ``is_holiday`` is a different list, of fixed retail dates.
+    """
     return holidays.us_calendar(Workspace(spark, data_dir, settings).sales)
 
 
 def holiday_effects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Estimate each series' lift on each US holiday."""
+    """Estimate how many units each US holiday adds to or takes from each series.
+
+    A holiday is compared with the same weekday in the two weeks on either side, which cancels level,
+    season and weekday. One row per series and holiday, averaged over the years.
+    """
     return holidays.holiday_effects(Workspace(spark, data_dir, settings).fact)
 
 
 def custom_holiday_effects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Estimate the lift of the chain's own regional, multi-day events per category."""
+    """Estimate the lift of the chain's own regional, multi-day events per category.
+
+    An event's days are compared with event-free days of the same weekday in the two weeks on either
+    side. One row per event and category; a ``lift_ratio`` of 1 means that the event changed nothing.
+    """
     work = Workspace(spark, data_dir, settings)
     daily = daily_values(work.fact, keys=(*SERIES, "region", "category"))
     return holidays.event_effects(daily, work.custom_holidays)
 
 
 def clean_spikes_and_dips(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Flag the days far from their series' rolling median, and replace them with it."""
+    """Flag the days far from their series' rolling median, and replace them with it.
+
+    A bulk order or a stock-out says nothing about next week, but would drag a model along. One row per
+    series and day with a value, with both the original ``units`` and the ``cleaned`` ones.
+    """
     return cleaning.clean_spikes_and_dips(_daily(spark, data_dir, settings)).drop("day")
 
 
 def adjust_step_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find lasting level shifts, and move each series' history to its latest level."""
+    """Find lasting level shifts, and move each series' history to its latest level.
+
+    After a refit or a new competitor, the old level misleads a model while the old pattern still helps.
+    One row per series and day with a value; ``level_shift`` is 0 except on the first day of a new level.
+    """
     return cleaning.adjust_step_changes(_daily(spark, data_dir, settings)).drop("day")
 
 
 def decompose_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Split every series into trend, weekly season, yearly season and remainder."""
+    """Split every series into trend, weekly season, yearly season and remainder.
+
+    The four parts add up to the interpolated ``units`` of each day, and show how much of a series is
+    predictable from the calendar. A season is 0 until the series spans two of its cycles.
+    """
     parts = decompose(regularize(_daily(spark, data_dir, settings)))
     return parts.select(*SERIES_DAY, "units", "trend", "weekly", "yearly", "remainder")
 
 
 def detect_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Test every series for a stable level, and report its drift per day."""
+    """Test every series for a stable level, and report its drift per day.
+
+    One row per series of at least four weeks. ``d`` is 1 where the KPSS test rejects a stable level, so
+    that a model should work on day-to-day changes; ``has_drift`` also needs a significant slope.
+    """
     return stationarity.detect_drift(regularize(_daily(spark, data_dir, settings)))

@@ -1,4 +1,8 @@
-"""Jobs of the per-series ARIMA models."""
+"""Jobs of the per-series ARIMA models.
+
+``fit_arima`` stores the models. In a named warehouse the jobs that use them read them from there, and
+fail if they are missing; without one, they fit the models first.
+"""
 
 from __future__ import annotations
 
@@ -13,15 +17,17 @@ from shelfcast.plans.workspace import Workspace
 from shelfcast.settings import DEFAULTS, SERIES, SERIES_DAY, Settings
 from shelfcast.sources import tables
 
+# Planners often stock to a narrower interval than the published one.
 PLANNING_LEVEL = 0.8
 
 
 def _training_rows(work: Workspace) -> DataFrame:
-    return work.fact.where(work.settings.training.contains()).join(selected_skus(work), "sku_id", "left_semi")
+    return work.training_fact.join(selected_skus(work), "sku_id", "left_semi")
 
 
 def _fit_and_store(work: Workspace) -> DataFrame:
-    return work.store(tables.ARIMA_MODELS, training.fit(daily_values(_training_rows(work))))
+    models = training.fit(daily_values(_training_rows(work)), options=work.settings.arima)
+    return work.store(tables.ARIMA_MODELS, models)
 
 
 def _stored_models(work: Workspace) -> DataFrame:
@@ -29,55 +35,86 @@ def _stored_models(work: Workspace) -> DataFrame:
 
 
 def fit_arima(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fit and store one automatic ARIMA model per series of the top SKUs."""
+    """Fit and store one automatic ARIMA model per series of the top SKUs.
+
+    Holidays, spikes, level steps and seasons are taken out of each series, and the order with the least
+    AIC is fitted to what is left. A series that is too short or constant gets the status ``fallback``
+    instead of failing the job. Returns one summary row per model.
+    """
     return _fit_and_store(Workspace(spark, data_dir, settings)).select(*SERIES, *training.SUMMARY_COLUMNS)
 
 
 def forecast_arima(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Publish each stored model's forecast, with intervals, from the day after its series' last value."""
+    """Publish each stored model's forecast, with intervals, from the day after its series' last value.
+
+    One row per series and day of the horizon, so a discontinued series is forecast for days that are
+    already past. Forecasts are not clipped at zero. A rerun replaces the published table.
+    """
     work = Workspace(spark, data_dir, settings)
     forecasts = forecasting.forecast_table(_stored_models(work), settings.horizon, [settings.confidence_level])
     return work.store(tables.ARIMA_FORECAST, forecasts)
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give each stored model's forecast with 80% intervals beside those at the published level."""
+    """Give each stored model's forecast with 80% intervals beside those at the published level.
+
+    The columns are those of ``forecast_arima``, with one row per ``confidence_level``.
+    """
     levels = sorted({PLANNING_LEVEL, settings.confidence_level})
     return forecasting.forecast_table(_stored_models(Workspace(spark, data_dir, settings)), settings.horizon, levels)
 
 
 def explain_arima_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Split each per-series forecast into its level, weekly season, yearly season and holiday effect."""
+    """Split each per-series forecast into its level, weekly season, yearly season and holiday effect.
+
+    The four add up to ``forecast_value``, which lets a planner see why a day is forecast high or low.
+    """
     forecasts = forecasting.forecast(_stored_models(Workspace(spark, data_dir, settings)), settings.horizon)
     return forecasts.select(*SERIES_DAY, "forecast_value", "level", "weekly", "yearly", "holiday", "holiday_effect")
 
 
 def auto_arima_order(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show the fit of every candidate order behind each stored model that had enough values."""
+    """Show the fit of every candidate order behind each stored model that had enough values.
+
+    One row per series and (p, q), with ``is_best`` on the chosen one. All candidates of a series share
+    ``d`` and are judged on the same days, so the gaps in ``aic`` tell how clear the choice was.
+    """
     models = _stored_models(Workspace(spark, data_dir, settings))
     return training.order_search(models.where(F.col("n_observed") >= training.MIN_DAYS))
 
 
 def arima_diagnostics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Summarize the stored models per category: how many were fitted, how well, and how many drift."""
+    """Summarize the stored models per category: how many were fitted, how well, and how many drift.
+
+    This is a quick check on a training run, with an ``OVERALL`` row. The figures are in-sample, so they
+    do not replace a score on the holdout.
+    """
     work = Workspace(spark, data_dir, settings)
     models = _stored_models(work).join(work.skus.select("sku_id", "category"), "sku_id")
     return with_overall(models, "category", training.diagnostics())
 
 
 def arima_with_regressors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Forecast the holdout with per-series models that also use promotion, price, weather and holiday."""
+    """Forecast the holdout with per-series models that also use promotion, price, weather and holiday.
+
+    These models know what the quantile model knows, but still learn from one series each. They are
+    stored. Returns a forecast with its interval for every holdout day whose fact row gives the regressors.
+    """
     work = Workspace(spark, data_dir, settings)
-    models = work.store(tables.ARIMA_REGRESSOR_MODELS, regressors.fit(_training_rows(work)))
-    future = work.fact.where(settings.holdout.contains()).drop("units_sold")
+    models = work.store(tables.ARIMA_REGRESSOR_MODELS, regressors.fit(_training_rows(work), settings.arima))
+    future = work.holdout_fact.drop("units_sold")
     return regressors.forecast(models, future, settings.holdout.last, settings.confidence_level)
 
 
 def arima_with_custom_holidays(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Forecast with per-series models that also know the chain's own event calendar."""
+    """Forecast with per-series models that also know the chain's own event calendar.
+
+    Without the calendar, an event is cleaned away as a spike and never forecast. The series and days
+    are those of ``forecast_arima``; ``event_effect`` is the part of ``forecast_value`` that the day's
+    events bring, and is 0 for an event that the series has never been through.
+    """
     work = Workspace(spark, data_dir, settings)
-    keys = (*SERIES, "region")
-    fitted = training.fit(daily_values(_training_rows(work), keys=keys), keys, calendar=work.custom_holidays)
+    fitted = training.fit_with_events(_training_rows(work), work.custom_holidays, settings.arima)
     models = work.store(tables.ARIMA_EVENT_MODELS, fitted)
     return forecasting.forecast(models, settings.horizon, work.custom_holidays).select(
         *SERIES_DAY, F.size("events").cast("long").alias("n_events"), "event_effect", "forecast_value"

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import feeds
 from shelfcast.operators.curation import curate_sales
-from shelfcast.settings import Settings
+from shelfcast.session import run_together, split_hot_join_keys
+from shelfcast.settings import Period, Settings
+from shelfcast.sources import tables
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.sizes import fits_broadcast
 from shelfcast.sources.warehouse import Table, TableSpec, Warehouse
 
+STORED_FACTS = {"curated": tables.SALES_FACT, "incremental": tables.INCREMENTAL_FACT, "live": tables.LIVE_FACT}
+
 
 class Workspace(Inputs):
     """The input tables, the views of them that jobs share, and the stored tables."""
@@ -22,12 +26,50 @@ class Workspace(Inputs):
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings, verify: bool = False):
         super().__init__(spark, data_dir, verify)
         self.settings = settings
+        split_hot_join_keys(spark)
 
     @cached_property
     def fact(self) -> DataFrame:
-        """The sales fact as a plan, so that a report reads only the columns and days that it needs."""
+        """The whole sales fact, from the source that the settings name.
+
+        From the inputs it stays a plan, so that a report reads only the columns and days that it needs.
+        """
+        if stored := STORED_FACTS.get(self.settings.fact_source):
+            return self.table(stored).read()
         return curate_sales(self.sales, self.stores, self.skus)
 
+    def fact_in(self, period: Period) -> DataFrame:
+        """The fact rows of a period. Of a stored fact, only the partitions that it touches are opened."""
+        if stored := STORED_FACTS.get(self.settings.fact_source):
+            return self.table(stored).read(period)
+        return self.fact.where(period.contains())
+
+    @property
+    def ranking_fact(self) -> DataFrame:
+        return self.fact_in(Period.of_year(self.settings.ranking_year))
+
+    @property
+    def training_fact(self) -> DataFrame:
+        return self.fact_in(self.settings.training)
+
+    @property
+    def holdout_fact(self) -> DataFrame:
+        return self.fact_in(self.settings.holdout)
+
+    def _forecasts(self, feed: str, stored: TableSpec) -> DataFrame:
+        """A delivered feed, or the library's own stored forecast as a feed of one run."""
+        if self.settings.forecast_source == "feeds":
+            return self.read(feed)
+        return self.table(stored).read().withColumn("run_date", F.lit(self.settings.run_date))
+
+    @cached_property
+    def arima_feed(self) -> DataFrame:
+        return self._forecasts("arima_feed", tables.ARIMA_FORECAST)
+
+    @cached_property
+    def tft_feed(self) -> DataFrame:
+        return self._forecasts("tft_feed", tables.QUANTILE_FORECAST)
+
     @property
     def feeds(self) -> dict[str, DataFrame]:
         return {feeds.ARIMA: self.arima_feed, feeds.TFT: self.tft_feed}
@@ -61,6 +103,11 @@ class Workspace(Inputs):
         """Replace a table and give back its stored rows."""
         return self.table(spec).replace(rows).read()
 
+    def store_all(self, contents: dict[TableSpec, DataFrame]) -> list[DataFrame]:
+        """Replace several independent tables at once, and give back their stored rows in order."""
+        writes = [partial(self.table(spec).replace, rows) for spec, rows in contents.items()]
+        return [table.read() for table in run_together(self.spark, writes)]
+
     def write_fact(self, write: Callable[..., Table], sales: DataFrame, label: str | None = None) -> Table:
         """Curate sales into a table through its ``replace`` or ``append``.
 

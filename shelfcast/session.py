@@ -1,17 +1,21 @@
-"""A Spark session with the settings that suit these jobs. Any other session gives the same results."""
+"""Starting a Spark session that suits these jobs, and sharing one among steps that run side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
+SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 RECOMMENDED = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where that costs the next aggregation a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The model jobs generate more classes than the default cache holds, and would compile them again.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
@@ -25,8 +29,36 @@ LOCAL = {
 }
 
 
+def is_local(master: str | None) -> bool:
+    """Whether everything runs in one process; ``local-cluster`` does not."""
+    return master is not None and master.partition("[")[0] == "local"
+
+
 def get_spark(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Leave ``master`` out under ``spark-submit``."""
-    local = LOCAL if master and master.partition("[")[0] == "local" else {}
+    """Start or join a session. Leave ``master`` out under ``spark-submit``.
+
+    These settings only affect speed: the jobs give the same results in any other session.
+    """
+    local = LOCAL if is_local(master) else {}
     builder = SparkSession.builder.appName("shelfcast").config(map={**RECOMMENDED, **local, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def split_hot_join_keys(spark: SparkSession) -> None:
+    """Have Spark split a hot key in every shuffled join, unless the session has decided otherwise.
+
+    By default it does not when the next aggregation could reuse the join's partitioning. That is the
+    usual case here, and would leave the largest store's sales in one task.
+    """
+    if spark.conf.get(SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(SPLIT_HOT_KEYS, "true")
+
+
+def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent steps at once, so that one's small stages fill the gaps in the others'.
+
+    Results come in the order of the steps. If one fails, the others still finish before it raises.
+    """
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]

@@ -8,9 +8,20 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A series is one SKU in one store.
 SERIES = ("store_id", "sku_id")
 SERIES_DAY = (*SERIES, "sale_date")
 
+# A series of four weeks, the shortest that gets a model, cannot support more coefficients.
+MAX_ARIMA_ORDER = 7
+
+# The settings that take one of a few words.
+CHOICES = {
+    "date_grain": ("month", "day"),
+    "fact_source": ("inputs", "curated", "incremental", "live"),
+    "forecast_source": ("feeds", "models"),
+}
+
 
 @dataclass(frozen=True)
 class Period:
@@ -43,6 +54,46 @@ class Period:
         return F.col(column).between(self.first, self.last)
 
 
+@dataclass(frozen=True)
+class ArimaOptions:
+    """How the per-series models are fitted.
+
+    Attributes:
+        max_order: The bound on p + q in the order search.
+        us_holidays: Learn an effect for each US federal holiday.
+        clean_spikes: Replace one-off spikes and dips before fitting.
+        adjust_steps: Move the history before a lasting level shift to the latest level.
+        seasons: Learn a weekly season, and a yearly one from two years of history.
+    """
+
+    max_order: int = 5
+    us_holidays: bool = True
+    clean_spikes: bool = True
+    adjust_steps: bool = True
+    seasons: bool = True
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.max_order <= MAX_ARIMA_ORDER:
+            raise ValueError(f"max_order must lie between 1 and {MAX_ARIMA_ORDER}")
+
+
+@dataclass(frozen=True)
+class Budget:
+    """What training a quantile model may cost. It stops at either limit, with the best model so far.
+
+    Attributes:
+        max_passes: Passes over the training examples after the first, which only finds a starting point.
+        max_seconds: Wall-clock time after which no further pass is started.
+    """
+
+    max_passes: int = 4
+    max_seconds: float = float("inf")
+
+    def __post_init__(self) -> None:
+        if self.max_passes < 1:
+            raise ValueError("the budget must allow at least one pass")
+
+
 @dataclass(frozen=True)
 class Settings:
     """One forecasting exercise. Every period follows from the cutoff, so moving it moves them all.
@@ -60,10 +111,17 @@ class Settings:
         confidence_level: Coverage of the per-series prediction intervals.
         quantiles: Ascending levels that the quantile model forecasts; they include the median.
         min_volume: Units above which a series counts in the reports on poor forecasts.
+        arima: Options of the per-series models.
+        budget: Limits on training the quantile model.
         warehouse_dir: Folder of the stored tables. Without one, each job call gets a new folder
             under ``spark.checkpoint.dir``.
         date_grain: Whether stored tables get one partition per ``month`` or per ``day``.
         run_id: Name of an end-to-end run. Starting it again under that name resumes it.
+        fact_source: Where jobs get the sales fact: joined afresh from the ``inputs``, or read from the
+            warehouse's ``curated``, ``incremental`` or ``live`` fact table.
+        forecast_source: What reports score: the delivered ``feeds``, or the forecasts that this
+            library's ``models`` stored in the warehouse.
+        trigger_seconds: How often a stream looks for new files. With 0 it works off what has arrived and stops.
     """
 
     cutoff: date = date(2024, 12, 31)
@@ -78,9 +136,14 @@ class Settings:
     confidence_level: float = 0.95
     quantiles: tuple[float, ...] = (0.1, 0.5, 0.9)
     min_volume: int = 50
+    arima: ArimaOptions = ArimaOptions()
+    budget: Budget = Budget()
     warehouse_dir: str | None = None
     date_grain: str = "month"
     run_id: str | None = None
+    fact_source: str = "inputs"
+    forecast_source: str = "feeds"
+    trigger_seconds: int = 0
 
     def __post_init__(self) -> None:
         if self.training_start > self.cutoff:
@@ -91,8 +154,13 @@ class Settings:
             raise ValueError("confidence_level and quantiles must lie strictly between 0 and 1")
         if 0.5 not in self.quantiles or list(self.quantiles) != sorted(set(self.quantiles)):
             raise ValueError("quantiles must ascend and include 0.5")
-        if self.date_grain not in ("month", "day"):
-            raise ValueError("date_grain must be 'month' or 'day'")
+        if self.trigger_seconds < 0:
+            raise ValueError("trigger_seconds must not be negative")
+        for name, choices in CHOICES.items():
+            if getattr(self, name) not in choices:
+                raise ValueError(f"{name} must be one of {', '.join(choices)}")
+        if not self.warehouse_dir and (self.fact_source, self.forecast_source) != ("inputs", "feeds"):
+            raise ValueError("reading a stored fact or stored forecasts needs a warehouse_dir")
 
     @property
     def run_date(self) -> date:

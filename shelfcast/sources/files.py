@@ -29,6 +29,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._to_path(self.path))]
 
+    def count_files(self) -> int:
+        """The number of files in the folder and below it."""
+        return self._fs.getContentSummary(self._to_path(self.path)).getFileCount()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

@@ -67,11 +67,3 @@ class Inputs:
     @cached_property
     def custom_holidays(self) -> DataFrame:
         return self.read("custom_holidays")
-
-    @cached_property
-    def arima_feed(self) -> DataFrame:
-        return self.read("arima_feed")
-
-    @cached_property
-    def tft_feed(self) -> DataFrame:
-        return self.read("tft_feed")

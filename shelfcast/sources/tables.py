@@ -76,3 +76,5 @@ SEEN_FORECASTS = _by_sale_date("live/seen_forecasts", "Forecasts, kept for sales
 LIVE_ACCURACY = TableSpec("live/accuracy", "Error sums per forecast run and day")
 SERIES_CONTEXT = TableSpec("live/series_context", "The latest context days of every series")
 INTERVAL_ALERTS = _by_sale_date("live/interval_alerts", "Sales outside the prediction interval in force")
+
+ALL = tuple(value for value in globals().values() if isinstance(value, TableSpec))

@@ -14,7 +14,8 @@ has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+import logging
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date, datetime, timezone
 from uuid import uuid4
@@ -28,6 +29,8 @@ from shelfcast.sources.files import Folder
 from shelfcast.sources.schemas import check_schema
 from shelfcast.sources.scratch import shared_dir
 
+logger = logging.getLogger(__name__)
+
 _MARKER = "_table.json"
 _PARTITION = "period"
 
@@ -50,6 +53,7 @@ class TableSpec:
         partition_by: A date or timestamp column; its month or day names the partition folders.
         cluster_by: The sort order inside files, which lets Parquet statistics skip data.
         date_grain: Overrides the warehouse's choice between ``month`` and ``day``.
+        max_rows_per_file: Starts a new file after this many rows; 0 sets no limit.
     """
 
     name: str
@@ -57,6 +61,12 @@ class TableSpec:
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
     date_grain: str | None = None
+    max_rows_per_file: int = 0
+
+    @property
+    def view_name(self) -> str:
+        """The table's name in SQL."""
+        return self.name.replace("/", "_")
 
 
 @dataclass(frozen=True)
@@ -214,17 +224,18 @@ class Table:
         number = self._next_number()
         name = f"version={number}"
         target = Folder(self.spark, f"{self.path}/{name}")
+        options = {"maxRecordsPerFile": self.spec.max_rows_per_file} if self.spec.max_rows_per_file else {}
         if self.spec.partition_by is None:
             rows = widen(rows)
             arranged = rows.sortWithinPartitions(*self.spec.cluster_by) if self.spec.cluster_by else rows
-            arranged.write.parquet(target.path)
+            arranged.write.options(**options).parquet(target.path)
             written = [name]
         else:
             period = self._period(date_grain)
             # Unlike a plain repartition, a rebalance splits a large period over many tasks.
             rows = widen(rows.withColumn(_PARTITION, period).hint("rebalance", _PARTITION).drop(_PARTITION))
             arranged = rows.withColumn(_PARTITION, period).sortWithinPartitions(_PARTITION, *self.spec.cluster_by)
-            arranged.write.partitionBy(_PARTITION).parquet(target.path)
+            arranged.write.options(**options).partitionBy(_PARTITION).parquet(target.path)
             written = [f"{name}/{entry}" for entry in sorted(target.names()) if entry.startswith(_PARTITION)]
         self._commit(number, rows.schema, label, date_grain, kept + written)
 
@@ -246,7 +257,17 @@ class Warehouse:
     def open(cls, spark: SparkSession, settings: Settings) -> Warehouse:
         """The warehouse that the settings name, or else a new one in the cluster's shared folder."""
         root = settings.warehouse_dir or f"{shared_dir(spark)}/shelfcast-warehouse-{uuid4().hex}"
+        logger.info("tables are stored in %s", root)
         return cls(spark, root, settings.date_grain)
 
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, self.root, spec, self.date_grain)
+
+    def stored(self, specs: Iterable[TableSpec]) -> list[Table]:
+        """Those of these tables that have been written."""
+        return [table for table in map(self.table, specs) if table.exists()]
+
+    def create_views(self, specs: Iterable[TableSpec]) -> None:
+        """Make the stored tables' current rows available to ``spark.sql``, each under its ``view_name``."""
+        for table in self.stored(specs):
+            table.read().createOrReplaceTempView(table.spec.view_name)

@@ -1,4 +1,8 @@
-"""The streaming jobs. Each works off what has arrived since its last start, and returns its table."""
+"""The streaming jobs.
+
+Each works off what has arrived since its last start and returns its table; with ``trigger_seconds`` it
+keeps running. The tables do not depend on how the input was cut into batches, or on their order.
+"""
 
 from __future__ import annotations
 
@@ -20,30 +24,38 @@ from shelfcast.sources import tables
 from shelfcast.sources.schemas import MEASURES, SALES_KEY
 from shelfcast.sources.scratch import materialize
 from shelfcast.streaming import sinks
-from shelfcast.streaming.runner import drain, read_stream
+from shelfcast.streaming.runner import Flow, read_stream, run_flows
 
 # A week closes this many days after its Monday, at the start of the Wednesday after it.
 DAYS_TO_DEADLINE = 9
 
 
 def _sales(work: Workspace) -> DataFrame:
-    return read_stream(work, work.warehouse, "sales_facts_raw")
+    return read_stream(work, "sales_facts_raw")
 
 
 def stream_curate_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Curate sales as they arrive, appending each row to the fact exactly once."""
+    """Curate sales as they arrive, appending each row to the fact exactly once.
+
+    The table has the rows of ``curate_sales_fact`` without waiting for a rebuild, and other jobs read it
+    under the ``fact_source`` ``live``.
+    """
     work = Workspace(spark, data_dir, settings, verify=True)
     fact = work.table(tables.LIVE_FACT)
-    drain(_sales(work), work.warehouse, "curate_sales", partial(work.write_fact, fact.append))
+    run_flows(work, Flow("curate_sales", _sales(work), partial(work.write_fact, fact.append)))
     return fact.read()
 
 
 def stream_daily_demand(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep daily demand per region and category current; a resent day counts in its newest version."""
+    """Keep daily demand per region and category current; a resent day counts in its newest version.
+
+    Stores resend days with revised figures, so a running sum would count them twice. Here the version
+    loaded last takes the place of the one counted before, however late it comes.
+    """
     work = Workspace(spark, data_dir, settings, verify=True)
     fact = curate_sales(_sales(work), work.stores, work.skus, "loaded_at")
     needed = fact.select(*SERIES_DAY, "region", "category", "loaded_at", "units_sold", "net_revenue")
-    drain(needed, work.warehouse, "daily_demand", partial(sinks.update_daily_demand, work.warehouse))
+    run_flows(work, Flow("daily_demand", needed, partial(sinks.update_daily_demand, work.warehouse)))
     return (
         work.table(tables.DAILY_DEMAND)
         .read()
@@ -58,7 +70,12 @@ def stream_daily_demand(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def stream_weekly_close(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Total each SKU's sales per week, and set aside the rows that miss the week's deadline."""
+    """Total each SKU's sales per week, and set aside the rows that miss the week's deadline.
+
+    The weekly forecast needs totals that stop changing. A row is late if it was loaded on or after the
+    Wednesday that follows its week; it is then counted apart and kept in a side table. Lateness is read
+    from the row and not from a watermark, so a replay gives the same totals.
+    """
     work = Workspace(spark, data_dir, settings, verify=True)
     sales, week = _sales(work), week_start(F.col("sale_date"))
     is_late, units = F.to_date("loaded_at") >= F.date_add(week, DAYS_TO_DEADLINE), F.col("units_sold")
@@ -70,37 +87,52 @@ def stream_weekly_close(spark: SparkSession, data_dir: str, settings: Settings =
             late_units=or_zero(F.sum(F.when(is_late, units))),
         )
     )
-    drain(totals, work.warehouse, "weekly_totals", lambda batch, _: sinks.upsert_weekly_totals(work.warehouse, batch))
-    drain(sales.where(is_late), work.warehouse, "late_sales", work.table(tables.LATE_SALES).append)
+    run_flows(
+        work,
+        Flow("weekly_totals", totals, lambda batch, _: sinks.upsert_weekly_totals(work.warehouse, batch)),
+        Flow("late_sales", sales.where(is_late), work.table(tables.LATE_SALES).append),
+    )
     return work.table(tables.WEEKLY_TOTALS).read()
 
 
 def stream_apply_corrections(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep the winning correction of every series and day, from repeated and unordered changes."""
+    """Keep the winning correction of every series and day, from repeated and unordered changes.
+
+    The change made last wins, not the one that arrives last. A voided day keeps its row, or an older change
+    that is still on its way would bring it back. ``n_changes`` counts the day's distinct changes.
+    """
     work = Workspace(spark, data_dir, settings, verify=True)
-    changes = read_stream(work, work.warehouse, "sales_corrections").drop("reason")
-    drain(changes, work.warehouse, "apply_corrections", partial(sinks.update_corrections, work.warehouse))
+    changes = read_stream(work, "sales_corrections").drop("reason")
+    run_flows(work, Flow("apply_corrections", changes, partial(sinks.update_corrections, work.warehouse)))
     winners = work.table(tables.WINNING_CORRECTIONS).read()
     return winners.select(*SALES_KEY, *MEASURES, "change_id", "changed_at", "voided", "n_changes")
 
 
 def stream_forecast_accuracy(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Score per-series forecasts per run and day, while both they and the sales arrive in any order."""
+    """Score per-series forecasts per run and day, while both they and the sales arrive in any order.
+
+    A bad run then shows after its first days instead of after its whole horizon. Each positive sale is
+    paired with every run whose horizon covers it, whichever of the two comes first.
+    """
     work = Workspace(spark, data_dir, settings, verify=True)
     sales = _sales(work).where(F.col("units_sold") > 0).select(*SERIES_DAY, F.col("units_sold").alias("actual"))
-    points = feeds.points(read_stream(work, work.warehouse, "arima_feed"), "forecast_timestamp")
+    points = feeds.points(read_stream(work, "arima_feed"), "forecast_timestamp")
     forecasts = feeds.within_horizon(points.where(F.col("predicted").isNotNull()), settings.horizon)
     both = sales.unionByName(forecasts, allowMissingColumns=True)
-    drain(both, work.warehouse, "forecast_accuracy", partial(sinks.update_accuracy, work.warehouse))
+    run_flows(work, Flow("forecast_accuracy", both, partial(sinks.update_accuracy, work.warehouse)))
     wape = metrics.percent(F.col("total_abs_error"), F.col("total_actual"))
     return work.table(tables.LIVE_ACCURACY).read().withColumn("wape_pct", wape)
 
 
 def stream_context_state(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep every series' latest days of context ready for prediction, and summarize them."""
+    """Keep every series' latest days of context ready for prediction, and summarize them.
+
+    A prediction then needs no scan of the fact, and the state never outgrows ``context_days`` per series.
+    Returns one row per series: its last value, recent means, and whether it has enough context.
+    """
     work = Workspace(spark, data_dir, settings, verify=True)
     sales = curate_sales(_sales(work), work.stores, work.skus).select(*SERIES_DAY, "units_sold").dropna()
-    drain(sales, work.warehouse, "context_state", partial(sinks.update_context, work.warehouse, settings.context_days))
+    run_flows(work, Flow("context_state", sales, partial(sinks.update_context, work.warehouse, settings.context_days)))
     value, age = F.col("units") / F.col("n_rows"), F.col("age")
     means = {f"mean_{days}": F.avg(F.when(age < days, value)) for days in (7, 28, settings.context_days)}
     summary = named(
@@ -114,12 +146,17 @@ def stream_context_state(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def stream_interval_breaches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Raise one alert for each arriving figure outside the prediction interval in force for its day."""
+    """Raise one alert for each arriving figure outside the prediction interval in force for its day.
+
+    A breach is an early sign of a stock-out, a run on a product or a bad load. The interval is that of the
+    newest per-series run issued by that day. A resent figure does not alert again, but a changed one may.
+    The intervals are read once, when the job starts.
+    """
     work = Workspace(spark, data_dir, settings, verify=True)
     issued = feeds.prediction_intervals(work.arima_feed).where(F.col("run_date") <= F.col("sale_date"))
     in_force = greatest_per_key(issued, SERIES_DAY, ["run_date", "forecast_timestamp", "lower_bound", "upper_bound"])
     intervals = materialize(in_force.drop("forecast_timestamp"))
     first_day = intervals.agg(F.min("sale_date")).first()[0]
     figures = _sales(work).where(F.col("sale_date") >= (first_day or date.max)).select(*SERIES_DAY, "units_sold")
-    drain(figures, work.warehouse, "interval_breaches", partial(sinks.append_alerts, work.warehouse, intervals))
+    run_flows(work, Flow("interval_breaches", figures, partial(sinks.append_alerts, work.warehouse, intervals)))
     return work.table(tables.INTERVAL_ALERTS).read()

@@ -4,58 +4,93 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
+from shelfcast.plans.workspace import Workspace
 from shelfcast.sources import schemas
 from shelfcast.sources.files import Folder
-from shelfcast.sources.inputs import Inputs
-from shelfcast.sources.warehouse import TableSpec, Warehouse
+from shelfcast.sources.warehouse import TableSpec
 
-# The column by which each table's rows arrived.
-ARRIVAL_ORDER = {"sales_facts_raw": "loaded_at", "sales_corrections": "changed_at", "arima_feed": "run_date"}
 # A backlog is worked off in at least this many batches, so that a stop loses only part of the work.
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
 
 
-def read_stream(inputs: Inputs, warehouse: Warehouse, table: str) -> DataFrame:
+@dataclass(frozen=True)
+class Flow:
+    """A stream and where it goes.
+
+    Attributes:
+        name: Names its checkpoint in the warehouse.
+        sink: Called as ``sink(batch, label)``. After a stop, Spark offers the unfinished batch again
+            under the same label. Sinks put that label on their writes, so no table takes a batch twice.
+    """
+
+    name: str
+    stream: DataFrame
+    sink: Callable[[DataFrame, str], object]
+
+
+def _land_as_files(work: Workspace, table: str, rows: DataFrame) -> str:
+    """Copy a single file's rows, once and without a shuffle, into a folder of smaller files."""
+    spec = TableSpec(f"landing/{table}", f"The rows of {table}, unchanged, in files of batch size")
+    if not work.table(spec).exists():
+        n_files = MIN_BATCHES * work.spark.sparkContext.defaultParallelism
+        work.table(replace(spec, max_rows_per_file=math.ceil(rows.count() / n_files))).replace(rows)
+    landing = work.table(spec)
+    return f"{landing.path}/{landing.version().folders[0]}"
+
+
+def read_stream(work: Workspace, table: str) -> DataFrame:
     """An input table as a file stream under its declared schema.
 
-    A folder is followed in place, so the next start picks up the files added since. A single file
-    cannot be split into batches; its rows are landed once, unchanged, as files in order of arrival.
+    A folder is followed in place, so files that are added later are picked up. A batch cannot be part of
+    a file, so a table that is one file is first copied into several.
     """
-    spark, rows, path = inputs.spark, inputs.read(table), inputs.path(table)
-    if not Folder(spark, path).exists():
-        landing = warehouse.table(TableSpec(f"landing/{table}", f"{table}, as files in order of arrival"))
-        if not landing.exists():
-            n_files = MIN_BATCHES * spark.sparkContext.defaultParallelism
-            landing.replace(rows.repartitionByRange(n_files, ARRIVAL_ORDER[table]))
-        rows, path = landing.read(), f"{landing.path}/{landing.version().folders[0]}"
-    files_per_batch = min(max(math.ceil(len(rows.inputFiles()) / MIN_BATCHES), 1), MAX_FILES_PER_BATCH)
+    rows, path = work.read(table), work.path(table)
+    if not Folder(work.spark, path).exists():
+        path = _land_as_files(work, table, rows)
+    files_per_batch = MAX_FILES_PER_BATCH
+    if not work.settings.trigger_seconds:
+        files_per_batch = min(files_per_batch, math.ceil(Folder(work.spark, path).count_files() / MIN_BATCHES))
     schema = schemas.BY_TABLE[table]
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = work.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path).select(*schema.names)
 
 
-def drain(stream: DataFrame, warehouse: Warehouse, name: str, sink: Callable[[DataFrame, str], None]) -> None:
-    """Pass everything that has arrived to ``sink(batch, label)``, then stop.
+def _checkpoint(work: Workspace, flow: Flow) -> str:
+    return f"{work.warehouse.root}/checkpoints/{flow.name}"
 
-    After a stop, Spark offers the unfinished batch again under the same label. Sinks put that label
-    on their writes, so a table that took the batch already does not take it twice.
-    """
-    spark, checkpoint = stream.sparkSession, f"{warehouse.root}/checkpoints/{name}"
-    query = (
-        stream.writeStream.foreachBatch(lambda batch, number: sink(batch, f"batch-{number}"))
-        .option("checkpointLocation", checkpoint)
+
+def _start(work: Workspace, flow: Flow) -> StreamingQuery:
+    seconds = work.settings.trigger_seconds
+    trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
+    return (
+        flow.stream.writeStream.foreachBatch(lambda batch, number: flow.sink(batch, f"batch-{number}"))
+        .option("checkpointLocation", _checkpoint(work, flow))
         .outputMode("update")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    if not Folder(spark, f"{checkpoint}/commits").names():
-        # Nothing has arrived yet; an empty batch lets the sink create its tables.
-        sink(spark.createDataFrame([], stream.schema), "empty")
+
+
+def run_flows(work: Workspace, *flows: Flow) -> None:
+    """Run streams side by side until they have caught up, or with ``trigger_seconds`` until they are stopped.
+
+    If one fails, the others are stopped and its error is raised.
+    """
+    with ExitStack() as on_exit:
+        running = []
+        for flow in flows:
+            running.append(_start(work, flow))
+            on_exit.callback(running[-1].stop)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    for flow in flows:
+        if not Folder(work.spark, f"{_checkpoint(work, flow)}/offsets").names():
+            # Nothing has arrived yet; an empty batch lets the sink create its tables.
+            flow.sink(work.spark.createDataFrame([], flow.stream.schema), "empty")

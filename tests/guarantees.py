@@ -6,16 +6,19 @@ Each check takes the data folder and the job's rows. Accuracy is only judged on
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from shelfcast.expected import with_shared_views
 from tests.comparing import ask, assert_same_rows, run_sql
 
 SERIES = ["store_id", "sku_id"]
+CUTOFF = date(2024, 12, 31)
 ENOUGH_ROWS = 1000
 GUARANTEES: dict[str, Callable[[str, pa.Table], None]] = {}
 
@@ -363,6 +366,58 @@ def benchmark_end_to_end(data_dir, rows):
     assert len(overall) < 2 or overall.weighted_mape_pct["TFT"] < overall.weighted_mape_pct["ARIMA"]
 
 
+def _contest_baseline(cutoff: date, sku_partition: str, n_skus: int) -> str:
+    """The rows that a contest scores, and the trailing mean's error on them."""
+    year = f"FROM fact WHERE sale_year = {(cutoff + timedelta(1)).year - 1}"
+    rows = f"""(
+        FROM fact
+        WHERE store_id IN (SELECT store_id {year} GROUP BY 1 ORDER BY sum(net_revenue) DESC NULLS LAST, 1 LIMIT 30)
+            AND sku_id IN (
+                SELECT sku_id {year} GROUP BY sku_id, category
+                QUALIFY row_number() OVER ({sku_partition} ORDER BY sum(net_revenue) DESC NULLS LAST, sku_id)
+                    <= {n_skus}
+            )
+    )"""
+    return f"""SELECT DATE '{cutoff}' AS cutoff, if(grouping(category) = 1, 'OVERALL', category) AS category,
+            count(*) AS n, 100 * sum(abs(recent - units_sold)) / sum(units_sold) AS wape_pct
+        FROM {rows} SEMI JOIN {_context('fact', str(cutoff))} USING (store_id, sku_id)
+        JOIN (
+            SELECT store_id, sku_id, avg(units_sold) AS recent FROM fact
+            WHERE DATE '{cutoff}' - sale_date BETWEEN 0 AND 27 AND units_sold IS NOT NULL GROUP BY ALL
+        ) USING (store_id, sku_id)
+        WHERE sale_date - DATE '{cutoff}' BETWEEN 1 AND 28 AND units_sold > 0
+        GROUP BY ROLLUP (category) HAVING count(*) > 0"""
+
+
+def _assert_fair_contest(data_dir: str, rows: pa.Table, baseline_sql: str, n_forecasters: int) -> None:
+    group = [name for name in ("cutoff", "category") if name in rows.column_names]
+    baseline = rows.filter(pc.field("model_name") == "MEAN28")
+    _assert_columns(data_dir, baseline, f"SELECT {', '.join(group)}, n, wape_pct FROM ({baseline_sql})")
+    for _, ranked in _finite(rows).sort_values("wape_pct").groupby(group, dropna=False):
+        assert ranked.model_name.nunique() == len(ranked) == n_forecasters and ranked.n.nunique() == 1
+        assert ranked.place.is_monotonic_increasing and ranked.place.iloc[0] == 1
+        if ranked.n.iloc[0] >= ENOUGH_ROWS:
+            error = ranked.set_index("model_name").wape_pct
+            assert error["QUANTILE"] < min(error["ARIMA"], error["MEAN28"])
+            assert error.get("ARIMA_REGRESSORS", 0) < error["ARIMA"]
+
+
+@guarantee
+def challenger_benchmark(data_dir, rows):
+    _assert_fair_contest(data_dir, rows, _contest_baseline(CUTOFF, "", 100), 5)
+
+
+@guarantee
+def balanced_benchmark(data_dir, rows):
+    _assert_fair_contest(data_dir, rows, _contest_baseline(CUTOFF, "PARTITION BY category", 15), 3)
+
+
+@guarantee
+def rolling_backtest(data_dir, rows):
+    folds = (_contest_baseline(CUTOFF - timedelta(28 * fold), "", 100) for fold in range(3))
+    _assert_fair_contest(data_dir, rows, " UNION ALL ".join(folds), 3)
+
+
 SELLING = """(
     SELECT store_id, sku_id, region, category,
         sum(units_sold) / sum(sum(units_sold)) OVER (PARTITION BY region, category) AS series_share,
@@ -386,9 +441,18 @@ def hierarchy_top_down(data_dir, rows):
 
 def summing_matrix(nodes: pd.DataFrame) -> np.ndarray:
     """Which series add up to each of one day's nodes."""
-    level, region = nodes.node_level.to_numpy()[:, None], nodes.region.to_numpy()
-    is_below = np.eye(len(nodes), dtype=bool) | (level == "total") | ((level == "region") & (region[:, None] == region))
-    return is_below[:, level[:, 0] == "series"].astype(float)
+    level = nodes.node_level.to_numpy()[:, None]
+    is_series = level[:, 0] == "series"
+
+    def same(column: str) -> np.ndarray:
+        codes = pd.factorize(nodes[column])[0]
+        return codes[:, None] == codes[is_series]
+
+    is_below = np.eye(len(nodes), dtype=bool)[:, is_series] | (level == "total") | (level == "region") & same("region")
+    if "category" in nodes:
+        is_below |= (level == "store_category") & same("store_id") & same("category")
+        is_below |= (level == "region_category") & same("region") & same("category")
+    return is_below.astype(float)
 
 
 def _tree(series: str, figure: str = "") -> str:
@@ -416,15 +480,31 @@ def reconcile_ols(data_dir, rows):
         np.testing.assert_allclose(nodes.reconciled, nearest, atol=1e-6)
 
 
-@guarantee
-def reconcile_mint(data_dir, rows):
-    _assert_columns(data_dir, rows, _tree(SELLING))
+def _assert_coherent_and_useful(data_dir: str, rows: pa.Table) -> None:
     for _, nodes in _finite(rows).groupby("sale_date"):
         series = nodes.reconciled[nodes.node_level == "series"]
         np.testing.assert_allclose(summing_matrix(nodes) @ series, nodes.reconciled, atol=1e-6)
     _assert_beats_last_week(data_dir, rows.rename_columns({"reconciled": "forecast_value"}))
 
 
+@guarantee
+def reconcile_mint(data_dir, rows):
+    _assert_columns(data_dir, rows, _tree(SELLING))
+    _assert_coherent_and_useful(data_dir, rows)
+
+
+@guarantee
+def reconcile_categories(data_dir, rows):
+    sql = f"""SELECT sale_date,
+            CASE grouping(category, store_id, sku_id)
+                WHEN 0 THEN 'series' WHEN 1 THEN 'store_category' WHEN 3 THEN 'region_category' ELSE 'total'
+            END AS node_level,
+            region, category, store_id, sku_id
+        FROM {SELLING} GROUP BY sale_date, ROLLUP ((region, category), store_id, sku_id)"""
+    _assert_columns(data_dir, rows, sql)
+    _assert_coherent_and_useful(data_dir, rows)
+
+
 @guarantee
 def wape_gap_confidence(data_dir, rows):
     series = """(SELECT category, 100 * sum(tft_error - arima_error) AS gap, sum(units_sold)::DOUBLE AS volume

@@ -7,11 +7,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfcast.models.arima import forecasting, orders, regressors, training
-from shelfcast.settings import DEFAULTS, SERIES, Period
+from shelfcast.settings import DEFAULTS, SERIES, ArimaOptions, Period
 from shelfcast.sources.scratch import materialize
 from tests.building import daily_series, frame
 
-PLAIN = training.ArimaOptions(us_holidays=False, clean_spikes=False, adjust_steps=False, seasons=False)
+PLAIN = ArimaOptions(us_holidays=False, clean_spikes=False, adjust_steps=False, seasons=False)
 
 
 def arma(n, ar=0.0, ma=0.0, seed=0):

@@ -15,14 +15,29 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert list(dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())) == list(JOBS)
 
 
-def test_a_job_runs_with_other_settings_and_its_table_is_listed(odd_dir, tmp_path, capsys):
+def test_every_job_says_more_when_described(capsys):
+    for name in JOBS:
+        cli.main(["describe", name])
+        assert len(capsys.readouterr().out.splitlines()) > 2, name
+
+
+def test_a_job_runs_with_other_settings_and_its_table_can_be_listed_and_queried(odd_dir, tmp_path, capsys):
     output, warehouse = str(tmp_path / "output"), str(tmp_path / "warehouse")
     options = ["--cutoff", "2023-12-31", "--univariate-skus", "1", "--warehouse-dir", warehouse, "--output", output]
     cli.main(["run", "top_skus_by_rank", odd_dir, *options])
     result = pq.read_table(output)
     assert (result.column_names, result.num_rows) == (["sku_id", "rev_2023", "revenue_rank"], 1)
     cli.main(["tables", warehouse])
-    assert capsys.readouterr().out.startswith("training/top_skus")
+    assert capsys.readouterr().out.startswith("training_top_skus")
+    cli.main(["sql", warehouse, "SELECT sku_id FROM training_top_skus"])
+    assert result["sku_id"][0].as_py() in capsys.readouterr().out
+
+
+def test_model_options_reach_the_models(odd_dir, tmp_path):
+    output = str(tmp_path / "output")
+    cli.main(["run", "auto_arima_order", odd_dir, "--max-order", "1", "--no-seasons", "--output", output])
+    candidates = pq.read_table(output).to_pandas()
+    assert set(zip(candidates.p, candidates.q)) == {(0, 0), (0, 1), (1, 0)}
 
 
 @pytest.mark.parametrize(

@@ -1,6 +1,9 @@
 """Streams give the same tables however their input is cut, ordered or interrupted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +58,26 @@ def test_a_stream_survives_disorder_two_stops_and_later_files(spark, tmp_path, s
     assert_same_rows(JOBS[job](spark, data_dir, settings).toArrow(), run_sql(data_dir, expected_sql()[job]))
 
 
+def test_a_running_stream_picks_up_files_as_they_come(spark, tmp_path, settings):
+    session, arriving = spark.newSession(), tmp_path / "arriving"
+    arriving.mkdir()
+    deliver(tmp_path, SALES, [0])
+    deliver(arriving, SALES, [1])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(jobs.stream_curate_sales, session, str(tmp_path), replace(settings, trigger_seconds=1))
+        while not (session.streams.active or job.done()):
+            time.sleep(0.1)
+        [query] = session.streams.active
+        try:
+            query.processAllAvailable()
+            # A link makes the file appear whole.
+            (tmp_path / "sales_facts_raw.parquet/1.parquet").hardlink_to(arriving / "sales_facts_raw.parquet/1.parquet")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert_same_rows(job.result().toArrow(), run_sql(str(tmp_path), expected_sql()["stream_curate_sales"]))
+
+
 def test_late_rows_are_set_aside_once(spark, odd_dir, settings, warehouse):
     for _ in range(2):
         jobs.stream_weekly_close(spark, odd_dir, settings)
