@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.jobs import JOBS
 from shelfcast.operators.roles import RoleError
+from shelfcast.plans import feeds
 from shelfcast.session import get_spark
 from shelfcast.settings import CHOICES, Settings
 from shelfcast.sources import tables
@@ -95,11 +96,7 @@ def _run(parser: argparse.ArgumentParser, args: argparse.Namespace) -> None:
         settings = _read_settings(args, Settings)
     except ValueError as error:
         parser.error(str(error))
-    try:
-        result = job(get_spark(), args.data_dir, settings, **options)
-    except (RoleError, SchemaError, TableNotFound) as error:
-        parser.exit(1, f"{args.job} failed: {error}\n")
-    _deliver(result, args.output)
+    _deliver(job(get_spark(), args.data_dir, settings, **options), args.output)
 
 
 def _list_tables(parser: argparse.ArgumentParser, args: argparse.Namespace) -> None:
@@ -109,10 +106,12 @@ def _list_tables(parser: argparse.ArgumentParser, args: argparse.Namespace) -> N
 
 
 def _query(parser: argparse.ArgumentParser, args: argparse.Namespace) -> None:
-    spark = get_spark()
+    spark, statement = get_spark(), args.statement.lower()
+    warehouse = Warehouse(spark, args.warehouse_dir)
     # Opening a table lists its files, so only those that the statement names are opened.
-    mentioned = [spec for spec in tables.ALL if spec.view_name in args.statement.lower()]
-    Warehouse(spark, args.warehouse_dir).create_views(mentioned)
+    warehouse.create_views(spec for spec in tables.ALL if spec.view_name in statement)
+    if feeds.LATEST_VIEW in statement:
+        feeds.latest_run(warehouse.table(tables.PREDICTION_RUNS)).createOrReplaceTempView(feeds.LATEST_VIEW)
     _deliver(spark.sql(args.statement), args.output)
 
 
@@ -148,8 +147,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Mistakes in the inputs end it with a message instead of a traceback."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
     parser = _parser()
     args = parser.parse_args(argv)
-    args.handler(parser, args)
+    try:
+        args.handler(parser, args)
+    except (RoleError, SchemaError, TableNotFound) as error:
+        parser.exit(1, f"shelfcast {args.command} failed: {error}\n")

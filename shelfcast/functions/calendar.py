@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date, timedelta
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -69,26 +70,33 @@ def _us_holiday_slots() -> dict[tuple[int, int, int], str]:
     return slots
 
 
-def _slot(day: Column) -> Column:
-    return _month_day(day) * 10 + F.dayofweek(day)
+def _slot_number(month: Column | int, day_of_month: Column | int, weekday: Column | int) -> Column | int:
+    """A (month, day, weekday) as one number, such as 11285 for Thursday, November 28."""
+    return month * 1000 + day_of_month * 10 + weekday
+
+
+def _slot_of(day: Column) -> Column:
+    return _slot_number(F.month(day), F.dayofmonth(day), F.dayofweek(day))
 
 
 def us_holiday(day: Column) -> Column:
-    """The name of the US federal holiday on that day, else null. Dates are not moved off weekends."""
-    entries = (f"{month}{on:02}{weekday}, '{name}'" for (month, on, weekday), name in _us_holiday_slots().items())
-    name = F.try_element_at(F.expr(f"map({', '.join(entries)})"), _slot(day))
-    return F.when((name != "juneteenth") | (day >= date(JUNETEENTH_SINCE, 1, 1)), name)
+    """The name of the US federal holiday on that day, else null. Dates are not moved off weekends.
+
+    As an expression it holds for any year, and needs no calendar table to be joined.
+    """
+    entries = ", ".join(f"{_slot_number(*slot)}, '{name}'" for slot, name in _us_holiday_slots().items())
+    name = F.try_element_at(F.expr(f"map({entries})"), _slot_of(day))
+    is_juneteenth = is_fixed_holiday(day, [US_DATED_HOLIDAYS["juneteenth"]])
+    return F.when((day >= date(JUNETEENTH_SINCE, 1, 1)) | ~is_juneteenth, name)
 
 
 def may_be_near_us_holiday(day: Column, offsets: Iterable[int]) -> Column:
     """A cheap filter that keeps at least the days lying one of these many days from a US holiday."""
-    slots = {
-        int(f"{date(year, month, on) + timedelta(offset):%m%d}{(weekday + offset - 1) % 7 + 1}")
-        for offset in offsets
-        for month, on, weekday in _us_holiday_slots()
-        for year in (_COMMON_YEAR, _LEAP_YEAR)
-    }
-    return _slot(day).isin(sorted(slots))
+    slots = set()
+    for offset, (month, on, weekday), year in product(offsets, _us_holiday_slots(), (_COMMON_YEAR, _LEAP_YEAR)):
+        moved = date(year, month, on) + timedelta(offset)
+        slots.add(_slot_number(moved.month, moved.day, (weekday + offset - 1) % 7 + 1))
+    return _slot_of(day).isin(sorted(slots))
 
 
 def each_day(first: Column, last: Column) -> Column:

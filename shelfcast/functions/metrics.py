@@ -21,6 +21,7 @@ def count(condition: Column | None = None) -> Column:
 
 
 def total(value: Column) -> Column:
+    """The sum of a value over the pairs."""
     return F.sum(value * F.col("n_rows"))
 
 
@@ -30,6 +31,7 @@ def mean(value: Column) -> Column:
 
 
 def total_actual() -> Column:
+    """The units that were sold, which is what WAPE divides by."""
     return total(F.col("actual"))
 
 
@@ -39,10 +41,12 @@ def error(forecast: str = "predicted") -> Column:
 
 
 def total_abs_error(forecast: str = "predicted") -> Column:
+    """The summed absolute error; a null forecast adds nothing."""
     return total(F.abs(error(forecast)))
 
 
 def percent(part: Column, whole: Column) -> Column:
+    """The part as a percentage of the whole, or null if that is 0."""
     return F.try_divide(100 * part, whole)
 
 
@@ -63,10 +67,12 @@ def smape(forecast: str = "predicted") -> Column:
 
 
 def rmse(forecast: str = "predicted") -> Column:
+    """Root mean squared error, in units."""
     return F.sqrt(mean(error(forecast) * error(forecast)))
 
 
 def bias(forecast: str = "predicted") -> Column:
+    """The mean error in units; positive for forecasts that run high."""
     return mean(error(forecast))
 
 

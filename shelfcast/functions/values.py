@@ -45,6 +45,7 @@ def mean_of_repeats(value: Column) -> Column:
 
 
 def or_zero(value: Column) -> Column:
+    """The value, or 0 in place of null."""
     return F.coalesce(value, F.lit(0))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 
 def day_number() -> Column:
+    """``sale_date`` as the column ``day``, which these windows are ordered by."""
     return F.unix_date("sale_date").alias("day")
 
 
@@ -35,3 +36,10 @@ def whole_series(keys: Sequence[str]) -> WindowSpec:
 def days_between(keys: Sequence[str], first: int, last: int, gapless: bool = False) -> WindowSpec:
     """The rows from ``first`` to ``last`` calendar days away. Counting rows is cheaper where there are no gaps."""
     return by_date(keys).rowsBetween(first, last) if gapless else by_date(keys).rangeBetween(first, last)
+
+
+def days_away(value: Column, keys: Sequence[str], days: int, gapless: bool = False) -> Column:
+    """The series' value that many calendar days later, or earlier if negative; null if it has no row then."""
+    if gapless:
+        return F.lead(value, days).over(by_date(keys))
+    return F.max(value).over(days_between(keys, days, days))

@@ -16,7 +16,10 @@ from pyspark import cloudpickle
 from shelfcast.operators.stationarity import KPSS_CRITICAL, NORMAL_CRITICAL
 
 MAX_DIFFERENCES = 2
+# Roots are kept this far inside the unit circle, so that neither forecasts nor errors can explode.
 MAX_ROOT = 0.995
+# A trace of ridge, relative to the series' sum of squares, keeps every regression solvable.
+RIDGE = 1e-6
 # One-step errors kept per model, from which reconciliation learns how series err together.
 RECENT_ERRORS = 56
 
@@ -30,7 +33,7 @@ def candidate_orders(max_order: int) -> list[tuple[int, int]]:
 
 
 def _level_test(values: np.ndarray) -> tuple[bool, float]:
-    """Whether the KPSS test rejects a stable level, and the standard error of the mean."""
+    """Whether the KPSS test of ``detect_drift`` rejects a stable level, and the standard error of the mean."""
     n = len(values)
     walk = np.cumsum(values - values.mean())
     pad = np.zeros(int(3 * np.sqrt(n) / 13) + 1)
@@ -56,43 +59,63 @@ def _inside_unit_circle(coefficients: np.ndarray) -> np.ndarray:
     return (polynomials * shrink ** np.arange(1, order + 1)).reshape(coefficients.shape)
 
 
-def fit_candidates(centred: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each candidate's [AR, MA] coefficients and its one-step errors."""
-    n = len(centred)
-    used = (np.arange(order) < np.array(candidate_orders(order))[..., None]).reshape(-1, 2 * order)
-    ridge = 1e-6 * (centred @ centred)
+class _LagFilter:
+    """Applies ratios of lag polynomials to one series, for all candidates at once.
+
+    Computing one-step errors divides by the MA polynomial. As a recursion, that is a loop over days; in
+    the frequency domain it is one division. Damping the series first makes the FFT's wrap-around negligible.
+    """
 
-    def regress(rows: np.ndarray, target: np.ndarray) -> np.ndarray:
-        gram = (rows @ np.swapaxes(rows, -1, -2)) * used[:, :, None] * used[:, None, :] + ridge * np.eye(2 * order)
-        return np.linalg.solve(gram, (rows @ target[..., None]) * used[..., None])[..., 0]
+    def __init__(self, values: np.ndarray, order: int):
+        n = len(values)
+        # The smallest length above n that the FFT handles quickly.
+        self._size = min(base << (n // base).bit_length() for base in (4, 5, 6))
+        rate = 1e-8 ** (1 / self._size)
+        self._damping = rate ** np.arange(n)
+        self._spectrum = np.fft.rfft(values * self._damping, self._size)
+        self._delays = np.cumprod([rate * np.exp(-2j * np.pi * np.fft.rfftfreq(self._size))] * order, axis=0)
 
-    # The error recursion divides by the MA polynomial, which an FFT does without a loop over days.
-    # Damping the series first makes the FFT's wrap-around negligible.
-    size = min(base << (n // base).bit_length() for base in (4, 5, 6))
-    rate = 1e-8 ** (1 / size)
-    damping = rate ** np.arange(n)
-    spectrum = np.fft.rfft(centred * damping, size)
-    shifts = np.cumprod([rate * np.exp(-2j * np.pi * np.fft.rfftfreq(size))] * order, axis=0)
+    def responses(self, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per candidate, the frequency responses of 1 / MA and of AR / MA, which turns values into errors."""
+        ar, ma = np.split(coefficients, 2, axis=1)
+        inverse_ma = 1 / (1 + ma @ self._delays)
+        return inverse_ma, inverse_ma * (1 - ar @ self._delays)
 
-    def filtered(response: np.ndarray) -> np.ndarray:
-        return np.fft.irfft(spectrum * response, size)[:, :n] / damping
+    def apply(self, responses: np.ndarray) -> np.ndarray:
+        """The series as each of these responses filters it."""
+        return np.fft.irfft(self._spectrum * responses, self._size)[:, : len(self._damping)] / self._damping
 
-    def responses(coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        inverse_ma = 1 / (1 + coefficients[:, order:] @ shifts)
-        return inverse_ma, inverse_ma * (1 - coefficients[:, :order] @ shifts)
 
+def _estimate_shocks(centred: np.ndarray, ridge: float) -> np.ndarray:
+    """The residuals of a long autoregression, which stand in for the errors that MA terms refer to."""
+    n = len(centred)
     past = np.ascontiguousarray(_lags(centred, min(int(np.log(n) ** 2), n // 4)))
-    shocks = centred - np.linalg.solve(past @ past.T + ridge * np.eye(len(past)), past @ centred) @ past
-    first = _inside_unit_circle(regress(np.vstack([_lags(centred, order), _lags(shocks, order)]), centred))
+    return centred - np.linalg.solve(past @ past.T + ridge * np.eye(len(past)), past @ centred) @ past
 
-    inverse_ma, whitening = responses(first)
-    first_errors = filtered(whitening)
-    slopes = _lags(np.stack([filtered(inverse_ma), filtered(whitening * inverse_ma)], axis=1), order)
-    second = _inside_unit_circle(first + regress(slopes.reshape(-1, 2 * order, n), first_errors))
-    second_errors = filtered(responses(second)[1])
 
-    improved = (second_errors[:, order:] ** 2 - first_errors[:, order:] ** 2).sum(axis=1, keepdims=True) < 0
-    return np.where(improved, second, first), np.where(improved, second_errors, first_errors)
+def fit_candidates(centred: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each candidate's [AR, MA] coefficients, padded with zeros to ``order`` each, and its one-step errors."""
+    is_free = (np.arange(order) < np.array(candidate_orders(order))[..., None]).reshape(-1, 2 * order)
+    ridge = RIDGE * (centred @ centred)
+    series = _LagFilter(centred, order)
+
+    def regress(regressors: np.ndarray, target: np.ndarray) -> np.ndarray:
+        gram = (regressors @ np.swapaxes(regressors, -1, -2)) * is_free[:, :, None] * is_free[:, None, :]
+        moments = (regressors @ target[..., None]) * is_free[..., None]
+        return np.linalg.solve(gram + ridge * np.eye(2 * order), moments)[..., 0]
+
+    # Stages one and two: regress each day on earlier days and on earlier estimated shocks.
+    past = np.vstack([_lags(centred, order), _lags(_estimate_shocks(centred, ridge), order)])
+    rough = _inside_unit_circle(regress(past, centred))
+    inverse_ma, whitening = series.responses(rough)
+    rough_errors = series.apply(whitening)
+
+    # Stage three: one Gauss-Newton step on the squared errors, kept where it lowers them.
+    slopes = _lags(np.stack([series.apply(inverse_ma), series.apply(whitening * inverse_ma)], axis=1), order)
+    refined = _inside_unit_circle(rough + regress(slopes.reshape(-1, 2 * order, len(centred)), rough_errors))
+    refined_errors = series.apply(series.responses(refined)[1])
+    improved = (refined_errors[:, order:] ** 2 - rough_errors[:, order:] ** 2).sum(axis=1, keepdims=True) < 0
+    return np.where(improved, refined, rough), np.where(improved, refined_errors, rough_errors)
 
 
 def search(values: np.ndarray, max_order: int) -> dict | None:
@@ -119,6 +142,7 @@ def search(values: np.ndarray, max_order: int) -> dict | None:
     best = int(aics.argmin())
 
     ar, ma = np.split(coefficients[best], 2)
+    # Multiplying the differencing into the AR polynomial spares forecasts from undoing it.
     polynomial = np.r_[1, -ar]
     for _ in range(d):
         polynomial = np.convolve(polynomial, [1, -1])

@@ -23,10 +23,18 @@ _SHAPE = tuple(size for size, _ in CALENDAR.values())
 # correction, taken as at most twofold, needs a third of the sweeps and still raises the likelihood.
 OVERSHOOT = 0.6
 SWEEPS_PER_ITERATION = 4
+# Sweeps over the calendar factors, which cost no pass over the data.
+CALENDAR_SWEEPS = 1000
 
 
-def _lookup(values: np.ndarray, position: Column) -> Column:
-    return array_literal(values.ravel())[position]
+def _lookup(by_kind: np.ndarray, kind: Column) -> Column:
+    """The entry for a kind of day, from an array indexed by weekday, month and promotion."""
+    return array_literal(by_kind.ravel())[kind]
+
+
+def _calendar_product(factors: list[np.ndarray]) -> np.ndarray:
+    """The three calendar multipliers multiplied out for every kind of day."""
+    return np.einsum("i,j,k->ijk", *factors)
 
 
 def _series_cells(fact: DataFrame) -> DataFrame:
@@ -43,7 +51,7 @@ def _series_cells(fact: DataFrame) -> DataFrame:
 
 def _exposure(factors: list[np.ndarray]) -> Column:
     """What a series would sell if its store and SKU had the multiplier 1."""
-    calendar = np.einsum("i,j,k", *factors)
+    calendar = _calendar_product(factors)
     return array_sum(F.col("cells"), lambda cell: cell["n_rows"] * _lookup(calendar, cell["kind"]))
 
 
@@ -60,6 +68,7 @@ def _rescale(weights: DataFrame, factor: str) -> DataFrame:
 
 
 def _worst_mismatch(weights: DataFrame) -> float:
+    """The largest relative gap between any store's or SKU's fitted and actual units."""
     members = weights.groupingSets([["store_id"], ["sku_id"]], *SERIES)
     mismatches = members.agg(F.abs(F.try_divide(_fitted(), F.sum("units")) - 1).alias("mismatch"))
     return mismatches.agg(or_zero(F.max("mismatch"))).first()[0]
@@ -73,9 +82,10 @@ def _fit_calendar(series: DataFrame) -> list[np.ndarray]:
         sums[:, kind] = figures
     exposure, actual = sums.reshape(2, *_SHAPE)
     factors = [np.ones(size) for size in _SHAPE]
-    for axis in [0, 1, 2] * 1000:
-        others = tuple({0, 1, 2} - {axis})
-        fitted = (exposure * np.einsum("i,j,k", *factors)).sum(axis=others)
+    axes = range(len(_SHAPE))
+    for axis in [*axes] * CALENDAR_SWEEPS:
+        others = tuple(other for other in axes if other != axis)
+        fitted = (exposure * _calendar_product(factors)).sum(axis=others)
         factors[axis] = factors[axis] * actual.sum(axis=others) / np.where(fitted > 0, fitted, np.inf)
     return factors
 
@@ -99,6 +109,7 @@ def demand_factors(fact: DataFrame, tolerance: float = 0.019, max_iterations: in
 
 
 def _members(series: DataFrame, factors: list[np.ndarray]) -> DataFrame:
+    """Credit each cell's rows and units to its member of all five factors."""
     kind = F.col("kind")
     members = {"store": (F.col("store_id"), F.col("store")), "sku": (F.col("sku_id"), F.col("sku"))}
     for (name, (_, first)), positions, multipliers in zip(CALENDAR.items(), np.indices(_SHAPE), factors):
@@ -108,7 +119,7 @@ def _members(series: DataFrame, factors: list[np.ndarray]) -> DataFrame:
         F.struct(*named(factor=F.lit(name), member=member, multiplier=multiplier))
         for name, (member, multiplier) in members.items()
     )
-    fitted = F.col("n_rows") * F.col("store") * F.col("sku") * _lookup(np.einsum("i,j,k", *factors), kind)
+    fitted = F.col("n_rows") * F.col("store") * F.col("sku") * _lookup(_calendar_product(factors), kind)
     return (
         series.select("*", F.inline("cells"))
         .select("n_rows", "actual", fitted.alias("fitted"), F.inline(F.array(*entries)))

@@ -1,9 +1,10 @@
-"""Summing a fixed-size array of statistics over all rows, which is all that a linear model needs."""
+"""Summing fixed-size arrays of statistics over all rows, which is all that a linear model needs."""
 
 from __future__ import annotations
 
+import math
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,10 @@ from pyspark.sql import functions as F
 # Executors get these functions with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Arrays by name: the columns of some rows, in which equally long lists are a matrix, and the totals.
 Batch = dict[str, np.ndarray]
+Sums = dict[str, np.ndarray]
+Shapes = Mapping[str, tuple[int, ...]]
 
 
 def _to_numpy(column: pa.Array) -> np.ndarray:
@@ -41,23 +45,29 @@ def _unpack(packed: Iterator[pa.RecordBatch]) -> Iterator[Batch]:
             yield {name: _to_numpy(batch[name]) for name in batch.schema.names}
 
 
-def sum_over_batches(packed: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, Batch], None]) -> np.ndarray:
-    """Let ``add(totals, batch)`` accumulate every packed batch into an array of the given shape.
+def _zeros(shapes: Shapes) -> tuple[np.ndarray, Sums]:
+    """One flat vector of zeros, and the named arrays as views into it."""
+    ends = np.cumsum([math.prod(shape) for shape in shapes.values()])
+    flat = np.zeros(ends[-1])
+    return flat, {name: part.reshape(shapes[name]) for name, part in zip(shapes, np.split(flat, ends))}
 
-    A batch maps column names to arrays; a column of equally long lists becomes a matrix. Each task
-    emits its totals once and Spark adds them up by position, so what is collected is bounded by
-    ``shape``, however many rows and tasks there are.
+
+def sum_over_batches(packed: DataFrame, shapes: Shapes, add: Callable[[Sums, Batch], None]) -> Sums:
+    """Let ``add(sums, batch)`` accumulate every packed batch, in place, into arrays of the given shapes.
+
+    Each task emits its sums once and Spark adds them up by position, so what is collected is bounded
+    by the shapes, however many rows and tasks there are.
     """
 
-    def task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(shape)
+    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flat, sums = _zeros(shapes)
         for batch in _unpack(batches):
-            add(totals, batch)
-        positions = np.flatnonzero(totals)
-        yield pa.record_batch({"position": positions, "value": totals.ravel()[positions]})
+            add(sums, batch)
+        positions = np.flatnonzero(flat)
+        yield pa.record_batch({"position": positions, "value": flat[positions]})
 
-    partial = packed.mapInArrow(task_totals, "position long, value double")
+    partial = packed.mapInArrow(task_sums, "position long, value double")
     summed = partial.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
-    result = np.zeros(shape)
-    result.ravel()[summed["position"].to_numpy()] = summed["value"].to_numpy()
-    return result
+    flat, sums = _zeros(shapes)
+    flat[summed["position"].to_numpy()] = summed["value"].to_numpy()
+    return sums

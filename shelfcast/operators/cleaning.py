@@ -50,6 +50,49 @@ def clean_spikes_and_dips(
     )
 
 
+def _with_both_sides(daily: DataFrame, keys: Sequence[str], window: int) -> DataFrame:
+    """Add the count and sum of up to ``window`` values before each day, and of as many starting with it.
+
+    ``_squares_around`` sums the squares of both sides. All are differences of running sums, so the cost
+    does not depend on the window.
+    """
+    units, order, whole = F.col("units"), by_date(keys), whole_series(keys)
+    position = F.row_number().over(order) - 1
+    running = {
+        "_n_before": F.least(position, F.lit(window)),
+        "_n_after": F.least(F.count("*").over(whole) - position, F.lit(window)),
+    }
+    for name, value in (("_units", units), ("_squares", units * units)):
+        running[name] = F.sum(value).over(so_far(keys)) - value
+        running[f"{name}_total"] = F.sum(value).over(whole)
+
+    def before(name: str) -> Column:
+        return F.col(name) - F.lag(name, window, 0).over(order)
+
+    def after(name: str) -> Column:
+        return F.coalesce(F.lead(name, window).over(order), F.col(f"{name}_total")) - F.col(name)
+
+    sides = {
+        "_sum_before": before("_units"),
+        "_sum_after": after("_units"),
+        "_squares_around": before("_squares") + after("_squares"),
+    }
+    return daily.withColumns(running).withColumns(sides)
+
+
+def _with_step_test(sides: DataFrame, min_values: int, min_ratio: float, min_score: float) -> DataFrame:
+    """Add ``_contrast``, how well a day separates its two sides, and ``_step``, their difference if it is real."""
+    n_before, n_after = F.col("_n_before"), F.col("_n_after")
+    before, after = F.try_divide("_sum_before", n_before), F.col("_sum_after") / n_after
+    size, n = F.abs(after - before), n_before + n_after
+    contrast = F.when(F.least(n_before, n_after) >= min_values, size * F.sqrt(n_before * n_after / n))
+    variance = (F.col("_squares_around") - n_before * before * before - n_after * after * after) / n
+    is_large = size >= (min_ratio - 1) * F.least(F.abs(before), F.abs(after))
+    # The floor keeps rounding noise in a constant series from passing for a step.
+    is_significant = contrast > min_score * F.sqrt(F.greatest(variance, F.lit(1e-12)))
+    return sides.withColumns({"_contrast": contrast, "_step": F.when(is_large & is_significant, after - before)})
+
+
 def adjust_step_changes(
     daily: DataFrame,
     keys: Sequence[str] = SERIES,
@@ -62,40 +105,15 @@ def adjust_step_changes(
     Each day compares the mean of the ``window`` values before it with that of the ``window`` values
     starting with it; half as many will do near the ends. It is a step if the two differ by a factor
     of ``min_ratio`` and by ``min_score`` standard errors, and no day within half a window separates
-    the series better. Means come from running sums, so the cost does not depend on the window.
+    the series better.
     """
-    units, order, whole, half = F.col("units"), by_date(keys), whole_series(keys), window // 2
-    position = F.col("_position")
-    n_before, n_after = F.least(position, F.lit(window)), F.least(F.col("_n") - position, F.lit(window))
-    before, after = F.try_divide("_sum_before", n_before), F.col("_sum_after") / n_after
-
-    def preceding(running: str) -> Column:
-        return F.col(running) - F.lag(running, window, 0).over(order)
-
-    def following(running: str) -> Column:
-        return F.coalesce(F.lead(running, window).over(order), F.col(f"{running}_total")) - F.col(running)
-
-    sums = {"_position": F.row_number().over(order) - 1, "_n": F.count("*").over(whole)}
-    for name, value in (("_units", units), ("_squares", units * units)):
-        sums |= {name: F.sum(value).over(so_far(keys)) - value, f"{name}_total": F.sum(value).over(whole)}
-    sides = daily.withColumns(sums).withColumns(
-        {
-            "_sum_before": preceding("_units"),
-            "_sum_after": following("_units"),
-            "_energy": preceding("_squares") + following("_squares"),
-        }
-    )
-    size = F.abs(after - before)
-    contrast = F.when(F.least(n_before, n_after) >= half, size * F.sqrt(n_before * n_after / (n_before + n_after)))
-    variance = (F.col("_energy") - n_before * before * before - n_after * after * after) / (n_before + n_after)
-    is_large = size >= (min_ratio - 1) * F.least(F.abs(before), F.abs(after))
-    is_significant = contrast > min_score * F.sqrt(F.greatest(variance, F.lit(1e-12)))
-    judged = sides.withColumns({"_contrast": contrast, "_step": F.when(is_large & is_significant, after - before)})
+    half, contrast = window // 2, F.col("_contrast")
+    judged = _with_step_test(_with_both_sides(daily, keys, window), half, min_ratio, min_score)
 
     def best_between(first: int, last: int) -> Column:
-        return F.coalesce(F.max("_contrast").over(order.rowsBetween(first, last)), F.lit(0.0))
+        return F.coalesce(F.max(contrast).over(by_date(keys).rowsBetween(first, last)), F.lit(0.0))
 
-    is_peak = (F.col("_contrast") > best_between(-half, -1)) & (F.col("_contrast") >= best_between(1, half))
+    is_peak = (contrast > best_between(-half, -1)) & (contrast >= best_between(1, half))
     shifted = judged.withColumn("level_shift", F.coalesce(F.when(is_peak, F.col("_step")), F.lit(0.0)))
     later_shifts = F.sum("level_shift").over(whole_series(keys)) - F.sum("level_shift").over(so_far(keys))
-    return shifted.select(*daily.columns, "level_shift", (units + later_shifts).alias("adjusted"))
+    return shifted.select(*daily.columns, "level_shift", (F.col("units") + later_shifts).alias("adjusted"))

@@ -26,6 +26,7 @@ _FORECASTS = "predicted_units_sold.quantile_predictions"
 
 
 def of_run(feed: DataFrame, run_date: date) -> DataFrame:
+    """The rows of one forecast run."""
     return feed.where(F.col("run_date") == run_date)
 
 

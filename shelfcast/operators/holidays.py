@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import each_day, may_be_near_us_holiday, us_holiday
 from shelfcast.functions.values import or_zero
-from shelfcast.functions.windows import days_between
+from shelfcast.functions.windows import days_away
 from shelfcast.operators.relational import named
 from shelfcast.operators.series import daily_values
 from shelfcast.settings import SERIES
 
+# A special day is compared with the days this far away, which fall on its own weekday.
 BASELINE_OFFSETS = (-14, -7, 7, 14)
 
 
@@ -53,7 +54,7 @@ def with_baseline(
 ) -> DataFrame:
     """Add ``baseline``: the mean ``units`` on the same weekday of nearby weeks, leaving out special days."""
     neighbours = {
-        f"_neighbour_{position}": F.max("_ordinary").over(days_between(keys, days, days, gapless))
+        f"_neighbour_{position}": days_away(F.col("_ordinary"), keys, days, gapless)
         for position, days in enumerate(BASELINE_OFFSETS)
     }
     values = [F.col(name) for name in neighbours]

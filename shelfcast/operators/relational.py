@@ -14,6 +14,7 @@ OVERALL = "OVERALL"
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import metrics
-from shelfcast.functions.windows import by_date
+from shelfcast.functions.windows import days_away
 from shelfcast.operators import feeds
 from shelfcast.operators.relational import OVERALL, first_places, named
 from shelfcast.operators.series import daily_values
@@ -119,7 +119,7 @@ def rolling_wape(forecasts: DataFrame, fact: DataFrame, days: int = 28) -> DataF
 
 def rmsse_by_series(forecasts: DataFrame, fact: DataFrame, training: Period, holdout: Period) -> DataFrame:
     """Each series' holdout RMSE, scaled by that of forecasting a training day with the day before."""
-    day_before = F.max("units").over(by_date(SERIES).rangeBetween(-1, -1))
+    day_before = days_away(F.col("units"), SERIES, -1)
     naive = (
         daily_values(fact.where(training.contains()))
         .withColumn("change", F.col("units") - day_before)

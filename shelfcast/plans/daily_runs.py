@@ -43,6 +43,7 @@ class DailyRuns:
         return selected.where(F.col("sale_date") >= self.settings.training_start)
 
     def model_date(self, run_date: date) -> date:
+        """The latest training day on or before a run."""
         return run_date - timedelta((run_date - self.settings.run_date).days % RETRAIN_DAYS)
 
     def _models_of(self, model_date: date) -> DataFrame:

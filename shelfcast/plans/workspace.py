@@ -46,6 +46,7 @@ class Workspace(Inputs):
 
     @property
     def ranking_fact(self) -> DataFrame:
+        """The fact rows of the year whose revenue selects the series."""
         return self.fact_in(Period.of_year(self.settings.ranking_year))
 
     @property
@@ -64,14 +65,17 @@ class Workspace(Inputs):
 
     @cached_property
     def arima_feed(self) -> DataFrame:
+        """The per-series forecasts to report on."""
         return self._forecasts("arima_feed", tables.ARIMA_FORECAST)
 
     @cached_property
     def tft_feed(self) -> DataFrame:
+        """The quantile forecasts to report on."""
         return self._forecasts("tft_feed", tables.QUANTILE_FORECAST)
 
     @property
     def feeds(self) -> dict[str, DataFrame]:
+        """Both forecast tables by ``model_name``."""
         return {feeds.ARIMA: self.arima_feed, feeds.TFT: self.tft_feed}
 
     def holdout_points_of(self, feed: DataFrame) -> DataFrame:
@@ -80,6 +84,7 @@ class Workspace(Inputs):
 
     @cached_property
     def holdout_points(self) -> dict[str, DataFrame]:
+        """By ``model_name``, the points of the run that starts the holdout."""
         return {name: self.holdout_points_of(feed) for name, feed in self.feeds.items()}
 
     @property

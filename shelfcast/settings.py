@@ -174,10 +174,12 @@ class Settings:
 
     @property
     def training(self) -> Period:
+        """The days that models learn from."""
         return Period(self.training_start, self.cutoff)
 
     @property
     def context(self) -> Period:
+        """The days that the quantile model looks back on when it forecasts the holdout."""
         return Period.ending(self.cutoff, self.context_days)
 
     @property
@@ -187,6 +189,7 @@ class Settings:
 
     @property
     def holdout(self) -> Period:
+        """The days after the cutoff, on which forecasts are scored."""
         return Period.starting(self.run_date, self.horizon)
 
 

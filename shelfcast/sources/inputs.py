@@ -46,6 +46,7 @@ class Inputs:
         return f"{self.data_dir}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
+        """An input table under its declared schema."""
         return read_declared(self.spark, self.path(table), schemas.BY_TABLE[table], self.verify)
 
     @cached_property

@@ -1,8 +1,8 @@
 """Named Parquet tables that are safe to rewrite.
 
 Overwriting Parquet in place loses the table if the job stops midway, and cannot read from the
-table that it replaces. So every write goes to a new folder, and takes effect only when a small
-marker that names the table's current folders is put beside the data::
+table that it replaces. So Spark writes to a new folder each time, and the write takes effect only
+when a small marker that names the table's current folders is put beside the data::
 
     <warehouse>/<table>/version=3/period=2025-01-01/part-....parquet
     <warehouse>/<table>/version=3/_table.json
@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime, timezone
 from uuid import uuid4
 
@@ -41,6 +41,11 @@ def _as_is(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _first_day(folder: str) -> date:
+    """The first day of the partition that a folder holds."""
+    return date.fromisoformat(folder.rpartition("=")[2])
+
+
 class TableNotFound(LookupError):
     """No complete write of that table exists."""
 
@@ -50,7 +55,7 @@ class TableSpec:
     """A table's name, purpose and layout.
 
     Attributes:
-        partition_by: A date or timestamp column; its month or day names the partition folders.
+        partition_by: A date or timestamp column that is never null; its month or day names the partitions.
         cluster_by: The sort order inside files, which lets Parquet statistics skip data.
         date_grain: Overrides the warehouse's choice between ``month`` and ``day``.
         max_rows_per_file: Starts a new file after this many rows; 0 sets no limit.
@@ -71,7 +76,7 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class Version:
-    """The marker of one complete write."""
+    """The marker of one complete write. ``folders`` are relative to the table, and hold all of its rows."""
 
     number: int
     label: str | None
@@ -82,13 +87,54 @@ class Version:
     folders: list[str]
 
 
-def _partition_of(folder: str) -> str:
-    return folder.rpartition(f"/{_PARTITION}=")[2]
+@dataclass(frozen=True)
+class Slice:
+    """Some of a table's folders. Narrowing a slice goes by their names, and opens no file."""
+
+    table: Table
+    version: Version
+    folders: Sequence[str]
+
+    def rows(self) -> DataFrame:
+        """Read the folders; without any, there are no rows but still a schema."""
+        reader = self.table.spark.read.schema(StructType.fromJson(self.version.schema))
+        rows = reader.parquet(*(f"{self.table.path}/{name}" for name in self.folders))
+        return rows if self.folders else rows.limit(0)
+
+    def _keep(self, is_wanted: Callable[[str], bool]) -> Slice:
+        return replace(self, folders=list(filter(is_wanted, self.folders)))
+
+    def added(self) -> Slice:
+        """What this version's own write brought."""
+        return self._keep(lambda name: name.partition("/")[0] == f"version={self.version.number}")
 
+    def earlier(self) -> Slice:
+        """What this version kept from the writes before it."""
+        return replace(self, folders=sorted(set(self.folders) - set(self.added().folders)))
 
-def _folders_within(version: Version, period: Period) -> list[str]:
-    first = period.first.replace(day=1) if version.date_grain == "month" else period.first
-    return [name for name in version.folders if str(first) <= _partition_of(name) <= str(period.last)]
+    def within(self, period: Period) -> Slice:
+        """The partitions that a period touches."""
+        first = period.first.replace(day=1) if self.version.date_grain == "month" else period.first
+        return self._keep(lambda name: first <= _first_day(name) <= period.last)
+
+    def beside(self, other: Slice) -> Slice:
+        """The partitions that share days with those of another slice."""
+        by_month = "month" in (self.version.date_grain, other.version.date_grain)
+
+        def start(name: str) -> date:
+            return _first_day(name).replace(day=1) if by_month else _first_day(name)
+
+        wanted = set(map(start, other.folders))
+        return self._keep(lambda name: start(name) in wanted)
+
+    def around(self, rows: DataFrame) -> Slice:
+        """The partitions into which any of the given rows would fall. This runs a job over those rows."""
+        if self.table.spec.partition_by is None or not self.folders:
+            return self
+        # One value per partition, so the calendar bounds what is collected.
+        periods = rows.select(self.table.partition_of_row(self.version.date_grain)).distinct()
+        wanted = {row[0] for row in periods.collect()}
+        return self._keep(lambda name: _first_day(name) in wanted)
 
 
 class Table:
@@ -124,6 +170,7 @@ class Table:
         raise TableNotFound(f"nothing is stored at {self.path}" + (f" under the label {label}" if label else ""))
 
     def exists(self) -> bool:
+        """Whether any write has been completed."""
         return any(self.history())
 
     def is_at(self, label: str | None) -> bool:
@@ -132,20 +179,24 @@ class Table:
 
     def periods(self) -> list[date]:
         """The first days of the stored partitions, ascending."""
-        return sorted({date.fromisoformat(_partition_of(name)) for name in self.version().folders})
+        return sorted(set(map(_first_day, self.version().folders)))
+
+    def partition_of_row(self, date_grain: str) -> Column:
+        """The first day of the partition that a row belongs in."""
+        day = F.to_date(self.spec.partition_by)
+        return F.trunc(day, "month") if date_grain == "month" else day
+
+    def contents(self, label: str | None = None) -> Slice:
+        """All of the table now, or as of a labelled write."""
+        version = self.version(label)
+        return Slice(self, version, version.folders)
 
     def read(self, period: Period | None = None, label: str | None = None) -> DataFrame:
         """The rows now, or as of a labelled write. A period opens only the partitions that it touches."""
-        version = self.version(label)
         if period is None:
-            return self._read(version, version.folders)
-        rows = self._read(version, _folders_within(version, period))
-        return rows.where(self._period("day").between(period.first, period.last))
-
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored partitions into which any of the given rows would fall."""
-        version = self.version()
-        return self._read(version, self._folders_around(version, rows))
+            return self.contents(label).rows()
+        rows = self.contents(label).within(period).rows()
+        return rows.where(self.partition_of_row("day").between(period.first, period.last))
 
     def create_like(self, rows: DataFrame) -> Table:
         """Unless the table exists, create it empty with the schema of these rows."""
@@ -171,8 +222,8 @@ class Table:
 
     def replace_period(self, rows: DataFrame, period: Period, label: str | None = None) -> Table:
         """Put these rows in place of the partitions that a period touches. This is never skipped."""
-        version = self.create_like(rows).version()
-        self._amend(version, rows, label, _folders_within(version, period))
+        touched = self.create_like(rows).contents().within(period)
+        self._amend(touched.version, rows, label, touched.folders)
         return self
 
     def merge(
@@ -183,31 +234,14 @@ class Table:
     ) -> Table:
         """Rewrite the partitions that the changes touch as ``combine(stored rows, changes)``."""
         if not self.create_like(changes).is_at(label):
-            version = self.version()
-            touched = self._folders_around(version, changes)
-            self._amend(version, combine(self._read(version, touched), changes), label, touched)
+            touched = self.contents().around(changes)
+            self._amend(touched.version, combine(touched.rows(), changes), label, touched.folders)
         return self
 
-    def _period(self, date_grain: str) -> Column:
-        day = F.to_date(self.spec.partition_by)
-        return F.trunc(day, "month") if date_grain == "month" else day
-
-    def _folders_around(self, version: Version, rows: DataFrame) -> list[str]:
-        if self.spec.partition_by is None or not version.folders:
-            return version.folders
-        # One value per partition, so the calendar bounds what is collected.
-        periods = rows.select(self._period(version.date_grain).alias(_PARTITION)).distinct()
-        wanted = {row[0] for row in periods.select(F.col(_PARTITION).cast("string")).collect()}
-        return [name for name in version.folders if _partition_of(name) in wanted]
-
-    def _read(self, version: Version, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        rows = reader.parquet(*(f"{self.path}/{name}" for name in folders))
-        return rows if folders else rows.limit(0)
-
     def _amend(
         self, version: Version, rows: DataFrame, label: str | None, dropped: Sequence[str], widen: Widen = _as_is
     ) -> None:
+        """Write rows of the table's own schema and grain, and keep the version's folders except the dropped."""
         stored = StructType.fromJson(version.schema)
 
         def conform(narrow: DataFrame) -> DataFrame:
@@ -231,7 +265,7 @@ class Table:
             arranged.write.options(**options).parquet(target.path)
             written = [name]
         else:
-            period = self._period(date_grain)
+            period = self.partition_of_row(date_grain)
             # Unlike a plain repartition, a rebalance splits a large period over many tasks.
             rows = widen(rows.withColumn(_PARTITION, period).hint("rebalance", _PARTITION).drop(_PARTITION))
             arranged = rows.withColumn(_PARTITION, period).sortWithinPartitions(_PARTITION, *self.spec.cluster_by)
@@ -261,6 +295,7 @@ class Warehouse:
         return cls(spark, root, settings.date_grain)
 
     def table(self, spec: TableSpec) -> Table:
+        """The table of that name, whether or not it has been written yet."""
         return Table(self.spark, self.root, spec, self.date_grain)
 
     def stored(self, specs: Iterable[TableSpec]) -> list[Table]:

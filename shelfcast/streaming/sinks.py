@@ -1,8 +1,9 @@
 """How each batch changes the stored tables.
 
-A batch is first reduced to one row per key, so that a hot key never reaches one task whole. A sink
-that derives totals from stored history writes the totals first and extends the history last: if it
-is stopped in between, repeating the batch finds the history as it was.
+A batch is first reduced to one row per key, so that a hot key never reaches one task whole. A sink that
+needs history appends the batch to it first, and then derives its totals from what that write added and
+what was there before. If it is stopped in between, the repeated batch skips the append and finds the
+same two parts.
 """
 
 from __future__ import annotations
@@ -19,21 +20,28 @@ from shelfcast.settings import SERIES, SERIES_DAY
 from shelfcast.sources import tables
 from shelfcast.sources.schemas import MONEY_TOTAL
 from shelfcast.sources.scratch import staged
-from shelfcast.sources.warehouse import Table, Warehouse
+from shelfcast.sources.warehouse import Slice, Table, Warehouse
 
 DEMAND_GROUP = ("sale_date", "region", "category")
+# A version of a series-day. The first three columns decide which one is newest.
+_VERSION = ("loaded_at", "units_sold", "net_revenue", "region", "category")
 
 
 def _add_to(table: Table, increments: DataFrame, keys: Sequence[str], label: str) -> None:
     """Add increments to a table of sums."""
     sums = [F.sum(name).cast(kind).alias(name) for name, kind in increments.dtypes if name not in keys]
-    with staged(increments) as computed:
-        table.merge(computed, lambda stored, new: stored.unionByName(new).groupBy(*keys).agg(*sums), label)
+    table.merge(increments, lambda stored, new: stored.unionByName(new).groupBy(*keys).agg(*sums), label)
 
 
-def _not_in(seen: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct rows whose key the table does not hold yet."""
-    return rows.distinct().join(seen.create_like(rows).read_around(rows), list(keys), "left_anti")
+def _append_unseen(table: Table, rows: DataFrame, keys: Sequence[str], label: str) -> Slice:
+    """Append the distinct rows whose key the table does not hold yet, and give its contents after that."""
+    seen = table.create_like(rows).contents().around(rows).rows()
+    return table.append(rows.distinct().join(seen, list(keys), "left_anti"), label).contents()
+
+
+def _join_by_day(left: Slice, right: Slice) -> DataFrame:
+    """Join stored rows on series and day, opening only the partitions that both sides have."""
+    return left.beside(right).rows().join(right.beside(left).rows(), list(SERIES_DAY))
 
 
 def append_alerts(warehouse: Warehouse, intervals: DataFrame, batch: DataFrame, label: str) -> None:
@@ -41,39 +49,34 @@ def append_alerts(warehouse: Warehouse, intervals: DataFrame, batch: DataFrame,
     units = F.col("units_sold")
     direction = F.when(units < F.col("lower_bound"), "below").when(units > F.col("upper_bound"), "above")
     judged = batch.distinct().join(intervals, list(SERIES_DAY)).withColumn("direction", direction)
-    alerts = warehouse.table(tables.INTERVAL_ALERTS)
     with staged(judged.dropna(subset="direction")) as breaches:
-        alerts.append(_not_in(alerts, breaches, [*SERIES_DAY, "units_sold"]), label)
+        _append_unseen(warehouse.table(tables.INTERVAL_ALERTS), breaches, [*SERIES_DAY, "units_sold"], label)
 
 
 def update_daily_demand(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
     """Count each series-day's newest version in the totals, and take back the version that it replaces."""
-    # The first three columns decide which version is newest.
-    version = ("loaded_at", "units_sold", "net_revenue", "region", "category")
-    with staged(greatest_per_key(batch, SERIES_DAY, version)) as arrived:
-        history = warehouse.table(tables.SALES_VERSIONS).create_like(arrived)
-        new = arrived.select(*SERIES_DAY, F.struct(*version).alias("new"))
-        # Of a counted version and a newly arrived one, the older must not stay in the totals.
-        outdated = (
-            history.read_around(arrived)
-            .join(new, list(SERIES_DAY))
-            .groupBy(*SERIES_DAY)
-            .agg(F.least(F.max(F.struct(*version)), F.max("new")).alias("older"))
-            .select(*SERIES_DAY, "older.*")
-        )
-        sign = F.col("sign")
-        changes = arrived.withColumn("sign", F.lit(1)).unionByName(outdated.withColumn("sign", F.lit(-1)))
-        increments = changes.groupBy(*DEMAND_GROUP).agg(
-            *named(
-                n_series=F.sum(sign),
-                n_with_units=F.sum(sign * F.col("units_sold").isNotNull().cast("int")),
-                n_with_revenue=F.sum(sign * F.col("net_revenue").isNotNull().cast("int")),
-                units_sold=F.sum(sign * F.col("units_sold")),
-                net_revenue=F.sum(sign * F.col("net_revenue")).cast(MONEY_TOTAL),
-            )
-        )
+    newest = greatest_per_key(batch, SERIES_DAY, _VERSION)
+    history = warehouse.table(tables.SALES_VERSIONS).append(newest, label).contents()
+    arrived, earlier = history.added().rows(), history.earlier().beside(history.added()).rows()
+    version, sign = F.struct(*_VERSION), F.col("sign")
+    # Of the version counted so far and the one that has arrived, the older must not stay in the totals.
+    outdated = (
+        earlier.join(arrived.select(*SERIES_DAY, version.alias("arrived")), list(SERIES_DAY))
+        .groupBy(*SERIES_DAY)
+        .agg(F.least(F.max(version), F.max("arrived")).alias("older"))
+        .select(*SERIES_DAY, "older.*")
+    )
+    changes = arrived.withColumn("sign", F.lit(1)).unionByName(outdated.withColumn("sign", F.lit(-1)))
+    # The two extra counts tell a total of zero from one without any known value.
+    sums = named(
+        n_series=F.sum(sign),
+        n_with_units=F.sum(sign * F.col("units_sold").isNotNull().cast("int")),
+        n_with_revenue=F.sum(sign * F.col("net_revenue").isNotNull().cast("int")),
+        units_sold=F.sum(sign * F.col("units_sold")),
+        net_revenue=F.sum(sign * F.col("net_revenue")).cast(MONEY_TOTAL),
+    )
+    with staged(changes.groupBy(*DEMAND_GROUP).agg(*sums)) as increments:
         _add_to(warehouse.table(tables.DAILY_DEMAND), increments, DEMAND_GROUP, label)
-        history.append(arrived, label)
 
 
 def upsert_weekly_totals(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -90,32 +93,26 @@ def upsert_weekly_totals(warehouse: Warehouse, batch: DataFrame) -> None:
 
 def update_corrections(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
     """Let the changes not seen before compete with each day's stored winner, and count them."""
-    seen = warehouse.table(tables.SEEN_CORRECTIONS)
-    with staged(_not_in(seen, batch, ["change_id"])) as changes:
-        warehouse.table(tables.WINNING_CORRECTIONS).merge(
-            changes.withColumn("n_changes", F.lit(1).cast("long")),
-            lambda stored, new: winning_changes(stored.unionByName(new), F.sum("n_changes").alias("n_changes")),
-            label,
-        )
-        seen.append(changes, label)
+    seen = _append_unseen(warehouse.table(tables.SEEN_CORRECTIONS), batch, ["change_id"], label)
+    warehouse.table(tables.WINNING_CORRECTIONS).merge(
+        seen.added().rows().withColumn("n_changes", F.lit(1).cast("long")),
+        lambda stored, new: winning_changes(stored.unionByName(new), F.sum("n_changes").alias("n_changes")),
+        label,
+    )
 
 
 def update_accuracy(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
     """Score the pairs that a mixed batch of sales and forecasts completes; forecasts have a ``run_date``."""
     is_forecast, forecast_key = F.col("run_date").isNotNull(), [*SERIES_DAY, "run_date", "forecast_timestamp"]
     arrived_sales = batch.where(~is_forecast).groupBy(*SERIES_DAY, "actual").agg(F.count("*").alias("n_rows"))
-    seen_sales = warehouse.table(tables.SEEN_SALES).create_like(arrived_sales)
-    seen_forecasts = warehouse.table(tables.SEEN_FORECASTS)
-    unseen = _not_in(seen_forecasts, batch.where(is_forecast).select(*forecast_key, "predicted"), forecast_key)
-    with staged(arrived_sales) as new_sales, staged(unseen) as new_forecasts:
-        all_forecasts = seen_forecasts.read_around(new_sales).unionByName(new_forecasts)
-        for_new_sales = all_forecasts.join(new_sales, list(SERIES_DAY))
-        for_earlier_sales = new_forecasts.join(seen_sales.read_around(new_forecasts), list(SERIES_DAY))
-        sums = named(n=metrics.count(), total_actual=metrics.total_actual(), total_abs_error=metrics.total_abs_error())
-        increments = for_new_sales.unionByName(for_earlier_sales).groupBy("run_date", "sale_date").agg(*sums)
-        _add_to(warehouse.table(tables.LIVE_ACCURACY), increments, ["run_date", "sale_date"], label)
-        seen_sales.append(new_sales, label)
-        seen_forecasts.append(new_forecasts, label)
+    arrived_forecasts = batch.where(is_forecast).select(*forecast_key, "predicted")
+    sales = warehouse.table(tables.SEEN_SALES).append(arrived_sales, label).contents()
+    forecasts = _append_unseen(warehouse.table(tables.SEEN_FORECASTS), arrived_forecasts, forecast_key, label)
+    # A pair is new if its sale is, or if its forecast is new and its sale is not.
+    pairs = _join_by_day(forecasts, sales.added()).unionByName(_join_by_day(forecasts.added(), sales.earlier()))
+    run_day = ["run_date", "sale_date"]
+    sums = named(n=metrics.count(), total_actual=metrics.total_actual(), total_abs_error=metrics.total_abs_error())
+    _add_to(warehouse.table(tables.LIVE_ACCURACY), pairs.groupBy(*run_day).agg(*sums), run_day, label)
 
 
 def update_context(warehouse: Warehouse, context_days: int, batch: DataFrame, label: str) -> None:

@@ -33,6 +33,14 @@ def test_a_job_runs_with_other_settings_and_its_table_can_be_listed_and_queried(
     assert result["sku_id"][0].as_py() in capsys.readouterr().out
 
 
+def test_the_newest_run_can_be_queried_under_its_stable_name(spark, odd_dir, tmp_path, capsys):
+    cli.main(["run", "latest_predictions", odd_dir, "--warehouse-dir", str(tmp_path)])
+    spark.catalog.dropTempView("latest_predictions")
+    capsys.readouterr()
+    cli.main(["sql", str(tmp_path), "SELECT min(run_date) FROM latest_predictions"])
+    assert "2025-01-15" in capsys.readouterr().out
+
+
 def test_model_options_reach_the_models(odd_dir, tmp_path):
     output = str(tmp_path / "output")
     cli.main(["run", "auto_arima_order", odd_dir, "--max-order", "1", "--no-seasons", "--output", output])

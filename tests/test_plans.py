@@ -11,6 +11,7 @@ from shelfcast.operators.series import daily_values
 from shelfcast.plans import accuracy, demand, monitoring, series
 from shelfcast.plans.workspace import Workspace
 from shelfcast.settings import DEFAULTS
+from tests.odd_data import write_tables
 
 REPORT_MODULES = {module.__name__ for module in (accuracy, demand, monitoring, series)}
 REPORTS = [name for name, job in JOBS.items() if job.__module__ in REPORT_MODULES]
@@ -51,3 +52,21 @@ def test_dimensions_are_not_broadcast_beyond_the_sessions_limit(spark, odd_dir,
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert "Broadcast" not in plan_of(Workspace(session, odd_dir, DEFAULTS).fact.agg(F.max("category")))
+
+
+def test_a_hot_store_is_split_when_the_stores_are_too_many_to_broadcast(spark, tmp_path, plan_of):
+    stores = [{"store_id": f"S{number}"} for number in range(200)]
+    data_dir = write_tables(tmp_path, {"stores": stores, "skus": [{"sku_id": "K"}]})
+    session = spark.newSession()
+    for name, value in {
+        "autoBroadcastJoinThreshold": "-1",
+        "shuffle.partitions": "32",
+        "adaptive.advisoryPartitionSizeInBytes": "4k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    }.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    work = Workspace(session, data_dir, DEFAULTS)
+    sales = session.range(60_000, numPartitions=6).selectExpr("'S' || if(id % 3 = 0, 0, id % 200) AS store_id", "id")
+    totals = sales.join(work.stores, "store_id").groupBy("store_id").agg(F.sum("id"))
+    assert len(totals.collect()) == 200
+    assert "skew=true" in plan_of(totals)

@@ -35,24 +35,27 @@ def deliver(folder, streamed, numbers):
 
 
 @pytest.mark.parametrize(
-    "job, streamed, last_written",
+    "job, streamed, table",
     [
         ("stream_curate_sales", SALES, tables.LIVE_FACT),
         ("stream_daily_demand", SALES, tables.SALES_VERSIONS),
+        ("stream_daily_demand", SALES, tables.DAILY_DEMAND),
         ("stream_weekly_close", SALES, tables.WEEKLY_TOTALS),
         ("stream_apply_corrections", ["sales_corrections"], tables.SEEN_CORRECTIONS),
+        ("stream_apply_corrections", ["sales_corrections"], tables.WINNING_CORRECTIONS),
         ("stream_forecast_accuracy", [*SALES, "arima_feed"], tables.SEEN_FORECASTS),
+        ("stream_forecast_accuracy", [*SALES, "arima_feed"], tables.LIVE_ACCURACY),
         ("stream_context_state", SALES, tables.SERIES_CONTEXT),
         ("stream_interval_breaches", SALES, tables.INTERVAL_ALERTS),
     ],
 )
-def test_a_stream_survives_disorder_two_stops_and_later_files(spark, tmp_path, settings, job, streamed, last_written):
+def test_a_stream_survives_disorder_two_stops_and_later_files(spark, tmp_path, settings, job, streamed, table):
     data_dir = str(tmp_path)
     deliver(tmp_path, streamed, range(N_FILES - 1))
-    # The first batch is stored in full but never acknowledged; the second stops before its last write.
-    with stopped_at(last_written, version=2, after_marker=True):
+    # The first batch stops just after it has written this table, and the second just before.
+    with stopped_at(table, version=2, after_marker=True):
         JOBS[job](spark, data_dir, settings)
-    with stopped_at(last_written, version=3):
+    with stopped_at(table, version=3):
         JOBS[job](spark, data_dir, settings)
     deliver(tmp_path, streamed, [N_FILES - 1])
     assert_same_rows(JOBS[job](spark, data_dir, settings).toArrow(), run_sql(data_dir, expected_sql()[job]))

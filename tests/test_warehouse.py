@@ -66,6 +66,14 @@ def test_a_merge_rewrites_only_what_it_touches_and_can_empty_a_partition(spark,
     assert set(table.read().inputFiles()) == january
 
 
+def test_an_append_can_be_told_from_what_was_there_on_the_same_days(spark, tmp_path, table):
+    contents = table.append(frame(spark, "day key", [(FEB, "d")])).contents()
+    assert tuples(contents.added().rows()) == [(FEB, "d")]
+    assert tuples(contents.earlier().beside(contents.added()).rows()) == [(FEB, "c")]
+    by_day = Warehouse(spark, tmp_path, "day").table(SPEC).replace(frame(spark, "day key", ROWS)).contents()
+    assert tuples(by_day.beside(contents.added()).rows()) == [(FEB, "c")]
+
+
 def test_rows_of_another_shape_are_refused(spark, table):
     with pytest.raises(SchemaError, match="key should be string but is bigint"):
         table.append(frame(spark, "day key", [(JAN, 1)]))
