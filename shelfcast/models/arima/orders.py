@@ -13,6 +13,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import cloudpickle
 
+from shelfcast.functions.calendar import DAYS_PER_YEAR
 from shelfcast.operators.stationarity import KPSS_CRITICAL, NORMAL_CRITICAL
 
 MAX_DIFFERENCES = 2
@@ -20,6 +21,8 @@ MAX_DIFFERENCES = 2
 MAX_ROOT = 0.995
 # A trace of ridge, relative to the series' sum of squares, keeps every regression solvable.
 RIDGE = 1e-6
+# In its first year a series' season passes for a trend, so a drift needs this many standard errors.
+YOUNG_SERIES_CRITICAL = 4.0
 # One-step errors kept per model, from which reconciliation learns how series err together.
 RECENT_ERRORS = 56
 
@@ -32,14 +35,14 @@ def candidate_orders(max_order: int) -> list[tuple[int, int]]:
     return [(p, size - p) for size in range(max_order + 1) for p in range(size + 1)]
 
 
-def _level_test(values: np.ndarray) -> tuple[bool, float]:
-    """Whether the KPSS test of ``detect_drift`` rejects a stable level, and the standard error of the mean."""
+def _level_wanders(values: np.ndarray) -> bool:
+    """Whether the KPSS test, as in ``detect_drift``, rejects a stable level."""
     n = len(values)
     walk = np.cumsum(values - values.mean())
     pad = np.zeros(int(3 * np.sqrt(n) / 13) + 1)
     stretches = np.r_[walk, pad] - np.r_[pad, walk]
     long_run_variance = stretches @ stretches / (n * len(pad))
-    return walk @ walk > KPSS_CRITICAL * n * n * long_run_variance, np.sqrt(long_run_variance / n)
+    return walk @ walk > KPSS_CRITICAL * n * n * long_run_variance
 
 
 def _lags(values: np.ndarray, count: int) -> np.ndarray:
@@ -118,6 +121,27 @@ def fit_candidates(centred: np.ndarray, order: int) -> tuple[np.ndarray, np.ndar
     return np.where(improved, refined, rough), np.where(improved, refined_errors, rough_errors)
 
 
+def _judge(errors: np.ndarray, max_order: int, noise_floor: float) -> tuple[np.ndarray, np.ndarray, int]:
+    """Each candidate's error variance and log-likelihood, on the same days, and the one with the least AIC."""
+    judged = errors[:, max_order:]
+    variances = np.maximum((judged**2).mean(axis=1), noise_floor**2)
+    log_likelihoods = -judged.shape[1] * (np.log(2 * np.pi * variances) + 1) / 2
+    return variances, log_likelihoods, int((np.sum(candidate_orders(max_order), axis=1) - log_likelihoods).argmin())
+
+
+def _significant_drift(assumed: float, errors: np.ndarray, imprint: np.ndarray) -> float:
+    """The daily drift by generalized least squares, or 0 if it may be chance.
+
+    ``errors`` are a model's under the ``assumed`` drift, and ``imprint`` is what one unit more would take
+    from them. The plain mean of the changes rests on the first and last day alone, and misses gentle trends.
+    """
+    correction = imprint @ errors / (imprint @ imprint)
+    standard_error = (errors - correction * imprint).std() / np.sqrt(imprint @ imprint)
+    drift = assumed + correction
+    critical = NORMAL_CRITICAL if len(errors) >= DAYS_PER_YEAR else YOUNG_SERIES_CRITICAL
+    return drift if abs(drift) > critical * standard_error else 0.0
+
+
 def search(values: np.ndarray, max_order: int) -> dict | None:
     """The model with the least AIC and the fit of every candidate, or None if nothing varies.
 
@@ -126,33 +150,35 @@ def search(values: np.ndarray, max_order: int) -> dict | None:
     """
     noise_floor = 1e-9 * max(np.abs(values).max(), 1.0)
     d, changes = 0, values
-    while d < MAX_DIFFERENCES and changes.std() > noise_floor and _level_test(changes)[0]:
+    while d < MAX_DIFFERENCES and changes.std() > noise_floor and _level_wanders(changes):
         d, changes = d + 1, np.diff(changes)
     if changes[max_order:].std() <= noise_floor:
         return None
-    has_drift = bool(d == 1 and abs(changes.mean()) > NORMAL_CRITICAL * _level_test(changes)[1])
-    has_constant = d == 0 or has_drift
-    constant = changes.mean() if has_constant else 0.0
 
-    coefficients, errors = fit_candidates(changes - constant, max_order)
-    orders = candidate_orders(max_order)
-    variances = np.maximum((errors[:, max_order:] ** 2).mean(axis=1), noise_floor**2)
-    log_likelihoods = -(len(changes) - max_order) * (np.log(2 * np.pi * variances) + 1) / 2
-    aics = 2 * (np.sum(orders, axis=1) + 1 + has_constant) - 2 * log_likelihoods
-    best = int(aics.argmin())
+    constant = assumed = changes.mean() if d < MAX_DIFFERENCES else 0.0
+    coefficients, errors = fit_candidates(changes - assumed, max_order)
+    if d == 1:
+        steady = _LagFilter(np.ones(len(changes)), max_order)
+        imprints = steady.apply(steady.responses(coefficients)[1])
+        *_, leader = _judge(errors, max_order, noise_floor)
+        constant = _significant_drift(assumed, errors[leader, max_order:], imprints[leader, max_order:])
+        errors = errors + (assumed - constant) * imprints
+    has_drift = bool(d == 1 and constant)
+    variances, log_likelihoods, best = _judge(errors, max_order, noise_floor)
 
     ar, ma = np.split(coefficients[best], 2)
     # Multiplying the differencing into the AR polynomial spares forecasts from undoing it.
     polynomial = np.r_[1, -ar]
     for _ in range(d):
         polynomial = np.convolve(polynomial, [1, -1])
-    p, q = orders[best]
+    p, q = candidate_orders(max_order)[best]
+    n_parameters = p + q + 1 + (d == 0 or has_drift)
     return {
         "p": p,
         "d": d,
         "q": q,
         "has_drift": has_drift,
-        "aic": aics[best],
+        "aic": 2 * n_parameters - 2 * log_likelihoods[best],
         "variance": variances[best],
         "log_likelihoods": log_likelihoods,
         "intercept": constant * (1 - ar.sum()),

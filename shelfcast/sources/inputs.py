@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.sources import schemas
+from shelfcast.sources.sizes import rebalance
 
 
 def read_declared(spark: SparkSession, path: str, schema: StructType, verify: bool = True) -> DataFrame:
@@ -24,7 +25,7 @@ def read_declared(spark: SparkSession, path: str, schema: StructType, verify: bo
 
 def write_by_year(sales: DataFrame, path: str) -> None:
     """Land sales in a new folder, as Snappy Parquet in ``year=YYYY`` subfolders."""
-    by_year = sales.withColumn("year", F.year("sale_date")).hint("rebalance", "year")
+    by_year = rebalance(sales.withColumn("year", F.year("sale_date")), "year", salted=True)
     by_year.write.partitionBy("year").parquet(path, compression="snappy")
 
 

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Less input than this is not worth a task of its own, unless a core would otherwise idle.
 MIN_BYTES_PER_TASK = 2 * 1024 * 1024
+# Each salt value can add a file to every partition, so a small input gets few of them.
+MIN_BYTES_PER_SALT, MAX_SALTS = 8 * 1024 * 1024, 64
 
 
 def _source_bytes(rows: DataFrame) -> int:
-    """The total size of the files and other sources that the rows are computed from."""
+    """The total size of the files and other sources that the rows are computed from.
+
+    PySpark has no method for the statistics that ``explain("cost")`` prints, so they are read from the plan.
+    """
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
@@ -26,3 +32,15 @@ def task_count(rows: DataFrame) -> int:
     before_coalescing = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     configured = int(before_coalescing or spark.conf.get("spark.sql.shuffle.partitions"))
     return min(configured, max(spark.sparkContext.defaultParallelism, _source_bytes(rows) // MIN_BYTES_PER_TASK))
+
+
+def rebalance(rows: DataFrame, column: str, salted: bool) -> DataFrame:
+    """Shuffle rows together by a partition column before writing them, splitting a large partition over tasks.
+
+    Spark splits by compressed bytes, and so overlooks millions of copies of one row. Where those may
+    occur, ``salted`` also splits by the task that a row comes from, which a retry does not change.
+    """
+    salts = min(_source_bytes(rows) // MIN_BYTES_PER_SALT, MAX_SALTS) if salted else 0
+    if salts <= 1:
+        return rows.hint("rebalance", column)
+    return rows.withColumn("_salt", F.spark_partition_id() % salts).hint("rebalance", column, "_salt").drop("_salt")

@@ -8,6 +8,10 @@ def _by_sale_date(name: str, description: str) -> TableSpec:
     return TableSpec(name, description, partition_by="sale_date", cluster_by=SERIES_DAY)
 
 
+def _sales_rows(name: str, description: str) -> TableSpec:
+    return TableSpec(name, description, partition_by="sale_date", cluster_by=SERIES_DAY, keeps_repeats=True)
+
+
 def _by_run(name: str, description: str) -> TableSpec:
     return TableSpec(name, description, partition_by="run_date", cluster_by=SERIES_DAY, date_grain="day")
 
@@ -16,22 +20,23 @@ def _by_run(name: str, description: str) -> TableSpec:
 RAW_SALES = TableSpec("raw/sales_facts_raw", "Daily sales as delivered")
 RAW_STORES = TableSpec("raw/stores", "Stores as delivered")
 RAW_SKUS = TableSpec("raw/skus", "SKUs as delivered")
-SALES_FACT = _by_sale_date("curated/sales_fact", "Daily sales with calendar columns and store and SKU attributes")
-INCREMENTAL_FACT = _by_sale_date("curated/incremental_fact", "The sales fact, grown load by load")
+SALES_FACT = _sales_rows("curated/sales_fact", "Daily sales with calendar columns and store and SKU attributes")
+INCREMENTAL_FACT = _sales_rows("curated/incremental_fact", "The sales fact, grown load by load")
 ACCEPTED_SALES = _by_sale_date("curated/accepted_sales", "The one accepted sales row per store, SKU and day")
 QUARANTINED_SALES = TableSpec("curated/quarantined_sales", "Every other sales row, with its outcome")
-CORRECTED_SALES = _by_sale_date("curated/corrected_sales", "Daily sales with back-office corrections merged in")
+CORRECTED_SALES = _sales_rows("curated/corrected_sales", "Daily sales with back-office corrections merged in")
 
 # Inputs of the models.
 TOP_SKUS = TableSpec("training/top_skus", "The SKUs with the best revenue ranks, ties included")
 BALANCED_SERIES = TableSpec("training/balanced_series", "Each category's best SKUs in the best stores")
-UNIVARIATE_TRAINING = _by_sale_date("training/univariate", "Daily units of the top SKUs in all stores")
-COVARIATE_TRAINING = _by_sale_date("training/covariate", "Sales with covariates for the top stores and SKUs")
+UNIVARIATE_TRAINING = _sales_rows("training/univariate", "Daily units of the top SKUs in all stores")
+COVARIATE_TRAINING = _sales_rows("training/covariate", "Sales with covariates for the top stores and SKUs")
 PREDICTION_REQUEST = TableSpec(
     "training/prediction_request",
     "Context and days to forecast for every trained series",
     partition_by="sale_date",
     cluster_by=("series_id", "sale_date"),
+    keeps_repeats=True,
 )
 
 # Models.
@@ -64,7 +69,7 @@ PREDICTION_RUNS = _by_run("feeds/prediction_runs", "Every delivered quantile run
 CURRENT_FORECAST = _by_sale_date("feeds/current_forecast", "The newest forecast per model, series and day")
 
 # Kept current by the streams.
-LIVE_FACT = _by_sale_date("live/sales_fact", "The sales fact, appended to as sales arrive")
+LIVE_FACT = _sales_rows("live/sales_fact", "The sales fact, appended to as sales arrive")
 SALES_VERSIONS = _by_sale_date("live/sales_versions", "Each batch's newest version of every series and day")
 DAILY_DEMAND = TableSpec("live/daily_demand", "Demand per day, region and category", "sale_date", ("sale_date",))
 WEEKLY_TOTALS = TableSpec("live/weekly_totals", "On-time and late units per week and SKU", "week_start", ("sku_id",))

@@ -28,6 +28,7 @@ from shelfcast.settings import Period, Settings
 from shelfcast.sources.files import Folder
 from shelfcast.sources.schemas import check_schema
 from shelfcast.sources.scratch import shared_dir
+from shelfcast.sources.sizes import rebalance
 
 logger = logging.getLogger(__name__)
 
@@ -59,6 +60,7 @@ class TableSpec:
         cluster_by: The sort order inside files, which lets Parquet statistics skip data.
         date_grain: Overrides the warehouse's choice between ``month`` and ``day``.
         max_rows_per_file: Starts a new file after this many rows; 0 sets no limit.
+        keeps_repeats: Whether one row may occur any number of times, which writes must then allow for.
     """
 
     name: str
@@ -67,6 +69,7 @@ class TableSpec:
     cluster_by: tuple[str, ...] = ()
     date_grain: str | None = None
     max_rows_per_file: int = 0
+    keeps_repeats: bool = False
 
     @property
     def view_name(self) -> str:
@@ -266,8 +269,8 @@ class Table:
             written = [name]
         else:
             period = self.partition_of_row(date_grain)
-            # Unlike a plain repartition, a rebalance splits a large period over many tasks.
-            rows = widen(rows.withColumn(_PARTITION, period).hint("rebalance", _PARTITION).drop(_PARTITION))
+            shuffled = rebalance(rows.withColumn(_PARTITION, period), _PARTITION, salted=self.spec.keeps_repeats)
+            rows = widen(shuffled.drop(_PARTITION))
             arranged = rows.withColumn(_PARTITION, period).sortWithinPartitions(_PARTITION, *self.spec.cluster_by)
             arranged.write.options(**options).partitionBy(_PARTITION).parquet(target.path)
             written = [f"{name}/{entry}" for entry in sorted(target.names()) if entry.startswith(_PARTITION)]

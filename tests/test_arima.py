@@ -54,6 +54,13 @@ def test_differencing_and_drift_are_chosen_by_the_data():
     assert orders.search(shocks.cumsum().cumsum(), 5)["d"] == 2
 
 
+def test_a_gentle_trend_under_noise_is_a_drift_but_a_wandering_level_rarely_is():
+    trending = [orders.search(0.005 * np.arange(900) + arma(900, seed=seed), 5) for seed in range(20)]
+    wandering = [orders.search(arma(900, seed=99 - seed).cumsum() / 10 + arma(900, seed=seed), 5) for seed in range(20)]
+    assert sum(model["has_drift"] for model in trending) >= 15
+    assert sum(model["has_drift"] for model in wandering) <= 3
+
+
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.integers(-3, 3) | st.integers(-(2**62), 2**62), min_size=training.MIN_DAYS, max_size=60))
 def test_any_series_gives_a_finite_stable_model_or_none(values):

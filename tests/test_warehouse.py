@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.settings import Period
-from shelfcast.sources import scratch
+from shelfcast.sources import scratch, sizes
 from shelfcast.sources.schemas import SchemaError
 from shelfcast.sources.warehouse import TableNotFound, TableSpec, Warehouse
 from tests.building import frame, stopped_at, tuples
@@ -74,6 +75,14 @@ def test_an_append_can_be_told_from_what_was_there_on_the_same_days(spark, tmp_p
     assert tuples(by_day.beside(contents.added()).rows()) == [(FEB, "c")]
 
 
+def test_copies_of_one_row_are_written_by_several_tasks(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(sizes, "MIN_BYTES_PER_SALT", 1024)
+    copies = spark.range(3_000_000, numPartitions=12).selectExpr("DATE '2025-01-05' AS day", "'a' AS key")
+    stored = warehouse.table(replace(SPEC, keeps_repeats=True)).replace(copies).read()
+    per_file = [row["count"] for row in stored.groupBy("_metadata.file_path").count().collect()]
+    assert sum(per_file) == 3_000_000 and max(per_file) <= 2_000_000
+
+
 def test_rows_of_another_shape_are_refused(spark, table):
     with pytest.raises(SchemaError, match="key should be string but is bigint"):
         table.append(frame(spark, "day key", [(JAN, 1)]))
