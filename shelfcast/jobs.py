@@ -1,4 +1,4 @@
-"""All jobs by name."""
+"""All jobs by name, in the order in which data flows through them. The command line and the tests use this."""
 
 from __future__ import annotations
 

@@ -116,6 +116,8 @@ def rolling_backtest(spark: SparkSession, data_dir: str, settings: Settings = DE
     and forecasts with only what was known at its own ``cutoff``. One row per cutoff, category and
     forecaster, and ``OVERALL``.
     """
+    if folds < 1:
+        raise ValueError("a backtest needs at least one fold")
 
     def fold(number: int) -> DataFrame:
         earlier = replace(settings, cutoff=settings.cutoff - timedelta(number * settings.horizon))
