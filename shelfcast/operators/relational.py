@@ -23,6 +23,15 @@ def named(**columns: Column) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add large expressions that later steps use many times.
+
+    Pushing a filter through ``withColumn`` copies the expression to each of its uses, and a few such layers
+    make a plan too large to optimize. No filter is pushed through the generator that makes a column.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*named(**columns)))))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null is a key value like any other."""
     renamed = {key: f"_right_{key}" for key in keys}

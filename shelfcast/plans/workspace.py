@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import feeds
 from shelfcast.operators.curation import curate_sales
-from shelfcast.session import run_together, split_hot_join_keys
+from shelfcast.session import run_together, set_essentials
 from shelfcast.settings import Period, Settings
 from shelfcast.sources import tables
 from shelfcast.sources.inputs import Inputs
@@ -26,7 +26,7 @@ class Workspace(Inputs):
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings, verify: bool = False):
         super().__init__(spark, data_dir, verify)
         self.settings = settings
-        split_hot_join_keys(spark)
+        set_essentials(spark)
 
     @cached_property
     def fact(self) -> DataFrame:

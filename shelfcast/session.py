@@ -11,8 +11,16 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+# Every job sets these in its session, unless they have been set already.
+ESSENTIAL = {
+    # By default Spark leaves a hot join key whole if the next aggregation can reuse the join's
+    # partitioning. That is the usual case here, and would put the largest store's sales into one task.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets a method longer than this, and the quantile model's features would make one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 RECOMMENDED = {
+    **ESSENTIAL,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -44,14 +52,11 @@ def get_spark(master: str | None = None, config: Mapping[str, str] | None = None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def split_hot_join_keys(spark: SparkSession) -> None:
-    """Have Spark split a hot key in every shuffled join, unless the session has decided otherwise.
-
-    By default it does not when the next aggregation could reuse the join's partitioning. That is the
-    usual case here, and would leave the largest store's sales in one task.
-    """
-    if spark.conf.get(SPLIT_HOT_KEYS, None) is None:
-        spark.conf.set(SPLIT_HOT_KEYS, "true")
+def set_essentials(spark: SparkSession) -> None:
+    """Give a session that was started elsewhere those of the essential options that it has left unset."""
+    for name, value in ESSENTIAL.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -10,6 +10,7 @@ from shelfcast.models.arima import forecasting, training
 from shelfcast.operators.series import daily_values
 from shelfcast.plans import accuracy, demand, monitoring, series
 from shelfcast.plans.workspace import Workspace
+from shelfcast.session import ESSENTIAL
 from shelfcast.settings import DEFAULTS
 from tests.odd_data import write_tables
 
@@ -58,6 +59,8 @@ def test_a_hot_store_is_split_when_the_stores_are_too_many_to_broadcast(spark, t
     stores = [{"store_id": f"S{number}"} for number in range(200)]
     data_dir = write_tables(tmp_path, {"stores": stores, "skus": [{"sku_id": "K"}]})
     session = spark.newSession()
+    for name in ESSENTIAL:
+        session.conf.unset(name)
     for name, value in {
         "autoBroadcastJoinThreshold": "-1",
         "shuffle.partitions": "32",
@@ -70,3 +73,10 @@ def test_a_hot_store_is_split_when_the_stores_are_too_many_to_broadcast(spark, t
     totals = sales.join(work.stores, "store_id").groupBy("store_id").agg(F.sum("id"))
     assert len(totals.collect()) == 200
     assert "skew=true" in plan_of(totals)
+
+
+def test_a_job_leaves_alone_what_the_session_has_set(spark, odd_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    Workspace(session, odd_dir, DEFAULTS)
+    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
