@@ -43,4 +43,8 @@ def rebalance(rows: DataFrame, column: str, salted: bool) -> DataFrame:
     salts = min(_source_bytes(rows) // MIN_BYTES_PER_SALT, MAX_SALTS) if salted else 0
     if salts <= 1:
         return rows.hint("rebalance", column)
-    return rows.withColumn("_salt", F.spark_partition_id() % salts).hint("rebalance", column, "_salt").drop("_salt")
+    with_salt, tasks = rows.withColumn("_salt", F.spark_partition_id() % salts), task_count(rows)
+    if salts >= tasks:
+        # The salt alone reaches every task, and a fixed number of them keeps Spark from merging the pieces again.
+        return with_salt.repartition(tasks, column, "_salt").drop("_salt")
+    return with_salt.hint("rebalance", column, "_salt").drop("_salt")
