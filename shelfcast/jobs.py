@@ -19,6 +19,7 @@ from shelfcast.plans import (
     hierarchy,
     ingestion,
     monitoring,
+    refinement,
     series,
     univariate,
 )
@@ -36,6 +37,7 @@ _MODULES = (
     hierarchy,
     feeds,
     accuracy,
+    refinement,
     monitoring,
     demand,
     streaming,

@@ -82,14 +82,14 @@ def usable(forecasts: DataFrame) -> DataFrame:
     return averaged.dropna(subset=["sale_date", "predicted"])
 
 
-def side_by_side(by_column: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per series and day that any model has a point for, with one column per model."""
-    stacked = stack({name: rows.select(*SERIES_DAY, "predicted") for name, rows in by_column.items()})
+def side_by_side(by_column: Mapping[str, DataFrame], keys: Sequence[str] = SERIES_DAY) -> DataFrame:
+    """One row per key that any model has a point for, with one column per model."""
+    stacked = stack({name: rows.select(*keys, "predicted") for name, rows in by_column.items()})
     columns = (
         mean_of_repeats(F.when(F.col("model_name") == name, F.col("predicted"))).alias(name)
         for name in by_column
     )
-    return stacked.groupBy(*SERIES_DAY).agg(*columns)
+    return stacked.groupBy(*keys).agg(*columns)
 
 
 def newest_per_day(forecasts: DataFrame) -> DataFrame:

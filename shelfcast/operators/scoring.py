@@ -136,6 +136,21 @@ def rmsse_by_series(forecasts: DataFrame, fact: DataFrame, training: Period, hol
     )
 
 
+def series_bias(forecasts: DataFrame, fact: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Per model and series, a sign test on the daily errors of one forecast per day.
+
+    A series is biased if the days missed on one side outnumber those on the other by more than
+    ``deviations`` standard deviations of a fair coin. Counting days keeps one spike from deciding it,
+    and a forecast within half a unit counts as right.
+    """
+    error = F.col("predicted") - F.col("units")
+    n_over, n_under = F.count_if(error > 0.5), F.count_if(error < -0.5)
+    limit = deviations * F.sqrt(n_over + n_under)
+    bias = F.when(n_over - n_under > limit, "over").when(n_under - n_over > limit, "under").otherwise("none")
+    figures = named(n_days=F.count("*"), n_over=n_over, n_under=n_under, mean_error=F.avg(error), bias=bias)
+    return forecasts.join(daily_values(fact), list(SERIES_DAY)).groupBy("model_name", *SERIES).agg(*figures)
+
+
 def zero_demand_accuracy(forecasts: DataFrame, fact: DataFrame, holdout: Period, threshold: float = 0.5) -> DataFrame:
     """How well a forecast below the threshold predicts a day without sales."""
     foreseen, happened = F.col("predicted") < threshold, F.col("actual") == 0

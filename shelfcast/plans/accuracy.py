@@ -236,6 +236,18 @@ def rmsse_by_series(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return scoring.rmsse_by_series(work.holdout_forecasts, work.fact, settings.training, settings.holdout)
 
 
+def series_bias(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find the series that a model keeps forecasting too high or too low.
+
+    Errors of one sign pile up as surplus or shortage, and mark a model that needs retraining; WAPE does
+    not tell them from noise. One row per model and series, over the holdout days and the newest forecast
+    issued for each. ``bias`` is ``over``, ``under`` or ``none``.
+    """
+    work = Workspace(spark, data_dir, settings)
+    issued = feeds.within_horizon(work.all_forecasts, settings.horizon).where(settings.holdout.contains())
+    return scoring.series_bias(feeds.newest_per_day(issued), work.holdout_fact)
+
+
 def zero_demand_accuracy(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how well each model foresees the days without sales, which WAPE leaves out.
 
@@ -264,11 +276,7 @@ def interval_coverage(spark: SparkSession, data_dir: str, settings: Settings = D
     model its confidence level, and the quantile model the span between its outer levels.
     """
     work = Workspace(spark, data_dir, settings)
-    intervals = {
-        ARIMA: feeds.prediction_intervals(work.arima_feed).drop("forecast_timestamp"),
-        TFT: feeds.quantile_intervals(work.tft_feed, settings.quantiles[0], settings.quantiles[-1]),
-    }
-    return uncertainty.interval_coverage(feeds.stack(intervals), _fact_under_runs(work), settings.horizon)
+    return uncertainty.interval_coverage(work.all_intervals, _fact_under_runs(work), settings.horizon)
 
 
 def quantile_stock_outcome(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,16 +1,6 @@
-WITH intervals AS (
-    SELECT 'ARIMA' AS model_name, run_date, store_id, sku_id, forecast_timestamp::DATE AS sale_date,
-        prediction_interval_lower_bound AS low, prediction_interval_upper_bound AS high
-    FROM (SELECT DISTINCT * FROM arima_feed)
-    UNION ALL
-    SELECT DISTINCT 'TFT', run_date, store_id, sku_id, sale_date,
-        estimates[list_position(levels, 0.1::DOUBLE)], estimates[list_position(levels, 0.9::DOUBLE)]
-    FROM quantile_rows WHERE len(levels) = len(estimates)
-)
 SELECT model_name, run_date, count(*) AS n, count(*) FILTER (units_sold < low) AS n_below,
     count(*) FILTER (units_sold > high) AS n_above, (n - n_below - n_above) / n AS coverage,
     avg(high - low) AS mean_width
 FROM intervals JOIN fact USING (store_id, sku_id, sale_date)
-WHERE isfinite(low) AND isfinite(high) AND low <= high
-    AND sale_date - run_date BETWEEN 0 AND 27 AND units_sold IS NOT NULL
+WHERE units_sold IS NOT NULL
 GROUP BY model_name, run_date

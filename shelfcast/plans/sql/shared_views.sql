@@ -115,4 +115,38 @@ head_to_head AS (
     JOIN holdout_forecasts a USING (store_id, sku_id, sale_date)
     JOIN holdout_forecasts t USING (store_id, sku_id, sale_date)
     WHERE units_sold > 0 AND a.model_name = 'ARIMA' AND t.model_name = 'TFT'
+),
+intervals AS (
+    FROM (
+        SELECT 'ARIMA' AS model_name, run_date, store_id, sku_id, forecast_timestamp::DATE AS sale_date,
+            prediction_interval_lower_bound AS low, prediction_interval_upper_bound AS high
+        FROM (SELECT DISTINCT * FROM arima_feed)
+        UNION ALL
+        SELECT DISTINCT 'TFT', run_date, store_id, sku_id, sale_date,
+            estimates[list_position(levels, 0.1::DOUBLE)], estimates[list_position(levels, 0.9::DOUBLE)]
+        FROM quantile_rows WHERE len(levels) = len(estimates)
+    )
+    WHERE isfinite(low) AND isfinite(high) AND low <= high AND sale_date - run_date BETWEEN 0 AND 27
+),
+blended AS (
+    WITH offered AS (
+        SELECT run_date, store_id, sku_id, sale_date, max(predicted) FILTER (model_name = 'ARIMA') AS arima,
+            max(predicted) FILTER (model_name = 'TFT') AS tft
+        FROM forecasts WHERE sale_date - run_date BETWEEN 0 AND 27 GROUP BY ALL
+    ),
+    records AS (
+        SELECT later.run_date, store_id, sku_id, count(*) AS n,
+            sum(abs(arima - units_sold)) AS a, sum(abs(tft - units_sold)) AS t
+        FROM offered JOIN fact USING (store_id, sku_id, sale_date)
+        JOIN (SELECT DISTINCT run_date FROM offered) later
+            ON later.run_date - greatest(sale_date + 1, loaded_at::DATE) BETWEEN 0 AND 55
+        WHERE arima + tft + units_sold IS NOT NULL GROUP BY ALL
+    ),
+    pooled AS (SELECT run_date, sum(a) ^ 2 / nullif(sum(a) ^ 2 + sum(t) ^ 2, 0) AS usual FROM records GROUP BY ALL)
+    SELECT offered.*,
+        CASE WHEN tft IS NULL THEN 0 WHEN arima IS NULL THEN 1
+            ELSE (coalesce(n, 0) * coalesce(a ^ 2 / nullif(a ^ 2 + t ^ 2, 0), 0.5) + 7 * coalesce(usual, 0.5))
+                / (coalesce(n, 0) + 7) END AS tft_weight,
+        coalesce(arima + tft_weight * (tft - arima), arima, tft) AS predicted
+    FROM offered LEFT JOIN records USING (run_date, store_id, sku_id) LEFT JOIN pooled USING (run_date)
 )

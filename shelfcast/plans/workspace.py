@@ -97,6 +97,14 @@ class Workspace(Inputs):
         """Both feeds' usable forecasts from every run."""
         return feeds.usable(feeds.stack({name: feeds.points(feed) for name, feed in self.feeds.items()}))
 
+    @property
+    def all_intervals(self) -> DataFrame:
+        """Both feeds' well-formed intervals from every run; the quantile feed's span its outer levels."""
+        levels = self.settings.quantiles
+        arima = feeds.prediction_intervals(self.arima_feed).drop("forecast_timestamp")
+        tft = feeds.quantile_intervals(self.tft_feed, levels[0], levels[-1])
+        return feeds.stack({feeds.ARIMA: arima, feeds.TFT: tft})
+
     @cached_property
     def warehouse(self) -> Warehouse:
         return Warehouse.open(self.spark, self.settings)

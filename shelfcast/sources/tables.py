@@ -59,6 +59,7 @@ ARIMA_FORECAST = TableSpec(
 DAILY_FORECASTS = _by_run("forecasts/daily_runs", "Each day's per-series forecast run")
 QUANTILE_FORECAST = _by_sale_date("forecasts/quantile", "Quantile forecasts; each run is a write under its own label")
 QUANTILE_RUNS = TableSpec("forecasts/quantile_runs", "Successful and failed series of each prediction run")
+COLD_START_FORECAST = _by_sale_date("forecasts/cold_start", "Forecasts from peers, for series with too little context")
 
 # Forecasts delivered by outside services.
 FEED_FORECASTS = _by_run("feeds/forecasts", "Both feeds in one typed table")
@@ -67,6 +68,8 @@ REJECTED_TFT_ROWS = TableSpec("feeds/rejected_tft_rows", "Unusable quantile feed
 REPAIRED_QUANTILES = _by_run("feeds/repaired_quantiles", "Delivered quantiles, typed and in order")
 PREDICTION_RUNS = _by_run("feeds/prediction_runs", "Every delivered quantile run")
 CURRENT_FORECAST = _by_sale_date("feeds/current_forecast", "The newest forecast per model, series and day")
+BLENDED_FORECASTS = _by_run("feeds/blended_forecasts", "Both models' forecasts, weighted by their recent record")
+CALIBRATED_INTERVALS = _by_run("feeds/calibrated_intervals", "Intervals stretched to the coverage that they promise")
 
 # Kept current by the streams.
 LIVE_FACT = _sales_rows("live/sales_fact", "The sales fact, appended to as sales arrive")

@@ -25,7 +25,8 @@ def spark():
         # Far from UTC, so that a date which depends on the time zone shows.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
     }
-    session = get_spark("local[*]", config)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = get_spark("local[*,2]", config)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
