@@ -1,4 +1,4 @@
-"""The command line: list, describe and run jobs, and list and query the tables that they stored."""
+"""The command line: list, describe and run jobs, and list, query and compact the tables that they stored."""
 
 from __future__ import annotations
 
@@ -105,6 +105,12 @@ def _list_tables(parser: argparse.ArgumentParser, args: argparse.Namespace) -> N
         print(f"{table.spec.view_name:32} {version.written_at[:19]}  {version.description}")
 
 
+def _compact(parser: argparse.ArgumentParser, args: argparse.Namespace) -> None:
+    for table in Warehouse(get_spark(), args.warehouse_dir).stored(tables.COMPACTABLE):
+        before = len(table.version().folders)
+        print(f"{table.spec.view_name:32} {before} folders, now {len(table.compact().version().folders)}")
+
+
 def _query(parser: argparse.ArgumentParser, args: argparse.Namespace) -> None:
     spark, statement = get_spark(), args.statement.lower()
     warehouse = Warehouse(spark, args.warehouse_dir)
@@ -138,6 +144,10 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("warehouse_dir")
     stored.set_defaults(handler=_list_tables)
 
+    compact = commands.add_parser("compact", help="merge the small files of the growing facts, while no job writes")
+    compact.add_argument("warehouse_dir")
+    compact.set_defaults(handler=_compact)
+
     query = commands.add_parser("sql", help="query a warehouse's tables with Spark SQL")
     query.add_argument("warehouse_dir")
     query.add_argument("statement")

@@ -92,6 +92,17 @@ def side_by_side(by_column: Mapping[str, DataFrame], keys: Sequence[str] = SERIE
     return stacked.groupBy(*keys).agg(*columns)
 
 
+def first_available(by_source: Mapping[str, DataFrame]) -> DataFrame:
+    """Per series and day, ``predicted`` by the first of the named points that have one, and that ``source``.
+
+    The last points are the fallback, and decide which series and days there are.
+    """
+    *_, fallback = by_source
+    offered = side_by_side(by_source).dropna(subset=fallback)
+    source = F.coalesce(*(F.when(F.col(name).isNotNull(), name) for name in by_source))
+    return offered.select(*SERIES_DAY, *named(source=source, predicted=F.coalesce(*by_source)))
+
+
 def newest_per_day(forecasts: DataFrame) -> DataFrame:
     """Of each model's usable forecasts for a series and day, the one from the latest run."""
     return forecasts.groupBy("model_name", *SERIES_DAY).agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from shelfcast.operators.roles import ColumnRoles, series_violations
 from shelfcast.plans.workspace import Workspace
 from shelfcast.settings import DEFAULTS, SERIES, SERIES_DAY, Settings
 from shelfcast.sources import tables
+from shelfcast.sources.warehouse import TableSpec
 
 
 def selected_skus(work: Workspace) -> DataFrame:
@@ -20,10 +23,21 @@ def selected_skus(work: Workspace) -> DataFrame:
     return work.store(tables.TOP_SKUS, ranked)
 
 
+def training_set_spec(settings: Settings) -> TableSpec:
+    """The table of the covariate training set, described by the selection and the days that it holds."""
+    sizes = f"{settings.covariate_stores} stores, {settings.covariate_skus} SKUs"
+    scope = f"{sizes}, {settings.training_start} to {settings.cutoff}"
+    return replace(tables.COVARIATE_TRAINING, description=f"{tables.COVARIATE_TRAINING.description} ({scope})")
+
+
 def registered_training_set(work: Workspace) -> DataFrame:
-    """The newest stored covariate training set; it is stored first if there is none."""
-    table = work.table(tables.COVARIATE_TRAINING)
-    if not table.exists():
+    """The newest stored covariate training set.
+
+    It is stored first if there is none, or if it was cut for other days or another selection: after the
+    cutoff has moved, the old set would lack the very days that a forecast leans on most.
+    """
+    table = work.table(training_set_spec(work.settings))
+    if not table.exists() or table.version().description != table.spec.description:
         table.replace(datasets.covariate_training_set(work.fact, work.settings))
     return table.read()
 
@@ -100,7 +114,7 @@ def covariate_training_set(spark: SparkSession, data_dir: str, settings: Setting
     calendar) and the static attributes by which one model tells its series apart.
     """
     work = Workspace(spark, data_dir, settings)
-    return work.store(tables.COVARIATE_TRAINING, datasets.covariate_training_set(work.fact, settings))
+    return work.store(training_set_spec(settings), datasets.covariate_training_set(work.fact, settings))
 
 
 def prediction_request(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -20,6 +20,7 @@ CHOICES = {
     "date_grain": ("month", "day"),
     "fact_source": ("inputs", "curated", "incremental", "live"),
     "forecast_source": ("feeds", "models"),
+    "quantile_model": ("fitted", "searched"),
 }
 
 
@@ -121,6 +122,8 @@ class Settings:
             warehouse's ``curated``, ``incremental`` or ``live`` fact table.
         forecast_source: What reports score: the delivered ``feeds``, or the forecasts that this
             library's ``models`` stored in the warehouse.
+        quantile_model: Which stored quantile model predicts and is explained: the one ``fitted`` with the
+            default configuration, or the winner that ``model_search`` has ``searched`` out.
         trigger_seconds: How often a stream looks for new files. With 0 it works off what has arrived and stops.
     """
 
@@ -143,6 +146,7 @@ class Settings:
     run_id: str | None = None
     fact_source: str = "inputs"
     forecast_source: str = "feeds"
+    quantile_model: str = "fitted"
     trigger_seconds: int = 0
 
     def __post_init__(self) -> None:
@@ -161,6 +165,8 @@ class Settings:
                 raise ValueError(f"{name} must be one of {', '.join(choices)}")
         if not self.warehouse_dir and (self.fact_source, self.forecast_source) != ("inputs", "feeds"):
             raise ValueError("reading a stored fact or stored forecasts needs a warehouse_dir")
+        if not self.warehouse_dir and self.quantile_model == "searched":
+            raise ValueError("using the winner of a search needs a warehouse_dir")
 
     @property
     def run_date(self) -> date:

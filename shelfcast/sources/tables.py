@@ -60,6 +60,7 @@ DAILY_FORECASTS = _by_run("forecasts/daily_runs", "Each day's per-series forecas
 QUANTILE_FORECAST = _by_sale_date("forecasts/quantile", "Quantile forecasts; each run is a write under its own label")
 QUANTILE_RUNS = TableSpec("forecasts/quantile_runs", "Successful and failed series of each prediction run")
 COLD_START_FORECAST = _by_sale_date("forecasts/cold_start", "Forecasts from peers, for series with too little context")
+DEMAND_PLAN = _by_sale_date("forecasts/demand_plan", "One forecast for every series, from its best available source")
 
 # Forecasts delivered by outside services.
 FEED_FORECASTS = _by_run("feeds/forecasts", "Both feeds in one typed table")
@@ -85,4 +86,8 @@ LIVE_ACCURACY = TableSpec("live/accuracy", "Error sums per forecast run and day"
 SERIES_CONTEXT = TableSpec("live/series_context", "The latest context days of every series")
 INTERVAL_ALERTS = _by_sale_date("live/interval_alerts", "Sales outside the prediction interval in force")
 
+# The large tables that grow by appends. The streams' histories are left out: a repeated batch must still be
+# able to tell its own write from the earlier ones.
+COMPACTABLE = (INCREMENTAL_FACT, LIVE_FACT)
+
 ALL = tuple(value for value in globals().values() if isinstance(value, TableSpec))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime, timezone
@@ -130,6 +131,11 @@ class Slice:
         wanted = set(map(start, other.folders))
         return self._keep(lambda name: start(name) in wanted)
 
+    def scattered(self) -> Slice:
+        """The partitions that several writes have added to."""
+        n_folders = Counter(map(_first_day, self.folders))
+        return self._keep(lambda name: n_folders[_first_day(name)] > 1)
+
     def around(self, rows: DataFrame) -> Slice:
         """The partitions into which any of the given rows would fall. This runs a job over those rows."""
         if self.table.spec.partition_by is None or not self.folders:
@@ -241,6 +247,16 @@ class Table:
             self._amend(touched.version, combine(touched.rows(), changes), label, touched.folders)
         return self
 
+    def compact(self) -> Table:
+        """Rewrite each partition that appends have left in pieces, which also restores its sort order.
+
+        The rows stay the same, and so does the newest label, which tells a load or a stream how far it is.
+        """
+        pieces = self.contents().scattered()
+        if pieces.folders:
+            self._amend(pieces.version, pieces.rows(), pieces.version.label, pieces.folders)
+        return self
+
     def _amend(
         self, version: Version, rows: DataFrame, label: str | None, dropped: Sequence[str], widen: Widen = _as_is
     ) -> None:

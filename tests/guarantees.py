@@ -402,6 +402,25 @@ def _assert_fair_contest(data_dir: str, rows: pa.Table, baseline_sql: str, n_for
             assert error.get("ARIMA_REGRESSORS", 0) < error["ARIMA"]
 
 
+@guarantee
+def demand_plan(data_dir, rows):
+    sql = f"""SELECT DISTINCT store_id, sku_id, sale_date, coalesce(preferred, second, 'PEERS') AS source FROM holdout
+        LEFT JOIN (SELECT DISTINCT store_id, sku_id, 'QUANTILE' AS preferred FROM {PREDICTABLE})
+            USING (store_id, sku_id)
+        LEFT JOIN (SELECT *, 'ARIMA' AS second FROM {FORECAST_DAYS}) USING (store_id, sku_id, sale_date)"""
+    _assert_columns(data_dir, rows, sql)
+    assert (_finite(rows).predicted >= 0).all()
+    sql = """SELECT source, count(*) AS n, sum(abs(predicted - units_sold) - abs(usual - units_sold)) AS excess
+        FROM result JOIN holdout USING (store_id, sku_id, sale_date)
+        JOIN (
+            SELECT store_id, sku_id, avg(units) AS usual FROM daily
+            WHERE sale_date BETWEEN '2024-12-04' AND '2024-12-31' GROUP BY ALL
+        ) USING (store_id, sku_id)
+        WHERE units_sold > 0 GROUP BY source"""
+    against_trailing_mean = ask(data_dir, sql, result=rows)
+    assert (against_trailing_mean.excess[against_trailing_mean.n >= ENOUGH_ROWS] < 0).all()
+
+
 @guarantee
 def challenger_benchmark(data_dir, rows):
     _assert_fair_contest(data_dir, rows, _contest_baseline(CUTOFF, "", 100), 5)

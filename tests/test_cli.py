@@ -3,6 +3,7 @@ import pytest
 
 from shelfcast import cli
 from shelfcast.jobs import JOBS
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture(autouse=True)
@@ -41,6 +42,17 @@ def test_the_newest_run_can_be_queried_under_its_stable_name(spark, odd_dir, tmp
     assert "2025-01-15" in capsys.readouterr().out
 
 
+def test_a_refresh_after_compaction_gives_the_same_totals(odd_dir, tmp_path, capsys):
+    warehouse = str(tmp_path / "warehouse")
+    refresh = ["run", "refresh_fact_incrementally", odd_dir, "--warehouse-dir", warehouse, "--output"]
+    cli.main([*refresh, str(tmp_path / "before")])
+    cli.main(["compact", warehouse])
+    name, before, *_, after = capsys.readouterr().out.split()
+    assert name == "curated_incremental_fact" and int(after) < int(before)
+    cli.main([*refresh, str(tmp_path / "after")])
+    assert_same_rows(pq.read_table(tmp_path / "after"), pq.read_table(tmp_path / "before"))
+
+
 def test_model_options_reach_the_models(odd_dir, tmp_path):
     output = str(tmp_path / "output")
     cli.main(["run", "auto_arima_order", odd_dir, "--max-order", "1", "--no-seasons", "--output", output])

@@ -63,6 +63,16 @@ def test_benchmark_scores_the_forecasts_of_the_single_jobs(job_rows, odd_dir):
     assert_same_rows(job_rows("benchmark_end_to_end", "odd").select(expected.column_names), expected, 1e-6)
 
 
+def test_the_demand_plan_takes_the_forecasts_of_the_single_jobs(job_rows, odd_dir):
+    sql = """SELECT predicted, greatest(coalesce(predicted_units_sold.value, forecast_value), 0) AS expected
+        FROM planned LEFT JOIN tft USING (store_id, sku_id, sale_date)
+        LEFT JOIN (SELECT *, forecast_timestamp::DATE AS sale_date FROM arima) USING (store_id, sku_id, sale_date)
+        WHERE source <> 'PEERS'"""
+    jobs = {"planned": "demand_plan", "arima": "forecast_arima", "tft": "batch_predict"}
+    found = ask(odd_dir, sql, **{name: job_rows(job, "odd") for name, job in jobs.items()})
+    np.testing.assert_allclose(found.predicted, found.expected, atol=1e-5)
+
+
 def test_attribution_and_ablation_start_from_the_registered_model(job_rows, odd_dir):
     medians = ask(
         odd_dir,

@@ -7,7 +7,7 @@ import pytest
 
 from shelfcast.jobs import JOBS
 from shelfcast.models.quantile import solver
-from shelfcast.plans import covariate, daily_runs, end_to_end, univariate
+from shelfcast.plans import covariate, daily_runs, datasets, end_to_end, univariate
 from shelfcast.plans.workspace import Workspace
 from shelfcast.settings import DEFAULTS, Period
 from shelfcast.sources import tables
@@ -47,6 +47,19 @@ def test_stored_models_forecast_without_any_sales(spark, data_dirs, settings, jo
         assert_same_rows(forecast.toArrow(), job_rows("forecast_arima", "odd"))
 
 
+def test_a_training_set_is_not_reused_once_the_cutoff_has_moved(spark, odd_dir, settings):
+    for cutoff in (date(2024, 12, 31), date(2025, 1, 7)):
+        rows = datasets.registered_training_set(Workspace(spark, odd_dir, replace(settings, cutoff=cutoff)))
+        assert rows.agg({"sale_date": "max"}).first()[0] == cutoff
+
+
+def test_the_winner_of_a_search_can_predict(spark, odd_dir, settings):
+    covariate.model_search(spark, odd_dir, settings, trials=2)
+    with pytest.raises(TableNotFound):
+        covariate.batch_predict(spark, odd_dir, settings)
+    assert covariate.batch_predict(spark, odd_dir, replace(settings, quantile_model="searched")).count() > 0
+
+
 def test_a_cancelled_training_is_reported_and_registers_nothing(
     spark, odd_dir, settings, warehouse, monkeypatch, caplog
 ):
@@ -71,6 +84,7 @@ def test_a_stopped_benchmark_resumes_and_later_predictions_keep_its_run(spark, o
 
     newer = covariate.batch_predict(spark, odd_dir, settings)
     assert_same_rows(warehouse.table(tables.QUANTILE_FORECAST).read(label="january").toArrow(), newer.toArrow(), 1e-6)
+    assert warehouse.table(tables.COVARIATE_TRAINING).version().number == 1
     first, second = warehouse.table(tables.QUANTILE_RUNS).read().collect()
     assert first.run_id != second.run_id
     assert first.n_successful == newer.select("series_id").distinct().count() and first.n_failed > 0

@@ -75,6 +75,15 @@ def test_an_append_can_be_told_from_what_was_there_on_the_same_days(spark, tmp_p
     assert tuples(by_day.beside(contents.added()).rows()) == [(FEB, "c")]
 
 
+def test_compacting_rewrites_only_scattered_partitions_and_keeps_rows_and_progress(spark, table):
+    late = frame(spark, "day key", [(JAN, "b")])
+    february = table.append(late, label="late").read(Period(FEB, FEB)).inputFiles()
+    compacted = table.compact().version()
+    assert len(compacted.folders) == 2 and table.read(Period(FEB, FEB)).inputFiles() == february
+    assert tuples(table.append(late, label="late").read()) == sorted([*ROWS, (JAN, "b")], key=repr)
+    assert table.compact().version() == compacted
+
+
 def test_copies_of_one_row_are_written_by_several_tasks(spark, warehouse, monkeypatch):
     monkeypatch.setattr(sizes, "MIN_BYTES_PER_SALT", 1024)
     copies = spark.range(3_000_000, numPartitions=12).selectExpr("DATE '2025-01-05' AS day", "'a' AS key")
