@@ -53,6 +53,26 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+class Iterate:
+    """The state of an iteration. Each step is materialized, and takes the place of the step before on disk."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next step, which may be computed from the present one."""
+        folder = _new_folder(rows.sparkSession)
+        stored = _write_and_read(rows, folder)
+        self.release()
+        self._folder = folder
+        return stored
+
+    def release(self) -> None:
+        if self._folder:
+            self._folder.remove()
+            self._folder = None
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for a few actions. Lineage stays, so a lost block is recomputed."""

@@ -11,7 +11,7 @@ MIN_BYTES_PER_TASK = 2 * 1024 * 1024
 MIN_BYTES_PER_SALT, MAX_SALTS = 8 * 1024 * 1024, 64
 
 
-def _source_bytes(rows: DataFrame) -> int:
+def source_bytes(rows: DataFrame) -> int:
     """The total size of the files and other sources that the rows are computed from.
 
     PySpark has no method for the statistics that ``explain("cost")`` prints, so they are read from the plan.
@@ -23,7 +23,7 @@ def _source_bytes(rows: DataFrame) -> int:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table is within the session's own size limit for broadcasts."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _source_bytes(table) <= limit
+    return source_bytes(table) <= limit
 
 
 def task_count(rows: DataFrame) -> int:
@@ -31,7 +31,7 @@ def task_count(rows: DataFrame) -> int:
     spark = rows.sparkSession
     before_coalescing = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     configured = int(before_coalescing or spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(configured, max(spark.sparkContext.defaultParallelism, _source_bytes(rows) // MIN_BYTES_PER_TASK))
+    return min(configured, max(spark.sparkContext.defaultParallelism, source_bytes(rows) // MIN_BYTES_PER_TASK))
 
 
 def rebalance(rows: DataFrame, column: str, salted: bool) -> DataFrame:
@@ -40,7 +40,7 @@ def rebalance(rows: DataFrame, column: str, salted: bool) -> DataFrame:
     Spark splits by compressed bytes, and so overlooks millions of copies of one row. Where those may
     occur, ``salted`` also splits by the task that a row comes from, which a retry does not change.
     """
-    salts = min(_source_bytes(rows) // MIN_BYTES_PER_SALT, MAX_SALTS) if salted else 0
+    salts = min(source_bytes(rows) // MIN_BYTES_PER_SALT, MAX_SALTS) if salted else 0
     if salts <= 1:
         return rows.hint("rebalance", column)
     with_salt, tasks = rows.withColumn("_salt", F.spark_partition_id() % salts), task_count(rows)
