@@ -106,14 +106,17 @@ def _edited_characters(old: Tree, new: Tree) -> Iterator[tuple[range, range]]:
 
 
 def tree_difference(old: Tree, new: Tree) -> tuple[float, list[tuple[int, ...]]]:
+    """The likeness of two texts, and their edits as ranges in the old and in the new one."""
     edits = list(_edited_characters(old, new))
-    sizes = old.paragraph_ends[-1], new.paragraph_ends[-1]
-    likeness = 1 - sum(len(removed) + len(added) for removed, added in edits) / sum(sizes)
-    in_texts = [
-        tuple(min(bound, size - 1) for span, size in zip(edit, sizes) for bound in (span.start, span.stop))
-        for edit in edits
-    ]
-    return likeness, in_texts
+    n_edited = sum(len(removed) + len(added) for removed, added in edits)
+
+    def in_texts(removed: range, added: range) -> tuple[int, ...]:
+        # The last paragraph has no line break after it, so one that is appended or cut off takes the one before.
+        is_last = removed.stop == old.paragraph_ends[-1]
+        back = is_last and not (removed and added)
+        return removed.start - back, removed.stop - is_last, added.start - back, added.stop - is_last
+
+    return 1 - n_edited / (old.paragraph_ends[-1] + new.paragraph_ends[-1]), [in_texts(*edit) for edit in edits]
 
 
 def merkle_tree(text: Column | str) -> Column:
