@@ -15,6 +15,7 @@ null keys.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, cycle, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -47,7 +48,7 @@ PRIOR_WEIGHTS: Weights = {
 }
 # The most pages that a fit looks at. Only their token kinds and sizes are collected, and no text.
 MAX_TRAINING_PAGES = 2_000
-_EPOCHS, _LEARNING_RATE = 4, 0.1
+_MIN_EPOCHS, _MIN_STEPS, _LEARNING_RATE = 4, 1000, 0.1
 # Training counts the labelled words for this share less and the others for more, so that they win clearly.
 _MARGIN = 0.5
 
@@ -96,29 +97,36 @@ def _label_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kinds, sizes = np.array(page.kinds, np.uint8)[scored], np.array(page.sizes, np.int32)[scored]
             words = np.flatnonzero((kinds < Kind.LINK_WORD) & np.isin(scored, page.article or ()))
             if len(words):
+                # The mark is the label, so the scan has to do without it.
+                kinds[kinds == Kind.LANDMARK_TAG] = Kind.BOX_TAG
                 bounds = {"start": words[0], "stop": words[-1] + 1}
                 examples.append({"kinds": kinds.tobytes(), "sizes": sizes.tobytes(), **bounds})
         yield pa.RecordBatch.from_pylist(examples, schema)
 
 
+def _updated(weights: np.ndarray, example: Example) -> np.ndarray:
+    """One perceptron step: towards the tokens of the labelled region, and away from those of the region found."""
+    kinds, sizes, content = example
+    handicap = np.full(len(kinds), 1 + _MARGIN)
+    handicap[content.start : content.stop] = 1 - _MARGIN
+    amounts = sizes * np.where(kinds <= Kind.LINK_WORD, handicap, 1)
+    found = best_subsequence((weights[kinds] * amounts).tolist())
+    if found == content:
+        return weights
+    wanted, got = (np.bincount(kinds[run], amounts[run], len(Kind)) for run in (content, found))
+    shortfall = weights * (wanted - got)
+    moved = weights * np.exp(_LEARNING_RATE * shortfall / max(np.abs(shortfall).sum(), 1e-9))
+    return moved / moved[Kind.PROSE_WORD]
+
+
 def train_weights(examples: Sequence[Example]) -> Weights:
-    """The mean weights of a perceptron's last pass over labelled pages."""
+    """The mean weights over the second half of a perceptron's steps through labelled pages."""
     if not examples:
         return dict(PRIOR_WEIGHTS)
-    weights = np.array([PRIOR_WEIGHTS[kind] for kind in Kind])
-    for _ in range(_EPOCHS):
-        summed = np.zeros(len(Kind))
-        for kinds, sizes, content in examples:
-            handicap = np.full(len(kinds), 1 + _MARGIN)
-            handicap[content.start : content.stop] = 1 - _MARGIN
-            amounts = sizes * np.where(kinds <= Kind.LINK_WORD, handicap, 1)
-            found = best_subsequence((weights[kinds] * amounts).tolist())
-            if found != content:
-                wanted, got = (np.bincount(kinds[run], amounts[run], len(Kind)) for run in (content, found))
-                shortfall = weights * (wanted - got)
-                weights = weights * np.exp(_LEARNING_RATE * shortfall / max(np.abs(shortfall).sum(), 1e-9))
-            summed += weights / weights[Kind.PROSE_WORD]
-    return dict(zip(Kind, (summed / len(examples)).tolist()))
+    n_steps = max(_MIN_STEPS, _MIN_EPOCHS * len(examples))
+    prior = np.array([PRIOR_WEIGHTS[kind] for kind in Kind])
+    steps = accumulate(islice(cycle(examples), n_steps), _updated, initial=prior)
+    return dict(zip(Kind, np.mean(list(islice(steps, n_steps // 2, None)), axis=0).tolist()))
 
 
 def fit_weights(
