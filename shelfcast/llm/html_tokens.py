@@ -3,16 +3,21 @@
 Tags are matched leniently, since real pages leave many open. Scripts, styles and comments vanish. An element
 that declares itself page furniture, such as a menu, an advert or a comment thread, shrinks to one tag, so that
 it stays out of the text even in the middle of an article.
+
+Boxes, such as ``div``, part one thing from another. Those within the page's story, which is the smallest box
+around the headline and some text, only arrange that story: they are a kind of their own, and hold prose.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import lru_cache
 from html import unescape
+from itertools import accumulate
 
 
 class Kind(IntEnum):
@@ -20,25 +25,27 @@ class Kind(IntEnum):
     HEADLINE_WORD = 1
     LIST_WORD = 2
     LOOSE_WORD = 3
-    LINK_WORD = 4
-    INLINE_TAG = 5
-    LINK_TAG = 6
-    PROSE_TAG = 7
-    LIST_TAG = 8
-    INNER_BOX_TAG = 9
-    BOX_TAG = 10
-    LANDMARK_TAG = 11
-    FURNITURE = 12
+    OUTSIDE_WORD = 4
+    LINK_WORD = 5
+    INLINE_TAG = 6
+    LINK_TAG = 7
+    PROSE_TAG = 8
+    LIST_TAG = 9
+    INNER_BOX_TAG = 10
+    BOX_TAG = 11
+    STORY_TAG = 12
+    FURNITURE = 13
+
 
+_BODY_WORDS = (Kind.PROSE_WORD, Kind.LIST_WORD, Kind.LOOSE_WORD)
 
 # HTML elements by the part that they play. Any other is inline.
 _PROSE = frozenset("p br hr h1 h2 h3 h4 h5 h6 blockquote pre address figure figcaption".split())
 _LISTS = frozenset("ul ol li dl dt dd table caption thead tbody tfoot tr th td".split())
-_BOXES = frozenset("div section center details summary fieldset hgroup".split())
-_LANDMARKS = frozenset("html body main article".split())
+_BOXES = frozenset("html body main article div section center details summary fieldset hgroup".split())
 _BLOCK_FURNITURE = frozenset("nav menu header footer aside form dialog".split())
 _INLINE_FURNITURE = frozenset("button select label svg canvas audio video object template".split())
-_BLOCKS = _PROSE | _LISTS | _BOXES | _LANDMARKS | _BLOCK_FURNITURE
+_BLOCKS = _PROSE | _LISTS | _BOXES | _BLOCK_FURNITURE
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSHOWN = "script style title textarea noscript iframe noframes".split()
 # The open elements that a start tag closes by implication.
@@ -53,6 +60,8 @@ _FURNITURE_NAMES = frozenset(
     reply replies respond discussion""".split()
 )
 _ARTICLE_NAMES = frozenset("article post entry story".split())
+# A box around the headline is the story once it holds this many other words.
+_MIN_STORY_WORDS = 30
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)(?:>|\Z)"""
@@ -61,7 +70,11 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+\d*(?![a-z\d])|[A-Z]+(?![a-z])|[a-zA-Z\d][a-z\d]*")
+# A label such as has-sidebar describes the layout around an element, and not the element.
+_LAYOUT_LABEL = re.compile(r"\b(?:has|with|without|no)[-_]\S*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Such a number is no character, and Python refuses to read a very long one.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _END_OF = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?", re.IGNORECASE) for name in _UNSHOWN}
 
 
@@ -71,54 +84,80 @@ def _declared(attributes: str) -> tuple[bool, frozenset[str], bool]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    names = {part.lower().rstrip("0123456789") for part in _NAME_PART.findall(labels)}
+    names = {part.lower().rstrip("0123456789") for part in _NAME_PART.findall(_LAYOUT_LABEL.sub("", labels))}
     return hidden, _FURNITURE_NAMES & names, not _ARTICLE_NAMES.isdisjoint(names)
 
 
 @dataclass(slots=True)
 class _Element:
+    """``tokens`` are those from its start tag through its end tag, and ``block`` names its nearest block."""
+
     name: str
     tag_kind: Kind
     word_kind: Kind
-    # The name of the nearest block element, which may be this one.
     block: str
-    in_article: bool
+    tokens: range
+    in_article: bool = False
     is_furniture: bool = False
     is_hidden: bool = False
-    start: int = 0
-    end: int = 0
+    is_closed: bool = False
+
+
+def _kinds(name: str, parent: _Element) -> tuple[Kind, Kind]:
+    """The kind of an element's tags, and that of the words in it."""
+    if name in _PROSE:
+        return Kind.PROSE_TAG, Kind.HEADLINE_WORD if name == "h1" else Kind.PROSE_WORD
+    if name in _LISTS:
+        return Kind.LIST_TAG, Kind.LIST_WORD
+    if name in _BLOCKS:
+        return Kind.BOX_TAG, Kind.LOOSE_WORD
+    if name == "a" and parent.word_kind != Kind.HEADLINE_WORD:
+        return Kind.LINK_TAG, Kind.LINK_WORD
+    return Kind.INLINE_TAG, parent.word_kind
 
 
-@dataclass(frozen=True)
 class Page:
-    """By token: its kind, its size in words or 1 for a tag, and its text, which is None where a block ends.
+    """By token: its size, in words or 1 for a tag, and its text, which is None where a block ends.
 
-    ``article`` is the range of tokens within the page's only ``article`` element, or else its only ``main``.
+    ``marked`` are the tokens that the page itself marks as its content, if it does: those of its only
+    ``article`` element, or else its only ``main``, unless that leaves out the headline.
     """
 
-    kinds: list[int]
-    sizes: list[int]
-    texts: list[str | None]
-    article: range | None
+    def __init__(self, html: str):
+        self._kinds: list[Kind] = []
+        self.sizes: list[int] = []
+        self.texts: list[str | None] = []
+        self._elements: list[_Element] = []
+        self._open = [_Element("", Kind.BOX_TAG, Kind.LOOSE_WORD, "", range(0))]
+        self._n_open: Counter[str] = Counter()
+        self._read(html.removeprefix("\ufeff"))
+        self._find_content(self._clear_furniture())
+
+    def kinds(self, use_mark: bool = True) -> list[Kind]:
+        """Each token's kind, with or without regard to the page's own mark."""
+        kinds, story = list(self._kinds), self._story
+        if use_mark and self.marked:
+            story = self._marked_story or story
+            for token, kind in enumerate(kinds):
+                if kind < Kind.LINK_WORD and token not in self.marked:
+                    kinds[token] = Kind.OUTSIDE_WORD
+        for token in story or ():
+            if kinds[token] == Kind.LOOSE_WORD:
+                kinds[token] = Kind.PROSE_WORD
+            elif kinds[token] in (Kind.BOX_TAG, Kind.LIST_TAG):
+                kinds[token] = Kind.STORY_TAG if token in (story[0], story[-1]) else Kind.INNER_BOX_TAG
+        return kinds
 
     def text_of(self, tokens: range) -> str:
         """The text of some tokens, with one line per block and single spaces within it."""
         parts = ("\n" if text is None else text.replace("\n", " ") for text in self.texts[tokens.start : tokens.stop])
         return "\n".join(filter(None, (" ".join(block.split()) for block in "".join(parts).split("\n"))))
 
-
-class _Reader:
-    def __init__(self) -> None:
-        self.tokens: list[tuple[Kind, int, str | None]] = []
-        self.notable: list[_Element] = []
-        self._open = [_Element("", Kind.LANDMARK_TAG, Kind.LOOSE_WORD, "", False)]
-        self._n_open: Counter[str] = Counter()
-
-    def read(self, html: str) -> None:
+    def _read(self, html: str) -> None:
         position = 0
         while markup := _MARKUP.search(html, position):
             if markup.start() > position:
-                self._text(html[position : markup.start()])
+                self._add_text(html[position : markup.start()])
             position, (slash, name, attributes) = markup.end(), markup.groups()
             if name is None:
                 continue
@@ -130,17 +169,22 @@ class _Reader:
             elif not attributes.endswith("/"):
                 end = _END_OF[name].search(html, position)
                 position = end.end() if end else len(html)
-        self._text(html[position:])
+        self._add_text(html[position:])
         while len(self._open) > 1:
             self._pop()
 
-    def _text(self, raw: str) -> None:
-        text = unescape(raw)
-        self.tokens.append((self._open[-1].word_kind, len(text.split()), text))
+    def _add(self, kind: Kind, size: int, text: str | None) -> None:
+        self._kinds.append(kind)
+        self.sizes.append(size)
+        self.texts.append(text)
+
+    def _add_text(self, raw: str) -> None:
+        text = unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
+        self._add(self._open[-1].word_kind, len(text.split()), text)
 
     def _pop(self) -> _Element:
         element = self._open.pop()
-        element.end = len(self.tokens)
+        element.tokens = range(element.tokens.start, len(self.sizes))
         self._n_open[element.name] -= 1
         return element
 
@@ -148,77 +192,66 @@ class _Reader:
         if self._n_open[name]:
             while self._open[-1].name != name:
                 self._pop()
-            self.tokens.append((self._open[-1].tag_kind, 1, None if name in _BLOCKS else ""))
-            self._pop()
+            self._add(self._open[-1].tag_kind, 1, None if name in _BLOCKS else "")
+            self._pop().is_closed = True
         elif name in _BLOCKS:
-            self.tokens.append((Kind.PROSE_TAG, 1, None))
+            self._add(Kind.PROSE_TAG, 1, None)
 
     def _start(self, name: str, attributes: str) -> None:
         is_block = name in _BLOCKS
-        if is_block and self._open[-1].block == "p":
+        if is_block and name != "br" and self._open[-1].block == "p":
             self._end("p")
         if self._open[-1].block in _SIBLINGS.get(name, ()):
             self._end(self._open[-1].block)
-        parent = self._open[-1]
-        hidden, furniture_names, names_article = _declared(attributes)
-        is_furniture = name in _BLOCK_FURNITURE or name in _INLINE_FURNITURE or bool(furniture_names)
-        if name in ("html", "body", "main"):
-            hidden = is_furniture = names_article = False
-        in_article = parent.in_article or names_article or name == "article"
-        if in_article and furniture_names | ({name} & _BLOCK_FURNITURE) == {"header"}:
+        parent, start = self._open[-1], len(self.sizes)
+        element = _Element(name, *_kinds(name, parent), name if is_block else parent.block, range(start, start))
+        if name not in ("html", "body", "main"):
+            element.is_hidden, reasons, names_article = _declared(attributes)
+            if name in _BLOCK_FURNITURE or name in _INLINE_FURNITURE:
+                reasons |= {name}
+            element.in_article = parent.in_article or names_article or name == "article"
             # An article's own header holds its headline.
-            is_furniture = False
-        tag_kind, word_kind = self._kinds(name, parent)
-        block = name if is_block else parent.block
-        element = _Element(name, tag_kind, word_kind, block, in_article, is_furniture, hidden, len(self.tokens))
-        self.tokens.append((tag_kind, 1, None if is_block else ""))
+            element.is_furniture = bool(reasons) and not (element.in_article and reasons == {"header"})
+        self._add(element.tag_kind, 1, None if is_block else "")
         if name not in _VOID and (is_block or name == "a" or not attributes.endswith("/")):
             self._open.append(element)
             self._n_open[name] += 1
-            if is_furniture or hidden or name in ("article", "main"):
-                self.notable.append(element)
-
-    @staticmethod
-    def _kinds(name: str, parent: _Element) -> tuple[Kind, Kind]:
-        """The kind of an element's tags, and that of the words in it."""
-        if name in _PROSE:
-            return Kind.PROSE_TAG, Kind.HEADLINE_WORD if name == "h1" else Kind.PROSE_WORD
-        if name in _LISTS:
-            return Kind.PROSE_TAG if parent.in_article else Kind.LIST_TAG, Kind.LIST_WORD
-        if name in _LANDMARKS:
-            return Kind.LANDMARK_TAG, Kind.LOOSE_WORD
-        if name in _BLOCKS:
-            return Kind.INNER_BOX_TAG if parent.in_article else Kind.BOX_TAG, Kind.LOOSE_WORD
-        if name == "a" and parent.word_kind != Kind.HEADLINE_WORD:
-            return Kind.LINK_TAG, Kind.LINK_WORD
-        return Kind.INLINE_TAG, parent.word_kind
-
-
-def _running_words(tokens: list[tuple[Kind, int, str | None]]) -> tuple[list[int], list[int]]:
-    """Before each token, the number of words outside links, and of runs of headline words."""
-    words, headlines = [0], [0]
-    for kind, size, _ in tokens:
-        words.append(words[-1] + (size if kind < Kind.LINK_WORD else 0))
-        headlines.append(headlines[-1] + (kind == Kind.HEADLINE_WORD))
-    return words, headlines
-
-
-def read_page(html: str) -> Page:
-    reader = _Reader()
-    reader.read(html.removeprefix("﻿"))
-    tokens, (words, headlines) = reader.tokens, _running_words(reader.tokens)
-    marked: dict[str, list[range]] = {"article": [], "main": []}
-    cleared = 0
-    for element in reader.notable:
-        start, end = element.start, element.end
-        if start < cleared:
-            continue
-        # Some sites wrap everything in a form, or name the page's frame after its sidebar.
-        wraps_page = headlines[end] - headlines[start] == headlines[-1] > 0 and 2 * (words[end] - words[start]) > words[-1]
-        if element.is_hidden or (element.is_furniture and not wraps_page):
-            tokens[start:end] = [(Kind.FURNITURE, 1, tokens[start][2])] + [(Kind.FURNITURE, 0, "")] * (end - start - 1)
-            cleared = end
-        elif element.name in marked:
-            marked[element.name].append(range(start + 1, end))
-    article = next((ranges[0] for ranges in marked.values() if len(ranges) == 1), None)
-    return Page(*map(list, zip(*tokens)), article)
+            if element.is_furniture or element.is_hidden or element.tag_kind == Kind.BOX_TAG or name == "td":
+                self._elements.append(element)
+
+    def _counter(self, *kinds: Kind) -> Callable[[range], int]:
+        """A function that gives the number of words of these kinds in any range of tokens."""
+        before = [0, *accumulate(size if kind in kinds else 0 for kind, size in zip(self._kinds, self.sizes))]
+        return lambda tokens: before[tokens.stop] - before[tokens.start]
+
+    def _clear_furniture(self) -> list[_Element]:
+        """Shrink each piece of furniture to its first token, and give the elements that are left."""
+        n_words, n_headline_words = self._counter(*_BODY_WORDS), self._counter(Kind.HEADLINE_WORD)
+        left, cleared, half = [], 0, n_words(range(len(self.sizes))) / 2
+        for element in self._elements:
+            tokens = element.tokens
+            if tokens.start < cleared:
+                continue
+            # Some sites wrap everything in a form, name the frame after its sidebar, or never close their menu.
+            may_wrap = element.name in _BOXES or element.name == "form" or not element.is_closed
+            wraps_page = may_wrap and n_headline_words(tokens) and n_words(tokens) > half
+            if element.is_hidden or (element.is_furniture and not wraps_page):
+                rest, cleared = slice(tokens.start + 1, tokens.stop), tokens.stop
+                self._kinds[tokens.start] = Kind.FURNITURE
+                self.sizes[rest], self.texts[rest] = [0] * (len(tokens) - 1), [""] * (len(tokens) - 1)
+            else:
+                left.append(element)
+        return left
+
+    def _find_content(self, boxes: list[_Element]) -> None:
+        n_words, n_headline_words = self._counter(*_BODY_WORDS), self._counter(Kind.HEADLINE_WORD)
+        has_headline = n_headline_words(range(len(self.sizes)))
+
+        def only(name: str) -> range | None:
+            found = [box.tokens for box in boxes if box.name == name]
+            return found[0] if len(found) == 1 and (n_headline_words if has_headline else n_words)(found[0]) else None
+
+        self._marked_story = only("article")
+        self.marked = self._marked_story or only("main")
+        headed = (box.tokens for box in boxes if n_headline_words(box.tokens))
+        self._story = min((tokens for tokens in headed if n_words(tokens) >= _MIN_STORY_WORDS), key=len, default=None)

@@ -4,8 +4,8 @@ Words score above zero and tags below, with one weight per kind of token. An art
 tags between them, so one linear scan for the contiguous run with the greatest sum finds it.
 
 The weights are learned from labelled pages by a structured perceptron, whose updates are multiplicative and so
-keep each sign. A page is labelled if it marks its content with a single ``article`` or ``main`` element. The
-scan itself needs no such mark, which lets the pages that have one teach those that do not.
+keep each sign. A page is labelled if it marks its content with a single ``article`` or ``main`` element. It is
+also shown with that mark hidden, which lets the pages that have one teach those that do not.
 
 Null or empty HTML, and a page of nothing but furniture and links, give the empty text. Pages of any length are
 read whole. Of equally good regions the first wins. Every row gives one row, also a repeated one or one with
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import prepare, sliced_udf
 from shelfcast.llm.columns import text_or_empty
-from shelfcast.llm.html_tokens import Kind, read_page
+from shelfcast.llm.html_tokens import Kind, Page
 from shelfcast.llm.sampling import sample_keys
 
 Weights = dict[Kind, float]
@@ -33,17 +33,18 @@ Weights = dict[Kind, float]
 # Where training starts, and what a kind keeps if no labelled page says otherwise.
 PRIOR_WEIGHTS: Weights = {
     Kind.PROSE_WORD: 1.0,
-    Kind.HEADLINE_WORD: 2.0,
+    Kind.HEADLINE_WORD: 5.0,
     Kind.LIST_WORD: 0.75,
     Kind.LOOSE_WORD: 0.5,
+    Kind.OUTSIDE_WORD: 0.02,
     Kind.LINK_WORD: 0.1,
     Kind.INLINE_TAG: -0.2,
     Kind.LINK_TAG: -0.5,
     Kind.PROSE_TAG: -0.2,
     Kind.LIST_TAG: -1.0,
-    Kind.INNER_BOX_TAG: -0.5,
+    Kind.INNER_BOX_TAG: -0.2,
     Kind.BOX_TAG: -6.0,
-    Kind.LANDMARK_TAG: -40.0,
+    Kind.STORY_TAG: -100.0,
     Kind.FURNITURE: -0.2,
 }
 # The most pages that a fit looks at. Only their token kinds and sizes are collected, and no text.
@@ -75,9 +76,10 @@ def best_subsequence(scores: Iterable[float]) -> range:
 
 def extract(html: str, weights: Weights = PRIOR_WEIGHTS) -> str:
     """The main text of one page."""
-    page = read_page(html)
-    region = best_subsequence(weights[kind] * size for kind, size in zip(page.kinds, page.sizes))
-    if not any(page.sizes[token] and page.kinds[token] < Kind.LINK_WORD for token in region):
+    page = Page(html)
+    kinds = page.kinds()
+    region = best_subsequence(weights[kind] * size for kind, size in zip(kinds, page.sizes))
+    if not any(page.sizes[token] and kinds[token] < Kind.LINK_WORD for token in region):
         return ""
     # A block is taken whole, even if it begins or ends with a link that does not pay for its tags.
     start, stop = region.start, region.stop
@@ -92,15 +94,13 @@ def _label_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"kinds": pa.binary(), "sizes": pa.binary(), "start": pa.int32(), "stop": pa.int32()})
     for batch in batches:
         examples = []
-        for page in map(read_page, batch["html"].to_pylist()):
+        for page in map(Page, batch["html"].to_pylist()):
             scored = np.flatnonzero(page.sizes)
-            kinds, sizes = np.array(page.kinds, np.uint8)[scored], np.array(page.sizes, np.int32)[scored]
-            words = np.flatnonzero((kinds < Kind.LINK_WORD) & np.isin(scored, page.article or ()))
-            if len(words):
-                # The mark is the label, so the scan has to do without it.
-                kinds[kinds == Kind.LANDMARK_TAG] = Kind.BOX_TAG
-                bounds = {"start": words[0], "stop": words[-1] + 1}
-                examples.append({"kinds": kinds.tobytes(), "sizes": sizes.tobytes(), **bounds})
+            sizes = np.array(page.sizes, np.int32)[scored].tobytes()
+            for use_mark in (True, False) if page.marked else ():
+                kinds = np.array(page.kinds(use_mark), np.uint8)[scored]
+                words = np.flatnonzero((kinds < Kind.LINK_WORD) & np.isin(scored, page.marked))
+                examples.append({"kinds": kinds.tobytes(), "sizes": sizes, "start": words[0], "stop": words[-1] + 1})
         yield pa.RecordBatch.from_pylist(examples, schema)
 
 
@@ -137,10 +137,11 @@ def fit_weights(
     pages = pages.select(F.col(id_col).alias("id"), text_or_empty(html_col).alias("html"))
     sample = pages.join(F.broadcast(sample_keys(pages, "id", max_pages)), "id", "left_semi")
     labelled = sample.mapInArrow(_label_pages, "kinds binary, sizes binary, start int, stop int").distinct()
-    rows = labelled.orderBy(F.xxhash64(*labelled.columns)).limit(max_pages).collect()
-    return train_weights(
-        [Example(np.frombuffer(kinds, np.uint8), np.frombuffer(sizes, np.int32), range(*ends)) for kinds, sizes, *ends in rows]
-    )
+    examples = [
+        Example(np.frombuffer(row.kinds, np.uint8), np.frombuffer(row.sizes, np.int32), range(row.start, row.stop))
+        for row in labelled.orderBy(F.xxhash64(*labelled.columns)).limit(2 * max_pages).collect()
+    ]
+    return train_weights(examples)
 
 
 def main_text(html: Column | str, weights: Weights = PRIOR_WEIGHTS) -> Column:

@@ -17,6 +17,7 @@ PAGES = "page_id long, url string, html string"
 # All pages in this file are made up for the tests.
 FIRST, SECOND, NOISE = (" ".join(prose(seed, 60).split()) for seed in range(3))
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8))
+UNNAMED_COMMENTS = f"<div class=x3><div><a href=/>A reader</a></div><p>{NOISE}</p></div>" * 2
 BODY = f"<h1>The headline</h1><p>{FIRST}</p><p>{SECOND}</p><p>End.</p>"
 ARTICLE = f"The headline\n{FIRST}\n{SECOND}\nEnd."
 
@@ -35,7 +36,10 @@ def test_the_scan_finds_the_greatest_sum(scores):
         f"<div><ul>{LINKS}</ul></div><div><div>{BODY}</div></div><div>All rights reserved by us</div>",
         f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<td><a href=/>Buy our things today</a></table>",
         f"<body class=has-sidebar><form><div class=menu>{LINKS}</div>{BODY}<button>Send</button></form>",
-        "<article>" + BODY.replace("</p><p>", f"</p><div class=ad>{NOISE}</div><form><p>Sign up</form><p>") + "</article>",
+        "<article>" + BODY.replace("</p><p>", f"</p><div class=ad>{NOISE}</div><form><p>Sign up</form><p>"),
+        f"<div class=x1><p>{NOISE * 9}</div><article>{BODY}</article>{UNNAMED_COMMENTS}",
+        f"<div class='page sidebar-left'><div class=x2>{BODY.replace('p>', 'div>')}</div>{UNNAMED_COMMENTS}</div>",
+        f"<nav>{LINKS}</li><div>{BODY}</div>",
         "<article>" + BODY.replace("<h1>", "<header class=entry-header><h1>").replace("</h1>", "</h1></header>"),
         f"<title>{NOISE}</title><script>if (a<b) x='</p>{NOISE}'</script><!-- <p>{NOISE} -->{BODY}<p hidden>{NOISE}",
     ],
@@ -45,14 +49,14 @@ def test_the_article_is_found_in_any_layout(page):
 
 
 def test_references_spaces_and_inline_tags_become_plain_blocks():
-    page = "<P title='a>b'><a href=x>Caf&eacute;</a>\n &amp;amp; t<b>e</b>a&nbsp;for 1 < 2 &#x1F600;<ul><li>one two<li>of three</ul>"
-    assert extract(f"<article>{page}</article>") == "Café &amp; tea for 1 < 2 😀\none two\nof three"
+    page = "<P title='a>b'><a href=x>Caf&eacute;</a>\n &amp;amp; t<b>e</b>a&nbsp;for 1 < 2 &#x1F600;"
+    assert extract(f"<article>{page}<ul><li>one<li>or two</ul>") == "Café &amp; tea for 1 < 2 😀\none\nor two"
 
 
-@pytest.mark.parametrize("unit", ["<", "<a ", "<a x='", '<a x=">', "<!--", "<div>", "</p", "<b><p>", "<nav>x", "&#9999"])
+@pytest.mark.parametrize("unit", ["<", "<a ", "<a x='", '<a x=">', "<!--", "<div>", "</p", "<b><p>", "<nav>x", "9"])
 def test_broken_markup_takes_linear_time(unit):
     started = time.process_time()
-    extract(unit * 50_000)
+    extract("&#" + unit * 50_000)
     assert time.process_time() - started < 5
 
 
@@ -69,8 +73,8 @@ def test_labelled_pages_teach_the_weights_for_unlabelled_ones(spark):
 
 
 def test_odd_pages_each_give_a_text(spark):
-    rows = [(1, None, None), (2, "u", ""), (None, "u", BODY), (4, "u", BODY), (4, "u", BODY), (5, "u", f"<ul>{LINKS}</ul>")]
-    rows += [(6, "u", "bare text"), (7, "u", f"<article>{BODY * 3000}")]
+    rows = [(1, None, None), (2, "u", ""), (None, "u", BODY), (4, "u", BODY), (4, "u", BODY)]
+    rows += [(5, "u", f"<ul>{LINKS}</ul>"), (6, "u", "bare text"), (7, "u", f"<article>{BODY * 3000}")]
     pages = with_clashing_columns(spark.createDataFrame(rows, PAGES))
     texts = [row[0] for row in pages.select(main_text("html", fit_weights(pages))).collect()]
     assert texts == ["", "", ARTICLE, ARTICLE, ARTICLE, "", "bare text", "\n".join([ARTICLE] * 3000)]
