@@ -139,7 +139,13 @@ def weigh_with_sites(scores: DataFrame, base_rate: float, threshold: float = 0.5
 
 
 def _verdicts(
-    docs: DataFrame, document: Column, classifier: TextClassifier, host: Column, path: Column, threshold: float, text_col: str
+    docs: DataFrame,
+    document: Column,
+    classifier: TextClassifier,
+    host: Column,
+    path: Column,
+    threshold: float,
+    text_col: str,
 ) -> DataFrame:
     site = named(host=host.cast("string"), path=path.cast("string"))
     scores = docs.select(document.alias("document"), *site, classifier.log_odds(text_col).alias("log_odds"))

@@ -127,10 +127,11 @@ def measure(text: Column | str) -> Column:
     """
     whole = text_or_empty(text)
     worded_lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(WORD))
-    return let(
-        F.struct(*named(words=words_of(whole), lines=worded_lines)),
-        lambda parts: let(F.array_join(parts.words, ""), lambda packed: _measurements(parts.words, parts.lines, packed)),
-    )
+
+    def of_parts(parts: Column) -> Column:
+        return let(F.array_join(parts.words, ""), lambda packed: _measurements(parts.words, parts.lines, packed))
+
+    return let(F.struct(*named(words=words_of(whole), lines=worded_lines)), of_parts)
 
 
 def failure_bits(measurements: Column) -> Column:

@@ -12,7 +12,7 @@ by window instead, each window under the first block that holds it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
@@ -31,6 +31,9 @@ from shelfcast.sources.scratch import materialize, staged
 _SEGMENTS = "anchor long, content long, id long, start int, end int"
 _BLOCKS = "id long, block int, text binary, windows array<long>"
 
+# Writes rows to scratch space that lasts while the index is being built, and reads them back.
+Store = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Windowing:
@@ -101,8 +104,45 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch], shape: Windowing) -> Iterator
         yield pa.RecordBatch.from_pylist(blocks, schema)
 
 
-def _holder(doc_id: str, block: Column) -> Column:
-    return F.struct(F.col(doc_id).alias("source_id"), block.cast("int").alias("block"))
+def _holder() -> Column:
+    """The block that a row lies in. The least of several is that of the earliest document."""
+    return F.struct(F.col("id").alias("source_id"), "block")
+
+
+def _shared_segments(texts: DataFrame, shape: Windowing, store: Store) -> DataFrame:
+    """The segments whose anchor occurs in several documents, of which the last is ``last_id``."""
+    with staged(texts.mapInArrow(partial(_cut_segments, shape=shape), _SEGMENTS)) as segments:
+        anchors = segments.groupBy("anchor").agg(*named(first_id=F.min("id"), last_id=F.max("id")))
+        shared = store(anchors.where(F.col("first_id") < F.col("last_id")).drop("first_id"))
+        return store(segments.join(shared, "anchor"))
+
+
+def _index(segments: DataFrame, shape: Windowing, store: Store) -> DataFrame:
+    """The first copy of each segment, with its ``block`` and whether its anchor is ``crowded``."""
+    copies = segments.groupBy("anchor", "last_id", "content").agg(F.min(F.struct("id", "start", "end")).alias("first"))
+    entries = store(copies.select("*", "first.*").drop("first"))
+    variety = store(entries.groupBy("anchor").agg((F.count("*") > shape.crowd).alias("crowded")))
+    return store(entries.join(variety, "anchor").withColumn("block", (F.col("start") / shape.block_words).cast("int")))
+
+
+def _blocks(texts: DataFrame, index: DataFrame, shape: Windowing) -> DataFrame:
+    """The text of each block that a later document may need, and the hashes of its crowded windows."""
+    in_use = index.where(F.col("crowded") | (F.col("id") < F.col("last_id")))
+    listed = F.sort_array(F.collect_list(F.struct("start", "end", "crowded"))).alias("segments")
+    with staged(in_use.groupBy("id").agg(listed)) as wanted:
+        return materialize(texts.join(wanted, "id").mapInArrow(partial(_cut_blocks, shape=shape), _BLOCKS).distinct())
+
+
+def _requests(segments: DataFrame, index: DataFrame, blocks: DataFrame, store: Store) -> DataFrame:
+    """For each document, the earlier blocks with one of its segments, uncrowded anchors or crowded windows."""
+    by_segment = segments.join(index.select("anchor", "content", _holder().alias("holder")), ["anchor", "content"])
+    few = index.where(~F.col("crowded")).groupBy("anchor").agg(F.collect_set(_holder()).alias("holders"))
+    by_anchor = few.select(F.explode("holders.source_id").alias("id"), F.explode("holders").alias("holder"))
+    windows = blocks.select("id", "block", F.explode("windows").alias("window"))
+    firsts = windows.groupBy("window").agg(*named(holder=F.min(_holder()), last_id=F.max("id")))
+    by_window = windows.join(store(firsts.where(F.col("holder.source_id") < F.col("last_id"))), "window")
+    requests = union_all(route.select("id", "holder.*") for route in (by_segment, by_anchor, by_window))
+    return materialize(requests.where(F.col("source_id") < F.col("id")).distinct())
 
 
 def reference_blocks(texts: DataFrame, shape: Windowing) -> DataFrame:
@@ -115,36 +155,13 @@ def reference_blocks(texts: DataFrame, shape: Windowing) -> DataFrame:
     texts = texts.where(F.col("id").isNotNull())
     with ExitStack() as scratch:
 
-        def stored(rows: DataFrame) -> DataFrame:
+        def store(rows: DataFrame) -> DataFrame:
             return scratch.enter_context(staged(rows))
 
-        with staged(texts.mapInArrow(partial(_cut_segments, shape=shape), _SEGMENTS)) as segments:
-            holders = segments.groupBy("anchor").agg(*named(first_id=F.min("id"), last_id=F.max("id")))
-            shared_anchors = stored(holders.where(F.col("first_id") < F.col("last_id")).drop("first_id"))
-            shared = stored(segments.join(shared_anchors, "anchor"))
-
-        first_copy = F.min(F.struct("id", "start", "end")).alias("first")
-        entries = stored(shared.groupBy("anchor", "last_id", "content").agg(first_copy).select("*", "first.*").drop("first"))
-        variety = stored(entries.groupBy("anchor").agg((F.count("*") > shape.crowd).alias("crowded")))
-        holder = _holder("id", F.floor(F.col("start") / shape.block_words))
-        index = stored(entries.join(variety, "anchor").withColumn("holder", holder))
-
-        in_use = index.where(F.col("crowded") | (F.col("id") < F.col("last_id")))
-        listed = F.sort_array(F.collect_list(F.struct("start", "end", "crowded"))).alias("segments")
-        sources = texts.join(in_use.groupBy("id").agg(listed), "id")
-        blocks = materialize(sources.mapInArrow(partial(_cut_blocks, shape=shape), _BLOCKS).distinct())
-
-        windows = blocks.select("id", "block", F.explode("windows").alias("window"))
-        first_holders = windows.groupBy("window").agg(*named(holder=F.min(_holder("id", F.col("block"))), last_id=F.max("id")))
-        shared_windows = stored(first_holders.where(F.col("holder.source_id") < F.col("last_id")))
-        few = index.where(~F.col("crowded")).groupBy("anchor").agg(F.collect_set("holder").alias("holders"))
-        routes = (
-            shared.join(index.select("anchor", "content", "holder"), ["anchor", "content"]),
-            few.select(F.explode("holders.source_id").alias("id"), F.explode("holders").alias("holder")),
-            windows.join(shared_windows, "window"),
-        )
-        requests = union_all(route.select("id", "holder.*") for route in routes)
-        requests = materialize(requests.where(F.col("source_id") < F.col("id")).distinct())
-
-    fetched = requests.join(blocks.select(F.col("id").alias("source_id"), "block", "text"), ["source_id", "block"])
-    return fetched.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("source_id", "block", "text"))).alias("blocks"))
+        segments = _shared_segments(texts, shape, store)
+        index = _index(segments, shape, store)
+        blocks = _blocks(texts, index, shape)
+        requests = _requests(segments, index, blocks, store)
+    fetched = requests.join(blocks.withColumnRenamed("id", "source_id"), ["source_id", "block"])
+    earliest_first = F.sort_array(F.collect_list(F.struct("source_id", "block", "text")))
+    return fetched.groupBy("id").agg(earliest_first.alias("blocks"))

@@ -92,7 +92,7 @@ def _lengthen_keys(rows: DataFrame, old_bits: int, new_bits: int, radius: int) -
 def _keyed_balls(fingerprints: DataFrame, radius: int, max_variants: int) -> Iterator[tuple[int, DataFrame]]:
     """All variants as ``(key, fingerprint)`` rows, in one frame per key length, with no key overloaded."""
     n_variants = fingerprints.count() * _ball_sizes(BITS, radius)[-1]
-    old_bits, key_bits = 0, max(MIN_KEY_BITS, (2 * n_variants // max_variants).bit_length())
+    old_bits, key_bits = 0, min(max(MIN_KEY_BITS, (2 * n_variants // max_variants).bit_length()), BITS)
     pending = fingerprints.withColumn("key", F.lit(0).cast("long"))
     while True:
         rows = _lengthen_keys(pending, old_bits, key_bits, radius)

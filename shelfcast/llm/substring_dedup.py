@@ -99,7 +99,7 @@ def find_repeated_passages(
     """
     parsed = _with_outcome(docs.select(id_col, text_col), "outcome", shape, id_col, text_col)
     kept_text = F.coalesce("outcome.rest", text_col).alias("kept_text")
-    return parsed.select(id_col, "outcome.n_words", "outcome.n_removed", kept_text, "outcome.spans", "outcome.source_ids")
+    return parsed.select(id_col, kept_text, "outcome.*").drop("rest")
 
 
 def remove_repeated_passages(

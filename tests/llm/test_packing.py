@@ -17,9 +17,9 @@ SMALL = SequenceLengths((4, 8, 16, 32), overhead=4, attention_parity=64)
 
 def pieces_in(sequences) -> Counter:
     return Counter(
-        (doc_id, start, tuple(row.input_ids[end - count : end]))
+        (doc_id, start, tuple(row.input_ids[end - n : end]))
         for row in sequences
-        for doc_id, start, count, end in zip(row.doc_ids, row.token_starts, row.token_counts, accumulate(row.token_counts))
+        for doc_id, start, n, end in zip(row.doc_ids, row.token_starts, row.token_counts, accumulate(row.token_counts))
     )
 
 
@@ -76,6 +76,6 @@ def test_the_result_does_not_depend_on_the_partitioning(spark, tokenizer):
 def test_the_query_packs_every_token_with_little_padding(spark, corpus_dir, corpus_texts, library):
     rows = queries.training_sequences(spark, corpus_dir).collect()
     assert pieces_in(rows) == pieces_of(corpus_texts.items(), library, 8192)
-    assert all(row.n_padding >= 0 and len(row.input_ids) == row.n_tokens == row.capacity - row.n_padding for row in rows)
+    assert all(len(row.input_ids) == row.n_tokens == row.capacity - row.n_padding <= row.capacity for row in rows)
     assert len({row.capacity for row in rows}) > 2
     assert sum(row.n_padding for row in rows) < 0.01 * sum(row.capacity for row in rows)

@@ -98,15 +98,16 @@ def test_the_sample_is_bounded_and_reproducible(spark):
 
 
 def test_urls_give_a_host_and_a_path(spark):
-    urls = spark.createDataFrame([("https://WWW.Example.org/en/1?x=/y/",), ("http://example.org/a",), ("no url",)], ["u"])
-    assert urls.select(*host_and_path("u")).collect() == [("example.org", "en"), ("example.org", ""), (None, None)]
+    urls = spark.createDataFrame(["https://WWW.Example.org/en/1?x=/y/", "http://example.org/a", "no url"], "string")
+    assert urls.select(*host_and_path("value")).collect() == [("example.org", "en"), ("example.org", ""), (None, None)]
 
 
 def test_held_out_documents_are_classified_well(spark, corpus_dir, corpus_sql):
     docs, labels = (queries.read_table(spark, corpus_dir, name) for name in ("documents", "labels"))
     fitted = fit_classifier(docs, labels.where(F.col("doc_id") % 2 == 0))
     held_out = corpus_sql("SELECT doc_id, quality = 1 FROM labels WHERE doc_id % 2 = 1")
-    for verdicts in (classify_quality(docs, fitted, *queries.document_site()), queries.document_quality(spark, corpus_dir)):
+    from_half = classify_quality(docs, fitted, *queries.document_site())
+    for verdicts in (from_half, queries.document_quality(spark, corpus_dir)):
         kept = dict(verdicts.select("doc_id", "kept").collect())
         assert len(kept) == docs.count()
         assert sum(kept[doc_id] == is_good for doc_id, is_good in held_out) >= 0.98 * len(held_out)

@@ -5,7 +5,7 @@ import re
 from collections import Counter
 
 from shelfcast.llm import queries
-from shelfcast.llm.quality_rules import POLICIES, RULE_BITS, STANDARD, ablations, apply_policy, build_ledger, drop_rejected
+from shelfcast.llm.quality_rules import POLICIES, RULE_BITS, ablations, apply_policy, build_ledger, drop_rejected
 from tests.llm.corpus import ODD_ROWS, documents, junk, odd_documents, prose, words_in
 
 BASE_COLUMNS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -34,8 +34,8 @@ def test_every_odd_row_is_measured_and_judged_alone(spark):
     assert Counter(row[:6] for row in judged) == Counter((row[0], *base_measurements(row[1])) for row in ODD_ROWS)
     kept = drop_rejected(docs)
     assert kept.columns == docs.columns
-    expected = Counter([1, 5, 6, 6, 7, 7, None, None, 10])
-    assert Counter(row.doc_id for row in kept.collect()) == Counter(row.doc_id for row in judged if row.kept) == expected
+    for rows in (kept.collect(), [row for row in judged if row.kept]):
+        assert Counter(row.doc_id for row in rows) == Counter([1, 5, 6, 6, 7, 7, None, None, 10])
 
 
 def test_each_kind_of_junk_sets_its_own_bit(spark):
@@ -66,7 +66,7 @@ def test_ablations_equal_filtering_again_under_each_changed_policy(spark):
     for row in report:
         kept = [entry for entry in entries if not entry.failure_bits & (masks[row.policy] ^ RULE_BITS[row.rule])]
         assert (row.n_kept_if_switched, row.words_kept_if_switched) == (len(kept), sum(e.n_words for e in kept))
-    symbols = next(row for row in report if (row.policy, row.rule) == (STANDARD.version, "many_symbols"))
+    symbols = next(row for row in report if (row.policy, row.rule) == ("v2", "many_symbols"))
     assert symbols.enforced and symbols.n_failed == 40 and "shouting" in symbols.always_with
 
 

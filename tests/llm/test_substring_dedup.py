@@ -45,8 +45,8 @@ def test_the_parse_is_greedy_and_decodes_to_the_document(words, blocks, shortest
     reference, texts = Reference(blocks), [bytes(block.tolist()) for block in blocks]
     expected, position = [], 0
     while position < len(words):
-        found = (n for n in range(len(words) - position + 1) if any(bytes(words[position:][:n].tolist()) in t for t in texts))
-        length = max(found)
+        rest = bytes(words[position:].tolist())
+        length = max(n for n in range(len(rest) + 1) if any(rest[:n] in text for text in texts))
         expected += [(position, length)] * (length >= shortest)
         position += length if length >= shortest else 1
     factors = reference.factorize(words, shortest)
