@@ -18,6 +18,7 @@ from shelfcast.plans import feeds
 from shelfcast.session import get_spark
 from shelfcast.settings import CHOICES, Settings
 from shelfcast.sources import tables
+from shelfcast.sources.catalog import Catalog
 from shelfcast.sources.schemas import SchemaError
 from shelfcast.sources.warehouse import TableNotFound, Warehouse
 
@@ -31,6 +32,7 @@ _JOB_OPTIONS = {
     "folds": {"type": int, "help": "rolling_backtest: holdouts to test on"},
     "days": {"type": int, "help": "daily_forecast_weekly_retrain: run dates to cover"},
     "segment_by": {"nargs": "+", "help": "quantile_models_by_segment: static attributes to split by"},
+    "first_day": {"type": date.fromisoformat, "help": "predict_planned_days, promotion_uplift: first planned day"},
 }
 _OUTPUT_HELP = "write the result to this new Parquet folder instead of showing its first rows"
 
@@ -117,7 +119,11 @@ def _query(parser: argparse.ArgumentParser, args: argparse.Namespace) -> None:
     # Opening a table lists its files, so only those that the statement names are opened.
     warehouse.create_views(spec for spec in tables.ALL if spec.view_name in statement)
     if feeds.LATEST_VIEW in statement:
-        feeds.latest_run(warehouse.table(tables.PREDICTION_RUNS)).createOrReplaceTempView(feeds.LATEST_VIEW)
+        feeds.create_latest_view(warehouse.table(tables.PREDICTION_RUNS))
+    catalog = Catalog(warehouse)
+    for name in catalog.names():
+        if name in statement:
+            catalog.attach(name)
     _deliver(spark.sql(args.statement), args.output)
 
 

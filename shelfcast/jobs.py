@@ -19,6 +19,8 @@ from shelfcast.plans import (
     hierarchy,
     ingestion,
     monitoring,
+    planning,
+    publishing,
     refinement,
     series,
     univariate,
@@ -32,6 +34,7 @@ _MODULES = (
     univariate,
     daily_runs,
     covariate,
+    planning,
     end_to_end,
     challengers,
     hierarchy,
@@ -40,6 +43,7 @@ _MODULES = (
     refinement,
     monitoring,
     demand,
+    publishing,
     streaming,
 )
 

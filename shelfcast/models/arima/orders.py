@@ -7,11 +7,8 @@ the three stages of Hannan and Rissanen (1982), and judged on the same days.
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import cloudpickle
 
 from shelfcast.functions.calendar import DAYS_PER_YEAR
 from shelfcast.operators.stationarity import KPSS_CRITICAL, NORMAL_CRITICAL
@@ -21,13 +18,6 @@ MAX_DIFFERENCES = 2
 MAX_ROOT = 0.995
 # A trace of ridge, relative to the series' sum of squares, keeps every regression solvable.
 RIDGE = 1e-6
-# In its first year a series' season passes for a trend, so a drift needs this many standard errors.
-YOUNG_SERIES_CRITICAL = 4.0
-# One-step errors kept per model, from which reconciliation learns how series err together.
-RECENT_ERRORS = 56
-
-# Executors get these functions with the task, so the package need not be installed on them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def candidate_orders(max_order: int) -> list[tuple[int, int]]:
@@ -138,7 +128,8 @@ def _significant_drift(assumed: float, errors: np.ndarray, imprint: np.ndarray)
     correction = imprint @ errors / (imprint @ imprint)
     standard_error = (errors - correction * imprint).std() / np.sqrt(imprint @ imprint)
     drift = assumed + correction
-    critical = NORMAL_CRITICAL if len(errors) >= DAYS_PER_YEAR else YOUNG_SERIES_CRITICAL
+    # A young series' season passes for a trend, so it needs up to twice the evidence, which fades over two years.
+    critical = NORMAL_CRITICAL * (1 + np.exp(-((len(errors) / DAYS_PER_YEAR) ** 2)))
     return drift if abs(drift) > critical * standard_error else 0.0
 
 
@@ -186,5 +177,5 @@ def search(values: np.ndarray, max_order: int) -> dict | None:
         "ma": ma[:q],
         "last_values": values[::-1][: p + d],
         "last_errors": errors[best, ::-1][:q],
-        "recent_errors": errors[best, ::-1][:RECENT_ERRORS],
+        "errors": errors[best, ::-1],
     }

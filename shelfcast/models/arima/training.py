@@ -18,6 +18,7 @@ from shelfcast.operators.holidays import with_baseline, with_events
 from shelfcast.operators.relational import named
 from shelfcast.operators.series import daily_values, regularize, spread
 from shelfcast.settings import MAX_ARIMA_ORDER, SERIES, ArimaOptions
+from shelfcast.sources.shipping import ship_package
 
 FITTED, FALLBACK = "fitted", "fallback"
 # A shorter series gets no ARIMA model, and is forecast with the mean of this many last days.
@@ -38,7 +39,6 @@ _SEARCH_RESULT = {
     "ma": "array<double>",
     "last_values": "array<double>",
     "last_errors": "array<double>",
-    "recent_errors": "array<double>",
 }
 
 
@@ -73,7 +73,7 @@ def _prepare(daily: DataFrame, keys: Sequence[str], options: ArimaOptions, calen
     if options.adjust_steps:
         days = adjust_step_changes(days, keys).withColumn("units", F.col("adjusted"))
     if options.seasons:
-        return with_seasons(days, keys).withColumn("units", units - F.col("weekly") - F.col("yearly"))
+        return with_seasons(days, keys, options).withColumn("units", units - F.col("weekly") - F.col("yearly"))
     return days.withColumns({"weekly_profile": F.lit([0.0] * 7), "yearly_profile": F.lit([0.0] * 2 * YEARLY_HARMONICS)})
 
 
@@ -101,11 +101,11 @@ def _learn_special_days(series: DataFrame) -> DataFrame:
     return series.withColumn("event_effects", by_event).withColumn("holiday_effects", by_holiday)
 
 
-def _search_orders(values: str, max_order: int) -> Column:
-    columns = list(_SEARCH_RESULT)
-    nothing = dict.fromkeys(columns)
+def _search_orders(values: str, max_order: int, keep_errors: bool) -> Column:
+    result = _SEARCH_RESULT | ({"errors": "array<double>"} if keep_errors else {})
+    columns, nothing = list(result), dict.fromkeys(result)
 
-    @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in _SEARCH_RESULT.items()))
+    @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in result.items()))
     def search_orders(batch: pd.Series) -> pd.DataFrame:
         found = (search(series, max_order) if len(series) >= MIN_DAYS else None for series in batch)
         return pd.DataFrame([model or nothing for model in found], columns=columns)
@@ -118,13 +118,16 @@ def fit(
     keys: Sequence[str] = SERIES,
     options: ArimaOptions = ArimaOptions(),
     calendar: DataFrame | None = None,
+    keep_errors: bool = False,
 ) -> DataFrame:
     """One model row per series, holding everything that a forecast needs.
 
     ``daily`` has one value of ``units`` per key and ``sale_date``. All steps share one shuffle by
     series. With the chain's event ``calendar``, the keys must include ``region``. A series that is
-    too short or does not vary gets the status ``fallback`` and its recent mean.
+    too short or does not vary gets the status ``fallback`` and its recent mean. With ``keep_errors``, a
+    row also has all its one-step ``errors``, newest first and null on the days that were interpolated.
     """
+    ship_package(daily.sparkSession)
     series = (
         _prepare(daily, keys, options, calendar)
         .groupBy(*keys)
@@ -134,13 +137,14 @@ def fit(
                 last_date=F.max("sale_date"),
                 n_observed=F.count_if("observed"),
                 values=F.sort_array(F.collect_list(F.struct("day", "units")))["units"],
+                were_observed=F.sort_array(F.collect_list(F.struct("day", "observed")), asc=False)["observed"],
                 special_days=F.sort_array(F.collect_list("special_day")),
                 spike_variance=F.avg(F.col("spike") * F.col("spike")),
                 weekly_profile=F.first("weekly_profile"),
                 yearly_profile=F.first("yearly_profile"),
             )
         )
-        .withColumn("found", _search_orders("values", options.max_order))
+        .withColumn("found", _search_orders("values", options.max_order, keep_errors))
         .withColumn("recent", F.slice(F.reverse("values"), 1, MIN_DAYS))
         .withColumn("level", array_sum(F.col("recent")) / F.size("recent"))
     )
@@ -148,9 +152,10 @@ def fit(
         "has_drift": F.lit(False),
         "variance": array_sum(F.col("recent"), lambda value: F.pow(value - F.col("level"), 2)) / F.size("recent"),
         "intercept": F.col("level"),
-        "recent_errors": F.transform("recent", lambda value: value - F.col("level")),
         **dict.fromkeys(("ar", "ma", "last_values", "last_errors"), F.array()),
     }
+    errors = F.coalesce("found.errors", F.transform(F.reverse("values"), lambda value: value - F.col("level")))
+    real_errors = F.zip_with(errors, "were_observed", lambda error, was_observed: F.when(was_observed, error))
     return _learn_special_days(series).select(
         *keys,
         "first_date",
@@ -164,6 +169,7 @@ def fit(
         "yearly_profile",
         "holiday_effects",
         "event_effects",
+        *([real_errors.alias("errors")] if keep_errors else []),
     )
 
 

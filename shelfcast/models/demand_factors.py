@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.values import array_literal, array_sum, clamp, on_promotion, or_zero
 from shelfcast.operators.relational import named
 from shelfcast.settings import SERIES
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import Iterate, cached, materialize
 
 # The calendar factors as (number of members, name of the first). A kind of day is one member of each.
 CALENDAR = {"weekday": (7, 1), "month": (12, 1), "promo": (2, 0)}
@@ -59,12 +59,29 @@ def _fitted() -> Column:
     return F.sum(F.col("store") * F.col("sku") * F.col("exposure"))
 
 
-def _rescale(weights: DataFrame, factor: str) -> DataFrame:
-    """Move a factor's multipliers to where each member's fitted units match its actual ones, and beyond."""
+def _rescaled(weights: DataFrame, factor: str) -> DataFrame:
+    """A factor's multipliers, moved to where each member's fitted units match its actual ones, and beyond."""
     ratio = or_zero(F.try_divide(F.sum("units"), _fitted()))
     step = ratio * F.pow(clamp(ratio, 0.5, 2.0), OVERSHOOT)
-    steps = weights.groupBy(f"{factor}_id").agg(step.alias("step"))
-    return weights.join(steps, f"{factor}_id").withColumn(factor, F.col(factor) * F.col("step")).drop("step")
+    return weights.groupBy(f"{factor}_id").agg((F.max(factor) * step).alias(factor))
+
+
+class _Multipliers:
+    """The stores' and the SKUs' multipliers, as two small tables that each step replaces."""
+
+    def __init__(self) -> None:
+        self._scratch = {"sku": Iterate(), "store": Iterate()}
+        self._tables: dict[str, DataFrame] = {}
+
+    def added_to(self, series: DataFrame) -> DataFrame:
+        for factor in self._scratch:
+            table = self._tables.get(factor)
+            series = series.withColumn(factor, F.lit(1.0)) if table is None else series.join(table, f"{factor}_id")
+        return series
+
+    def sweep(self, exposures: DataFrame) -> None:
+        for factor, scratch in self._scratch.items():
+            self._tables[factor] = scratch.advance(_rescaled(self.added_to(exposures), factor))
 
 
 def _worst_mismatch(weights: DataFrame) -> float:
@@ -95,16 +112,14 @@ def demand_factors(fact: DataFrame, tolerance: float = 0.019, max_iterations: in
 
     Fitting ends once every member's fitted units are within ``tolerance`` of its actual units.
     """
-    cells = materialize(_series_cells(fact))
-    series = cells.withColumns({"store": F.lit(1.0), "sku": F.lit(1.0)})
+    cells, multipliers = materialize(_series_cells(fact)), _Multipliers()
     for _ in range(max_iterations):
-        factors = _fit_calendar(series)
-        weights = series.select(*SERIES, "units", "store", "sku", _exposure(factors).alias("exposure"))
-        if _worst_mismatch(weights) <= tolerance:
-            return _members(series, factors)
-        for _ in range(SWEEPS_PER_ITERATION):
-            weights = materialize(_rescale(_rescale(weights, "sku"), "store"))
-        series = cells.join(weights.select(*SERIES, "store", "sku"), list(SERIES))
+        factors = _fit_calendar(multipliers.added_to(cells))
+        with cached(cells.select(*SERIES, "units", _exposure(factors).alias("exposure"))) as exposures:
+            if _worst_mismatch(multipliers.added_to(exposures)) <= tolerance:
+                return _members(multipliers.added_to(cells), factors)
+            for _ in range(SWEEPS_PER_ITERATION):
+                multipliers.sweep(exposures)
     raise RuntimeError(f"demand factors did not converge within {max_iterations} iterations")
 
 

@@ -3,46 +3,25 @@
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Executors get these functions with the task, so the package need not be installed on them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from shelfcast.sources.shipping import ship_package
 
-# Arrays by name: the columns of some rows, in which equally long lists are a matrix, and the totals.
-Batch = dict[str, np.ndarray]
 Sums = dict[str, np.ndarray]
 Shapes = Mapping[str, tuple[int, ...]]
 
+# Sums travel in pieces of this many numbers, so that many tasks share the adding up of a large matrix.
+_PIECE = 4096
+_PIECES = "start long, numbers binary"
 
-def _to_numpy(column: pa.Array) -> np.ndarray:
-    if pa.types.is_list(column.type):
-        return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
-    return column.to_numpy(zero_copy_only=False)
 
-
-def pack(rows: DataFrame) -> DataFrame:
-    """One row per Arrow batch, so that repeated passes copy bytes instead of converting every value again."""
-
-    def to_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            packed = {"schema": batch.schema.serialize(), "batch": batch.serialize()}
-            yield pa.record_batch({name: [buffer.to_pybytes()] for name, buffer in packed.items()})
-
-    return rows.mapInArrow(to_bytes, "schema binary, batch binary")
-
-
-def _unpack(packed: Iterator[pa.RecordBatch]) -> Iterator[Batch]:
-    for rows in packed:
-        for schema, data in zip(rows["schema"], rows["batch"]):
-            batch = pa.ipc.read_record_batch(data.as_buffer(), pa.ipc.read_schema(schema.as_buffer()))
-            yield {name: _to_numpy(batch[name]) for name in batch.schema.names}
+def as_matrix(lists: pa.Array) -> np.ndarray:
+    """A column of equally long lists, with one row each."""
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
 def _zeros(shapes: Shapes) -> tuple[np.ndarray, Sums]:
@@ -52,22 +31,36 @@ def _zeros(shapes: Shapes) -> tuple[np.ndarray, Sums]:
     return flat, {name: part.reshape(shapes[name]) for name, part in zip(shapes, np.split(flat, ends))}
 
 
-def sum_over_batches(packed: DataFrame, shapes: Shapes, add: Callable[[Sums, Batch], None]) -> Sums:
-    """Let ``add(sums, batch)`` accumulate every packed batch, in place, into arrays of the given shapes.
+def _to_batch(pieces: Mapping[int, np.ndarray]) -> pa.RecordBatch:
+    numbers = pa.array([piece.tobytes() for piece in pieces.values()], pa.binary())
+    return pa.record_batch({"start": pa.array(list(pieces), pa.int64()), "numbers": numbers})
 
-    Each task emits its sums once and Spark adds them up by position, so what is collected is bounded
-    by the shapes, however many rows and tasks there are.
+
+def _add_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for start, numbers in zip(batch["start"].to_pylist(), batch["numbers"]):
+            totals[start] = totals.get(start, 0) + np.frombuffer(numbers.as_buffer())
+    yield _to_batch(totals)
+
+
+def sum_over_batches(rows: DataFrame, shapes: Shapes, add: Callable[[Sums, pa.RecordBatch], None]) -> Sums:
+    """Let ``add(sums, batch)`` accumulate every batch of rows, in place, into arrays of the given shapes.
+
+    Each task emits its sums once and further tasks add them up, so what is collected is bounded by the
+    shapes, however many rows and tasks there are.
     """
 
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flat, sums = _zeros(shapes)
-        for batch in _unpack(batches):
+        for batch in filter(len, batches):
             add(sums, batch)
-        positions = np.flatnonzero(flat)
-        yield pa.record_batch({"position": positions, "value": flat[positions]})
+        pieces = {start: flat[start : start + _PIECE] for start in range(0, len(flat), _PIECE)}
+        yield _to_batch({start: piece for start, piece in pieces.items() if piece.any()})
 
-    partial = packed.mapInArrow(task_sums, "position long, value double")
-    summed = partial.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
+    ship_package(rows.sparkSession)
     flat, sums = _zeros(shapes)
-    flat[summed["position"].to_numpy()] = summed["value"].to_numpy()
+    totals = rows.mapInArrow(task_sums, _PIECES).repartition("start").mapInArrow(_add_pieces, _PIECES)
+    for start, numbers in totals.collect():
+        flat[start : start + _PIECE] = np.frombuffer(numbers)
     return sums

@@ -1,7 +1,10 @@
 """One quantile model across many series, using covariates that are known in advance.
 
-Demand is a product of factors, and quantiles pass through any increasing transformation. So each
-quantile of ``log(1 + units)`` is modelled as the series' recent level plus a linear function of
-the terms in ``features``. ``training`` fits it in a few passes over the examples, with the
-arithmetic in ``solver``, and ``prediction`` applies and explains it as column expressions.
+Demand is a product of factors, and quantiles pass through any increasing transformation. So each quantile of
+``log(1 + target)`` is modelled as the series' recent level plus a linear function of some terms.
+
+``design`` derives those terms from the column roles, and ``features`` computes them. All series share one
+coefficient per term and quantile, which ``solver`` finds. On top of these, every store, SKU and other attribute
+value has shrunk ``effects`` of its own. ``training`` puts the two together, and ``prediction`` applies and
+explains a model as column expressions.
 """

@@ -1,50 +1,50 @@
-"""A repeatable bootstrap interval for a ratio of sums, at a cost that does not grow with the data."""
+"""A repeatable bootstrap interval for a ratio of sums, whose shuffle does not grow with the data."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.relational import join_null_safe, named
+from shelfcast.operators.relational import named
+from shelfcast.operators.series import spread
+
+_DRAWS = 1 << 32
+# The distribution function of a Poisson count with mean 1, as far as a draw of 32 bits can tell it from 1.
+_POISSON = [round(_DRAWS * share) for share in accumulate(1 / (math.e * math.factorial(k)) for k in range(12))]
+
+
+def _times_drawn(*seeds: str) -> Column:
+    draw, count = F.pmod(F.xxhash64(*seeds), F.lit(_DRAWS)), F
+    for times, bound in enumerate(_POISSON):
+        count = count.when(draw < bound, times)
+    return count.otherwise(len(_POISSON))
 
 
 def ratio_interval(
-    units: DataFrame,
-    group: str,
-    keys: Sequence[str],
-    level: float,
-    replicates: int = 2000,
-    max_blocks: int = 1024,
+    units: DataFrame, group: str, keys: Sequence[str], level: float, replicates: int = 4000
 ) -> DataFrame:
     """Per group, ``ratio`` = sum(numerator) / sum(denominator), its ``low`` and ``high``, and ``n_units``.
 
-    ``units`` has one row per group and key. A group of up to ``max_blocks`` units redraws them one by
-    one. A larger group first sums its units into that many blocks by hash and redraws the blocks:
-    they are independent and alike, so their spread estimates the same sampling error. Every unit
-    counts, and draws are hashes, so neither a rerun nor a retried task changes the result.
+    ``units`` has one row per group and key. In each replicate every unit counts a Poisson number of times
+    (Hanley and MacGibbon, 2006). That needs no knowledge of the other units, so tasks sum their replicates
+    before the shuffle. Counts are hashes, so neither a rerun nor a retried task changes the result.
     """
-    sizes = units.groupBy(group).agg(F.count("*").alias("n_units"))
-    key_hash = F.xxhash64(*keys)
-    block = F.when(F.col("n_units") <= max_blocks, key_hash).otherwise(F.pmod(key_hash, F.lit(max_blocks)))
-    ratio = F.try_divide(F.sum("numerator"), F.sum("denominator"))
-    groups = (
-        join_null_safe(units, sizes, [group])
-        .groupBy(group, "n_units", block.alias("block"))
-        .agg(*named(numerator=F.sum("numerator"), denominator=F.sum("denominator")))
-        .groupBy(group, "n_units")
-        .agg(*named(ratio=ratio, blocks=F.sort_array(F.collect_list(F.struct("block", "numerator", "denominator")))))
-    )
-    n_blocks = F.size("blocks")
-    drawn = F.col("blocks")[F.pmod(F.xxhash64("replicate", "draw"), n_blocks)]
-    tail = (1 - level) / 2
+    is_sample, tail = F.col("replicate") == 0, (1 - level) / 2
+    redrawn = F.when(~is_sample, F.col("ratio"))
+    ratio = F.try_divide(F.sum(F.col("times") * F.col("numerator")), F.sum(F.col("times") * F.col("denominator")))
     return (
-        groups.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), n_blocks)))
-        .withColumns({"numerator": drawn["numerator"], "denominator": drawn["denominator"]})
-        .groupBy(group, "n_units", "ratio", "replicate")
-        .agg(ratio.alias("redrawn"))
-        .groupBy(group, "n_units", "ratio")
-        .agg(*named(low=F.percentile("redrawn", tail), high=F.percentile("redrawn", 1 - tail)))
+        spread(units, keys)
+        .withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
+        .withColumn("times", F.when(is_sample, 1).otherwise(_times_drawn(*keys, "replicate")))
+        .groupBy(group, "replicate")
+        .agg(*named(n_units=F.count("*"), ratio=ratio))
+        .groupBy(group, "n_units")
+        .agg(
+            F.max(F.when(is_sample, F.col("ratio"))).alias("ratio"),
+            *named(low=F.percentile(redrawn, tail), high=F.percentile(redrawn, 1 - tail)),
+        )
     )

@@ -1,8 +1,11 @@
 """Applying back-office corrections to daily sales.
 
-A corrected day remembers the change that set it, and a voided day stays as a hidden row. An old
-change that arrives late therefore loses, and changes may be applied in any order and any number
-of times.
+Corrections are few but touch nearly every day, so rewriting the sales for them would copy everything. Each
+day's winning change is kept in a small table instead, which is laid over the sales when they are read, and
+folded into them now and then.
+
+A corrected day remembers the change that set it, and a voided day stays as a hidden row. An old change that
+arrives late therefore loses, and changes may be applied in any order and any number of times.
 """
 
 from __future__ import annotations
@@ -12,7 +15,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.relational import greatest_per_key
 from shelfcast.sources.schemas import CORRECTIONS, MEASURES, SALES_KEY
-from shelfcast.sources.scratch import materialize
 
 # The first two columns decide which change wins; the others come along with it.
 CHANGE = ("changed_at", "change_id", "voided", *MEASURES)
@@ -29,14 +31,19 @@ def correctable(sales: DataFrame) -> DataFrame:
     return sales.select(*SALES_KEY, *unchanged, F.lit(False).alias("voided"), *MEASURES)
 
 
-def apply_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Replace all rows of each corrected day by its winning change, and keep the others as they are."""
+def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Replace all rows of each day that has a winning change, unless a later one has been folded in before."""
     is_original = F.col("change_id").isNull()
-    changes = materialize(winning_changes(corrections))
     untouched = stored.where(is_original).join(changes, list(SALES_KEY), "left_anti")
     return untouched.unionByName(winning_changes(stored.where(~is_original).unionByName(changes)))
 
 
+def overlay(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """Rows with any of the sales' columns, as winning changes leave them."""
+    replacements = changes.where(~F.col("voided")).select(*rows.columns)
+    return replacements.unionByName(rows.join(changes, list(SALES_KEY), "left_anti"))
+
+
 def current_sales(stored: DataFrame) -> DataFrame:
     """The corrected sales; ``change_id`` is null on rows that were never corrected."""
     return stored.where(~F.col("voided")).select(*SALES_KEY, *MEASURES, "change_id")

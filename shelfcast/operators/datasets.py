@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.calendar import calendar_features
+from shelfcast.functions.values import on_promotion
+from shelfcast.operators.curation import curate_sales
+from shelfcast.operators.relational import greatest_per_key, named
 from shelfcast.operators.selection import keep_best_placed, revenue_by
-from shelfcast.settings import SERIES, Period, Settings
+from shelfcast.settings import SERIES, SERIES_DAY, Period, Settings
 
 STATIC_ATTRIBUTES = ("region", "category", "brand", "store_format", "regular_price", "lifecycle")
 
@@ -46,11 +50,11 @@ def covariate_columns(fact: DataFrame) -> DataFrame:
     )
 
 
-def covariate_training_set(fact: DataFrame, settings: Settings) -> DataFrame:
-    """Training rows of the best stores and the best SKUs, each ranked alone over the whole fact."""
+def covariate_training_set(fact: DataFrame, settings: Settings, ranked_on: Period | None = None) -> DataFrame:
+    """Training rows of the best stores and the best SKUs, each ranked alone, by default on the ranking year."""
     rows = fact.where(settings.training.contains())
     for key, n in (("store_id", settings.covariate_stores), ("sku_id", settings.covariate_skus)):
-        rows = keep_best_placed(rows, revenue_by(fact, settings.ranking_year, key), key, n)
+        rows = keep_best_placed(rows, revenue_by(fact, ranked_on or settings.ranking_year, key), key, n)
     return covariate_columns(rows)
 
 
@@ -69,3 +73,29 @@ def future_horizon(fact: DataFrame, training_set: DataFrame, settings: Settings)
 def prediction_request(fact: DataFrame, training_set: DataFrame, settings: Settings) -> DataFrame:
     """The input of a batch prediction: each trained series' context and its days to forecast."""
     return context_window(training_set, settings).unionByName(future_horizon(fact, training_set, settings))
+
+
+def plan_in_force(promo_plan: DataFrame, settings: Settings) -> DataFrame:
+    """Per series and day of the horizon, the covariates of the newest plan made by the cutoff."""
+    known = promo_plan.where(settings.holdout.contains() & (F.to_date("planned_at") <= settings.cutoff))
+    return greatest_per_key(known, SERIES_DAY, ["planned_at", "promo_flag", "price", "weather_temp_f"])
+
+
+def unsold_days(days: DataFrame, stores: DataFrame, skus: DataFrame) -> DataFrame:
+    """Future days with their covariates, as fact rows without units. Unknown stores and SKUs are left out."""
+    return curate_sales(days.withColumns({"units_sold": F.lit(None), "net_revenue": F.lit(None)}), stores, skus)
+
+
+def request_for(future: DataFrame, recent: DataFrame) -> DataFrame:
+    """A prediction request from the fact rows of future days, and those of their series among the recent ones."""
+    context = recent.join(future.select(*SERIES).distinct(), list(SERIES), "left_semi")
+    return covariate_columns(context).unionByName(covariate_columns(future))
+
+
+def revenue_panel(fact: DataFrame) -> DataFrame:
+    """Revenue, units and the share of promoted rows per store, category and day, with the calendar columns."""
+    figures = named(
+        revenue=F.sum("net_revenue"), units=F.sum("units_sold"), promo_share=F.avg(on_promotion().cast("double"))
+    )
+    days = fact.groupBy("store_id", "category", "region", "sale_date").agg(*figures)
+    return days.withColumns(calendar_features(F.col("sale_date")))

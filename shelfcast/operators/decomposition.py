@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 from shelfcast.functions.calendar import WEEKDAYS, year_angle
 from shelfcast.functions.values import or_zero
 from shelfcast.functions.windows import by_date, so_far, whole_series
-from shelfcast.settings import SERIES
+from shelfcast.settings import SERIES, ArimaOptions
 
 MIN_DAYS_FOR_WEEKLY = 14
 MIN_DAYS_FOR_YEARLY = 730
-# Widths of the moving average in whole weeks. Where a yearly season is estimated, it spans a year.
-SHORT_TREND_DAYS, LONG_TREND_DAYS = 35, 364
 YEARLY_HARMONICS = 2
-# The trend may move by at most this share of what the series itself moves.
-MAX_TREND_MOVEMENT = 0.24
+# From this many days on, the trend is smooth: it moves by at most this share of what the series itself moves.
+MIN_DAYS_FOR_SMOOTH_TREND, MAX_TREND_MOVEMENT = 365, 0.24
 
 
 def _harmonics(day: Column) -> list[Column]:
@@ -36,7 +34,7 @@ def yearly_season(day: Column) -> Column:
     return sum(F.col("yearly_profile")[position] * wave for position, wave in enumerate(_harmonics(day)))
 
 
-def _with_moving_average(regular: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_moving_average(regular: DataFrame, keys: Sequence[str], options: ArimaOptions) -> DataFrame:
     """Add ``_average``. Near the ends its window stops moving instead of shrinking, so no season leaks in."""
     t, n, running, whole = F.col("_t"), F.col("_n"), F.col("_running"), whole_series(keys)
 
@@ -54,8 +52,8 @@ def _with_moving_average(regular: DataFrame, keys: Sequence[str]) -> DataFrame:
             "_running": F.sum("units").over(so_far(keys)),
         }
     )
-    over_a_year = F.when(n >= MIN_DAYS_FOR_YEARLY, moving_average(LONG_TREND_DAYS))
-    return counted.withColumn("_average", over_a_year.otherwise(moving_average(SHORT_TREND_DAYS)))
+    over_a_year = F.when(n >= MIN_DAYS_FOR_YEARLY, moving_average(7 * options.seasonal_trend_weeks))
+    return counted.withColumn("_average", over_a_year.otherwise(moving_average(7 * options.trend_weeks)))
 
 
 def _with_profiles(averaged: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -74,18 +72,18 @@ def _with_profiles(averaged: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def with_seasons(regular: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+def with_seasons(regular: DataFrame, keys: Sequence[str] = SERIES, options: ArimaOptions = ArimaOptions()) -> DataFrame:
     """Add the ``weekly`` and ``yearly`` seasons, and the two profiles that extend them to other days."""
     day = F.col("sale_date")
-    profiles = _with_profiles(_with_moving_average(regular, keys), keys)
+    profiles = _with_profiles(_with_moving_average(regular, keys, options), keys)
     return profiles.withColumns({"weekly": weekly_season(day), "yearly": yearly_season(day)})
 
 
-def decompose(regular: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+def decompose(regular: DataFrame, keys: Sequence[str] = SERIES, options: ArimaOptions = ArimaOptions()) -> DataFrame:
     """Add ``trend``, ``weekly``, ``yearly`` and ``remainder``, which sum to ``units``.
 
-    The trend is a moving average. In a series that is mostly interpolation it would just trace the
-    made-up line, so it is flattened until it moves far less than the series does.
+    The trend is a moving average, as wide as the options say. In a series of a year or more that is mostly
+    interpolation it would just trace the made-up line, so there it is flattened until it is smooth.
     """
     units, average, whole = F.col("units"), F.col("_average"), whole_series(keys)
     moves = {
@@ -94,9 +92,10 @@ def decompose(regular: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     }
     allowed = F.try_divide(MAX_TREND_MOVEMENT * F.sum("_series_move").over(whole), F.sum("_trend_move").over(whole))
     deseasonalized = units - F.col("weekly") - F.col("yearly")
-    trend = F.avg(deseasonalized).over(whole) + F.least(allowed, F.lit(1.0)) * (average - F.avg(average).over(whole))
+    scale = F.least(F.when(F.col("_n") >= MIN_DAYS_FOR_SMOOTH_TREND, allowed), F.lit(1.0))
+    trend = F.avg(deseasonalized).over(whole) + scale * (average - F.avg(average).over(whole))
     return (
-        with_seasons(regular, keys)
+        with_seasons(regular, keys, options)
         .withColumns(moves)
         .select(*regular.columns, trend.alias("trend"), "weekly", "yearly")
         .withColumn("remainder", deseasonalized - F.col("trend"))

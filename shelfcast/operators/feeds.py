@@ -141,9 +141,10 @@ def level_name(level: float) -> str:
     return f"p{100 * level:g}".replace(".", "_")
 
 
-def quantile_columns(levels: Sequence[float]) -> list[Column]:
+def quantile_columns(levels: Sequence[float], packed: str = "predicted_units_sold") -> list[Column]:
     """The entries of a packed, ordered forecast as one column per level."""
-    return [F.col(_FORECASTS)[position].alias(level_name(level)) for position, level in enumerate(levels)]
+    forecasts = F.col(packed)["quantile_predictions"]
+    return [forecasts[position].alias(level_name(level)) for position, level in enumerate(levels)]
 
 
 def _forecast_at(level: float) -> Column:

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import finite
-from shelfcast.operators.datasets import STATIC_ATTRIBUTES
 from shelfcast.settings import SERIES
 
 QUANTILE_LOSS = "quantile_loss"
 COVARIATES = ("promo_flag", "price", "weather_temp_f", "is_holiday", "is_weekend", "day_of_week", "sale_month")
+_SKU_ATTRIBUTES, _STORE_ATTRIBUTES = ("category", "lifecycle", "brand", "regular_price"), ("region", "store_format")
 
 
 class RoleError(ValueError):
@@ -28,24 +28,27 @@ class ColumnRoles:
     """What a model may know about each column.
 
     Attributes:
-        identifier: Names the series, and is not a feature.
+        series: Together tell the series apart. They are features only if they are also static.
+        identifier: A label of the series, if there is one. It is never a feature.
         known_future: Known in advance for the days to forecast.
         past_only: Known only up to the forecast origin.
-        static: The same on every row of a series.
+        static: The same on every row of a series. Their values get their effects in this order, so a
+            coarse attribute should come before the finer ones within it.
     """
 
-    identifier: str = "series_id"
+    series: tuple[str, ...] = SERIES
+    identifier: str | None = "series_id"
     time: str = "sale_date"
     target: str = "units_sold"
     known_future: tuple[str, ...] = ("sale_date", *COVARIATES)
     past_only: tuple[str, ...] = ("units_sold",)
-    static: tuple[str, ...] = (*SERIES, *STATIC_ATTRIBUTES)
+    static: tuple[str, ...] = (*_SKU_ATTRIBUTES, "sku_id", *_STORE_ATTRIBUTES, "store_id")
     objective: str = QUANTILE_LOSS
 
     def check_declaration(self, columns: Sequence[str], quantiles: Sequence[float]) -> None:
         """Raise unless the roles are consistent and name existing columns. Reads no data."""
         features = (*self.known_future, *self.past_only, *self.static)
-        missing = sorted({self.identifier, self.time, self.target, *features} - set(columns))
+        missing = sorted({*self.series, self.identifier, self.time, self.target, *features} - {None, *columns})
         repeated = sorted(name for name, count in Counter(features).items() if count > 1)
         rules = {
             f"missing columns {missing}": missing,
@@ -58,12 +61,16 @@ class ColumnRoles:
         if problems := [problem for problem, broken in rules.items() if broken]:
             raise RoleError("; ".join(problems))
 
+    def statics(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """Each series with its static columns, and any ``extra`` ones."""
+        return rows.select(*dict.fromkeys((*self.series, *self.static, *extra))).distinct()
+
     def check_static(self, rows: DataFrame) -> None:
         """Raise if a static attribute varies within a series; null differs from every value."""
-        attributes = [name for name in self.static if name not in SERIES]
-        variants = rows.select(*SERIES, *attributes).distinct().groupBy(*SERIES).count()
-        example = variants.where(F.col("count") > 1).agg(F.min(F.struct(*SERIES))).first()[0]
+        variants = self.statics(rows).groupBy(*self.series).count()
+        example = variants.where(F.col("count") > 1).agg(F.min(F.struct(*self.series))).first()[0]
         if example:
+            attributes = [name for name in self.static if name not in self.series]
             raise RoleError(f"a static attribute among {attributes} varies within the series {tuple(example)}")
 
 

@@ -12,10 +12,10 @@ from shelfcast.sources.schemas import MONEY_TOTAL
 from shelfcast.sources.scratch import materialize
 
 
-def revenue_by(fact: DataFrame, year: int, *keys: str) -> DataFrame:
-    """Summed revenue per key with rows in that year; null where none of them has a revenue."""
-    in_year = fact.where(Period.of_year(year).contains())
-    return in_year.groupBy(*keys).agg(F.sum("net_revenue").alias("revenue"))
+def revenue_by(fact: DataFrame, when: int | Period, *keys: str) -> DataFrame:
+    """Summed revenue per key with rows in that year or period; null where none of them has a revenue."""
+    period = when if isinstance(when, Period) else Period.of_year(when)
+    return fact.where(period.contains()).groupBy(*keys).agg(F.sum("net_revenue").alias("revenue"))
 
 
 def _roll_up(revenues: DataFrame, *keys: str) -> DataFrame:

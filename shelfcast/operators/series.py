@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.values import or_zero
 from shelfcast.functions.windows import by_date, day_number
 from shelfcast.operators.relational import named
-from shelfcast.settings import SERIES
+from shelfcast.settings import SERIES, SERIES_DAY
 from shelfcast.sources.sizes import task_count
 
 
@@ -25,6 +25,14 @@ def daily_values(fact: DataFrame, *extra: Column, keys: Sequence[str] = SERIES)
     return days.where(F.col("units").isNotNull()).select("*", day_number())
 
 
+def changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The series whose daily values differ between two sets of sales rows, with ``n_changed_days``."""
+    old, new = (daily_values(rows).select(*SERIES_DAY, "units") for rows in (before, after))
+    days = old.join(new.withColumnRenamed("units", "new_units"), list(SERIES_DAY), "full")
+    differing = days.where(~F.col("units").eqNullSafe(F.col("new_units")))
+    return differing.groupBy(*SERIES).agg(F.count("*").alias("n_changed_days"))
+
+
 def spread(daily: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Shuffle by series into a fixed number of tasks, ahead of costly per-series work.
 

@@ -6,17 +6,18 @@ what would really have been published. The ``fact`` that it learns from must car
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import metrics
-from shelfcast.functions.values import or_zero
-from shelfcast.operators.feeds import RUN_SERIES_DAY
+from shelfcast.functions.values import clamp, or_zero
+from shelfcast.operators.feeds import RUN_SERIES_DAY, level_name
 from shelfcast.operators.relational import named, running_totals
 from shelfcast.operators.scoring import pair_with_actuals
-from shelfcast.settings import SERIES
+from shelfcast.settings import SERIES, SERIES_DAY
 from shelfcast.sources.scratch import materialize
 
 # A run learns from the sales that became known in this many days, ending on its run date.
@@ -25,12 +26,22 @@ RECORD_DAYS = 56
 POOLED_PAIRS = 7
 # Units are whole numbers, so even an interval without width stands for half a unit on each side.
 MIN_HALF_WIDTH = 0.5
+# The correlation assumed between the errors of a week's days, which share any error in the series' level.
+DAY_CORRELATION = 0.2
+# Normal weekly errors count for as much as this many weeks on record.
+ASSUMED_WEEKS = 30
+# Weekly errors are counted in hundredths up to this many deviations, so their histogram has a fixed size.
+_WIDEST_ERROR = 100
+
+
+def _known_on() -> Column:
+    """The first day on which a run could know a sales row."""
+    return F.greatest(F.date_add("sale_date", 1), F.to_date("loaded_at")).alias("known_on")
 
 
 def _scored(forecasts: DataFrame, fact: DataFrame) -> DataFrame:
-    """Forecasts beside their actuals, with the first day on which a run could know each as ``known_on``."""
-    known_on = F.greatest(F.date_add("sale_date", 1), F.to_date("loaded_at")).alias("known_on")
-    return pair_with_actuals(forecasts, fact.where(F.col("units_sold").isNotNull()), known_on)
+    """Forecasts beside their actuals, and the day that each is ``known_on``."""
+    return pair_with_actuals(forecasts, fact.where(F.col("units_sold").isNotNull()), _known_on())
 
 
 def _seen_by_runs(totals: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -47,11 +58,12 @@ def _tft_share(arima_error: Column, tft_error: Column) -> Column:
     return F.coalesce(F.try_divide(arima, arima + tft), F.lit(0.5))
 
 
-def blend(forecasts: DataFrame, fact: DataFrame) -> DataFrame:
+def blend(forecasts: DataFrame, fact: DataFrame, first_weight: float = 0.5) -> DataFrame:
     """Add ``tft_weight`` and the blended ``predicted`` to rows with an ``arima`` and a ``tft`` forecast.
 
     ``forecasts`` has one row per run, series and day. The weight follows the two models' absolute errors
     on the series' recent days that both had forecast, and leans on that of all series while these are few.
+    Before any series has a record, it is ``first_weight``.
     """
     errors = named(n=metrics.count(), **{f"{name}_error": metrics.total_abs_error(name) for name in ("arima", "tft")})
     daily = _scored(forecasts.dropna(subset=["arima", "tft"]), fact).groupBy(*SERIES, "known_on").agg(*errors)
@@ -61,7 +73,7 @@ def blend(forecasts: DataFrame, fact: DataFrame) -> DataFrame:
     per_run = records.groupBy("run_date").agg(_tft_share(arima_error, tft_error).alias("pooled"))
 
     n, own = or_zero(F.col("n")), _tft_share(F.col("arima_error"), F.col("tft_error"))
-    learned = (n * own + POOLED_PAIRS * F.coalesce("pooled", F.lit(0.5))) / (n + POOLED_PAIRS)
+    learned = (n * own + POOLED_PAIRS * F.coalesce("pooled", F.lit(first_weight))) / (n + POOLED_PAIRS)
     weight = F.when(F.isnull("tft"), 0.0).when(F.isnull("arima"), 1.0).otherwise(learned)
     predicted = weight * or_zero(F.col("tft")) + (1 - weight) * or_zero(F.col("arima"))
     return (
@@ -98,3 +110,39 @@ def calibrate(intervals: DataFrame, fact: DataFrame, levels: Mapping[str, float]
     )
     # The broadcast has one row per model and run.
     return intervals.join(F.broadcast(stretches), run, "left").select("model_name", *RUN_SERIES_DAY, stretch, *bounds)
+
+
+def weekly_quantiles(daily: DataFrame, fact: DataFrame, levels: Sequence[float]) -> DataFrame:
+    """From ordered daily quantiles per run to those of each week's total, one column per level.
+
+    A week's centre is the sum of its medians, and its deviation combines those that the outer quantiles imply.
+    Each quantile lies as many deviations from the centre as it did in the weeks on record.
+    """
+    normal = [NormalDist().inv_cdf(level) for level in levels]
+    forecasts, week = F.col("predicted_units_sold.quantile_predictions"), ["run_date", *SERIES, "week_start"]
+    width = F.greatest(F.element_at(forecasts, -1) - forecasts[0], F.lit(2 * MIN_HALF_WIDTH))
+    deviation = width / (normal[-1] - normal[0] or 1)
+    variance = (1 - DAY_CORRELATION) * F.sum(deviation**2) + DAY_CORRELATION * F.sum(deviation) ** 2
+    days = daily.withColumn("week_start", F.date_sub("sale_date", F.datediff("sale_date", "run_date") % 7))
+    totals = named(n_days=F.count("*"), centre=F.sum("predicted_units_sold.value"), deviation=F.sqrt(variance))
+    weeks = materialize(days.groupBy(*week).agg(*totals))
+
+    # A late copy changes a day's mean, so each run averages only the rows that it could see.
+    sold = fact.where(F.col("units_sold").isNotNull()).groupBy(*SERIES_DAY, _known_on())
+    seen = _seen_by_runs(sold.agg(*named(units=F.sum("units_sold"), n=F.count("*"))), weeks)
+    actual = (F.sum("units") / F.sum("n")).alias("actual")
+    actuals = seen.groupBy(F.col("run_date").alias("learner"), *SERIES_DAY).agg(actual)
+    outcomes = days.join(actuals, list(SERIES_DAY)).groupBy("learner", *week)
+    complete = outcomes.agg(*named(n_days=F.count("*"), actual=F.sum("actual"))).join(weeks, [*week, "n_days"])
+    error = F.round(clamp((F.col("actual") - F.col("centre")) / F.col("deviation"), -_WIDEST_ERROR, _WIDEST_ERROR), 2)
+    record = named(n=F.count("*"), errors=F.percentile(error, list(levels)))
+    records = complete.groupBy(F.col("learner").alias("run_date")).agg(*record)
+
+    def quantile(position: int) -> Column:
+        learned = or_zero(F.col("n") * F.col("errors")[position])
+        distance = (learned + ASSUMED_WEEKS * normal[position]) / (or_zero(F.col("n")) + ASSUMED_WEEKS)
+        return F.greatest(F.col("centre") + distance * F.col("deviation"), F.lit(0.0))
+
+    # The broadcast has one row per run.
+    quantiles = (quantile(position).alias(level_name(level)) for position, level in enumerate(levels))
+    return weeks.join(F.broadcast(records), "run_date", "left").select(*week, "n_days", *quantiles)

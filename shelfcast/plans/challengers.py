@@ -75,6 +75,7 @@ FORECASTERS: dict[str, Callable[[Contest], DataFrame]] = {
     "QUANTILE": _quantile_model,
 }
 MAIN_FORECASTERS = (BASELINE, "ARIMA", "QUANTILE")
+RANKING_DAYS = 365
 
 
 def rank_forecasters(work: Workspace, training_set: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -113,8 +114,8 @@ def rolling_backtest(spark: SparkSession, data_dir: str, settings: Settings = DE
     """Repeat the comparison of both models on several holdouts in a row, ending with the usual one.
 
     One holdout can flatter a model by its season or its promotions. Each fold selects series, trains
-    and forecasts with only what was known at its own ``cutoff``. One row per cutoff, category and
-    forecaster, and ``OVERALL``.
+    and forecasts with only the sales that had been loaded by the night after its own ``cutoff``, and ranks
+    on the year that ends there. One row per cutoff, category and forecaster, and ``OVERALL``.
     """
     if folds < 1:
         raise ValueError("a backtest needs at least one fold")
@@ -122,7 +123,9 @@ def rolling_backtest(spark: SparkSession, data_dir: str, settings: Settings = DE
     def fold(number: int) -> DataFrame:
         earlier = replace(settings, cutoff=settings.cutoff - timedelta(number * settings.horizon))
         work = Workspace(spark, data_dir, earlier)
-        ranking = rank_forecasters(work, datasets.covariate_training_set(work.fact, earlier), MAIN_FORECASTERS)
+        known = work.loaded_fact.where(F.to_date("loaded_at") <= earlier.run_date)
+        training_set = datasets.covariate_training_set(known, earlier, Period.ending(earlier.cutoff, RANKING_DAYS))
+        ranking = rank_forecasters(work, training_set, MAIN_FORECASTERS)
         return ranking.select(F.lit(earlier.cutoff).alias("cutoff"), "*")
 
     return union_all(run_together(spark, [partial(fold, number) for number in range(folds)]))

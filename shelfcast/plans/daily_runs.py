@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import each_day
 from shelfcast.models.arima import forecasting, training
-from shelfcast.operators.curation import curate_sales
 from shelfcast.operators.series import daily_values
 from shelfcast.plans.datasets import selected_skus
 from shelfcast.plans.workspace import Workspace
@@ -38,8 +37,7 @@ class DailyRuns:
 
     @cached_property
     def _sales(self) -> DataFrame:
-        fact = curate_sales(self.work.sales, self.work.stores, self.work.skus, "loaded_at")
-        selected = fact.join(selected_skus(self.work), "sku_id", "left_semi")
+        selected = self.work.loaded_fact.join(selected_skus(self.work), "sku_id", "left_semi")
         return selected.where(F.col("sale_date") >= self.settings.training_start)
 
     def model_date(self, run_date: date) -> date:
@@ -49,7 +47,7 @@ class DailyRuns:
     def _models_of(self, model_date: date) -> DataFrame:
         """That day's models of the active series; they are trained unless they are stored already."""
         day = Period(model_date, model_date)
-        if not any(version.label == str(model_date) for version in self.models.history()):
+        if not self.models.has_write(str(model_date)):
             seen = self._sales.where(_seen_by(F.lit(model_date)) & F.col("units_sold").isNotNull())
             active = seen.where(F.col("sale_date") >= model_date - timedelta(ACTIVE_DAYS)).select(*SERIES).distinct()
             history = daily_values(seen).join(active, list(SERIES), "left_semi")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +21,31 @@ def selected_skus(work: Workspace) -> DataFrame:
     return work.store(tables.TOP_SKUS, ranked)
 
 
-def training_set_spec(settings: Settings) -> TableSpec:
-    """The table of the covariate training set, described by the selection and the days that it holds."""
+def univariate_set_spec(settings: Settings) -> TableSpec:
+    """The table of the univariate training set, described by the selection and the days that it holds."""
+    days = f"{settings.training_start} to {settings.cutoff}"
+    return tables.UNIVARIATE_TRAINING.scoped(f"{settings.univariate_skus} SKUs, {days}")
+
+
+def _covariate_scope(settings: Settings) -> str:
     sizes = f"{settings.covariate_stores} stores, {settings.covariate_skus} SKUs"
-    scope = f"{sizes}, {settings.training_start} to {settings.cutoff}"
-    return replace(tables.COVARIATE_TRAINING, description=f"{tables.COVARIATE_TRAINING.description} ({scope})")
+    return f"{sizes}, {settings.training_start} to {settings.cutoff}"
+
+
+def training_set_spec(settings: Settings) -> TableSpec:
+    """The table of the covariate training set, described likewise."""
+    return tables.COVARIATE_TRAINING.scoped(_covariate_scope(settings))
+
+
+def request_spec(settings: Settings) -> TableSpec:
+    """The table of the prediction request, described likewise."""
+    days = f"{settings.context_days} days back and {settings.horizon} ahead"
+    return tables.PREDICTION_REQUEST.scoped(f"{_covariate_scope(settings)}, {days}")
+
+
+def univariate_rows(work: Workspace) -> DataFrame:
+    """The univariate training set, cut afresh from the fact."""
+    return datasets.univariate_training_set(work.training_fact, selected_skus(work), work.settings.training)
 
 
 def registered_training_set(work: Workspace) -> DataFrame:
@@ -36,10 +54,8 @@ def registered_training_set(work: Workspace) -> DataFrame:
     It is stored first if there is none, or if it was cut for other days or another selection: after the
     cutoff has moved, the old set would lack the very days that a forecast leans on most.
     """
-    table = work.table(training_set_spec(work.settings))
-    if not table.exists() or table.version().description != table.spec.description:
-        table.replace(datasets.covariate_training_set(work.fact, work.settings))
-    return table.read()
+    settings = work.settings
+    return work.reuse(training_set_spec(settings), lambda: datasets.covariate_training_set(work.fact, settings))
 
 
 def top_skus_by_rank(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -103,8 +119,7 @@ def univariate_training_set(spark: SparkSession, data_dir: str, settings: Settin
     otherwise unchanged. The holdout is left out, so that no model can have seen it.
     """
     work = Workspace(spark, data_dir, settings)
-    rows = datasets.univariate_training_set(work.training_fact, selected_skus(work), settings.training)
-    return work.store(tables.UNIVARIATE_TRAINING, rows)
+    return work.store(univariate_set_spec(settings), univariate_rows(work))
 
 
 def covariate_training_set(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -126,7 +141,7 @@ def prediction_request(spark: SparkSession, data_dir: str, settings: Settings =
     work = Workspace(spark, data_dir, settings)
     training_set = datasets.covariate_training_set(work.fact, settings)
     request = datasets.prediction_request(work.holdout_fact, training_set, settings)
-    return work.store(tables.PREDICTION_REQUEST, request)
+    return work.store(request_spec(settings), request)
 
 
 def validate_roles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.operators import feeds
 from shelfcast.plans.workspace import Workspace
-from shelfcast.settings import DEFAULTS, SERIES_DAY, Period, Settings
+from shelfcast.settings import DEFAULTS, Period, Settings
 from shelfcast.sources import tables
+from shelfcast.sources.catalog import table_query
 from shelfcast.sources.warehouse import Table
 
 LATEST_VIEW = "latest_predictions"
@@ -57,11 +57,22 @@ def store_runs(table: Table, feed: DataFrame) -> Table:
     return table.merge(feeds.points(feed, "series_id").distinct(), lambda stored, delivered: delivered)
 
 
+def latest_run_query(table: Table) -> str:
+    """SQL for the forecasts of whichever run is the newest completely stored one when it is asked."""
+    return f"""WITH runs AS ({table_query(table)})
+SELECT run_date, series_id, store_id, sku_id, sale_date, predicted
+FROM runs
+WHERE run_date = (SELECT max(run_date) FROM runs) AND sale_date IS NOT NULL"""
+
+
 def latest_run(table: Table) -> DataFrame:
     """The forecasts of the newest completely stored run."""
-    runs = table.periods()
-    rows = table.read(Period(runs[-1], runs[-1]) if runs else None).where(F.col("sale_date").isNotNull())
-    return rows.select("run_date", "series_id", *SERIES_DAY, "predicted")
+    return table.spark.sql(latest_run_query(table))
+
+
+def create_latest_view(table: Table) -> None:
+    """Define the session's view of the newest run, which follows the runs that are stored later."""
+    table.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {LATEST_VIEW} AS {latest_run_query(table)}")
 
 
 def latest_predictions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -71,9 +82,9 @@ def latest_predictions(spark: SparkSession, data_dir: str, settings: Settings =
     back to an older one, as it does in ``merge_current_forecast``. Returns the view's rows.
     """
     work = Workspace(spark, data_dir, settings)
-    latest = latest_run(store_runs(work.table(tables.PREDICTION_RUNS), work.tft_feed))
-    latest.createOrReplaceTempView(LATEST_VIEW)
-    return latest
+    runs = store_runs(work.table(tables.PREDICTION_RUNS), work.tft_feed)
+    create_latest_view(runs)
+    return latest_run(runs)
 
 
 def merge_run(table: Table, forecasts: DataFrame) -> Table:

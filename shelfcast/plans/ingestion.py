@@ -5,16 +5,24 @@ from __future__ import annotations
 from datetime import datetime, time, timedelta
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import corrections, quality
-from shelfcast.operators.curation import control_totals
+from shelfcast.operators.curation import control_totals, curate_sales
 from shelfcast.operators.relational import named, union_all
 from shelfcast.plans.workspace import Workspace
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources import tables
+from shelfcast.sources.files import Folder
 from shelfcast.sources.inputs import read_by_year, write_by_year
+from shelfcast.sources.schemas import SALES
+from shelfcast.sources.scratch import staged
+from shelfcast.sources.warehouse import Table
+
+# Once pending corrections number this share of the sales, reading through them costs more than one rewrite.
+FOLDING_SHARE = 0.1
+_INSTANT = timedelta(microseconds=1)
 
 
 def load_raw_layer(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -64,16 +72,58 @@ def validate_raw_sales(spark: SparkSession, data_dir: str, settings: Settings =
     return rows.groupBy(F.trunc("sale_date", "month").alias("month_start"), "outcome").agg(*control_totals())
 
 
+class CorrectedSales:
+    """Stored sales, and the winning corrections that are laid over them."""
+
+    def __init__(self, work: Workspace):
+        self.base, self.pending = work.table(tables.CORRECTED_SALES), work.table(tables.PENDING_CHANGES)
+
+    def load(self, sales: DataFrame, label: str | None = None) -> None:
+        """Start again from uncorrected sales, unless those under this label are stored already."""
+        if not self.base.has_write(label):
+            rows = corrections.correctable(sales)
+            self.pending.replace(rows.limit(0))
+            self.base.replace(rows, label)
+
+    def merge(self, changes: DataFrame) -> None:
+        """Take in corrections. The sales are rewritten only once ``FOLDING_SHARE`` of them is outdated."""
+        self.pending.merge(
+            corrections.winning_changes(changes),
+            lambda stored, new: corrections.winning_changes(stored.unionByName(new)),
+        )
+        if self.pending.read().count() > FOLDING_SHARE * self.base.contents().rows().count():
+            self.fold()
+
+    def fold(self) -> None:
+        """Write the pending changes into the sales. A stop in between leaves them applied twice, to no effect."""
+        self.base.merge(self.pending.read(), corrections.apply_changes)
+        self.pending.replace(self.pending.read().limit(0))
+
+    def read(self) -> DataFrame:
+        return corrections.current_sales(corrections.apply_changes(self.base.read(), self.pending.read()))
+
+
 def merge_sales_corrections(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store a copy of the sales, and merge the back-office updates, inserts and deletes into it.
 
     The latest correction of a store, SKU and day takes the place of all its sales rows, or removes
-    them if it voids the day. Only the partitions with a correction are rewritten. Returns the corrected
-    sales, where ``change_id`` names the correction behind a row.
+    them if it voids the day. A merge writes only the corrections, and sales that have not changed are not
+    copied again. Returns the corrected sales, where ``change_id`` names the correction behind a row.
     """
     work = Workspace(spark, data_dir, settings, verify=True)
-    table = work.table(tables.CORRECTED_SALES).replace(corrections.correctable(work.sales))
-    return corrections.current_sales(table.merge(work.corrections, corrections.apply_corrections).read())
+    sales = CorrectedSales(work)
+    sales.load(work.sales, Folder(spark, work.path("sales_facts_raw")).stamp())
+    sales.merge(work.corrections)
+    return sales.read()
+
+
+def _loaded_before(moment: datetime) -> Column:
+    return F.col("loaded_at") < F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
+def _progress(table: Table) -> list[datetime]:
+    """The moments up to which the table's writes have taken the loads, newest first."""
+    return [datetime.fromisoformat(version.label) for version in table.history() if version.label]
 
 
 def add_loads(work: Workspace, before: datetime) -> None:
@@ -82,12 +132,23 @@ def add_loads(work: Workspace, before: datetime) -> None:
     The moment is the label of the write, so rows and progress are recorded in one step.
     """
     table = work.table(tables.INCREMENTAL_FACT)
-    sales = work.sales.where(F.col("loaded_at") < F.lit(before.isoformat()).cast("timestamp_ntz"))
-    if table.exists() and (reached := table.version().label):
-        if before <= datetime.fromisoformat(reached):
-            return
-        sales = sales.where(F.col("loaded_at") >= F.lit(reached).cast("timestamp_ntz"))
-    work.write_fact(table.append, sales, before.isoformat())
+    reached = max(_progress(table), default=None)
+    if reached is None or reached < before:
+        sales = work.sales.where(_loaded_before(before) & ~_loaded_before(reached or datetime.min))
+        work.write_fact(table.append, sales, before.isoformat(), "loaded_at")
+
+
+def complete_last_load(work: Workspace) -> None:
+    """Append what has arrived of the newest stored load since it was taken, as it may have been landing then."""
+    table = work.table(tables.INCREMENTAL_FACT)
+    reached = max(_progress(table), default=datetime.min)
+    if reached > datetime.min:
+        is_last = _loaded_before(reached) & ~_loaded_before(reached - _INSTANT)
+        delivered = curate_sales(work.sales.where(is_last), work.stores, work.skus, "loaded_at")
+        held = table.contents().rows().where(is_last)
+        with staged(delivered.select(*SALES.names).exceptAll(held.select(*SALES.names))) as missing:
+            if not missing.isEmpty():
+                work.write_fact(table.append, missing, None, "loaded_at")
 
 
 def refresh_fact_incrementally(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -95,22 +156,23 @@ def refresh_fact_incrementally(spark: SparkSession, data_dir: str, settings: Set
 
     A nightly load then costs what it holds, not what the fact holds: late rows are appended to the
     partitions of their own dates, and no stored file is rewritten. The first run takes the loads up to
-    the cutoff, then those of the month after, then the rest; a later run takes only what is new.
-    Returns control totals per day, where ``n_added`` counts the rows loaded after the cutoff.
+    the cutoff, then those of the month after, then the rest; a later run takes only what is new,
+    and the rest of a load that was still landing. For that, the table keeps ``loaded_at``. Returns control
+    totals per day, where ``n_added`` counts the rows loaded after the cutoff.
     """
     work = Workspace(spark, data_dir, settings, verify=True)
     start = datetime.combine(settings.run_date, time())
     next_month = (start.replace(day=1) + timedelta(32)).replace(day=1)
     newest = work.sales.agg(F.max("loaded_at")).first()[0]
     # Progress never passes the newest load seen, or loads still to come would be skipped.
-    end = newest + timedelta(microseconds=1) if newest else datetime.min
+    end = newest + _INSTANT if newest else datetime.min
+    complete_last_load(work)
     for before in (start, next_month, end):
         add_loads(work, min(before, end))
 
     table = work.table(tables.INCREMENTAL_FACT)
-    labels = (version.label for version in table.history() if version.label)
-    initial = next((label for label in labels if datetime.fromisoformat(label) <= start), None)
-    at_cutoff = table.read(label=initial) if initial else table.read().limit(0)
+    initial = next((moment for moment in _progress(table) if moment <= start), None)
+    at_cutoff = table.read(label=initial.isoformat()) if initial else table.read().limit(0)
     n_added = F.col("n_rows") - F.coalesce("count", F.lit(0))
     return (
         table.read()

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shelfcast.functions import metrics
 from shelfcast.models import cold_start
 from shelfcast.operators import feeds, scoring, track_record
-from shelfcast.operators.curation import curate_sales
 from shelfcast.operators.feeds import ARIMA, RUN_SERIES_DAY, TFT
 from shelfcast.operators.relational import named
 from shelfcast.plans.workspace import Workspace
@@ -20,15 +19,16 @@ BLEND = "BLEND"
 
 
 def _loaded_fact(work: Workspace) -> DataFrame:
-    """The fact rows that a run can cover, from the inputs, because no stored fact keeps ``loaded_at``."""
-    return scoring.since_first_run(curate_sales(work.sales, work.stores, work.skus, "loaded_at"), *work.feeds.values())
+    """The fact rows that a run can cover, with ``loaded_at``."""
+    return scoring.since_first_run(work.loaded_fact, *work.feeds.values())
 
 
 def _blend_and_store(work: Workspace) -> DataFrame:
     points = {"arima": feeds.points(work.arima_feed), "tft": feeds.points(work.tft_feed)}
     both = feeds.side_by_side(points, RUN_SERIES_DAY).dropna(how="all", subset=list(points))
     forecasts = materialize(feeds.within_horizon(both, work.settings.horizon))
-    return work.store(tables.BLENDED_FORECASTS, track_record.blend(forecasts, _loaded_fact(work)))
+    blended = track_record.blend(forecasts, _loaded_fact(work), work.settings.first_tft_weight)
+    return work.store(tables.BLENDED_FORECASTS, blended)
 
 
 def blend_forecasts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -36,7 +36,7 @@ def blend_forecasts(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
     A planner can order only one quantity, and neither model is best on every series. ``tft_weight`` is
     the quantile model's share of ``predicted``, learned from the sales loaded by the run date. Without
-    any record both count equally, and a day that only one model covers takes that one's forecast.
+    any record it is ``first_tft_weight``, and a day that only one model covers takes that one's forecast.
     """
     return _blend_and_store(Workspace(spark, data_dir, settings))
 
@@ -71,6 +71,20 @@ def calibrate_intervals(spark: SparkSession, data_dir: str, settings: Settings =
     return work.store(tables.CALIBRATED_INTERVALS, track_record.calibrate(intervals, _loaded_fact(work), levels))
 
 
+def weekly_supply_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Turn the daily quantile forecasts into quantiles of each week's total demand.
+
+    Supply teams order by the week, and summed daily quantiles would be far too wide, as a bad day is partly
+    made up by the others. Each run's weeks start on its run date. How far totals stray is learned from the
+    weeks of earlier runs whose sales had been loaded by then. One row per run, series and week, for the
+    ``n_days`` that it has forecasts for.
+    """
+    work = Workspace(spark, data_dir, settings)
+    daily = feeds.within_horizon(feeds.repair_quantile_crossing(work.tft_feed, settings.quantiles), settings.horizon)
+    fact = scoring.since_first_run(work.loaded_fact, work.tft_feed)
+    return track_record.weekly_quantiles(materialize(daily), fact, settings.quantiles)
+
+
 def cold_start_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store a holdout forecast, borrowed from their peers, for the series with too little context.
 

@@ -98,7 +98,7 @@ def decompose_series(spark: SparkSession, data_dir: str, settings: Settings = DE
     The four parts add up to the interpolated ``units`` of each day, and show how much of a series is
     predictable from the calendar. A season is 0 until the series spans two of its cycles.
     """
-    parts = decompose(regularize(_daily(spark, data_dir, settings)))
+    parts = decompose(regularize(_daily(spark, data_dir, settings)), options=settings.arima)
     return parts.select(*SERIES_DAY, "units", "trend", "weekly", "yearly", "remainder")
 
 

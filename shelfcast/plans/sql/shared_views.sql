@@ -145,7 +145,7 @@ blended AS (
     pooled AS (SELECT run_date, sum(a) ^ 2 / nullif(sum(a) ^ 2 + sum(t) ^ 2, 0) AS usual FROM records GROUP BY ALL)
     SELECT offered.*,
         CASE WHEN tft IS NULL THEN 0 WHEN arima IS NULL THEN 1
-            ELSE (coalesce(n, 0) * coalesce(a ^ 2 / nullif(a ^ 2 + t ^ 2, 0), 0.5) + 7 * coalesce(usual, 0.5))
+            ELSE (coalesce(n, 0) * coalesce(a ^ 2 / nullif(a ^ 2 + t ^ 2, 0), 0.5) + 7 * coalesce(usual, 0.9))
                 / (coalesce(n, 0) + 7) END AS tft_weight,
         coalesce(arima + tft_weight * (tft - arima), arima, tft) AS predicted
     FROM offered LEFT JOIN records USING (run_date, store_id, sku_id) LEFT JOIN pooled USING (run_date)

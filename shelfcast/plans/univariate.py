@@ -9,13 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.values import or_zero
 from shelfcast.models.arima import forecasting, regressors, training
-from shelfcast.operators.relational import with_overall
-from shelfcast.operators.series import daily_values
-from shelfcast.plans.datasets import selected_skus
+from shelfcast.operators import corrections
+from shelfcast.operators.relational import named, with_overall
+from shelfcast.operators.series import changed_days, daily_values
+from shelfcast.plans.datasets import selected_skus, univariate_rows, univariate_set_spec
 from shelfcast.plans.workspace import Workspace
 from shelfcast.settings import DEFAULTS, SERIES, SERIES_DAY, Settings
 from shelfcast.sources import tables
+from shelfcast.sources.scratch import materialize
 
 # Planners often stock to a narrower interval than the published one.
 PLANNING_LEVEL = 0.8
@@ -26,8 +29,10 @@ def _training_rows(work: Workspace) -> DataFrame:
 
 
 def _fit_and_store(work: Workspace) -> DataFrame:
-    models = training.fit(daily_values(_training_rows(work)), options=work.settings.arima)
-    return work.store(tables.ARIMA_MODELS, models)
+    """Fit from the stored training set, or straight from the fact where none is stored for these settings."""
+    stored = work.table(univariate_set_spec(work.settings))
+    rows = stored.read() if stored.is_as_described() else univariate_rows(work)
+    return work.store(tables.ARIMA_MODELS, training.fit(daily_values(rows), options=work.settings.arima))
 
 
 def _stored_models(work: Workspace) -> DataFrame:
@@ -39,7 +44,8 @@ def fit_arima(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
 
     Holidays, spikes, level steps and seasons are taken out of each series, and the order with the least
     AIC is fitted to what is left. A series that is too short or constant gets the status ``fallback``
-    instead of failing the job. Returns one summary row per model.
+    instead of failing the job. The rows are those that ``univariate_training_set`` has stored, if it has.
+    Returns one summary row per model.
     """
     return _fit_and_store(Workspace(spark, data_dir, settings)).select(*SERIES, *training.SUMMARY_COLUMNS)
 
@@ -119,3 +125,40 @@ def arima_with_custom_holidays(spark: SparkSession, data_dir: str, settings: Set
     return forecasting.forecast(models, settings.horizon, work.custom_holidays).select(
         *SERIES_DAY, F.size("events").cast("long").alias("n_events"), "event_effect", "forecast_value"
     )
+
+
+def refit_corrected_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Carry back-office corrections into the stored training set, and refit only the models that they affect.
+
+    A model depends on its own series alone, so the others are carried over. The corrected set and its models
+    are stored beside the originals, from which a restart begins again. One row per series with a value before
+    or after: its ``action`` (``added``, ``dropped``, ``refitted`` or ``kept``), the number of days whose value
+    appeared, vanished or changed, and the model that it has now.
+    """
+    work = Workspace(spark, data_dir, settings, verify=True)
+    spec, keys = univariate_set_spec(settings), list(SERIES)
+    rows = work.require(spec, lambda _: work.store(spec, univariate_rows(work)))
+    models = _stored_models(work)
+    applicable = (
+        work.corrections.where(settings.training.contains())
+        .join(work.stores, "store_id", "left_semi")
+        .join(work.table(tables.TOP_SKUS).read(), "sku_id", "left_semi")
+    )
+    changes = materialize(corrections.winning_changes(applicable))
+    corrected = work.store(tables.CORRECTED_TRAINING, corrections.overlay(rows, changes))
+    replaced = rows.join(changes, list(SERIES_DAY), "left_semi")
+    changed = materialize(changed_days(replaced, changes.where(~F.col("voided"))))
+    refitted = training.fit(daily_values(corrected.join(changed, keys, "left_semi")), options=settings.arima)
+    current = work.store(tables.CORRECTED_ARIMA_MODELS, models.join(changed, keys, "left_anti").unionByName(refitted))
+    action = (
+        F.when(F.isnull("had_model"), "added")
+        .when(F.isnull("status"), "dropped")
+        .when(F.isnotnull("n_changed_days"), "refitted")
+        .otherwise("kept")
+    )
+    counts = named(**{name: or_zero(F.col(name)) for name in ("n_changed_days", "n_observed")})
+    return (
+        current.join(models.select(*keys, F.lit(True).alias("had_model")), keys, "full")
+        .join(changed, keys, "left")
+        .select(*keys, action.alias("action"), *counts, "last_date", "status", "p", "d", "q", "aic")
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timezone
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ class Workspace(Inputs):
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings, verify: bool = False):
         super().__init__(spark, data_dir, verify)
         self.settings = settings
+        self.run_id = settings.run_id or datetime.now(timezone.utc).isoformat()
         set_essentials(spark)
 
     @cached_property
@@ -35,15 +37,20 @@ class Workspace(Inputs):
         From the inputs it stays a plan, so that a report reads only the columns and days that it needs.
         """
         if stored := STORED_FACTS.get(self.settings.fact_source):
-            return self.table(stored).read()
+            return self.table(stored).read().drop("loaded_at")
         return curate_sales(self.sales, self.stores, self.skus)
 
     def fact_in(self, period: Period) -> DataFrame:
         """The fact rows of a period. Of a stored fact, only the partitions that it touches are opened."""
         if stored := STORED_FACTS.get(self.settings.fact_source):
-            return self.table(stored).read(period)
+            return self.table(stored).read(period).drop("loaded_at")
         return self.fact.where(period.contains())
 
+    @cached_property
+    def loaded_fact(self) -> DataFrame:
+        """The fact with ``loaded_at``, for replaying what was known on a day. It always comes from the inputs."""
+        return curate_sales(self.sales, self.stores, self.skus, "loaded_at")
+
     @property
     def ranking_fact(self) -> DataFrame:
         """The fact rows of the year whose revenue selects the series."""
@@ -121,16 +128,21 @@ class Workspace(Inputs):
         writes = [partial(self.table(spec).replace, rows) for spec, rows in contents.items()]
         return [table.read() for table in run_together(self.spark, writes)]
 
-    def write_fact(self, write: Callable[..., Table], sales: DataFrame, label: str | None = None) -> Table:
-        """Curate sales into a table through its ``replace`` or ``append``.
+    def write_fact(self, write: Callable[..., Table], sales: DataFrame, label: str | None = None, *extra: str) -> Table:
+        """Curate sales into a table through its ``replace`` or ``append``, keeping any ``extra`` columns.
 
         While both dimensions can be broadcast, sales are shuffled into their partitions first and get
         their attributes afterwards, which moves a fifth of the bytes. Beyond that they are joined first.
         """
         if fits_broadcast(self.stores) and fits_broadcast(self.skus):
-            widen = partial(curate_sales, stores=F.broadcast(self.stores), skus=F.broadcast(self.skus))
-            return write(sales, label, widen)
-        return write(curate_sales(sales, self.stores, self.skus), label)
+            stores, skus = F.broadcast(self.stores), F.broadcast(self.skus)
+            return write(sales, label, lambda shuffled: curate_sales(shuffled, stores, skus, *extra))
+        return write(curate_sales(sales, self.stores, self.skus, *extra), label)
+
+    def reuse(self, spec: TableSpec, build: Callable[[], DataFrame]) -> DataFrame:
+        """Read a stored table, after building it if there is none or it was cut for other days or series."""
+        table = self.table(spec)
+        return (table if table.is_as_described() else table.replace(build())).read()
 
     def require(self, spec: TableSpec, build: Callable[[Workspace], DataFrame]) -> DataFrame:
         """Read a table that an earlier job stored in the named warehouse, and fail if there is none.

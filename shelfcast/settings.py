@@ -50,9 +50,9 @@ class Period:
     def dates(self) -> list[date]:
         return [self.first + timedelta(offset) for offset in range(self.days)]
 
-    def contains(self, column: str = "sale_date") -> Column:
+    def contains(self, column: Column | str = "sale_date") -> Column:
         """A plain range predicate, so that it reaches the Parquet scan."""
-        return F.col(column).between(self.first, self.last)
+        return (F.col(column) if isinstance(column, str) else column).between(self.first, self.last)
 
 
 @dataclass(frozen=True)
@@ -65,6 +65,9 @@ class ArimaOptions:
         clean_spikes: Replace one-off spikes and dips before fitting.
         adjust_steps: Move the history before a lasting level shift to the latest level.
         seasons: Learn a weekly season, and a yearly one from two years of history.
+        trend_weeks: The width of the moving average that is the trend of a series without a yearly season.
+        seasonal_trend_weeks: The same for a series with a yearly season. It should span a year, or the
+            trend would take that season for itself. Set both alike for one window at every length.
     """
 
     max_order: int = 5
@@ -72,8 +75,12 @@ class ArimaOptions:
     clean_spikes: bool = True
     adjust_steps: bool = True
     seasons: bool = True
+    trend_weeks: int = 5
+    seasonal_trend_weeks: int = 52
 
     def __post_init__(self) -> None:
+        if min(self.trend_weeks, self.seasonal_trend_weeks) < 1:
+            raise ValueError("a trend must span at least a week")
         if not 1 <= self.max_order <= MAX_ARIMA_ORDER:
             raise ValueError(f"max_order must lie between 1 and {MAX_ARIMA_ORDER}")
 
@@ -112,12 +119,14 @@ class Settings:
         confidence_level: Coverage of the per-series prediction intervals.
         quantiles: Ascending levels that the quantile model forecasts; they include the median.
         min_volume: Units above which a series counts in the reports on poor forecasts.
+        first_tft_weight: The quantile model's share of a blend while there is no record to go by. It
+            knows the promotions, so it starts far ahead.
         arima: Options of the per-series models.
         budget: Limits on training the quantile model.
         warehouse_dir: Folder of the stored tables. Without one, each job call gets a new folder
             under ``spark.checkpoint.dir``.
         date_grain: Whether stored tables get one partition per ``month`` or per ``day``.
-        run_id: Name of an end-to-end run. Starting it again under that name resumes it.
+        run_id: Name of an end-to-end or a prediction run. Starting it again under that name resumes it.
         fact_source: Where jobs get the sales fact: joined afresh from the ``inputs``, or read from the
             warehouse's ``curated``, ``incremental`` or ``live`` fact table.
         forecast_source: What reports score: the delivered ``feeds``, or the forecasts that this
@@ -139,6 +148,7 @@ class Settings:
     confidence_level: float = 0.95
     quantiles: tuple[float, ...] = (0.1, 0.5, 0.9)
     min_volume: int = 50
+    first_tft_weight: float = 0.9
     arima: ArimaOptions = ArimaOptions()
     budget: Budget = Budget()
     warehouse_dir: str | None = None
@@ -158,6 +168,8 @@ class Settings:
             raise ValueError("confidence_level and quantiles must lie strictly between 0 and 1")
         if 0.5 not in self.quantiles or list(self.quantiles) != sorted(set(self.quantiles)):
             raise ValueError("quantiles must ascend and include 0.5")
+        if not 0 <= self.first_tft_weight <= 1:
+            raise ValueError("first_tft_weight must lie between 0 and 1")
         if self.trigger_seconds < 0:
             raise ValueError("trigger_seconds must not be negative")
         for name, choices in CHOICES.items():

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# By folder, the entries that this application has created there. No others are ever deleted.
+_own_entries: dict[str, set[str]] = defaultdict(set)
+
 
 class Folder:
     """A folder on a local disk, HDFS or an object store."""
@@ -19,6 +23,16 @@ class Folder:
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path in a form that means the same in any session."""
+        return self._fs.makeQualified(self._to_path(self.path)).toString()
+
+    def stamp(self) -> str:
+        """The size and modification time of the folder or file, which tell whether it has changed."""
+        path = self._to_path(self.path)
+        return f"{self._fs.getContentSummary(path).getLength()}-{self._fs.getFileStatus(path).getModificationTime()}"
+
     def exists(self) -> bool:
         """False also where the path is a file."""
         return self._fs.isDirectory(self._to_path(self.path))
@@ -48,7 +62,7 @@ class Folder:
 
     def write_bytes(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all."""
-        draft = self._child(f"{name}.draft")
+        draft = self._child(f"_{uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
             stream.write(content)
@@ -57,6 +71,16 @@ class Folder:
         if not self._fs.rename(draft, self._child(name)):
             raise OSError(f"could not create {self.path}/{name}")
 
+    def note_own(self, *names: str) -> None:
+        """Record entries that this application has just created."""
+        _own_entries[self.path].update(names)
+
+    def remove_own(self, keeping: set[str]) -> None:
+        """Delete the entries that this application created, except some."""
+        for name in sorted(_own_entries[self.path] - keeping):
+            self._fs.delete(self._child(name), True)
+            _own_entries[self.path].remove(name)
+
 
 class TemporaryFolder(Folder):
     """A new, uniquely named subfolder. It is removed on request, or else when the application exits."""

@@ -69,3 +69,7 @@ class Inputs:
     @cached_property
     def custom_holidays(self) -> DataFrame:
         return self.read("custom_holidays")
+
+    @cached_property
+    def promo_plan(self) -> DataFrame:
+        return self.read("promo_plan")

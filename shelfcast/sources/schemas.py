@@ -95,6 +95,16 @@ TFT_FEED = _struct(
     ),
 )
 
+PROMO_PLAN = _struct(
+    planned_at=_TIMESTAMP,
+    store_id=_TEXT,
+    sku_id=_TEXT,
+    sale_date=_DATE,
+    promo_flag=_LONG,
+    price=MONEY,
+    weather_temp_f=_DOUBLE,
+)
+
 BY_TABLE = {
     "sales_facts_raw": SALES,
     "stores": STORES,
@@ -103,6 +113,7 @@ BY_TABLE = {
     "custom_holidays": CUSTOM_HOLIDAYS,
     "arima_feed": ARIMA_FEED,
     "tft_feed": TFT_FEED,
+    "promo_plan": PROMO_PLAN,
 }
 
 

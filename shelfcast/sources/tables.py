@@ -3,17 +3,25 @@
 from shelfcast.settings import SERIES, SERIES_DAY
 from shelfcast.sources.warehouse import TableSpec
 
+# Tables whose every write stays readable under its label, and those that a stream appends to without end.
+_HISTORY = {"kept_versions": None}
+_STREAMED = {"max_pieces": 16}
 
-def _by_sale_date(name: str, description: str) -> TableSpec:
-    return TableSpec(name, description, partition_by="sale_date", cluster_by=SERIES_DAY)
 
+def _by_sale_date(name: str, description: str, **options) -> TableSpec:
+    return TableSpec(name, description, partition_by="sale_date", cluster_by=SERIES_DAY, **options)
 
-def _sales_rows(name: str, description: str) -> TableSpec:
-    return TableSpec(name, description, partition_by="sale_date", cluster_by=SERIES_DAY, keeps_repeats=True)
 
+def _sales_rows(name: str, description: str, **options) -> TableSpec:
+    return _by_sale_date(name, description, keeps_repeats=True, **options)
 
-def _by_run(name: str, description: str) -> TableSpec:
-    return TableSpec(name, description, partition_by="run_date", cluster_by=SERIES_DAY, date_grain="day")
+
+def _by_run(name: str, description: str, **options) -> TableSpec:
+    return TableSpec(name, description, partition_by="run_date", cluster_by=SERIES_DAY, date_grain="day", **options)
+
+
+def _request(name: str, description: str) -> TableSpec:
+    return TableSpec(name, description, "sale_date", ("series_id", "sale_date"), keeps_repeats=True)
 
 
 # Raw and curated data.
@@ -21,44 +29,46 @@ RAW_SALES = TableSpec("raw/sales_facts_raw", "Daily sales as delivered")
 RAW_STORES = TableSpec("raw/stores", "Stores as delivered")
 RAW_SKUS = TableSpec("raw/skus", "SKUs as delivered")
 SALES_FACT = _sales_rows("curated/sales_fact", "Daily sales with calendar columns and store and SKU attributes")
-INCREMENTAL_FACT = _sales_rows("curated/incremental_fact", "The sales fact, grown load by load")
+INCREMENTAL_FACT = _sales_rows("curated/incremental_fact", "The sales fact, grown load by load", **_HISTORY)
 ACCEPTED_SALES = _by_sale_date("curated/accepted_sales", "The one accepted sales row per store, SKU and day")
 QUARANTINED_SALES = TableSpec("curated/quarantined_sales", "Every other sales row, with its outcome")
-CORRECTED_SALES = _sales_rows("curated/corrected_sales", "Daily sales with back-office corrections merged in")
+CORRECTED_SALES = _sales_rows("curated/corrected_sales", "Daily sales with back-office corrections folded in")
+PENDING_CHANGES = TableSpec("curated/pending_changes", "Winning corrections that are still to be folded in")
+PUBLICATIONS = TableSpec("curated/publications", "Size and dates of the tables of each published edition", **_HISTORY)
 
 # Inputs of the models.
 TOP_SKUS = TableSpec("training/top_skus", "The SKUs with the best revenue ranks, ties included")
 BALANCED_SERIES = TableSpec("training/balanced_series", "Each category's best SKUs in the best stores")
 UNIVARIATE_TRAINING = _sales_rows("training/univariate", "Daily units of the top SKUs in all stores")
 COVARIATE_TRAINING = _sales_rows("training/covariate", "Sales with covariates for the top stores and SKUs")
-PREDICTION_REQUEST = TableSpec(
-    "training/prediction_request",
-    "Context and days to forecast for every trained series",
-    partition_by="sale_date",
-    cluster_by=("series_id", "sale_date"),
-    keeps_repeats=True,
-)
+CORRECTED_TRAINING = _sales_rows("training/corrected_univariate", "The univariate training set, with corrections")
+PREDICTION_REQUEST = _request("training/prediction_request", "Context and days to forecast for every trained series")
+PLANNED_REQUEST = _request("training/planned_request", "Context and planned days that have no sales yet")
 
 # Models.
 FEATURE_SCALINGS = TableSpec("models/feature_scalings", "Training mean and deviation of each numeric feature")
 FEATURE_CODES = TableSpec("models/feature_codes", "Training code of each category value", cluster_by=("feature",))
 ARIMA_MODELS = TableSpec("models/arima", "One ARIMA model per series")
+CORRECTED_ARIMA_MODELS = TableSpec("models/corrected_arima", "One ARIMA model per series of the corrected set")
 ARIMA_REGRESSOR_MODELS = TableSpec("models/arima_with_regressors", "Per-series models that use covariates")
 ARIMA_EVENT_MODELS = TableSpec("models/arima_with_events", "Per-series models that know the chain's events")
 WEEKLY_ARIMA_MODELS = TableSpec(
-    "models/weekly_arima", "Each week's per-series models", "model_date", SERIES, date_grain="day"
+    "models/weekly_arima", "Each week's per-series models", "model_date", SERIES, date_grain="day", **_HISTORY
 )
 QUANTILE_MODEL = TableSpec("models/quantile", "The quantile model across all selected series")
 SEARCHED_QUANTILE_MODEL = TableSpec("models/searched_quantile", "The winner of the latest model search")
 SEGMENT_MODELS = TableSpec("models/quantile_by_segment", "One quantile model per segment, each under its name")
+CHAIN_QUANTILE_MODEL = TableSpec("models/chain_quantile", "The quantile model across every series of the chain")
+REVENUE_MODEL = TableSpec("models/revenue_quantile", "The quantile model of revenue per store and category")
 
 # Forecasts of the library's own models.
 ARIMA_FORECAST = TableSpec(
     "forecasts/arima", "The published per-series forecast", "forecast_timestamp", (*SERIES, "forecast_timestamp")
 )
-DAILY_FORECASTS = _by_run("forecasts/daily_runs", "Each day's per-series forecast run")
-QUANTILE_FORECAST = _by_sale_date("forecasts/quantile", "Quantile forecasts; each run is a write under its own label")
-QUANTILE_RUNS = TableSpec("forecasts/quantile_runs", "Successful and failed series of each prediction run")
+DAILY_FORECASTS = _by_run("forecasts/daily_runs", "Each day's per-series forecast run", **_HISTORY)
+QUANTILE_FORECAST = _by_sale_date("forecasts/quantile", "Quantile forecasts, one labelled write per run", **_HISTORY)
+PLANNED_FORECAST = _by_sale_date("forecasts/planned", "Forecasts of planned days, one write per run", **_HISTORY)
+QUANTILE_RUNS = TableSpec("forecasts/quantile_runs", "Successful and failed series of each run", **_HISTORY)
 COLD_START_FORECAST = _by_sale_date("forecasts/cold_start", "Forecasts from peers, for series with too little context")
 DEMAND_PLAN = _by_sale_date("forecasts/demand_plan", "One forecast for every series, from its best available source")
 
@@ -73,21 +83,21 @@ BLENDED_FORECASTS = _by_run("feeds/blended_forecasts", "Both models' forecasts,
 CALIBRATED_INTERVALS = _by_run("feeds/calibrated_intervals", "Intervals stretched to the coverage that they promise")
 
 # Kept current by the streams.
-LIVE_FACT = _sales_rows("live/sales_fact", "The sales fact, appended to as sales arrive")
-SALES_VERSIONS = _by_sale_date("live/sales_versions", "Each batch's newest version of every series and day")
+LIVE_FACT = _sales_rows("live/sales_fact", "The sales fact, appended to as sales arrive", **_STREAMED)
+SALES_VERSIONS = _by_sale_date("live/sales_versions", "The recent versions of each series and day", **_STREAMED)
 DAILY_DEMAND = TableSpec("live/daily_demand", "Demand per day, region and category", "sale_date", ("sale_date",))
 WEEKLY_TOTALS = TableSpec("live/weekly_totals", "On-time and late units per week and SKU", "week_start", ("sku_id",))
-LATE_SALES = TableSpec("live/late_sales", "Sales rows that missed their week's deadline")
+LATE_SALES = TableSpec("live/late_sales", "Sales rows that missed their week's deadline", **_STREAMED)
 WINNING_CORRECTIONS = _by_sale_date("live/winning_corrections", "The winning correction per series and day")
-SEEN_CORRECTIONS = _by_sale_date("live/seen_corrections", "Every distinct correction, kept to recognize repeats")
-SEEN_SALES = _by_sale_date("live/seen_sales", "Positive sales, kept for forecasts that arrive later")
-SEEN_FORECASTS = _by_sale_date("live/seen_forecasts", "Forecasts, kept for sales that arrive later")
+SEEN_CORRECTIONS = _by_sale_date("live/seen_corrections", "Distinct corrections, to recognize repeats", **_STREAMED)
+SEEN_SALES = _by_sale_date("live/seen_sales", "Positive sales, kept for forecasts that arrive later", **_STREAMED)
+SEEN_FORECASTS = _by_sale_date("live/seen_forecasts", "Forecasts, kept for sales that arrive later", **_STREAMED)
 LIVE_ACCURACY = TableSpec("live/accuracy", "Error sums per forecast run and day")
-SERIES_CONTEXT = TableSpec("live/series_context", "The latest context days of every series")
-INTERVAL_ALERTS = _by_sale_date("live/interval_alerts", "Sales outside the prediction interval in force")
+SERIES_CONTEXT = TableSpec("live/series_context", "Every series' latest days", bucket_by=SERIES, kept_versions=1)
+INTERVAL_ALERTS = _by_sale_date("live/interval_alerts", "Sales outside the interval in force", **_STREAMED)
 
-# The large tables that grow by appends. The streams' histories are left out: a repeated batch must still be
-# able to tell its own write from the earlier ones.
+# The large tables that may be compacted between runs. The streams' histories compact themselves before an
+# append instead, since a repeated batch must still be able to tell its own write from the earlier ones.
 COMPACTABLE = (INCREMENTAL_FACT, LIVE_FACT)
 
 ALL = tuple(value for value in globals().values() if isinstance(value, TableSpec))

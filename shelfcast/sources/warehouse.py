@@ -4,11 +4,11 @@ Overwriting Parquet in place loses the table if the job stops midway, and cannot
 table that it replaces. So Spark writes to a new folder each time, and the write takes effect only
 when a small marker that names the table's current folders is put beside the data::
 
-    <warehouse>/<table>/version=3/period=2025-01-01/part-....parquet
-    <warehouse>/<table>/version=3/_table.json
+    <warehouse>/<table>/data/version=3/period=2025-01-01/part-....parquet
+    <warehouse>/<table>/commits/3.json
 
-A write that failed has no marker and is ignored. Nothing is deleted and nothing expires. Each table
-has one writer at a time.
+A write that failed has no marker and is ignored. An application retires the copies that it has itself
+written and superseded; what an earlier one wrote, it never deletes. Each table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime, timezone
+from itertools import islice
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,19 +34,22 @@ from shelfcast.sources.sizes import rebalance
 
 logger = logging.getLogger(__name__)
 
-_MARKER = "_table.json"
-_PARTITION = "period"
+PERIOD, BUCKET = "period", "bucket"
 
-Widen = Callable[[DataFrame], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 def _as_is(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _partition(folder: str) -> str:
+    """The first day or the bucket that a folder holds."""
+    return folder.partition("/")[2].partition("=")[2]
+
+
 def _first_day(folder: str) -> date:
-    """The first day of the partition that a folder holds."""
-    return date.fromisoformat(folder.rpartition("=")[2])
+    return date.fromisoformat(_partition(folder))
 
 
 class TableNotFound(LookupError):
@@ -60,8 +64,10 @@ class TableSpec:
         partition_by: A date or timestamp column that is never null; its month or day names the partitions.
         cluster_by: The sort order inside files, which lets Parquet statistics skip data.
         date_grain: Overrides the warehouse's choice between ``month`` and ``day``.
-        max_rows_per_file: Starts a new file after this many rows; 0 sets no limit.
+        bucket_by: Columns whose hash names one of ``n_buckets`` partitions, in place of a date.
         keeps_repeats: Whether one row may occur any number of times, which writes must then allow for.
+        kept_versions: How many writes stay readable, or None for all. With two, a reader can finish.
+        max_pieces: Appends first compact each partition that is in this many pieces.
     """
 
     name: str
@@ -69,27 +75,42 @@ class TableSpec:
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
     date_grain: str | None = None
-    max_rows_per_file: int = 0
+    bucket_by: tuple[str, ...] = ()
+    n_buckets: int = 64
     keeps_repeats: bool = False
+    kept_versions: int | None = 2
+    max_pieces: int | None = None
 
     @property
     def view_name(self) -> str:
         """The table's name in SQL."""
         return self.name.replace("/", "_")
 
+    @property
+    def partition_column(self) -> str | None:
+        return PERIOD if self.partition_by else BUCKET if self.bucket_by else None
+
+    def scoped(self, scope: str) -> TableSpec:
+        """The same table, described as holding one particular selection."""
+        return replace(self, description=f"{self.description} ({scope})")
+
 
 @dataclass(frozen=True)
 class Version:
-    """The marker of one complete write. ``folders`` are relative to the table, and hold all of its rows."""
+    """The marker of one complete write. ``folders`` are relative to the table's data, and hold all of its rows."""
 
     number: int
     label: str | None
     description: str
     written_at: str
     date_grain: str
-    schema: dict
+    schema: str
     folders: list[str]
 
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(json.loads(self.schema))
+
 
 @dataclass(frozen=True)
 class Slice:
@@ -99,12 +120,37 @@ class Slice:
     version: Version
     folders: Sequence[str]
 
+    def _scan(self, schema: StructType, **options: str) -> DataFrame:
+        paths = (f"{self.table.data_path}/{name}" for name in self.folders)
+        return self.table.spark.read.schema(schema).options(**options).parquet(*paths)
+
     def rows(self) -> DataFrame:
-        """Read the folders; without any, there are no rows but still a schema."""
-        reader = self.table.spark.read.schema(StructType.fromJson(self.version.schema))
-        rows = reader.parquet(*(f"{self.table.path}/{name}" for name in self.folders))
+        """Read the folders whole; without any, there are no rows but still a schema."""
+        rows = self._scan(self.version.columns)
         return rows if self.folders else rows.limit(0)
 
+    def read(self, period: Period | None = None) -> DataFrame:
+        """The rows, or those of a period, in such a way that Spark opens only the partitions that dates call for.
+
+        Spark cannot tell a row's partition from its date. A join with the calendar, which drops no row, shows
+        it: any later filter on the date narrows the calendar too, and that prunes the partitions.
+        """
+        table, grain = self.table, self.version.date_grain
+        wanted = self.within(period) if period else self
+        if not (wanted.folders and table.spec.partition_by):
+            return wanted.rows()
+        rows = wanted._scan(self.version.columns.add(PERIOD, "date"), basePath=table.data_path)
+        first, last = (bound(map(_first_day, wanted.folders)) for bound in (min, max))
+        day = table.partition_of_row("day")
+        if period:
+            rows = rows.where(F.col(PERIOD).between(first, last) & day.between(period.first, period.last))
+        else:
+            days = F.explode(F.sequence(F.lit(first), F.last_day(F.lit(last)))).alias("_day")
+            calendar = F.broadcast(table.spark.range(1, numPartitions=1).select(days))
+            partition = F.trunc("_day", "month") if grain == "month" else F.col("_day")
+            rows = rows.join(calendar, [day == F.col("_day"), F.col(PERIOD) == partition], "left_semi")
+        return rows.select(*self.version.columns.names)
+
     def _keep(self, is_wanted: Callable[[str], bool]) -> Slice:
         return replace(self, folders=list(filter(is_wanted, self.folders)))
 
@@ -131,45 +177,44 @@ class Slice:
         wanted = set(map(start, other.folders))
         return self._keep(lambda name: start(name) in wanted)
 
-    def scattered(self) -> Slice:
-        """The partitions that several writes have added to."""
-        n_folders = Counter(map(_first_day, self.folders))
-        return self._keep(lambda name: n_folders[_first_day(name)] > 1)
+    def scattered(self, min_pieces: int) -> Slice:
+        """The partitions that at least so many writes have added to."""
+        n_folders = Counter(map(_partition, self.folders))
+        return self._keep(lambda name: n_folders[_partition(name)] >= min_pieces)
 
     def around(self, rows: DataFrame) -> Slice:
         """The partitions into which any of the given rows would fall. This runs a job over those rows."""
-        if self.table.spec.partition_by is None or not self.folders:
+        if self.table.spec.partition_column is None or not self.folders:
             return self
-        # One value per partition, so the calendar bounds what is collected.
-        periods = rows.select(self.table.partition_of_row(self.version.date_grain)).distinct()
-        wanted = {row[0] for row in periods.collect()}
-        return self._keep(lambda name: _first_day(name) in wanted)
+        # One value per partition, so the calendar or the number of buckets bounds what is collected.
+        partitions = rows.select(self.table.partition_of_row(self.version.date_grain)).distinct()
+        wanted = {str(row[0]) for row in partitions.collect()}
+        return self._keep(lambda name: _partition(name) in wanted)
 
 
 class Table:
     """One stored table.
 
-    A write may carry a label, such as a run name or a stream's batch number. It is skipped if the
-    table's newest write has that label already, which makes repeating a step after a stop harmless.
+    A write may carry a label, such as a run name or a stream's batch number. It is skipped if one of
+    the table's kept writes has that label already, which makes repeating a step after a stop harmless.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec, date_grain: str):
         self.spark = spark
         self.spec = spec
         self.path = f"{root}/{spec.name}"
+        self.data_path, self.commits_path = f"{self.path}/data", f"{self.path}/commits"
         self._date_grain = spec.date_grain or date_grain
-        self._folder = Folder(spark, self.path)
+        self._data, self._commits = Folder(spark, self.data_path), Folder(spark, self.commits_path)
 
-    def _numbers(self) -> list[int]:
-        names = (name.partition("=") for name in self._folder.names())
-        return sorted((int(number) for key, _, number in names if key == "version"), reverse=True)
+    def _committed(self) -> list[int]:
+        names = (name.removesuffix(".json") for name in self._commits.names())
+        return sorted((int(name) for name in names if name.isdigit()), reverse=True)
 
     def history(self) -> Iterator[Version]:
-        """The complete writes, newest first."""
-        for number in self._numbers():
-            marker = f"version={number}/{_MARKER}"
-            if self._folder.has(marker):
-                yield Version(**json.loads(self._folder.read_text(marker)))
+        """The complete writes that are kept, newest first."""
+        for number in self._committed():
+            yield Version(**json.loads(self._commits.read_text(f"{number}.json")))
 
     def version(self, label: str | None = None) -> Version:
         """The newest complete write, or the newest with that label."""
@@ -180,18 +225,25 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return any(self.history())
+        return bool(self._committed())
 
-    def is_at(self, label: str | None) -> bool:
-        """Whether the newest complete write has this label."""
-        return label is not None and next((version.label for version in self.history()), None) == label
+    def is_as_described(self) -> bool:
+        """Whether the table exists, and was last written under this very description."""
+        return self.exists() and self.version().description == self.spec.description
+
+    def has_write(self, label: str | None) -> bool:
+        """Whether a kept write has this label."""
+        kept = islice(self.history(), self.spec.kept_versions)
+        return label is not None and any(version.label == label for version in kept)
 
     def periods(self) -> list[date]:
         """The first days of the stored partitions, ascending."""
         return sorted(set(map(_first_day, self.version().folders)))
 
     def partition_of_row(self, date_grain: str) -> Column:
-        """The first day of the partition that a row belongs in."""
+        """The bucket, or the first day of the period, that a row belongs in."""
+        if self.spec.bucket_by:
+            return F.pmod(F.xxhash64(*self.spec.bucket_by), F.lit(self.spec.n_buckets))
         day = F.to_date(self.spec.partition_by)
         return F.trunc(day, "month") if date_grain == "month" else day
 
@@ -201,11 +253,8 @@ class Table:
         return Slice(self, version, version.folders)
 
     def read(self, period: Period | None = None, label: str | None = None) -> DataFrame:
-        """The rows now, or as of a labelled write. A period opens only the partitions that it touches."""
-        if period is None:
-            return self.contents(label).rows()
-        rows = self.contents(label).within(period).rows()
-        return rows.where(self.partition_of_row("day").between(period.first, period.last))
+        """The rows now, or as of a labelled write. A period or a later filter on the date prunes partitions."""
+        return self.contents(label).read(period)
 
     def create_like(self, rows: DataFrame) -> Table:
         """Unless the table exists, create it empty with the schema of these rows."""
@@ -213,19 +262,23 @@ class Table:
             self._commit(self._next_number(), rows.schema, None, self._date_grain, [])
         return self
 
-    def replace(self, rows: DataFrame, label: str | None = None, widen: Widen = _as_is) -> Table:
+    def replace(self, rows: DataFrame, label: str | None = None, widen: Transform = _as_is) -> Table:
         """Make these rows the whole table.
 
         ``widen`` adds columns once the rows have been shuffled into their partitions, so that the
         shuffle stays narrow. It must not shuffle them again.
         """
-        if not self.is_at(label):
+        if not self.has_write(label):
             self._write(rows, label, self._date_grain, [], widen)
         return self
 
-    def append(self, rows: DataFrame, label: str | None = None, widen: Widen = _as_is) -> Table:
-        """Add rows without touching a stored file."""
-        if not self.create_like(widen(rows)).is_at(label):
+    def append(
+        self, rows: DataFrame, label: str | None = None, widen: Transform = _as_is, condense: Transform = _as_is
+    ) -> Table:
+        """Add rows. No stored file is touched, unless ``max_pieces`` calls for ``compact`` first."""
+        if not self.create_like(widen(rows)).has_write(label):
+            if self.spec.max_pieces:
+                self.compact(self.spec.max_pieces, condense)
             self._amend(self.version(), rows, label, [], widen)
         return self
 
@@ -242,60 +295,74 @@ class Table:
         label: str | None = None,
     ) -> Table:
         """Rewrite the partitions that the changes touch as ``combine(stored rows, changes)``."""
-        if not self.create_like(changes).is_at(label):
+        if not self.create_like(changes).has_write(label):
             touched = self.contents().around(changes)
             self._amend(touched.version, combine(touched.rows(), changes), label, touched.folders)
         return self
 
-    def compact(self) -> Table:
+    def compact(self, min_pieces: int = 2, condense: Transform = _as_is) -> Table:
         """Rewrite each partition that appends have left in pieces, which also restores its sort order.
 
-        The rows stay the same, and so does the newest label, which tells a load or a stream how far it is.
+        The rows stay, but for those that ``condense`` finds outdated. So does the newest label, which tells a
+        load or a stream how far it is.
         """
-        pieces = self.contents().scattered()
+        pieces = self.contents().scattered(min_pieces)
         if pieces.folders:
-            self._amend(pieces.version, pieces.rows(), pieces.version.label, pieces.folders)
+            self._amend(pieces.version, condense(pieces.rows()), pieces.version.label, pieces.folders)
         return self
 
+    def retire(self, kept_versions: int) -> None:
+        """Delete what this application wrote and none of the newest so many versions needs, markers first."""
+        kept = list(islice(self.history(), kept_versions))
+        folders = {name for version in kept for name in (f"version={version.number}", *version.folders)}
+        self._commits.remove_own(keeping={f"{version.number}.json" for version in kept})
+        self._data.remove_own(keeping=folders | {name.partition("/")[0] for name in folders})
+
     def _amend(
-        self, version: Version, rows: DataFrame, label: str | None, dropped: Sequence[str], widen: Widen = _as_is
+        self, version: Version, rows: DataFrame, label: str | None, dropped: Sequence[str], widen: Transform = _as_is
     ) -> None:
         """Write rows of the table's own schema and grain, and keep the version's folders except the dropped."""
-        stored = StructType.fromJson(version.schema)
 
         def conform(narrow: DataFrame) -> DataFrame:
             wide = widen(narrow)
-            check_schema(wide.schema, stored, f"rows for {self.path}")
-            return wide.select(*stored.names)
+            check_schema(wide.schema, version.columns, f"rows for {self.path}")
+            return wide.select(*version.columns.names)
 
         self._write(rows, label, version.date_grain, sorted(set(version.folders) - set(dropped)), conform)
 
     def _next_number(self) -> int:
-        return max(self._numbers(), default=0) + 1
+        begun = (int(name.partition("=")[2]) for name in self._data.names() if name.startswith("version="))
+        return max((0, *begun, *self._committed())) + 1
 
-    def _write(self, rows: DataFrame, label: str | None, date_grain: str, kept: list[str], widen: Widen) -> None:
-        number = self._next_number()
+    def _write(self, rows: DataFrame, label: str | None, date_grain: str, kept: list[str], widen: Transform) -> None:
+        number, column = self._next_number(), self.spec.partition_column
         name = f"version={number}"
-        target = Folder(self.spark, f"{self.path}/{name}")
-        options = {"maxRecordsPerFile": self.spec.max_rows_per_file} if self.spec.max_rows_per_file else {}
-        if self.spec.partition_by is None:
+        target = Folder(self.spark, f"{self.data_path}/{name}")
+        if column is None:
             rows = widen(rows)
             arranged = rows.sortWithinPartitions(*self.spec.cluster_by) if self.spec.cluster_by else rows
-            arranged.write.options(**options).parquet(target.path)
+            arranged.write.parquet(target.path)
             written = [name]
         else:
-            period = self.partition_of_row(date_grain)
-            shuffled = rebalance(rows.withColumn(_PARTITION, period), _PARTITION, salted=self.spec.keeps_repeats)
-            rows = widen(shuffled.drop(_PARTITION))
-            arranged = rows.withColumn(_PARTITION, period).sortWithinPartitions(_PARTITION, *self.spec.cluster_by)
-            arranged.write.options(**options).partitionBy(_PARTITION).parquet(target.path)
-            written = [f"{name}/{entry}" for entry in sorted(target.names()) if entry.startswith(_PARTITION)]
+            partition = self.partition_of_row(date_grain)
+            shuffled = rebalance(rows.withColumn(column, partition), column, salted=self.spec.keeps_repeats)
+            rows = widen(shuffled.drop(column))
+            arranged = rows.withColumn(column, partition).sortWithinPartitions(column, *self.spec.cluster_by)
+            arranged.write.partitionBy(column).parquet(target.path)
+            written = [f"{name}/{entry}" for entry in sorted(target.names()) if entry.startswith(column)]
+            if column == PERIOD and not kept + written:
+                # A reader in plain SQL takes the schema from a file, so even an empty table needs one.
+                rows.limit(0).write.parquet(f"{target.path}/{PERIOD}=1970-01-01")
+        self._data.note_own(name, *written)
         self._commit(number, rows.schema, label, date_grain, kept + written)
 
     def _commit(self, number: int, schema: StructType, label: str | None, date_grain: str, folders: list[str]) -> None:
         now = datetime.now(timezone.utc).isoformat()
-        version = Version(number, label, self.spec.description, now, date_grain, schema.jsonValue(), folders)
-        self._folder.write_text(f"version={number}/{_MARKER}", json.dumps(asdict(version)))
+        version = Version(number, label, self.spec.description, now, date_grain, schema.json(), folders)
+        self._commits.write_text(f"{number}.json", json.dumps(asdict(version)))
+        self._commits.note_own(f"{number}.json")
+        if self.spec.kept_versions and number > self.spec.kept_versions:
+            self.retire(self.spec.kept_versions)
 
 
 class Warehouse:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from contextlib import ExitStack
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.plans.workspace import Workspace
 from shelfcast.sources import schemas
 from shelfcast.sources.files import Folder
-from shelfcast.sources.warehouse import TableSpec
+from shelfcast.sources.scratch import materialize
 
 # A backlog is worked off in at least this many batches, so that a stop loses only part of the work.
 MIN_BATCHES = 3
@@ -35,21 +35,34 @@ class Flow:
     sink: Callable[[DataFrame, str], object]
 
 
+class SourceRewritten(RuntimeError):
+    """A streamed file has lost or changed rows that were taken in already, which a stream cannot take back."""
+
+
 def _land_as_files(work: Workspace, table: str, rows: DataFrame) -> str:
-    """Copy a single file's rows, once and without a shuffle, into a folder of smaller files."""
-    spec = TableSpec(f"landing/{table}", f"The rows of {table}, unchanged, in files of batch size")
-    if not work.table(spec).exists():
-        n_files = MIN_BATCHES * work.spark.sparkContext.defaultParallelism
-        work.table(replace(spec, max_rows_per_file=math.ceil(rows.count() / n_files))).replace(rows)
-    landing = work.table(spec)
-    return f"{landing.path}/{landing.version().folders[0]}"
+    """Keep a folder of smaller files equal to a single file, by adding the rows that the folder lacks.
+
+    The file's size and time are recorded afterwards, so that an unchanged one is not compared again.
+    """
+    spark = work.spark
+    landing, stamp = Folder(spark, f"{work.warehouse.root}/landing/{table}"), Folder(spark, work.path(table)).stamp()
+    if not landing.has(f"_landed_{stamp}"):
+        if landing.exists():
+            landed = spark.read.schema(rows.schema).parquet(landing.path)
+            if not landed.exceptAll(rows).isEmpty():
+                raise SourceRewritten(f"{work.path(table)} was rewritten; stream it into a new warehouse")
+            rows = materialize(rows.exceptAll(landed))
+        rows_per_file = math.ceil(rows.count() / (MIN_BATCHES * spark.sparkContext.defaultParallelism))
+        rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(landing.path)
+        landing.write_text(f"_landed_{stamp}", "")
+    return landing.path
 
 
 def read_stream(work: Workspace, table: str) -> DataFrame:
     """An input table as a file stream under its declared schema.
 
     A folder is followed in place, so files that are added later are picked up. A batch cannot be part of
-    a file, so a table that is one file is first copied into several.
+    a file, so a table that is one file is first copied into several, and its new rows at each start.
     """
     rows, path = work.read(table), work.path(table)
     if not Folder(work.spark, path).exists():

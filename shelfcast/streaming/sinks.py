@@ -9,6 +9,7 @@ same two parts.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,8 +56,8 @@ def append_alerts(warehouse: Warehouse, intervals: DataFrame, batch: DataFrame,
 
 def update_daily_demand(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
     """Count each series-day's newest version in the totals, and take back the version that it replaces."""
-    newest = greatest_per_key(batch, SERIES_DAY, _VERSION)
-    history = warehouse.table(tables.SALES_VERSIONS).append(newest, label).contents()
+    newest = partial(greatest_per_key, keys=SERIES_DAY, order=_VERSION)
+    history = warehouse.table(tables.SALES_VERSIONS).append(newest(batch), label, condense=newest).contents()
     arrived, earlier = history.added().rows(), history.earlier().beside(history.added()).rows()
     version, sign = F.struct(*_VERSION), F.col("sign")
     # Of the version counted so far and the one that has arrived, the older must not stay in the totals.
@@ -116,7 +117,10 @@ def update_accuracy(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
 
 
 def update_context(warehouse: Warehouse, context_days: int, batch: DataFrame, label: str) -> None:
-    """Add sales to each series' daily sums, and drop the days that have left its context for good."""
+    """Add sales to each series' daily sums, and drop the days that have left its context for good.
+
+    Only the buckets of the batch's series are rewritten, and their former copies are retired at once.
+    """
     arrived = batch.select(*SERIES_DAY, *named(units=F.col("units_sold").cast("double"), n_rows=F.lit(1).cast("long")))
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -41,13 +41,28 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=repr)
 
 
+def partitions_read(rows: DataFrame) -> int:
+    """How many partitions the Parquet scans opened when these rows were collected."""
+    pending, total = [rows._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        if node.nodeName().startswith("Scan parquet"):
+            total += node.metrics().apply("numPartitions").value()
+        elif node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+    return total
+
+
 @contextmanager
 def stopped_at(spec: TableSpec, version: int, after_marker: bool = False) -> Iterator[None]:
     """Expect the code inside to die once it has written that version's data, just before or after its marker."""
     write_text = Folder.write_text
 
     def dying(folder: Folder, name: str, text: str) -> None:
-        is_fatal = folder.path.endswith(f"/warehouse/{spec.name}") and name.startswith(f"version={version}/")
+        is_fatal = folder.path.endswith(f"/warehouse/{spec.name}/commits") and name == f"{version}.json"
         if after_marker or not is_fatal:
             write_text(folder, name, text)
         if is_fatal:

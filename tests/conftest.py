@@ -32,12 +32,19 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dirs(tmp_path_factory) -> dict[str, str]:
-    supplied = Path(os.environ["TEST_DATA_DIR"])
+def supplied() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_dirs(tmp_path_factory, supplied) -> dict[str, str]:
     return {
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
         "odd": write_tables(tmp_path_factory.mktemp("odd"), odd_tables()),
         "sf0.01": str(supplied / "sf0.01"),
+        "sf0.1": str(supplied / "sf0.1"),
     }
 
 

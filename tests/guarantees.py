@@ -1,6 +1,7 @@
 """What the jobs without one exact answer guarantee, checked by brute force against the input tables.
 
-Each check takes the data folder and the job's rows. Accuracy is only judged on enough rows.
+Each check takes the data folder and the job's rows. Accuracy is only judged on enough rows, and
+``bars_reached`` tells whether there were.
 """
 
 from __future__ import annotations
@@ -14,13 +15,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from shelfcast.expected import with_shared_views
+from shelfcast.expected import expected_sql, with_shared_views
 from tests.comparing import ask, assert_same_rows, run_sql
 
 SERIES = ["store_id", "sku_id"]
 CUTOFF = date(2024, 12, 31)
 ENOUGH_ROWS = 1000
 GUARANTEES: dict[str, Callable[[str, pa.Table], None]] = {}
+# The jobs whose checks include a bar on accuracy.
+QUALITY_BARS = """adjust_step_changes forecast_arima arima_with_regressors arima_with_custom_holidays
+    daily_forecast_weekly_retrain fit_quantile_model batch_predict quantile_models_by_segment feature_ablation
+    feature_attribution forecast_by_roles predict_planned_days promotion_uplift benchmark_end_to_end demand_plan
+    challenger_benchmark balanced_benchmark rolling_backtest hierarchy_top_down reconcile_mint reconcile_categories
+    weekly_supply_quantiles""".split()
+bars_reached: dict[str, bool] = {}
 
 MODELLED = """(
     SELECT store_id, sku_id, min(sale_date) AS first_date, max(sale_date) AS last_date, count(*) AS n_observed,
@@ -56,6 +64,11 @@ def guarantee(check: Callable[[str, pa.Table], None]) -> Callable[[str, pa.Table
     return check
 
 
+def _is_enough(bar: str, n_rows: int, needed: int = ENOUGH_ROWS) -> bool:
+    bars_reached[bar] = bars_reached.get(bar, False) or n_rows >= needed
+    return n_rows >= needed
+
+
 def _assert_columns(data_dir: str, rows: pa.Table, sql: str) -> None:
     """The columns that the statement gives are exactly right."""
     expected = run_sql(data_dir, with_shared_views(sql))
@@ -86,7 +99,7 @@ def adjust_step_changes(data_dir, rows):
             for day, (before, after) in enumerate(zip(medians, medians[56:]), 56):
                 if max(before, after) >= 2.5 * min(before, after) and abs(after - before) >= 5:
                     found.append((shifts[day - 28 : day + 29] / (after - before) > 1 / 3).any())
-    if len(found) >= 100:
+    if _is_enough("steps", len(found), 100):
         assert np.mean(found) >= 0.75
         assert (frame.level_shift != 0).mean() < 0.005
 
@@ -135,7 +148,7 @@ def _assert_beats_last_week(data_dir: str, forecasts: pa.Table) -> pd.DataFrame:
         WHERE sale_year = 2025 AND units_sold > 0""",
         result=forecasts,
     )
-    if len(pairs) >= ENOUGH_ROWS:
+    if _is_enough("last week", len(pairs)):
         assert (pairs.forecast_value - pairs.units_sold).abs().sum() < (pairs.naive - pairs.units_sold).abs().sum()
     return pairs
 
@@ -159,7 +172,7 @@ def forecast_arima(data_dir, rows):
     assert (np.diff(frame[nested], axis=1) >= 0).all()
     assert not (_by_series(frame, "forecast_timestamp").standard_error.diff() < 0).any()
     pairs = _assert_beats_last_week(data_dir, _with_sale_date(rows))
-    if len(pairs) >= ENOUGH_ROWS:
+    if _is_enough("coverage", len(pairs)):
         assert 0.8 <= pairs.units_sold.between(pairs[nested[0]], pairs[nested[-1]]).mean() <= 0.999
 
 
@@ -222,7 +235,7 @@ def arima_with_regressors(data_dir, rows):
         GROUP BY store_id, sku_id""",
         result=rows,
     ).lifted.dropna()
-    assert len(lifts) < 50 or lifts.mean() >= 0.75
+    assert not _is_enough("lifts", len(lifts), 50) or lifts.mean() >= 0.75
 
 
 @guarantee
@@ -238,7 +251,7 @@ def arima_with_custom_holidays(data_dir, rows):
     unknown = ask(data_dir, f"FROM result ANTI JOIN ({known}) USING (store_id, sku_id, sale_date)", result=rows)
     assert not unknown.event_effect.any()
     frame = _finite(rows)
-    assert (frame.n_events > 0).sum() < ENOUGH_ROWS or frame.event_effect.sum() > 0
+    assert not _is_enough("events", (frame.n_events > 0).sum()) or frame.event_effect.sum() > 0
     _assert_beats_last_week(data_dir, rows)
 
 
@@ -271,13 +284,14 @@ def fit_quantile_model(data_dir, rows):
     for row in rows.to_pylist():
         level, loss = row["quantile_level"], row["validation_loss"]
         assert (loss is None) == errors.empty
-        assert len(errors) < ENOUGH_ROWS or 0 < loss < np.maximum(level * errors, (level - 1) * errors).mean()
+        if _is_enough("validation", len(errors)):
+            assert 0 < loss < np.maximum(level * errors, (level - 1) * errors).mean()
 
 
 def _assert_useful_quantiles(pairs: pd.DataFrame) -> None:
     assert np.isfinite(pairs[["p10", "p50", "p90"]]).all().all() and pairs.p50.between(pairs.p10, pairs.p90).all()
     pairs = pairs.dropna(subset="units_sold")
-    if len(pairs) >= ENOUGH_ROWS:
+    if _is_enough("quantiles", len(pairs)):
         assert (pairs.p50 - pairs.units_sold).abs().sum() < (pairs.usual - pairs.units_sold).abs().sum()
         assert 0.7 <= pairs.units_sold.between(pairs.p10, pairs.p90).mean() <= 0.9
 
@@ -305,6 +319,99 @@ def quantile_models_by_segment(data_dir, rows):
         _assert_useful_quantiles(pairs)
 
 
+@guarantee
+def forecast_by_roles(data_dir, rows):
+    panel = """(SELECT store_id, category, sale_date, avg((promo_flag IS NOT DISTINCT FROM 1)::INT) AS promo_share,
+        sum(net_revenue)::DOUBLE AS revenue
+        FROM fact WHERE sale_date BETWEEN '2024-07-05' AND '2025-01-28' GROUP BY ALL)"""
+    wanted = f"""(SELECT *, avg(revenue) FILTER (year(sale_date) = 2024) OVER series AS usual FROM {panel}
+        WINDOW series AS (PARTITION BY store_id, category)
+        QUALIFY year(sale_date) = 2025 AND count(revenue) FILTER (year(sale_date) = 2024) OVER series >= 28)"""
+    _assert_columns(data_dir, rows, f"SELECT store_id, category, sale_date, promo_share FROM {wanted}")
+    sql = f"""SELECT result.*, revenue AS units_sold, usual FROM result JOIN {wanted} w USING (store_id, sale_date)
+        WHERE result.category IS NOT DISTINCT FROM w.category"""
+    _assert_useful_quantiles(ask(data_dir, sql, result=rows))
+
+
+PLANNED = """(
+    SELECT store_id, sku_id, sale_date, promo_flag, price, coalesce(n, 0) AS n_context_days,
+        if(n >= 28, 'ok', 'short_context') AS status
+    FROM promo_plan SEMI JOIN stores USING (store_id) SEMI JOIN skus USING (sku_id)
+    LEFT JOIN (
+        SELECT store_id, sku_id, count(*) AS n FROM daily WHERE sale_date BETWEEN '2024-09-02' AND '2025-02-28'
+        GROUP BY ALL
+    ) USING (store_id, sku_id)
+    WHERE planned_at < '2025-03-01' AND sale_date BETWEEN '2025-03-01' AND '2025-03-28'
+    QUALIFY row_number() OVER (PARTITION BY store_id, sku_id, sale_date ORDER BY planned_at DESC) = 1
+)"""
+
+
+@guarantee
+def predict_planned_days(data_dir, rows):
+    _assert_columns(data_dir, rows, f"FROM {PLANNED}")
+    is_ok = pc.field("status") == "ok"
+    served = _finite(rows.filter(is_ok).select(["p10", "p50", "p90"]))
+    assert served.p50.between(served.p10, served.p90).all()
+    assert rows.filter(~is_ok).to_pandas()[["p10", "p50", "p90"]].isna().all().all()
+    sql = """SELECT promo_flag, count(*) AS n, sum(p50) / sum(plain) AS ratio FROM result JOIN (
+            SELECT store_id, sku_id, avg(units_sold) AS plain FROM fact
+            WHERE sale_year = 2025 AND sale_month = 2 AND promo_flag = 0 AND units_sold IS NOT NULL GROUP BY ALL
+        ) USING (store_id, sku_id) WHERE status = 'ok' AND promo_flag IN (0, 1) GROUP BY ALL"""
+    for flag, n, ratio in ask(data_dir, sql, result=rows).itertuples(index=False):
+        low, high = (1.3, 2.5) if flag else (0.75, 1.25)
+        assert not _is_enough(f"flag {flag}", n, 500) or low <= ratio <= high
+
+
+@guarantee
+def promotion_uplift(data_dir, rows):
+    promoted = f"SELECT store_id, sku_id, sale_date FROM {PLANNED} WHERE status = 'ok' AND promo_flag = 1"
+    _assert_columns(data_dir, rows, promoted)
+    frame = _finite(rows)
+    assert (frame[["units_with", "units_without"]] >= 0).all().all()
+    np.testing.assert_allclose(frame.uplift, frame.units_with - frame.units_without)
+    if _is_enough("lift", len(frame), 500):
+        past = run_sql(data_dir, expected_sql()["promo_lift"]).to_pandas()
+        ratio = frame.units_with.sum() / frame.units_without.sum()
+        assert abs(ratio / (past.promo_units.sum() / past.baseline_units.sum()) - 1) <= 0.25
+
+
+@guarantee
+def weekly_supply_quantiles(data_dir, rows):
+    days = f"""(SELECT *, sale_date - ((sale_date - run_date) % 7)::INT AS week_start
+        FROM ({expected_sql()["repair_quantile_crossing"]}) WHERE sale_date - run_date BETWEEN 0 AND 27)"""
+    week = "run_date, store_id, sku_id, week_start"
+    _assert_columns(data_dir, rows, f"SELECT {week}, count(*) AS n_days FROM {days} GROUP BY ALL")
+    frame = _finite(rows)
+    assert (frame.p10 >= 0).all() and frame.p50.between(frame.p10, frame.p90).all()
+    sql = f"""FROM result JOIN (
+            SELECT {week}, count(*) AS n_days, sum(units) AS total
+            FROM {days} JOIN daily USING (store_id, sku_id, sale_date) GROUP BY ALL
+        ) USING ({week}, n_days) WHERE run_date > (SELECT min(run_date) FROM tft_feed)"""
+    weeks = ask(data_dir, sql, result=rows)
+    if _is_enough("coverage", len(weeks), 2000):
+        for name, low, high in (("p10", 0.75, 0.95), ("p50", 0.35, 0.65), ("p90", 0.05, 0.15)):
+            assert low <= (weeks.total > weeks[name]).mean() <= high
+
+
+@guarantee
+def refit_corrected_series(data_dir, rows):
+    def values(sales: str) -> str:
+        return f"""(SELECT store_id, sku_id, sale_date, avg(units_sold) AS units
+            FROM {sales} SEMI JOIN stores USING (store_id)
+            WHERE year(sale_date) BETWEEN 2020 AND 2024 AND units_sold IS NOT NULL
+                AND sku_id IN (SELECT sku_id FROM sku_ranking WHERE revenue_rank <= 200) GROUP BY ALL)"""
+
+    corrected = values(f"({expected_sql()['merge_sales_corrections']})")
+    sql = f"""SELECT store_id, sku_id, count(*) FILTER (a.units IS DISTINCT FROM b.units) AS n_changed_days,
+            count(b.units) AS n_observed, max(b.sale_date) AS last_date,
+            CASE WHEN count(a.units) = 0 THEN 'added' WHEN n_observed = 0 THEN 'dropped'
+                WHEN n_changed_days > 0 THEN 'refitted' ELSE 'kept' END AS action
+        FROM {values("fact")} a FULL JOIN {corrected} b USING (store_id, sku_id, sale_date) GROUP BY store_id, sku_id"""
+    _assert_columns(data_dir, rows, sql)
+    frame = rows.to_pandas()
+    assert (frame.status.isna() == (frame.action == "dropped")).all()
+
+
 @guarantee
 def model_search(data_dir, rows):
     _assert_columns(data_dir, rows, f"SELECT unnest(range(1, 5)) AS trial, count(*) AS n_validation FROM {VALIDATION}")
@@ -326,7 +433,7 @@ def feature_ablation(data_dir, rows):
     np.testing.assert_allclose(frame.delta_pp, frame.wape_pct - frame.wape_pct["none"], atol=1e-9)
     assert frame.delta_pp.between(frame.delta_low, frame.delta_high).all()
     assert not frame.loc["none", "delta_pp":].any()
-    assert frame.n["none"] < ENOUGH_ROWS or frame.delta_pp["promo_flag"] > 0
+    assert not _is_enough("promotion", frame.n["none"]) or frame.delta_pp["promo_flag"] > 0
 
 
 @guarantee
@@ -337,7 +444,8 @@ def feature_attribution(data_dir, rows):
     np.testing.assert_allclose(frame.loc[:, "base_value":].sum(axis=1), frame.forecast, atol=1e-6)
     assert not frame.from_promo[~frame.on_promo].any()
     promotion = frame.from_promo + frame.from_price
-    assert frame.on_promo.sum() < 300 or promotion[frame.on_promo].mean() > promotion[~frame.on_promo].mean()
+    if _is_enough("promotion", frame.on_promo.sum(), 300):
+        assert promotion[frame.on_promo].mean() > promotion[~frame.on_promo].mean()
 
 
 @guarantee
@@ -362,13 +470,17 @@ def benchmark_end_to_end(data_dir, rows):
         )
         WHERE units_sold > 0 GROUP BY model_name, ROLLUP (category)"""
     _assert_columns(data_dir, rows, sql)
-    overall = _finite(rows).query(f"category == 'OVERALL' and n >= {ENOUGH_ROWS}").set_index("model_name")
-    assert len(overall) < 2 or overall.weighted_mape_pct["TFT"] < overall.weighted_mape_pct["ARIMA"]
+    overall = _finite(rows).query("category == 'OVERALL'").set_index("model_name")
+    if _is_enough("lead", overall.n.min()):
+        assert overall.weighted_mape_pct["TFT"] < overall.weighted_mape_pct["ARIMA"]
 
 
-def _contest_baseline(cutoff: date, sku_partition: str, n_skus: int) -> str:
+def _contest_baseline(cutoff: date, sku_partition: str, n_skus: int, as_loaded: bool = False) -> str:
     """The rows that a contest scores, and the trailing mean's error on them."""
-    year = f"FROM fact WHERE sale_year = {(cutoff + timedelta(1)).year - 1}"
+    known, year = "fact", "FROM fact WHERE sale_year = 2024"
+    if as_loaded:
+        known = f"(FROM fact WHERE loaded_at::DATE <= DATE '{cutoff}' + 1)"
+        year = f"FROM {known} WHERE DATE '{cutoff}' - sale_date BETWEEN 0 AND 364"
     rows = f"""(
         FROM fact
         WHERE store_id IN (SELECT store_id {year} GROUP BY 1 ORDER BY sum(net_revenue) DESC NULLS LAST, 1 LIMIT 30)
@@ -380,9 +492,9 @@ def _contest_baseline(cutoff: date, sku_partition: str, n_skus: int) -> str:
     )"""
     return f"""SELECT DATE '{cutoff}' AS cutoff, if(grouping(category) = 1, 'OVERALL', category) AS category,
             count(*) AS n, 100 * sum(abs(recent - units_sold)) / sum(units_sold) AS wape_pct
-        FROM {rows} SEMI JOIN {_context('fact', str(cutoff))} USING (store_id, sku_id)
+        FROM {rows} SEMI JOIN {_context(known, str(cutoff))} USING (store_id, sku_id)
         JOIN (
-            SELECT store_id, sku_id, avg(units_sold) AS recent FROM fact
+            SELECT store_id, sku_id, avg(units_sold) AS recent FROM {known}
             WHERE DATE '{cutoff}' - sale_date BETWEEN 0 AND 27 AND units_sold IS NOT NULL GROUP BY ALL
         ) USING (store_id, sku_id)
         WHERE sale_date - DATE '{cutoff}' BETWEEN 1 AND 28 AND units_sold > 0
@@ -396,7 +508,7 @@ def _assert_fair_contest(data_dir: str, rows: pa.Table, baseline_sql: str, n_for
     for _, ranked in _finite(rows).sort_values("wape_pct").groupby(group, dropna=False):
         assert ranked.model_name.nunique() == len(ranked) == n_forecasters and ranked.n.nunique() == 1
         assert ranked.place.is_monotonic_increasing and ranked.place.iloc[0] == 1
-        if ranked.n.iloc[0] >= ENOUGH_ROWS:
+        if _is_enough("lead", ranked.n.iloc[0]):
             error = ranked.set_index("model_name").wape_pct
             assert error["QUANTILE"] < min(error["ARIMA"], error["MEAN28"])
             assert error.get("ARIMA_REGRESSORS", 0) < error["ARIMA"]
@@ -404,10 +516,17 @@ def _assert_fair_contest(data_dir: str, rows: pa.Table, baseline_sql: str, n_for
 
 @guarantee
 def demand_plan(data_dir, rows):
-    sql = f"""SELECT DISTINCT store_id, sku_id, sale_date, coalesce(preferred, second, 'PEERS') AS source FROM holdout
-        LEFT JOIN (SELECT DISTINCT store_id, sku_id, 'QUANTILE' AS preferred FROM {PREDICTABLE})
-            USING (store_id, sku_id)
-        LEFT JOIN (SELECT *, 'ARIMA' AS second FROM {FORECAST_DAYS}) USING (store_id, sku_id, sale_date)"""
+    sql = f"""SELECT store_id, sku_id, DATE '2025-01-01' + unnest(range(28))::INT AS sale_date,
+            CASE WHEN usual IS NOT NULL THEN 'QUANTILE' WHEN last_date >= '2024-12-04' THEN 'ARIMA' ELSE 'PEERS'
+            END AS source
+        FROM (
+            SELECT store_id, sku_id FROM daily WHERE sale_date BETWEEN '2024-12-04' AND '2024-12-31'
+            UNION
+            SELECT store_id, sku_id FROM promo_plan JOIN stores USING (store_id) JOIN skus USING (sku_id)
+            WHERE planned_at < '2025-01-01' AND sale_date BETWEEN '2025-01-01' AND '2025-01-28'
+        )
+        LEFT JOIN {_context('covariate_rows', '2024-12-31')} USING (store_id, sku_id)
+        LEFT JOIN {MODELLED} USING (store_id, sku_id)"""
     _assert_columns(data_dir, rows, sql)
     assert (_finite(rows).predicted >= 0).all()
     sql = """SELECT source, count(*) AS n, sum(abs(predicted - units_sold) - abs(usual - units_sold)) AS excess
@@ -417,8 +536,8 @@ def demand_plan(data_dir, rows):
             WHERE sale_date BETWEEN '2024-12-04' AND '2024-12-31' GROUP BY ALL
         ) USING (store_id, sku_id)
         WHERE units_sold > 0 GROUP BY source"""
-    against_trailing_mean = ask(data_dir, sql, result=rows)
-    assert (against_trailing_mean.excess[against_trailing_mean.n >= ENOUGH_ROWS] < 0).all()
+    for source in ask(data_dir, sql, result=rows).itertuples():
+        assert not _is_enough(source.source, source.n) or source.excess < 0
 
 
 @guarantee
@@ -433,7 +552,7 @@ def balanced_benchmark(data_dir, rows):
 
 @guarantee
 def rolling_backtest(data_dir, rows):
-    folds = (_contest_baseline(CUTOFF - timedelta(28 * fold), "", 100) for fold in range(3))
+    folds = (_contest_baseline(CUTOFF - timedelta(28 * fold), "", 100, as_loaded=True) for fold in range(3))
     _assert_fair_contest(data_dir, rows, " UNION ALL ".join(folds), 3)
 
 
@@ -453,7 +572,7 @@ def hierarchy_top_down(data_dir, rows):
     groups = frame.groupby(["region", "category", "sale_date"], dropna=False)
     assert (groups.group_forecast.nunique() == 1).all() and (frame.group_forecast >= 0).all()
     np.testing.assert_allclose(frame.forecast, frame.series_share * frame.group_forecast)
-    if len(frame) >= 100 * 28:
+    if _is_enough("total", len(frame), 100 * 28):
         sql = f"SELECT sum(units_sold)::DOUBLE AS units FROM holdout JOIN {SELLING} USING (store_id, sku_id, sale_date)"
         assert abs(frame.forecast.sum() / ask(data_dir, sql).units[0] - 1) < 0.25
 

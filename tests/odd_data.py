@@ -200,6 +200,26 @@ def _custom_holidays() -> list[dict]:
     return [dict(zip(BY_TABLE["custom_holidays"].names, event)) for event in events]
 
 
+def _promo_plan(rng: random.Random, series: list[tuple[str, str]]) -> list[dict]:
+    rows = []
+    for store, sku in [*series[2:], ("S20", "K229")]:
+        for day in Period(date(2025, 1, 1), date(2025, 3, 31)).dates():
+            issued = datetime.combine(day.replace(day=1) - timedelta(15), time(9))
+            for delay in _sometimes(rng, [0], [], [0, 5], [0, 20], [20], rate=0.2):
+                promoted = rng.random() < 0.25
+                row = {
+                    "planned_at": issued + timedelta(delay),
+                    "store_id": store,
+                    "sku_id": sku,
+                    "sale_date": day,
+                    "promo_flag": _sometimes(rng, int(promoted), None, 2),
+                    "price": _sometimes(rng, Decimal("3.2" if promoted else "4"), None, Decimal(0)),
+                    "weather_temp_f": _sometimes(rng, 50.0, None, NAN),
+                }
+                rows += [row] * _sometimes(rng, 1, 3)
+    return rng.sample(rows, len(rows))
+
+
 def odd_tables(seed: int = 7) -> Tables:
     rng = random.Random(seed)
     sales = _sales(rng)
@@ -212,4 +232,5 @@ def odd_tables(seed: int = 7) -> Tables:
         "custom_holidays": _custom_holidays(),
         "arima_feed": _arima_feed(rng, series),
         "tft_feed": _tft_feed(rng, series),
+        "promo_plan": _promo_plan(rng, series),
     }

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.expected import expected_sql
-from shelfcast.operators import corrections
 from shelfcast.plans import ingestion
 from shelfcast.plans.workspace import Workspace
 from shelfcast.sources import tables
@@ -56,13 +55,34 @@ def test_accepted_and_quarantined_rows_together_are_the_input(spark, odd_dir, se
 
 def test_corrections_may_come_out_of_order_twice_and_after_a_stop(spark, odd_dir, settings):
     work = Workspace(spark, odd_dir, settings)
-    table = work.table(tables.CORRECTED_SALES).replace(corrections.correctable(work.sales))
+    sales = ingestion.CorrectedSales(work)
+    sales.load(work.sales)
     is_recent = F.dayofmonth("changed_at") > 2
-    with stopped_at(tables.CORRECTED_SALES, version=2):
-        table.merge(work.corrections, corrections.apply_corrections)
-    for part in (is_recent, ~is_recent, ~is_recent):
-        table.merge(work.corrections.where(part), corrections.apply_corrections)
-    assert_as_stated(corrections.current_sales(table.read()), odd_dir, "merge_sales_corrections")
+    with stopped_at(tables.PENDING_CHANGES, version=2):
+        sales.merge(work.corrections)
+    sales.merge(work.corrections.where(is_recent))
+    with stopped_at(tables.CORRECTED_SALES, version=2, after_marker=True):
+        sales.fold()
+    sales.fold()
+    for _ in range(2):
+        sales.merge(work.corrections.where(~is_recent))
+    assert_as_stated(sales.read(), odd_dir, "merge_sales_corrections")
+
+
+def test_scattered_corrections_do_not_rewrite_the_sales(spark, odd_dir, settings, warehouse):
+    for _ in range(2):
+        ingestion.merge_sales_corrections(spark, odd_dir, settings)
+    assert warehouse.table(tables.CORRECTED_SALES).version().number == 1
+
+
+def test_a_load_that_lands_in_two_parts_loses_nothing(spark, tmp_path, settings):
+    data = odd_tables()
+    last_load = [sale("S00", sku, date(2025, 6, 1), 5) for sku in ("K000", "K000", "K001", "unknown")]
+    for landed in (1, 4, 4):
+        sales = data["sales_facts_raw"][-500:] + last_load[:landed]
+        data_dir = write_tables(tmp_path / str(landed), {**data, "sales_facts_raw": sales})
+        refreshed = ingestion.refresh_fact_incrementally(spark, data_dir, settings)
+        assert_as_stated(refreshed, data_dir, "refresh_fact_incrementally")
 
 
 def test_refresh_resumes_and_never_rewrites_a_stored_file(spark, odd_dir, settings, warehouse):

@@ -6,7 +6,7 @@ import pytest
 from shelfcast.expected import expected_sql, with_shared_views
 from shelfcast.jobs import JOBS
 from tests.comparing import ask, assert_same_rows, run_sql
-from tests.guarantees import GUARANTEES
+from tests.guarantees import GUARANTEES, QUALITY_BARS, bars_reached
 
 STATEMENTS = expected_sql()
 on_every_data_set = pytest.mark.parametrize("data", ["odd", "sf0.01", "empty"])
@@ -22,6 +22,14 @@ def test_job_keeps_its_guarantees(job, data, job_rows, data_dirs):
     GUARANTEES[job](data_dirs[data], job_rows(job, data))
 
 
+@pytest.mark.parametrize("data", ["sf0.1"])
+@pytest.mark.parametrize("job", QUALITY_BARS)
+def test_job_reaches_its_quality_bars(job, data, job_rows, data_dirs):
+    bars_reached.clear()
+    GUARANTEES[job](data_dirs[data], job_rows(job, data))
+    assert bars_reached and all(bars_reached.values()), "there were too few rows to judge"
+
+
 @on_every_data_set
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_job_matches_its_sql(job, data, job_rows, data_dirs):
@@ -63,13 +71,13 @@ def test_benchmark_scores_the_forecasts_of_the_single_jobs(job_rows, odd_dir):
     assert_same_rows(job_rows("benchmark_end_to_end", "odd").select(expected.column_names), expected, 1e-6)
 
 
-def test_the_demand_plan_takes_the_forecasts_of_the_single_jobs(job_rows, odd_dir):
-    sql = """SELECT predicted, greatest(coalesce(predicted_units_sold.value, forecast_value), 0) AS expected
-        FROM planned LEFT JOIN tft USING (store_id, sku_id, sale_date)
-        LEFT JOIN (SELECT *, forecast_timestamp::DATE AS sale_date FROM arima) USING (store_id, sku_id, sale_date)
-        WHERE source <> 'PEERS'"""
-    jobs = {"planned": "demand_plan", "arima": "forecast_arima", "tft": "batch_predict"}
-    found = ask(odd_dir, sql, **{name: job_rows(job, "odd") for name, job in jobs.items()})
+def test_the_demand_plan_takes_the_forecasts_of_the_per_series_models(job_rows, odd_dir):
+    sql = """SELECT predicted, greatest(forecast_value, 0) AS expected
+        FROM planned
+        JOIN (SELECT *, forecast_timestamp::DATE AS sale_date FROM arima) USING (store_id, sku_id, sale_date)
+        WHERE source = 'ARIMA'"""
+    found = ask(odd_dir, sql, planned=job_rows("demand_plan", "odd"), arima=job_rows("forecast_arima", "odd"))
+    assert len(found)
     np.testing.assert_allclose(found.predicted, found.expected, atol=1e-5)
 
 

@@ -3,18 +3,21 @@
 from dataclasses import replace
 from datetime import date
 
+import pyarrow.compute as pc
 import pytest
 
 from shelfcast.jobs import JOBS
+from shelfcast.models.arima import training
 from shelfcast.models.quantile import solver
+from shelfcast.operators.series import daily_values
 from shelfcast.plans import covariate, daily_runs, datasets, end_to_end, univariate
 from shelfcast.plans.workspace import Workspace
-from shelfcast.settings import DEFAULTS, Period
+from shelfcast.settings import DEFAULTS, SERIES, Period
 from shelfcast.sources import tables
 from shelfcast.sources.warehouse import TableNotFound
 from tests.building import stopped_at
 from tests.comparing import assert_same_rows
-from tests.odd_data import odd_tables, write_tables
+from tests.odd_data import END, odd_tables, write_tables
 
 
 def with_other_units(folder, is_hidden):
@@ -47,6 +50,39 @@ def test_stored_models_forecast_without_any_sales(spark, data_dirs, settings, jo
         assert_same_rows(forecast.toArrow(), job_rows("forecast_arima", "odd"))
 
 
+def test_the_model_jobs_read_the_stored_sets_and_the_stored_request(spark, data_dirs, settings, job_rows):
+    for job in ("univariate_training_set", "covariate_training_set", "prediction_request"):
+        JOBS[job](spark, data_dirs["odd"], settings)
+    for job in ("fit_arima", "fit_quantile_model", "batch_predict"):
+        assert_same_rows(JOBS[job](spark, data_dirs["empty"], settings).toArrow(), job_rows(job, "odd"), 1e-5)
+
+
+def test_refitting_the_corrected_series_equals_fitting_all_of_them(spark, odd_dir, settings, warehouse):
+    datasets.univariate_training_set(spark, odd_dir, settings)
+    univariate.fit_arima(spark, odd_dir, settings)
+    with stopped_at(tables.CORRECTED_ARIMA_MODELS, version=1):
+        univariate.refit_corrected_series(spark, odd_dir, settings)
+    actions = {row.action for row in univariate.refit_corrected_series(spark, odd_dir, settings).collect()}
+    assert {"kept", "refitted"} <= actions
+    summary = [*SERIES, *training.SUMMARY_COLUMNS]
+    afresh = training.fit(daily_values(warehouse.table(tables.CORRECTED_TRAINING).read())).select(*summary)
+    assert_same_rows(warehouse.table(tables.CORRECTED_ARIMA_MODELS).read().select(*summary).toArrow(), afresh.toArrow())
+
+
+def test_days_after_the_last_sale_are_planned_for_every_active_series(spark, odd_dir):
+    plan = end_to_end.demand_plan(spark, odd_dir, replace(DEFAULTS, cutoff=END)).toPandas()
+    assert set(plan.source) == {"QUANTILE", "ARIMA", "PEERS"} and plan.sale_date.min() > END
+    assert (plan.groupby(list(SERIES)).size() == 28).all()
+
+
+def test_rows_that_were_loaded_late_change_no_backtest_fold(spark, tmp_path, job_rows):
+    changed = with_other_units(
+        tmp_path, lambda row: row["sale_date"] <= DEFAULTS.cutoff and row["loaded_at"].date() > DEFAULTS.run_date
+    )
+    expected = job_rows("rolling_backtest", "odd").filter(pc.field("cutoff") == DEFAULTS.cutoff)
+    assert_same_rows(JOBS["rolling_backtest"](spark, changed, folds=1).toArrow(), expected, 1e-5)
+
+
 def test_a_training_set_is_not_reused_once_the_cutoff_has_moved(spark, odd_dir, settings):
     for cutoff in (date(2024, 12, 31), date(2025, 1, 7)):
         rows = datasets.registered_training_set(Workspace(spark, odd_dir, replace(settings, cutoff=cutoff)))
@@ -66,7 +102,7 @@ def test_a_cancelled_training_is_reported_and_registers_nothing(
     def cancel(*_):
         raise KeyboardInterrupt
 
-    monkeypatch.setattr(solver, "solve", cancel)
+    monkeypatch.setattr(solver.Solver, "solve", cancel)
     with pytest.raises(KeyboardInterrupt):
         covariate.fit_quantile_model(spark, odd_dir, settings)
     assert "no model was registered" in caplog.text
@@ -82,7 +118,10 @@ def test_a_stopped_benchmark_resumes_and_later_predictions_keep_its_run(spark, o
     for finished in (tables.SALES_FACT, tables.ARIMA_MODELS, tables.QUANTILE_MODEL):
         assert warehouse.table(finished).version().number == 1
 
-    newer = covariate.batch_predict(spark, odd_dir, settings)
+    newer = covariate.batch_predict(spark, odd_dir, replace(settings, run_id="february"))
+    again = end_to_end.benchmark_end_to_end(spark, odd_dir, settings)
+    assert_same_rows(again.toArrow(), resumed.toArrow())
+    assert warehouse.table(tables.QUANTILE_FORECAST).version().label == "february"
     assert_same_rows(warehouse.table(tables.QUANTILE_FORECAST).read(label="january").toArrow(), newer.toArrow(), 1e-6)
     assert warehouse.table(tables.COVARIATE_TRAINING).version().number == 1
     first, second = warehouse.table(tables.QUANTILE_RUNS).read().collect()

@@ -75,7 +75,7 @@ def test_one_series_can_be_looked_up(spark, odd_dir):
     assert tuples(series_drilldown(spark, odd_dir, store_id=store, sku_id=sku)) == tuples(expected)
 
 
-@pytest.mark.parametrize("n_units", [12, 4000])
+@pytest.mark.parametrize("n_units", [10, 12, 4000, 5000])
 def test_the_bootstrap_matches_redrawing_every_unit_and_repeats_exactly(spark, n_units):
     rng = np.random.default_rng(1)
     volume = rng.integers(1, 200, n_units)

@@ -4,18 +4,20 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.expected import expected_sql
 from shelfcast.jobs import JOBS
-from shelfcast.settings import SERIES
+from shelfcast.settings import DEFAULTS, SERIES, Period
 from shelfcast.sources import tables
-from shelfcast.streaming import jobs
-from tests.building import stopped_at
+from shelfcast.streaming import jobs, sinks
+from shelfcast.streaming.runner import SourceRewritten
+from tests.building import frame, stopped_at
 from tests.comparing import assert_same_rows, run_sql
-from tests.odd_data import odd_tables, write_table
+from tests.odd_data import odd_tables, write_table, write_tables
 
 N_FILES = 4
 SALES = ["sales_facts_raw"]
@@ -91,7 +93,32 @@ def test_late_rows_are_set_aside_once(spark, odd_dir, settings, warehouse):
 def test_a_single_file_comes_in_batches_and_context_never_outgrows_its_days(spark, odd_dir, settings, warehouse):
     jobs.stream_context_state(spark, odd_dir, settings)
     state = warehouse.table(tables.SERIES_CONTEXT)
-    labels = [version.label for version in state.history() if version.label]
-    assert len(labels) > 1
-    for label in labels:
-        assert state.read(label=label).groupBy(*SERIES).count().agg(F.max("count")).first()[0] <= 180
+    assert state.version().label != "batch-0"
+    on_disk = spark.read.parquet(state.data_path)
+    assert on_disk.groupBy(*SERIES).count().agg(F.max("count")).first()[0] <= 180
+
+
+def test_a_batch_of_one_series_leaves_the_other_buckets_alone_and_the_state_flat(spark, warehouse):
+    columns, days = "store_id sku_id sale_date units_sold", Period.ending(DEFAULTS.cutoff, 37).dates()
+    first = frame(spark, columns, [("S", f"K{sku}", day, 1) for sku in range(40) for day in days[:7]])
+    sinks.update_context(warehouse, 7, first, "first")
+    state = warehouse.table(tables.SERIES_CONTEXT)
+    files, sizes = set(state.read().inputFiles()), []
+    for day in days[7:]:
+        sinks.update_context(warehouse, 7, frame(spark, columns, [("S", "K0", day, 1)]), str(day))
+        sizes.append(sum(path.stat().st_size for path in Path(state.path).rglob("*") if path.is_file()))
+    assert len(files - set(state.read().inputFiles())) == 1 < len(files)
+    assert max(sizes) < 1.01 * min(sizes)
+
+
+def test_rows_added_to_a_single_file_are_taken_in_and_a_rewritten_one_is_refused(spark, tmp_path, settings):
+    data = odd_tables()
+    sales, path = data["sales_facts_raw"], tmp_path / "sales_facts_raw.parquet"
+    data_dir = write_tables(tmp_path, {**data, "sales_facts_raw": sales[-900:-300]})
+    jobs.stream_curate_sales(spark, data_dir, settings)
+    write_table(path, "sales_facts_raw", sales[-900:] * 2)
+    streamed = jobs.stream_curate_sales(spark, data_dir, settings)
+    assert_same_rows(streamed.toArrow(), run_sql(data_dir, expected_sql()["stream_curate_sales"]))
+    write_table(path, "sales_facts_raw", sales[-900:])
+    with pytest.raises(SourceRewritten):
+        jobs.stream_curate_sales(spark, data_dir, settings)

@@ -1,3 +1,4 @@
+from collections import defaultdict
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -7,10 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.settings import Period
-from shelfcast.sources import scratch, sizes
+from shelfcast.sources import files, scratch, sizes
 from shelfcast.sources.schemas import SchemaError
 from shelfcast.sources.warehouse import TableNotFound, TableSpec, Warehouse
-from tests.building import frame, stopped_at, tuples
+from tests.building import frame, partitions_read, stopped_at, tuples
 
 SPEC = TableSpec("area/sales", "Sales by day", partition_by="day", cluster_by=("key",))
 JAN, LATE_JAN, FEB = date(2025, 1, 5), date(2025, 1, 30), date(2025, 2, 5)
@@ -26,7 +27,7 @@ def test_a_table_is_partitioned_clustered_and_described(table):
     assert tuples(table.read()) == sorted(ROWS, key=repr)
     assert table.periods() == [date(2025, 1, 1), date(2025, 2, 1)]
     assert table.version().description == "Sales by day"
-    [january] = Path(table.path).glob("*/period=2025-01-01/*.parquet")
+    [january] = Path(table.path).glob("data/*/period=2025-01-01/*.parquet")
     assert pq.ParquetFile(january).read()["key"].to_pylist() == ["a", "b"]
 
 
@@ -36,6 +37,28 @@ def test_reading_a_period_opens_only_its_partitions(table):
     assert len(rows.inputFiles()) == 1
 
 
+@pytest.mark.parametrize("condition", ["day = '2025-02-05'", "day > '2025-01-31'", "month(day) = 2"])
+def test_spark_prunes_partitions_by_a_later_filter_on_the_date(table, condition):
+    rows = table.read().where(condition)
+    assert tuples(rows) == [(FEB, "c")] and partitions_read(rows) == 1
+
+
+def test_superseded_copies_are_retired_unless_another_application_wrote_them(table, monkeypatch):
+    monkeypatch.setattr(files, "_own_entries", defaultdict(set))
+    for _ in range(4):
+        table.replace(table.read())
+    assert sorted(path.name for path in Path(table.data_path).iterdir()) == ["version=1", "version=4", "version=5"]
+    assert [version.number for version in table.history()] == [5, 4, 1]
+
+
+def test_endless_appends_keep_the_marker_and_the_folders_bounded(spark, warehouse):
+    table = warehouse.table(replace(SPEC, max_pieces=3))
+    for batch in range(9):
+        contents = table.append(frame(spark, "day key", [(JAN, str(batch))]), f"batch-{batch}").contents()
+        assert tuples(contents.added().rows()) == [(JAN, str(batch))] and len(contents.folders) <= 3
+    assert table.read().count() == 9 and len(list(Path(table.data_path).iterdir())) <= 4
+
+
 def test_a_table_keeps_the_grain_that_it_was_created_with(spark, tmp_path):
     Warehouse(spark, tmp_path, "day").table(SPEC).replace(frame(spark, "day key", ROWS[:2]))
     appended = Warehouse(spark, tmp_path, "month").table(SPEC).append(frame(spark, "day key", ROWS[2:]))
