@@ -43,6 +43,7 @@ class Windowing:
     block_words: int = 256
     # An anchor with more different segments than this is indexed by window.
     crowd: int = 4
+    requests_per_salt: int = 2_000
 
     @property
     def seed(self) -> int:
@@ -145,6 +146,19 @@ def _requests(segments: DataFrame, index: DataFrame, blocks: DataFrame, store: S
     return materialize(requests.where(F.col("source_id") < F.col("id")).distinct())
 
 
+def _fetch(requests: DataFrame, blocks: DataFrame, shape: Windowing) -> DataFrame:
+    """Give each request its block's text.
+
+    A request is tiny and its answer is not, so Spark would overlook a hot block. Those are salted here.
+    """
+    keys, n_salts = ["source_id", "block"], F.coalesce("n_salts", F.lit(1))
+    demand = requests.groupBy(keys).agg(F.ceil(F.count("*") / shape.requests_per_salt).alias("n_salts"))
+    hot = materialize(demand.where(F.col("n_salts") > 1))
+    asked = requests.join(hot, keys, "left").select("id", *keys, F.pmod(F.xxhash64("id"), n_salts).alias("salt"))
+    copies = blocks.withColumnRenamed("id", "source_id").join(hot, keys, "left")
+    return asked.join(copies.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1))), [*keys, "salt"])
+
+
 def reference_blocks(texts: DataFrame, shape: Windowing) -> DataFrame:
     """From ``(id, text)`` to ``(id, blocks)``: text from documents with lesser ids, and its ``source_id``.
 
@@ -162,6 +176,5 @@ def reference_blocks(texts: DataFrame, shape: Windowing) -> DataFrame:
         index = _index(segments, shape, store)
         blocks = _blocks(texts, index, shape)
         requests = _requests(segments, index, blocks, store)
-    fetched = requests.join(blocks.withColumnRenamed("id", "source_id"), ["source_id", "block"])
     earliest_first = F.sort_array(F.collect_list(F.struct("source_id", "block", "text")))
-    return fetched.groupBy("id").agg(earliest_first.alias("blocks"))
+    return _fetch(requests, blocks, shape).groupBy("id").agg(earliest_first.alias("blocks"))

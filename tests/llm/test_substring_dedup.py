@@ -61,7 +61,7 @@ def test_a_match_that_the_greedy_parse_cuts_in_two_is_found_at_the_boundary():
     assert reference.long_matches(words, 2, 6) == [Factor(3, 6, 6)]
 
 
-@pytest.mark.parametrize("shape", [Windowing(8, 16, 3), Windowing(12, 5, 0), Windowing(1), Windowing()])
+@pytest.mark.parametrize("shape", [Windowing(8, 16, 3, 2), Windowing(12, 5, 0), Windowing(1), Windowing()])
 def test_spliced_and_repetitive_texts_equal_brute_force(spark, shape):
     draw, texts = random.Random(shape.window), [["a"] * 300, ["a", "b"] * 90, ["a"] * 70]
     while len(texts) < 150:
