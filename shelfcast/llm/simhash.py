@@ -32,6 +32,7 @@ from shelfcast.llm.columns import document_key, text_or_empty, unused_name
 from shelfcast.llm.graph import connected_components, spanning_stars
 from shelfcast.operators.relational import named, union_all
 from shelfcast.sources.scratch import materialize
+from shelfcast.sources.sizes import task_count
 
 BITS = 64
 SEED = 42
@@ -86,7 +87,9 @@ def _lengthen_keys(rows: DataFrame, old_bits: int, new_bits: int, radius: int) -
     affordable = F.get(F.array(*map(F.lit, masks)), _spare_flips(old_bits, radius))
     added_bits = _low_bits(F.col("fingerprint"), new_bits).bitwiseXOR(_low_bits(F.col("fingerprint"), old_bits))
     key = F.col("key").bitwiseOR(added_bits.bitwiseXOR(F.col("mask")))
-    return rows.withColumn("mask", F.explode(affordable)).select(key.alias("key"), "fingerprint")
+    # A row becomes hundreds, so a file's worth of them is too much for one task.
+    spread = rows.repartition(task_count(rows), "fingerprint")
+    return spread.withColumn("mask", F.explode(affordable)).select(key.alias("key"), "fingerprint")
 
 
 def _keyed_balls(fingerprints: DataFrame, radius: int, max_variants: int) -> Iterator[tuple[int, DataFrame]]:
