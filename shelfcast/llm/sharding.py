@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import prepare
-from shelfcast.llm.columns import text_or_empty
+from shelfcast.llm.columns import text_or_empty, unused_name
 from shelfcast.operators.relational import named
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.sizes import task_count
@@ -113,18 +113,24 @@ def schedule_groups(groups: DataFrame, n_shards: int) -> DataFrame:
     return materialize(ranges.sortWithinPartitions("rank").mapInArrow(place_ranges, schema))
 
 
+def _group(together: Column | str) -> Column:
+    return F.unhex(F.sha2(text_or_empty(together), 256))
+
+
+def _record_size(text_col: str) -> Column:
+    return F.octet_length(text_or_empty(text_col)).cast("long") + RECORD_BYTES
+
+
 def assign_shards(
-    docs: DataFrame, n_shards: int, together: Column | str | None = None, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, n_shards: int, together: Column | str = "text", id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row per document: its id, its record's ``size``, ``text_crc32``, its ``shard`` and its ``slot`` there.
 
-    Rows with equal values of the string ``together``, by default the text, get one shard and adjacent slots.
-    Slots are gapless from 0, and are numbered in parallel even within one huge group. No text is shuffled.
+    Rows with equal values of the string ``together`` get one shard and adjacent slots. Slots are gapless from
+    0, and are numbered in parallel even within one huge group. No text is shuffled.
     """
-    text = text_or_empty(text_col)
-    group = F.unhex(F.sha2(text if together is None else text_or_empty(together), 256))
-    size = F.octet_length(text).cast("long") + RECORD_BYTES
-    records = materialize(docs.select(*named(id=F.col(id_col), group=group, size=size, text_crc32=F.crc32(text))))
+    figures = named(group=_group(together), size=_record_size(text_col), text_crc32=F.crc32(text_or_empty(text_col)))
+    records = materialize(docs.select(F.col(id_col).alias("id"), *figures))
     shards = schedule_groups(records.groupBy("group").agg(F.sum("size").alias("size")), n_shards)
     # Only the place where they are stored tells repeated rows apart, and lets the ranges split them.
     placed = materialize(records.join(shards, "group")).withColumn("copy", F.col("_metadata.row_index"))
@@ -132,3 +138,17 @@ def assign_shards(
     firsts = dict(ranked.groupBy("shard").agg(F.min("rank")).collect())
     slot = F.col("rank") - F.get(F.lit([firsts.get(shard, 0) for shard in range(n_shards)]), "shard")
     return ranked.select(F.col("id").alias(id_col), "size", "text_crc32", "shard", slot.alias("slot"))
+
+
+def write_shards(
+    docs: DataFrame, path: str, n_shards: int, together: Column | str = "text", text_col: str = "text"
+) -> None:
+    """Write the documents to a new folder, with one Parquet subfolder ``shard=N`` for each of ``assign_shards``.
+
+    Many tasks share the writing of a large shard. A column ``shard`` that the documents have gives way.
+    """
+    group = unused_name(docs, "group")
+    sizes = docs.groupBy(_group(together).alias("group")).agg(F.sum(_record_size(text_col)).alias("size"))
+    shards = schedule_groups(sizes, n_shards).toDF(group, "shard")
+    placed = docs.withColumn(group, _group(together)).drop("shard").join(shards, group).drop(group)
+    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)

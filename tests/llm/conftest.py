@@ -12,8 +12,8 @@ from shelfcast.llm.tokenizer import DEFAULT_MODEL, Tokenizer
 
 
 @pytest.fixture(scope="session")
-def corpus_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def corpus_dir(supplied) -> str:
+    return str(supplied / "sf0.01")
 
 
 @pytest.fixture(scope="session")

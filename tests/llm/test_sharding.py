@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from shelfcast.llm import queries
-from shelfcast.llm.sharding import ShardHeap, assign_shards, schedule_groups
+from shelfcast.llm.sharding import ShardHeap, assign_shards, schedule_groups, write_shards
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 
 
@@ -55,6 +55,14 @@ def test_odd_rows_each_get_a_slot(spark):
     assert_gapless(placed)
 
 
+def test_written_shards_hold_the_rows_that_are_assigned_to_them(spark, tmp_path):
+    docs = odd_documents(spark)
+    write_shards(docs, str(tmp_path / "shards"), 3)
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert Counter(written.drop("shard").collect()) == Counter(docs.drop("shard").collect())
+    assert Counter(written["doc_id", "shard"].collect()) == Counter(assign_shards(docs, 3)["doc_id", "shard"].collect())
+
+
 def test_any_column_can_keep_rows_together(spark):
     placed = assign_shards(odd_documents(spark), 5, together="source").collect()
     assert Counter(row.shard for row in placed) == {0: 10, 1: 2, 2: 2}
