@@ -15,6 +15,16 @@ from tests.odd_data import odd_tables, write_tables
 pytest.register_assert_rewrite("tests.comparing", "tests.guarantees")
 
 
+def pytest_addoption(parser):
+    parser.addoption("--thorough", action="store_true", help="also run the jobs on the largest and the untidy samples")
+
+
+def pytest_collection_modifyitems(config, items):
+    if not config.getoption("--thorough", False):
+        config.hook.pytest_deselected(items=[item for item in items if item.get_closest_marker("thorough")])
+        items[:] = [item for item in items if not item.get_closest_marker("thorough")]
+
+
 @pytest.fixture(scope="session")
 def spark():
     config = {
@@ -45,6 +55,7 @@ def data_dirs(tmp_path_factory, supplied) -> dict[str, str]:
         "odd": write_tables(tmp_path_factory.mktemp("odd"), odd_tables()),
         "sf0.01": str(supplied / "sf0.01"),
         "sf0.1": str(supplied / "sf0.1"),
+        "untidy": str(supplied / "odd"),
     }
 
 

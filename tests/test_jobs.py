@@ -9,7 +9,8 @@ from tests.comparing import ask, assert_same_rows, run_sql
 from tests.guarantees import GUARANTEES, QUALITY_BARS, bars_reached
 
 STATEMENTS = expected_sql()
-on_every_data_set = pytest.mark.parametrize("data", ["odd", "sf0.01", "empty"])
+UNTIDY = pytest.param("untidy", marks=pytest.mark.thorough)
+on_every_data_set = pytest.mark.parametrize("data", ["odd", "sf0.01", "empty", UNTIDY])
 
 
 def test_every_job_is_checked_one_way():
@@ -22,6 +23,7 @@ def test_job_keeps_its_guarantees(job, data, job_rows, data_dirs):
     GUARANTEES[job](data_dirs[data], job_rows(job, data))
 
 
+@pytest.mark.thorough
 @pytest.mark.parametrize("data", ["sf0.1"])
 @pytest.mark.parametrize("job", QUALITY_BARS)
 def test_job_reaches_its_quality_bars(job, data, job_rows, data_dirs):
