@@ -214,5 +214,6 @@ def drop_near_duplicates(
     members = _members(docs, shingle_words, max_distance, id_col, text_col)
     first = F.min(F.struct(F.col("document.id").isNull(), "document"))
     keepers = materialize(members.groupBy("root").agg(first.document.alias(key)).select(key))
-    keyed = docs.withColumn(key, document_key(id_col, text_col))
-    return keyed.join(keepers, key, "left_semi").dropDuplicates([key]).drop(key)
+    # With keys of exactly one type, dropping repeated rows reuses the join's shuffle.
+    keyed = docs.withColumn(key, document_key(id_col, text_col).cast(keepers.schema[key].dataType))
+    return keyed.join(keepers, key).dropDuplicates([key]).drop(key)
