@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.batches import binary_array, bytes_of, prepare, running_offsets, text_slices
 from shelfcast.llm.columns import text_or_empty
 from shelfcast.llm.tokenizer import Tokenizer
+from shelfcast.sources.sizes import task_count
 
 POOL_BYTES = 8 * 1024 * 1024
 # What a row weighs in a pool besides its text, so that tiny documents cannot crowd one.
@@ -164,4 +165,6 @@ def pack_documents(
     def pack_pool(pool: pa.Table) -> pa.Table:
         return _pack_pool(pool, id_type, lengths)
 
-    return pieces.groupBy("pool").applyInArrow(pack_pool, _SEQUENCES)
+    # Pools are equally large, so dealing them out in turn loads the tasks evenly, where hashing would not.
+    dealt = pieces.repartitionById(min(n_pools, task_count(docs)), "pool")
+    return dealt.groupBy("pool").applyInArrow(pack_pool, _SEQUENCES)
