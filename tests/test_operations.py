@@ -70,7 +70,7 @@ def test_refitting_the_corrected_series_equals_fitting_all_of_them(spark, odd_di
 
 
 def test_days_after_the_last_sale_are_planned_for_every_active_series(spark, odd_dir):
-    plan = end_to_end.demand_plan(spark, odd_dir, replace(DEFAULTS, cutoff=END)).toPandas()
+    plan = end_to_end.demand_plan(spark, odd_dir, replace(DEFAULTS, cutoff=END, covariate_skus=2)).toPandas()
     assert set(plan.source) == {"QUANTILE", "ARIMA", "PEERS"} and plan.sale_date.min() > END
     assert (plan.groupby(list(SERIES)).size() == 28).all()
 
