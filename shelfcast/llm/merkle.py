@@ -4,8 +4,9 @@ The leaves are a text's paragraphs, that is, its lines. A section ends with a bl
 whose hash says so. Since that depends on content and not on position, an insertion changes only its own
 section. The root covers the sections. Each level hashes under its own label, so none can pose as another.
 
-A null text counts as empty, and is one empty paragraph. Texts of any length are hashed whole. These are
-column functions that shuffle nothing, so repeated rows, null ids and other columns do not matter.
+A null text counts as empty, and is one empty paragraph. Texts of any length are hashed whole. Building and
+comparing trees shuffles nothing, so repeated rows, null ids and other columns do not matter to either.
+``changed_documents`` compares two whole snapshots of a corpus, and states what it does with such rows.
 """
 
 from __future__ import annotations
@@ -17,11 +18,13 @@ from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import prepare, sliced_udf
 from shelfcast.llm.columns import text_or_empty
+from shelfcast.operators.relational import named
+from shelfcast.sources.scratch import materialize
 
 HASH_BYTES = 16
 MEAN_SECTION_PARAGRAPHS = 4
@@ -141,3 +144,47 @@ def compare_trees(old: Column, new: Column) -> Column:
         return pa.array([a and b and tree_difference(Tree(**a), Tree(**b)) for a, b in pairs], _DIFFERENCE_TYPE)
 
     return F.arrow_udf(compare, _DIFFERENCE)(old, new)
+
+
+def snapshot(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each row's id and ``tree``. Store it, and a later crawl can be compared with it after the texts are gone."""
+    return docs.select(id_col, merkle_tree(text_col).alias("tree"))
+
+
+def changed_documents(old: DataFrame, new: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """What differs between two stored snapshots: id, ``change``, ``old_root``, ``new_root``, ``likeness``, ``edits``.
+
+    The roots alone decide which documents are unchanged, and these give no row. An id that lost exactly one text
+    and gained exactly one is ``edited``, and only its branches are compared. Every other text that just one
+    snapshot has under an id is ``added`` or ``removed``, with null for what does not apply. That includes the
+    texts of null ids and of ids with several changes, which cannot be paired. Repeated rows count once.
+    """
+    prepare(old.sparkSession)
+    is_new, root = F.col("is_new"), F.col("root")
+    before, after = (
+        rows.select(F.col(id_col).alias("id"), "tree.root", "tree", F.lit(side).alias("is_new"))
+        for rows, side in ((old, False), (new, True))
+    )
+    sides = before.union(after).groupBy("id", "root").agg(*named(is_new=F.bool_or(is_new), is_old=F.bool_or(~is_new)))
+    unmatched = materialize(sides.where(is_new != F.col("is_old")))
+    roots = named(old_root=F.min(F.when(~is_new, root)), new_root=F.min(F.when(is_new, root)))
+    by_id = unmatched.groupBy("id").agg(*roots, F.count("*").alias("n_texts"))
+    pairs = materialize(by_id.where(F.col("n_texts") == 2).dropna().drop("n_texts"))
+
+    def edited_trees(rows: DataFrame, side: str) -> DataFrame:
+        trees = rows.select("id", root.alias(f"{side}_root"), F.col("tree").alias(f"{side}_tree"))
+        return trees.join(pairs, ["id", f"{side}_root"], "left_semi").dropDuplicates(["id"])
+
+    edited = (
+        edited_trees(before, "old")
+        .join(edited_trees(after, "new"), "id")
+        .withColumn("difference", compare_trees(F.col("old_tree"), F.col("new_tree")))
+        .select("id", F.lit("edited").alias("change"), "old_root", "new_root", "difference.*")
+    )
+    lone = named(
+        change=F.when(is_new, "added").otherwise("removed"),
+        old_root=F.when(~is_new, root),
+        new_root=F.when(is_new, root),
+    )
+    others = unmatched.join(pairs, "id", "left_anti").select("id", *lone)
+    return edited.unionByName(others, allowMissingColumns=True).withColumnRenamed("id", id_col)

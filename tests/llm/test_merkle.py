@@ -4,7 +4,15 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfcast.llm.merkle import HASH_BYTES, build_tree, compare_trees, merkle_tree, tree_difference
+from shelfcast.llm.merkle import (
+    HASH_BYTES,
+    build_tree,
+    changed_documents,
+    compare_trees,
+    merkle_tree,
+    snapshot,
+    tree_difference,
+)
 from tests.llm.corpus import documents, odd_documents, prose
 
 TEXTS = st.lists(st.sampled_from(["", "a", "b", "cc", "d d", "é😀", "f"]), max_size=25).map("\n".join)
@@ -50,3 +58,23 @@ def test_stored_trees_of_odd_rows_are_compared_without_their_texts(spark, tmp_pa
 
 def test_no_documents_give_no_rows(spark):
     assert documents(spark, []).select(compare_trees(merkle_tree("text"), merkle_tree("lang"))).collect() == []
+
+
+def test_two_snapshots_show_what_was_edited_added_and_removed(spark):
+    same = [(1, "same"), (2, "twin"), (None, "stays")]
+    old = [*same, (2, "a\nb"), (2, "a\nb"), (3, "gone"), (5, None), (6, "x"), (6, "y"), (None, "p")]
+    new = [*same, *same, (2, "a\nc"), (4, "fresh"), (5, ""), (6, "z"), (None, "q")]
+    text_of = {None: None} | {build_tree(text).root: text for _, text in old + new if text}
+    changes = changed_documents(*(snapshot(documents(spark, rows)) for rows in (old, new))).collect()
+    found = [(row.doc_id, row.change, text_of[row.old_root], text_of[row.new_root]) for row in changes]
+    removed = [(doc_id, "removed", text, None) for doc_id, text in [(3, "gone"), (6, "x"), (6, "y"), (None, "p")]]
+    added = [(doc_id, "added", None, text) for doc_id, text in [(4, "fresh"), (6, "z"), (None, "q")]]
+    assert sorted(found, key=repr) == sorted([(2, "edited", "a\nb", "a\nc"), *removed, *added], key=repr)
+    assert [(row.likeness, row.edits) for row in changes if row.edits is not None] == [(0.5, [(2, 3, 2, 3)])]
+
+
+def test_odd_rows_equal_themselves_and_are_all_new_after_an_empty_snapshot(spark):
+    odd, empty = snapshot(odd_documents(spark)), snapshot(documents(spark, []))
+    assert changed_documents(odd, odd).collect() == []
+    n_distinct = odd.select("doc_id", "tree.root").distinct().count()
+    assert [row.change for row in changed_documents(empty, odd).collect()] == ["added"] * n_distinct
