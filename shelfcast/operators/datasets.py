@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.calendar import calendar_features
+from shelfcast.functions.calendar import calendar_features, each_day
 from shelfcast.functions.values import on_promotion
 from shelfcast.operators.curation import curate_sales
 from shelfcast.operators.relational import greatest_per_key, named
@@ -81,6 +81,18 @@ def plan_in_force(promo_plan: DataFrame, settings: Settings) -> DataFrame:
     return greatest_per_key(known, SERIES_DAY, ["planned_at", "promo_flag", "price", "weather_temp_f"])
 
 
+def days_to_plan(recent: DataFrame, promo_plan: DataFrame, settings: Settings) -> DataFrame:
+    """Every day of the horizon for every active series, with its covariates where a plan gives them.
+
+    A series is active if it is in the plan, or has a value among the ``recent`` fact rows of the last horizon.
+    """
+    planned, holdout = plan_in_force(promo_plan, settings), settings.holdout
+    selling = recent.where(settings.validation.contains() & F.col("units_sold").isNotNull())
+    active = selling.select(*SERIES).union(planned.select(*SERIES)).distinct()
+    days = active.withColumn("sale_date", each_day(F.lit(holdout.first), F.lit(holdout.last)))
+    return days.join(planned, list(SERIES_DAY), "left")
+
+
 def unsold_days(days: DataFrame, stores: DataFrame, skus: DataFrame) -> DataFrame:
     """Future days with their covariates, as fact rows without units. Unknown stores and SKUs are left out."""
     return curate_sales(days.withColumns({"units_sold": F.lit(None), "net_revenue": F.lit(None)}), stores, skus)

@@ -86,12 +86,14 @@ def weekly_supply_quantiles(spark: SparkSession, data_dir: str, settings: Settin
 
 
 def cold_start_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store a holdout forecast, borrowed from their peers, for the series with too little context.
+    """Store a forecast, borrowed from their peers, for the active series with too little context.
 
-    These are the series that ``prediction_status`` calls ``short_context``: new listings, new stores and
-    items back after a pause. They need stock all the same. One row per series and holdout day, where
-    ``predicted`` is the daily ``level`` times the category's factor for that weekday and promotion.
+    These are new listings, new stores and items back after a pause, which need stock all the same. A series is
+    active if it had a value in the last horizon or is in the promotion plan; no sale after the cutoff is read.
+    One row per series and day of the horizon, where ``predicted`` is the daily ``level`` times the category's
+    factor for that weekday and planned promotion.
     """
     work = Workspace(spark, data_dir, settings)
-    forecasts = cold_start.forecast(work.fact_in(settings.context), work.holdout_fact, settings.min_context)
+    future = materialize(work.days_to_plan(work.fact_in(settings.validation)))
+    forecasts = cold_start.forecast(work.fact_in(settings.context), future, settings.min_context)
     return work.store(tables.COLD_START_FORECAST, forecasts)

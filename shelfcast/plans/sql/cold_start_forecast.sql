@@ -3,10 +3,19 @@ WITH past AS (
         avg(demand) OVER (PARTITION BY sku_id) AS sku_mean
     FROM (SELECT *, greatest(units, 0) AS demand FROM daily WHERE DATE '2024-12-31' - sale_date BETWEEN 0 AND 179)
 ),
+planned AS (
+    SELECT DISTINCT ON (store_id, sku_id, sale_date) store_id, sku_id, sale_date, promo_flag
+    FROM promo_plan WHERE sale_date BETWEEN '2025-01-01' AND '2025-01-28' AND planned_at < '2025-01-01'
+    ORDER BY planned_at DESC, promo_flag DESC NULLS LAST
+),
+active AS (
+    SELECT store_id, sku_id FROM past WHERE sale_date >= '2024-12-04' UNION SELECT store_id, sku_id FROM planned
+),
 wanted AS (
-    SELECT store_id, sku_id, category, sale_date, count(*) FILTER (promo_flag = 1) > 0 AS on_promo,
+    SELECT store_id, sku_id, category, sale_date, coalesce(promo_flag = 1, false) AS on_promo,
         (SELECT avg(demand) FROM past) AS of_chain
-    FROM holdout GROUP BY store_id, sku_id, category, sale_date
+    FROM (SELECT *, DATE '2025-01-01' + unnest(range(28))::INT AS sale_date FROM active)
+    JOIN stores USING (store_id) JOIN skus USING (sku_id) LEFT JOIN planned USING (store_id, sku_id, sale_date)
 )
 SELECT store_id, sku_id, sale_date, coalesce(n, 0) AS n_context,
     CASE WHEN of_sku IS NOT NULL THEN 'sku' WHEN of_category IS NOT NULL THEN 'category' ELSE 'chain' END AS peers,

@@ -9,7 +9,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import feeds
+from shelfcast.operators import datasets, feeds
 from shelfcast.operators.curation import curate_sales
 from shelfcast.session import run_together, set_essentials
 from shelfcast.settings import Period, Settings
@@ -64,6 +64,11 @@ class Workspace(Inputs):
     def holdout_fact(self) -> DataFrame:
         return self.fact_in(self.settings.holdout)
 
+    def days_to_plan(self, recent: DataFrame) -> DataFrame:
+        """The horizon of every series that is planned or has ``recent`` sales, as fact rows without units."""
+        days = datasets.days_to_plan(recent, self.promo_plan, self.settings)
+        return datasets.unsold_days(days, self.stores, self.skus)
+
     def _forecasts(self, feed: str, stored: TableSpec) -> DataFrame:
         """A delivered feed, or the library's own stored forecast as a feed of one run."""
         if self.settings.forecast_source == "feeds":

@@ -75,6 +75,12 @@ def test_days_after_the_last_sale_are_planned_for_every_active_series(spark, odd
     assert (plan.groupby(list(SERIES)).size() == 28).all()
 
 
+def test_thin_series_get_every_day_of_a_horizon_that_has_no_sales(spark, odd_dir):
+    found = JOBS["cold_start_forecast"](spark, odd_dir, replace(DEFAULTS, cutoff=END, min_context=180)).toPandas()
+    assert len(found) and found.sale_date.min() > END
+    assert (found.groupby(list(SERIES)).size() == 28).all()
+
+
 def test_rows_that_were_loaded_late_change_no_backtest_fold(spark, tmp_path, job_rows):
     changed = with_other_units(
         tmp_path, lambda row: row["sale_date"] <= DEFAULTS.cutoff and row["loaded_at"].date() > DEFAULTS.run_date
