@@ -40,7 +40,8 @@ class Kind(IntEnum):
 _BODY_WORDS = (Kind.PROSE_WORD, Kind.LIST_WORD, Kind.LOOSE_WORD)
 
 # HTML elements by the part that they play. Any other is inline.
-_PROSE = frozenset("p br hr h1 h2 h3 h4 h5 h6 blockquote pre address figure figcaption".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | frozenset("p br hr blockquote pre address figure figcaption".split())
 _LISTS = frozenset("ul ol li dl dt dd table caption thead tbody tfoot tr th td".split())
 _BOXES = frozenset("html body main article div section center details summary fieldset hgroup".split())
 _BLOCK_FURNITURE = frozenset("nav menu header footer aside form dialog".split())
@@ -72,6 +73,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+\d*(?![a-z\d])|[A-Z]+(?![a-z])|[a-zA-Z\d][a-z\d]*")
 # A label such as has-sidebar describes the layout around an element, and not the element.
 _LAYOUT_LABEL = re.compile(r"\b(?:has|with|without|no)[-_]\S*")
+# On an article, a label such as tag-social names its subject.
+_SUBJECT_LABEL = re.compile(r"(?<!\S)(?:tag|category|topic)[-_]\S*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Such a number is no character, and Python refuses to read a very long one.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -79,12 +82,17 @@ _END_OF = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?", re.IGNORECASE) for n
 
 
 @lru_cache(maxsize=1024)
-def _declared(attributes: str) -> tuple[bool, frozenset[str], bool]:
+def _declared(element: str, attributes: str) -> tuple[bool, frozenset[str], bool]:
     """Whether attributes hide an element, the furniture names that they give it, and whether they name an article."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
-    labels = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    names = {part.lower().rstrip("0123456789") for part in _NAME_PART.findall(_LAYOUT_LABEL.sub("", labels))}
+    if element in _HEADINGS and values.get("id") not in _FURNITURE_NAMES:
+        # An id such as related-work only repeats the heading's words, as a target for links.
+        values.pop("id", None)
+    labels = _LAYOUT_LABEL.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+    if element == "article" or not _ARTICLE_NAMES.isdisjoint(labels.split()):
+        labels = _SUBJECT_LABEL.sub("", labels)
+    names = {part.lower().rstrip("0123456789") for part in _NAME_PART.findall(labels)}
     return hidden, _FURNITURE_NAMES & names, not _ARTICLE_NAMES.isdisjoint(names)
 
 
@@ -206,7 +214,10 @@ class Page:
         parent, start = self._open[-1], len(self.sizes)
         element = _Element(name, *_kinds(name, parent), name if is_block else parent.block, range(start, start))
         if name not in ("html", "body", "main"):
-            element.is_hidden, reasons, names_article = _declared(attributes)
+            element.is_hidden, reasons, names_article = _declared(name, attributes)
+            if not is_block and (self._n_open["pre"] or self._n_open["code"]):
+                # Within code, a class such as comment only highlights the syntax.
+                reasons = frozenset()
             if name in _BLOCK_FURNITURE or name in _INLINE_FURNITURE:
                 reasons |= {name}
             element.in_article = parent.in_article or names_article or name == "article"

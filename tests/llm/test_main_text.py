@@ -48,6 +48,25 @@ def test_the_article_is_found_in_any_layout(page):
     assert extract(page) == ARTICLE
 
 
+@pytest.mark.parametrize(("tag", "labels"), [("article", "tag-social"), ("div", "post category-advertising")])
+def test_an_article_is_not_taken_for_furniture_because_of_its_subject(tag, labels):
+    around = f"<div class=category-menu><p>{NOISE * 9}</div><div id=comments><p>{NOISE * 9}</div>"
+    assert extract(f"<{tag} class='{labels}'>{BODY}</{tag}>{around}") == ARTICLE
+
+
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        ("<h2 id=related-work>Related work</h2>", "\nRelated work"),
+        ("<h2 id=comments>Comments</h2>", ""),
+        ("<pre>x = 1 <span class='token comment'># start</span><button>Copy</button></pre>", "\nx = 1 # start"),
+        ("<p>Run <code>ls <i class=hljs-comment># all</i></code><i class=share> Share</i></p>", "\nRun ls # all"),
+    ],
+)
+def test_link_targets_and_highlighted_code_are_not_furniture(markup, text):
+    assert extract(f"<article>{BODY}{markup}<p>{FIRST}</p></article>") == f"{ARTICLE}{text}\n{FIRST}"
+
+
 def test_references_spaces_and_inline_tags_become_plain_blocks():
     page = "<P title='a>b'><a href=x>Caf&eacute;</a>\n &amp;amp; t<b>e</b>a&nbsp;for 1 < 2 &#x1F600;"
     assert extract(f"<article>{page}<ul><li>one<li>or two</ul>") == "Café &amp; tea for 1 < 2 😀\none\nor two"
