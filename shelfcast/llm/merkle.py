@@ -4,17 +4,19 @@ The leaves are a text's paragraphs, that is, its lines. A section ends with a bl
 whose hash says so. Since that depends on content and not on position, an insertion changes only its own
 section. The root covers the sections. Each level hashes under its own label, so none can pose as another.
 
-A null text counts as empty, and is one empty paragraph. Texts of any length are hashed whole. Building and
-comparing trees shuffles nothing, so repeated rows, null ids and other columns do not matter to either.
+A null text counts as empty, and is one empty paragraph. Texts of any length are hashed whole, and compared in
+time close to linear. Building and comparing trees shuffles nothing, so repeated rows, null ids and other columns
+do not matter to either.
 ``changed_documents`` compares two whole snapshots of a corpus, and states what it does with such rows.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 from hashlib import blake2b
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -75,21 +77,47 @@ def build_tree(text: str) -> Tree:
     return Tree(_hash(sections, b"document").hex(), sections, section_ends, b"".join(leaves), paragraph_ends)
 
 
-def _differing(old: bytes, in_old: range, new: bytes, in_new: range) -> Iterator[tuple[range, range]]:
-    """Align two runs of nodes of one level, and give the runs that have no equal on the other side."""
+def _longest_chain(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The most of some sorted pairs that also ascend in their second number, by patience sorting."""
+    tops, piles = [], []
+    for _, second in pairs:
+        piles.append(pile := bisect_left(tops, second))
+        tops[pile : pile + 1] = [second]
+    chain = []
+    for pair, pile in zip(reversed(pairs), reversed(piles)):
+        if pile == len(tops) - len(chain) - 1:
+            chain.append(pair)
+    return chain[::-1]
+
+
+def _anchors(before: list[bytes], after: list[bytes], with_repeats: bool) -> list[tuple[int, int]]:
+    """Places of equal nodes that have kept their order. Of a repeated node, the n-th copies are paired."""
+    places: dict[bytes, tuple[list[int], list[int]]] = defaultdict(lambda: ([], []))
+    for side, nodes in enumerate((before, after)):
+        for place, node in enumerate(nodes):
+            places[node][side].append(place)
+    usable = (zip(old, new) for old, new in places.values() if with_repeats or len(old) == len(new) == 1)
+    return _longest_chain(sorted(pair for pairs in usable for pair in pairs))
+
+
+def _differing(old: bytes, in_old: range, new: bytes, in_new: range, passes: int = 2) -> Iterator[tuple[range, range]]:
+    """Align two runs of nodes of one level, and give the runs that have no equal on the other side.
+
+    Nodes that occur once are the safest anchors, so repeated ones, such as blank lines, wait for the last pass.
+    """
     before = [old[node * HASH_BYTES : (node + 1) * HASH_BYTES] for node in in_old]
     after = [new[node * HASH_BYTES : (node + 1) * HASH_BYTES] for node in in_new]
     shortest = min(len(before), len(after))
     head = next((n for n in range(shortest) if before[n] != after[n]), shortest)
     tail = next((n for n in range(shortest - head) if before[~n] != after[~n]), shortest - head)
     before, in_old, after, in_new = (run[head : len(run) - tail] for run in (before, in_old, after, in_new))
-    if set(before).isdisjoint(after):
+    if not passes or set(before).isdisjoint(after):
         if before or after:
             yield in_old, in_new
         return
-    for change, start, end, new_start, new_end in SequenceMatcher(None, before, after).get_opcodes():
-        if change != "equal":
-            yield in_old[start:end], in_new[new_start:new_end]
+    anchors = [(-1, -1), *_anchors(before, after, with_repeats=passes == 1), (len(before), len(after))]
+    for (start, new_start), (end, new_end) in pairwise(anchors):
+        yield from _differing(old, in_old[start + 1 : end], new, in_new[new_start + 1 : new_end], passes - 1)
 
 
 def _below(nodes: range, ends: list[int]) -> range:

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import time
+
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -42,6 +45,22 @@ def test_an_insertion_changes_only_its_own_branch():
     assert tree_difference(old, new)[1] == [(start, start, start, start + len("inserted\n"))]
 
 
+def test_edits_all_over_a_long_text_are_each_found_quickly():
+    old = [f"row {n}" for n in range(20_000)]
+    new = [row if n % 2 else row.upper() for n, row in enumerate(old)]
+    text, started = "\n\n".join(old), time.process_time()
+    edits = tree_difference(build_tree(text), build_tree("\n\n".join(new)))[1]
+    assert time.process_time() - started < 5
+    assert sum(end - start for start, end, _, _ in edits) < 1.05 * sum(len(row) + 1 for row in old[::2])
+
+
+@pytest.mark.parametrize("line", ["same", "again", "once more"])
+def test_a_paragraph_that_is_repeated_hundreds_of_times_is_not_taken_for_an_edit(line):
+    old, new = (build_tree("\n".join([first, *[line] * 300, last])) for first, last in ("ab", "cd"))
+    likeness, edits = tree_difference(old, new)
+    assert likeness > 0.99 and len(edits) == 2
+
+
 def test_stored_trees_of_odd_rows_are_compared_without_their_texts(spark, tmp_path):
     revised = F.concat_ws("\n", F.lit("preface"), F.coalesce("text", F.lit("")))
     trees = odd_documents(spark).select("text", merkle_tree("text").alias("old"), merkle_tree(revised).alias("new"))
