@@ -6,18 +6,21 @@ it stays out of the text even in the middle of an article.
 
 Boxes, such as ``div``, part one thing from another. Those within the page's story, which is the smallest box
 around the headline and some text, only arrange that story: they are a kind of their own, and hold prose.
+Beyond the story, like boxes that each open with a byline are a thread of comments or teasers, whatever their name.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Callable
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import lru_cache
 from html import unescape
 from itertools import accumulate
+from typing import NamedTuple
 
 
 class Kind(IntEnum):
@@ -63,6 +66,9 @@ _FURNITURE_NAMES = frozenset(
 _ARTICLE_NAMES = frozenset("article post entry story".split())
 # A box around the headline is the story once it holds this many other words.
 _MIN_STORY_WORDS = 30
+# A byline, such as a name and a date, has at most this many words. The headings of sections are no bylines.
+_MAX_BYLINE_WORDS = 8
+_SECTION_HEADINGS = ("h1", "h2", "h3")
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)(?:>|\Z)"""
@@ -73,17 +79,28 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+\d*(?![a-z\d])|[A-Z]+(?![a-z])|[a-zA-Z\d][a-z\d]*")
 # A label such as has-sidebar describes the layout around an element, and not the element.
 _LAYOUT_LABEL = re.compile(r"\b(?:has|with|without|no)[-_]\S*")
-# On an article, a label such as tag-social names its subject.
-_SUBJECT_LABEL = re.compile(r"(?<!\S)(?:tag|category|topic)[-_]\S*")
+# On an article, a label such as tag-social names its subject, and one such as comments-open a setting.
+_SUBJECT_LABEL = re.compile(r"(?<!\S)(?:(?:tag|category|topic)[-_]\S*|\S*[-_](?:open|closed|enabled|disabled)\b)")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Such a number is no character, and Python refuses to read a very long one.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _END_OF = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?", re.IGNORECASE) for name in _UNSHOWN}
 
 
+class _Declared(NamedTuple):
+    """What a start tag says about its element. Without a declared ``role``, the element's name is its role."""
+
+    role: str
+    first_class: str = ""
+    is_hidden: bool = False
+    furniture_names: frozenset[str] = frozenset()
+    names_article: bool = False
+
+
 @lru_cache(maxsize=1024)
-def _declared(element: str, attributes: str) -> tuple[bool, frozenset[str], bool]:
-    """Whether attributes hide an element, the furniture names that they give it, and whether they name an article."""
+def _declared(element: str, attributes: str) -> _Declared:
+    if element in ("html", "body", "main"):
+        return _Declared(element)
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
     if element in _HEADINGS and values.get("id") not in _FURNITURE_NAMES:
@@ -93,19 +110,33 @@ def _declared(element: str, attributes: str) -> tuple[bool, frozenset[str], bool
     if element == "article" or not _ARTICLE_NAMES.isdisjoint(labels.split()):
         labels = _SUBJECT_LABEL.sub("", labels)
     names = {part.lower().rstrip("0123456789") for part in _NAME_PART.findall(labels)}
-    return hidden, _FURNITURE_NAMES & names, not _ARTICLE_NAMES.isdisjoint(names)
+    role = "main" if values.get("itemprop") == "articleBody" else values.get("role", element)
+    return _Declared(
+        role=element if element == "article" else role,
+        first_class=values.get("class", "").strip().partition(" ")[0],
+        is_hidden=hidden,
+        furniture_names=_FURNITURE_NAMES & names,
+        names_article=not _ARTICLE_NAMES.isdisjoint(names),
+    )
 
 
 @dataclass(slots=True)
 class _Element:
-    """``tokens`` are those from its start tag through its end tag, and ``block`` names its nearest block."""
+    """``tokens`` are those from its start tag through its end tag, and ``block`` names its nearest block.
+
+    Children of one parent that have the same name and first class share a ``family``.
+    """
 
     name: str
     tag_kind: Kind
     word_kind: Kind
     block: str
     tokens: range
+    role: str = ""
+    family: tuple = ()
+    in_main: bool = False
     in_article: bool = False
+    is_header: bool = False
     is_furniture: bool = False
     is_hidden: bool = False
     is_closed: bool = False
@@ -127,8 +158,8 @@ def _kinds(name: str, parent: _Element) -> tuple[Kind, Kind]:
 class Page:
     """By token: its size, in words or 1 for a tag, and its text, which is None where a block ends.
 
-    ``marked`` are the tokens that the page itself marks as its content, if it does: those of its only
-    ``article`` element, or else its only ``main``, unless that leaves out the headline.
+    ``marked`` are the tokens that the page itself marks as its content, if it does: those of the only
+    ``article`` with a headline, or else of the only such ``main``. A page without a headline needs none there.
     """
 
     def __init__(self, html: str):
@@ -136,6 +167,7 @@ class Page:
         self.sizes: list[int] = []
         self.texts: list[str | None] = []
         self._elements: list[_Element] = []
+        self._in_headings: set[int] = set()
         self._open = [_Element("", Kind.BOX_TAG, Kind.LOOSE_WORD, "", range(0))]
         self._n_open: Counter[str] = Counter()
         self._read(html.removeprefix("\ufeff"))
@@ -188,6 +220,8 @@ class Page:
 
     def _add_text(self, raw: str) -> None:
         text = unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
+        if self._open[-1].block in _SECTION_HEADINGS:
+            self._in_headings.add(len(self.sizes))
         self._add(self._open[-1].word_kind, len(text.split()), text)
 
     def _pop(self) -> _Element:
@@ -213,21 +247,24 @@ class Page:
             self._end(self._open[-1].block)
         parent, start = self._open[-1], len(self.sizes)
         element = _Element(name, *_kinds(name, parent), name if is_block else parent.block, range(start, start))
-        if name not in ("html", "body", "main"):
-            element.is_hidden, reasons, names_article = _declared(name, attributes)
-            if not is_block and (self._n_open["pre"] or self._n_open["code"]):
-                # Within code, a class such as comment only highlights the syntax.
-                reasons = frozenset()
-            if name in _BLOCK_FURNITURE or name in _INLINE_FURNITURE:
-                reasons |= {name}
-            element.in_article = parent.in_article or names_article or name == "article"
-            # An article's own header holds its headline.
-            element.is_furniture = bool(reasons) and not (element.in_article and reasons == {"header"})
+        declared = _declared(name, attributes)
+        reasons = declared.furniture_names
+        if not is_block and (self._n_open["pre"] or self._n_open["code"]):
+            # Within code, a class such as comment only highlights the syntax.
+            reasons = frozenset()
+        if name in _BLOCK_FURNITURE or name in _INLINE_FURNITURE:
+            reasons |= {name}
+        element.role, element.family = declared.role, (parent.tokens.start, name, declared.first_class)
+        element.in_main = parent.in_main or element.role == "main"
+        element.in_article = parent.in_article or declared.names_article or name == "article"
+        element.is_hidden, element.is_header = declared.is_hidden, reasons == {"header"}
+        # An article's own header holds its headline.
+        element.is_furniture = bool(reasons) and not (element.in_article and element.is_header)
         self._add(element.tag_kind, 1, None if is_block else "")
         if name not in _VOID and (is_block or name == "a" or not attributes.endswith("/")):
             self._open.append(element)
             self._n_open[name] += 1
-            if element.is_furniture or element.is_hidden or element.tag_kind == Kind.BOX_TAG or name == "td":
+            if element.is_furniture or element.is_hidden or element.tag_kind == Kind.BOX_TAG or name in ("td", "li"):
                 self._elements.append(element)
 
     def _counter(self, *kinds: Kind) -> Callable[[range], int]:
@@ -238,31 +275,87 @@ class Page:
     def _clear_furniture(self) -> list[_Element]:
         """Shrink each piece of furniture to its first token, and give the elements that are left."""
         n_words, n_headline_words = self._counter(*_BODY_WORDS), self._counter(Kind.HEADLINE_WORD)
-        left, cleared, half = [], 0, n_words(range(len(self.sizes))) / 2
+        all_words, all_headline_words = (count(range(len(self.sizes))) for count in (n_words, n_headline_words))
+        marks = (element.tokens for element in self._elements if element.role in ("main", "article"))
+        first_mark = next((tokens.start for tokens in marks if n_headline_words(tokens)), -1)
+
+        def holds_content(element: _Element) -> bool:
+            words, headline_words = n_words(element.tokens), n_headline_words(element.tokens)
+            has_the_headline = 0 < headline_words == all_headline_words
+            if element.is_header and element.in_main and has_the_headline:
+                return True
+            # Some sites wrap everything in a form, name the frame after its sidebar, or never close their menu.
+            if element.name == "form" and words == all_words >= _MIN_STORY_WORDS and not all_headline_words:
+                return True
+            may_wrap = element.name in _BOXES or element.name == "form" or not element.is_closed
+            has_most = headline_words > 0 and 2 * words > all_words
+            return may_wrap and (has_most or (has_the_headline and first_mark in element.tokens))
+
+        left, cleared, article = [], 0, range(0)
         for element in self._elements:
             tokens = element.tokens
             if tokens.start < cleared:
                 continue
-            # Some sites wrap everything in a form, name the frame after its sidebar, or never close their menu.
-            may_wrap = element.name in _BOXES or element.name == "form" or not element.is_closed
-            wraps_page = may_wrap and n_headline_words(tokens) and n_words(tokens) > half
-            if element.is_hidden or (element.is_furniture and not wraps_page):
+            # An article within another, after that one's own text, is how HTML marks a comment on it.
+            is_nested = element.role == "article" and tokens.start in article and not n_headline_words(tokens)
+            is_comment = is_nested and n_words(range(article.start, tokens.start)) >= _MIN_STORY_WORDS
+            if element.is_hidden or is_comment or (element.is_furniture and not holds_content(element)):
                 rest, cleared = slice(tokens.start + 1, tokens.stop), tokens.stop
                 self._kinds[tokens.start] = Kind.FURNITURE
                 self.sizes[rest], self.texts[rest] = [0] * (len(tokens) - 1), [""] * (len(tokens) - 1)
-            else:
-                left.append(element)
+                continue
+            left.append(element)
+            if element.role == "article" and tokens.start not in article:
+                article = tokens
         return left
 
     def _find_content(self, boxes: list[_Element]) -> None:
         n_words, n_headline_words = self._counter(*_BODY_WORDS), self._counter(Kind.HEADLINE_WORD)
-        has_headline = n_headline_words(range(len(self.sizes)))
+        n_telling_words = n_headline_words if n_headline_words(range(len(self.sizes))) else n_words
 
-        def only(name: str) -> range | None:
-            found = [box.tokens for box in boxes if box.name == name]
-            return found[0] if len(found) == 1 and (n_headline_words if has_headline else n_words)(found[0]) else None
+        def only(role: str) -> range | None:
+            found = [box.tokens for box in boxes if box.role == role and n_telling_words(box.tokens)]
+            return found[0] if len(found) == 1 else None
 
         self._marked_story = only("article")
         self.marked = self._marked_story or only("main")
         headed = (box.tokens for box in boxes if n_headline_words(box.tokens))
         self._story = min((tokens for tokens in headed if n_words(tokens) >= _MIN_STORY_WORDS), key=len, default=None)
+        if self._story:
+            done = max(self._story.stop, (self._marked_story or self._story).stop)
+            posts = self._posts([box for box in boxes if box.tokens.start >= done and not n_headline_words(box.tokens)])
+            for start, stop in sorted((post.start, post.stop) for post in posts):
+                for token in range(max(start, done), stop):
+                    if self._kinds[token] in _BODY_WORDS:
+                        self._kinds[token] = Kind.OUTSIDE_WORD
+                done = max(done, stop)
+
+    def _posts(self, boxes: list[_Element]) -> Iterator[range]:
+        """The boxes of every family of two or more in which each has a byline and then further lines."""
+        families: dict[tuple, list[range]] = defaultdict(list)
+        for box in boxes:
+            families[box.family].append(box.tokens)
+        if len(families) == len(boxes):
+            return
+        line_words = self._line_words()
+        starts = list(line_words)
+
+        def has_byline(box: range) -> bool:
+            first = bisect_left(starts, box.start)
+            lines = [start for start in starts[first : first + 2] if start in box]
+            return len(lines) == 2 and line_words[lines[0]] <= _MAX_BYLINE_WORDS and lines[0] not in self._in_headings
+
+        for family in families.values():
+            if len(family) > 1 and all(map(has_byline, family)):
+                yield from family
+
+    def _line_words(self) -> Counter[int]:
+        """The number of words in each line, under its first token that has any, in page order."""
+        lines, first = Counter(), None
+        for token, (kind, size, text) in enumerate(zip(self._kinds, self.sizes, self.texts)):
+            if text is None:
+                first = None
+            elif size and kind <= Kind.LINK_WORD:
+                first = token if first is None else first
+                lines[first] += size
+        return lines

@@ -42,6 +42,17 @@ def test_the_scan_finds_the_greatest_sum(scores):
         f"<nav>{LINKS}</li><div>{BODY}</div>",
         "<article>" + BODY.replace("<h1>", "<header class=entry-header><h1>").replace("</h1>", "</h1></header>"),
         f"<title>{NOISE}</title><script>if (a<b) x='</p>{NOISE}'</script><!-- <p>{NOISE} -->{BODY}<p hidden>{NOISE}",
+        f"<main><article>{BODY}</article>" + f"<article><h3>Another story</h3><p>{NOISE * 3}</article>" * 2,
+        f"<article>{BODY}<article><p>{NOISE}</article><article><p>{NOISE}</article></article>",
+        f"<div><p>{NOISE * 5}</div><div role=main>{BODY}</div><div><p>{NOISE * 5}</div>",
+        f"<div><p>{NOISE * 5}</div><div itemprop=articleBody>{BODY}</div><div><p>{NOISE * 5}</div>",
+        "<header>Site</header><main>" + BODY.replace("<h1>", "<header><h1>").replace("</h1>", "</h1></header>"),
+        f"<main><header><h1>Site</h1></header><div>{BODY}</div></main>",
+        f"<article class='post comments-open'>{BODY.replace('h1', 'h2')}</article>",
+        f"<form><div class=menu>{LINKS}</div><div>{BODY.replace('h1', 'h2')}</div></form>",
+        f"<div class=content-sidebar-wrap><article>{BODY}</article></div><div id=comments><p>{NOISE * 9}</div>",
+        f"<div class=x1>{BODY}</div><div class=x2>{UNNAMED_COMMENTS * 20}</div>",
+        f"<div class=x1>{BODY}</div><ol>" + f"<li><b>A reader</b>, on Monday<p>{NOISE}</p>" * 20,
     ],
 )
 def test_the_article_is_found_in_any_layout(page):
@@ -67,6 +78,18 @@ def test_link_targets_and_highlighted_code_are_not_furniture(markup, text):
     assert extract(f"<article>{BODY}{markup}<p>{FIRST}</p></article>") == f"{ARTICLE}{text}\n{FIRST}"
 
 
+@pytest.mark.parametrize(
+    ("before", "part"),
+    [
+        (f"<div><h1>The headline</h1><p>{FIRST}</p></div>", "<section><h2>Why?</h2><p>{}</p></section>"),
+        (f"<div><h1>The headline</h1><p>{FIRST}</p>", "<div class=question><b>Why?</b><p>{}</p></div>"),
+        (f"<article><div><h1>The headline</h1><p>{FIRST}</p></div>", "<div class=question><b>Why?</b><p>{}</p></div>"),
+    ],
+)
+def test_the_sections_and_questions_of_an_article_are_no_thread(before, part):
+    assert extract(before + part.format(SECOND) * 4).endswith("\n".join([f"Why?\n{SECOND}"] * 4))
+
+
 def test_references_spaces_and_inline_tags_become_plain_blocks():
     page = "<P title='a>b'><a href=x>Caf&eacute;</a>\n &amp;amp; t<b>e</b>a&nbsp;for 1 < 2 &#x1F600;"
     assert extract(f"<article>{page}<ul><li>one<li>or two</ul>") == "Café &amp; tea for 1 < 2 😀\none\nor two"
