@@ -16,6 +16,11 @@ def _sales_rows(name: str, description: str, **options) -> TableSpec:
     return _by_sale_date(name, description, keeps_repeats=True, **options)
 
 
+def _stream_history(name: str, description: str) -> TableSpec:
+    """A batch looks up a few days in such a table, so the day leads its sort order."""
+    return TableSpec(name, description, partition_by="sale_date", cluster_by=("sale_date", *SERIES), **_STREAMED)
+
+
 def _by_run(name: str, description: str, **options) -> TableSpec:
     return TableSpec(name, description, partition_by="run_date", cluster_by=SERIES_DAY, date_grain="day", **options)
 
@@ -84,17 +89,17 @@ CALIBRATED_INTERVALS = _by_run("feeds/calibrated_intervals", "Intervals stretche
 
 # Kept current by the streams.
 LIVE_FACT = _sales_rows("live/sales_fact", "The sales fact, appended to as sales arrive", **_STREAMED)
-SALES_VERSIONS = _by_sale_date("live/sales_versions", "The recent versions of each series and day", **_STREAMED)
+SALES_VERSIONS = _stream_history("live/sales_versions", "The recent versions of each series and day")
 DAILY_DEMAND = TableSpec("live/daily_demand", "Demand per day, region and category", "sale_date", ("sale_date",))
 WEEKLY_TOTALS = TableSpec("live/weekly_totals", "On-time and late units per week and SKU", "week_start", ("sku_id",))
 LATE_SALES = TableSpec("live/late_sales", "Sales rows that missed their week's deadline", **_STREAMED)
 WINNING_CORRECTIONS = _by_sale_date("live/winning_corrections", "The winning correction per series and day")
-SEEN_CORRECTIONS = _by_sale_date("live/seen_corrections", "Distinct corrections, to recognize repeats", **_STREAMED)
+SEEN_CORRECTIONS = _stream_history("live/seen_corrections", "Distinct corrections, to recognize repeats")
 SEEN_SALES = _by_sale_date("live/seen_sales", "Positive sales, kept for forecasts that arrive later", **_STREAMED)
 SEEN_FORECASTS = _by_sale_date("live/seen_forecasts", "Forecasts, kept for sales that arrive later", **_STREAMED)
 LIVE_ACCURACY = TableSpec("live/accuracy", "Error sums per forecast run and day")
 SERIES_CONTEXT = TableSpec("live/series_context", "Every series' latest days", bucket_by=SERIES, kept_versions=1)
-INTERVAL_ALERTS = _by_sale_date("live/interval_alerts", "Sales outside the interval in force", **_STREAMED)
+INTERVAL_ALERTS = _stream_history("live/interval_alerts", "Sales outside the interval in force")
 
 # The large tables that may be compacted between runs. The streams' histories compact themselves before an
 # append instead, since a repeated batch must still be able to tell its own write from the earlier ones.

@@ -167,6 +167,11 @@ class Slice:
         first = period.first.replace(day=1) if self.version.date_grain == "month" else period.first
         return self._keep(lambda name: first <= _first_day(name) <= period.last)
 
+    def on_days(self, days: Iterable[date]) -> Slice:
+        """The partitions that hold any of some days."""
+        wanted = {day.replace(day=1) if self.version.date_grain == "month" else day for day in days}
+        return self._keep(lambda name: _first_day(name) in wanted)
+
     def beside(self, other: Slice) -> Slice:
         """The partitions that share days with those of another slice."""
         by_month = "month" in (self.version.date_grain, other.version.date_grain)

@@ -34,9 +34,18 @@ def _add_to(table: Table, increments: DataFrame, keys: Sequence[str], label: str
     table.merge(increments, lambda stored, new: stored.unionByName(new).groupBy(*keys).agg(*sums), label)
 
 
+def history_for(history: Slice, rows: DataFrame) -> DataFrame:
+    """The stored rows of the days that the given rows have.
+
+    Histories are sorted by day, so Parquet skips the rest of a month. The calendar bounds what is collected.
+    """
+    days = [day for (day,) in rows.select("sale_date").distinct().collect()]
+    return history.on_days(days).rows().where(F.col("sale_date").isin(days))
+
+
 def _append_unseen(table: Table, rows: DataFrame, keys: Sequence[str], label: str) -> Slice:
     """Append the distinct rows whose key the table does not hold yet, and give its contents after that."""
-    seen = table.create_like(rows).contents().around(rows).rows()
+    seen = history_for(table.create_like(rows).contents(), rows)
     return table.append(rows.distinct().join(seen, list(keys), "left_anti"), label).contents()
 
 
@@ -58,7 +67,8 @@ def update_daily_demand(warehouse: Warehouse, batch: DataFrame, label: str) -> N
     """Count each series-day's newest version in the totals, and take back the version that it replaces."""
     newest = partial(greatest_per_key, keys=SERIES_DAY, order=_VERSION)
     history = warehouse.table(tables.SALES_VERSIONS).append(newest(batch), label, condense=newest).contents()
-    arrived, earlier = history.added().rows(), history.earlier().beside(history.added()).rows()
+    arrived = history.added().rows()
+    earlier = history_for(history.earlier(), arrived)
     version, sign = F.struct(*_VERSION), F.col("sign")
     # Of the version counted so far and the one that has arrived, the older must not stay in the totals.
     outdated = (

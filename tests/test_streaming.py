@@ -13,9 +13,10 @@ from shelfcast.expected import expected_sql
 from shelfcast.jobs import JOBS
 from shelfcast.settings import DEFAULTS, SERIES, Period
 from shelfcast.sources import tables
+from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming import jobs, sinks
 from shelfcast.streaming.runner import SourceRewritten
-from tests.building import frame, stopped_at
+from tests.building import frame, stopped_at, tuples
 from tests.comparing import assert_same_rows, run_sql
 from tests.odd_data import odd_tables, write_table, write_tables
 
@@ -122,3 +123,17 @@ def test_rows_added_to_a_single_file_are_taken_in_and_a_rewritten_one_is_refused
     write_table(path, "sales_facts_raw", sales[-900:])
     with pytest.raises(SourceRewritten):
         jobs.stream_curate_sales(spark, data_dir, settings)
+
+
+@pytest.mark.parametrize("date_grain", ["month", "day"])
+def test_a_late_row_looks_up_the_history_of_its_own_day_only(spark, settings, date_grain):
+    days = Period.ending(DEFAULTS.cutoff, 40).dates()
+    sales = frame(spark, "store_id sku_id sale_date", [("S", sku, day) for sku in "AB" for day in days])
+    table = Warehouse.open(spark, replace(settings, date_grain=date_grain)).table(tables.SALES_VERSIONS)
+    history = table.append(sales).contents()
+    found = sinks.history_for(history, frame(spark, "sale_date", [(days[3],)]))
+    assert tuples(found) == [("S", "A", days[3]), ("S", "B", days[3])]
+    [opened] = found.inputFiles()
+    stored_days = [row.sale_date for row in spark.read.parquet(opened).collect()]
+    assert stored_days == sorted(stored_days)
+    assert sinks.history_for(history, sales.limit(0)).collect() == []
