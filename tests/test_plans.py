@@ -80,3 +80,19 @@ def test_a_job_leaves_alone_what_the_session_has_set(spark, odd_dir):
     session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     Workspace(session, odd_dir, DEFAULTS)
     assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
+
+
+def test_large_sales_get_more_partitions_until_smaller_ones_follow(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfcast.session.INPUT_BYTES_PER_PARTITION", 256)
+    session, first = spark.newSession(), "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    Workspace(session, odd_dir, DEFAULTS)
+    assert int(session.conf.get(first)) > int(session.conf.get("spark.sql.shuffle.partitions"))
+    Workspace(session, tmp_path, DEFAULTS)
+    assert session.conf.get(first, None) is None and session.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+
+
+def test_python_gets_long_rows_a_few_at_a_time(spark, odd_dir):
+    session = Workspace(spark.newSession(), odd_dir, DEFAULTS).spark
+    rows = session.range(200, numPartitions=1).select("id", F.array_repeat("id", 10_000))
+    assert rows.mapInArrow(lambda batches: (batch.select(["id"])[:1] for batch in batches), "id long").count() >= 7
