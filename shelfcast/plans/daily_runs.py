@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import each_day
 from shelfcast.models.arima import forecasting, training
-from shelfcast.operators.series import daily_values
+from shelfcast.operators.series import daily_values, series_values
 from shelfcast.plans.datasets import selected_skus
 from shelfcast.plans.workspace import Workspace
 from shelfcast.settings import DEFAULTS, SERIES, SERIES_DAY, Period, Settings
@@ -50,7 +50,7 @@ class DailyRuns:
         if not self.models.has_write(str(model_date)):
             seen = self._sales.where(_seen_by(F.lit(model_date)) & F.col("units_sold").isNotNull())
             active = seen.where(F.col("sale_date") >= model_date - timedelta(ACTIVE_DAYS)).select(*SERIES).distinct()
-            history = daily_values(seen).join(active, list(SERIES), "left_semi")
+            history = series_values(seen).join(active, list(SERIES), "left_semi")
             fitted = training.fit(history, options=self.settings.arima)
             self.models.replace_period(fitted.withColumn("model_date", F.lit(model_date)), day, str(model_date))
         return self.models.read(day)

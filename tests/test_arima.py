@@ -139,3 +139,10 @@ def test_regressors_carry_promotion_and_weather_into_the_forecast(spark):
     future = fact.where(DEFAULTS.holdout.contains()).drop("units_sold")
     found = days_of(regressors.forecast(models, future, DEFAULTS.holdout.last, 0.95), "K")
     np.testing.assert_allclose(found.forecast_value, days_of(future, "K").truth, atol=1.5)
+
+
+def test_a_model_does_not_hold_on_to_the_errors_of_its_rivals():
+    values = arma(500, ma=0.6)
+    model = orders.search(values, 5)
+    held = [part if part.base is None else part.base for part in model.values() if isinstance(part, np.ndarray)]
+    assert max(array.nbytes for array in held) <= values.nbytes
