@@ -10,17 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import datasets, selection
-from shelfcast.operators.curation import curate_sales
 from shelfcast.operators.relational import named, union_all
 from shelfcast.plans.datasets import request_spec, training_set_spec, univariate_set_spec
 from shelfcast.plans.feeds import latest_run_query, store_runs
-from shelfcast.plans.workspace import Workspace
+from shelfcast.plans.workspace import Workspace, write_curated
 from shelfcast.session import run_together
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources import tables
 from shelfcast.sources.catalog import Catalog, table_query
 from shelfcast.sources.files import Folder
-from shelfcast.sources.warehouse import TableSpec
+from shelfcast.sources.warehouse import Table, TableSpec
 
 _INPUTS = ("sales_facts_raw", "stores", "skus", "tft_feed")
 
@@ -45,8 +44,11 @@ class Edition:
         return self._shown[name]
 
     def _publish(self, name: str, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Replace a table, retire its former copy, and give what its name shows now."""
-        table = self.work.table(spec).replace(rows, self.label)
+        """Replace a table, and give what its name shows now."""
+        return self._show(name, self.work.table(spec).replace(rows, self.label))
+
+    def _show(self, name: str, table: Table) -> DataFrame:
+        """Retire a table's former copy, and give what its name shows now."""
         table.retire(kept_versions=1)
         return self._name(name, table_query(table))
 
@@ -90,7 +92,8 @@ class Edition:
                 partial(self._publish, "raw.skus", tables.RAW_SKUS, work.skus),
                 self._forecast_layer,
             )
-            fact = self._publish("curated.fact_sales_daily", tables.SALES_FACT, curate_sales(*raw))
+            curated = write_curated(work.table(tables.SALES_FACT).replace, *raw, self.label)
+            fact = self._show("curated.fact_sales_daily", curated)
             self._together(partial(self._univariate_layer, fact), partial(self._covariate_layer, fact))
             log.replace(union_all(map(self._summary, sorted(self._shown))), self.label)
         return log.read(label=self.label)

@@ -49,3 +49,9 @@ def plan_of_write(spark, data_dir, monkeypatch):
 
 def test_a_stored_training_set_is_split_by_series_before_it_is_grouped(plan_of_write):
     assert not re.search(BY_SERIES_DAY, plan_of_write("refit_corrected_series", "aic"))
+
+
+def test_the_published_fact_is_shuffled_and_sorted_without_its_attributes(plan_of_write):
+    plan = plan_of_write("publish_layers", "is_holiday")
+    steps = re.findall("BroadcastHashJoin|- Sort |Exchange hashpartitioning", plan)
+    assert steps[:4] == ["BroadcastHashJoin", "BroadcastHashJoin", "- Sort ", "Exchange hashpartitioning"]
