@@ -9,7 +9,6 @@ same two parts.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from shelfcast.settings import SERIES, SERIES_DAY
 from shelfcast.sources import tables
 from shelfcast.sources.schemas import MONEY_TOTAL
 from shelfcast.sources.scratch import staged
+from shelfcast.sources.sizes import in_date_ranges
 from shelfcast.sources.warehouse import Slice, Table, Warehouse
 
 DEMAND_GROUP = ("sale_date", "region", "category")
@@ -63,16 +63,21 @@ def append_alerts(warehouse: Warehouse, intervals: DataFrame, batch: DataFrame,
         _append_unseen(warehouse.table(tables.INTERVAL_ALERTS), breaches, [*SERIES_DAY, "units_sold"], label)
 
 
+def _newest(versions: DataFrame) -> DataFrame:
+    """The newest version of each series-day, arranged as its history is stored."""
+    return greatest_per_key(in_date_ranges(versions), ("sale_date", *SERIES), _VERSION).select(*SERIES_DAY, *_VERSION)
+
+
 def update_daily_demand(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
     """Count each series-day's newest version in the totals, and take back the version that it replaces."""
-    newest = partial(greatest_per_key, keys=SERIES_DAY, order=_VERSION)
-    history = warehouse.table(tables.SALES_VERSIONS).append(newest(batch), label, condense=newest).contents()
+    history = warehouse.table(tables.SALES_VERSIONS).append(_newest(batch), label, condense=_newest).contents()
     arrived = history.added().rows()
     earlier = history_for(history.earlier(), arrived)
+    contested = history_for(history.added(), earlier)
     version, sign = F.struct(*_VERSION), F.col("sign")
     # Of the version counted so far and the one that has arrived, the older must not stay in the totals.
     outdated = (
-        earlier.join(arrived.select(*SERIES_DAY, version.alias("arrived")), list(SERIES_DAY))
+        earlier.join(contested.select(*SERIES_DAY, version.alias("arrived")), list(SERIES_DAY))
         .groupBy(*SERIES_DAY)
         .agg(F.least(F.max(version), F.max("arrived")).alias("older"))
         .select(*SERIES_DAY, "older.*")

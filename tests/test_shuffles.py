@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from shelfcast.jobs import JOBS
-from shelfcast.settings import Period
+from shelfcast.plans.workspace import Workspace
+from shelfcast.settings import DEFAULTS, Period
+from shelfcast.streaming import sinks
 from tests.odd_data import sale, write_tables
 
 BY_SERIES_DAY = r"Exchange hashpartitioning\(store_id#\d+, sku_id#\d+, (region#\d+, )?sale_date"
@@ -55,3 +57,15 @@ def test_the_published_fact_is_shuffled_and_sorted_without_its_attributes(plan_o
     plan = plan_of_write("publish_layers", "is_holiday")
     steps = re.findall("BroadcastHashJoin|- Sort |Exchange hashpartitioning", plan)
     assert steps[:4] == ["BroadcastHashJoin", "BroadcastHashJoin", "- Sort ", "Exchange hashpartitioning"]
+
+
+def test_a_batch_of_versions_is_chosen_and_stored_in_one_shuffle(spark, data_dir, warehouse, monkeypatch):
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def write(writer, path):
+        plans.append(physical_plan(writer._df))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    sinks.update_daily_demand(warehouse, Workspace(spark, data_dir, DEFAULTS).loaded_fact, "batch-0")
+    assert plans[0].count("- Exchange ") == 1
