@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.relational import greatest_per_key, repeat_rows
 from shelfcast.sources.schemas import MEASURES, SALES, SALES_KEY
 from shelfcast.sources.scratch import materialize
+from shelfcast.sources.sizes import in_date_ranges
 
 # Of a day's rows, the greatest by these columns in turn is accepted.
 PRECEDENCE = ("loaded_at", *MEASURES)
@@ -28,7 +29,7 @@ def with_defects(sales: DataFrame, stores: DataFrame, skus: DataFrame) -> DataFr
 
 def accepted_rows(checked: DataFrame) -> DataFrame:
     """The winning row of each series and day, with ``n_superseded``, the number of rows that it beat."""
-    sound = checked.where(F.col("outcome").isNull())
+    sound = in_date_ranges(checked.where(F.col("outcome").isNull()))
     winners = greatest_per_key(sound, SALES_KEY, PRECEDENCE, (F.count("*") - 1).alias("n_superseded"))
     return winners.select(*SALES.names, "n_superseded")
 

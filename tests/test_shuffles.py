@@ -69,3 +69,7 @@ def test_a_batch_of_versions_is_chosen_and_stored_in_one_shuffle(spark, data_dir
     monkeypatch.setattr(DataFrameWriter, "parquet", write)
     sinks.update_daily_demand(warehouse, Workspace(spark, data_dir, DEFAULTS).loaded_fact, "batch-0")
     assert plans[0].count("- Exchange ") == 1
+
+
+def test_accepted_rows_are_chosen_and_stored_in_one_shuffle(plan_of_write):
+    assert plan_of_write("validate_raw_sales", "n_superseded").count("- Exchange ") == 1
