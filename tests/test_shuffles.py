@@ -73,3 +73,7 @@ def test_a_batch_of_versions_is_chosen_and_stored_in_one_shuffle(spark, data_dir
 
 def test_accepted_rows_are_chosen_and_stored_in_one_shuffle(plan_of_write):
     assert plan_of_write("validate_raw_sales", "n_superseded").count("- Exchange ") == 1
+
+
+def test_a_run_splits_its_training_set_by_series_before_grouping_it(plan_of_write):
+    assert not re.search(BY_SERIES_DAY, plan_of_write("univariate_branch_end_to_end", "aic"))
