@@ -77,3 +77,8 @@ def test_accepted_rows_are_chosen_and_stored_in_one_shuffle(plan_of_write):
 
 def test_a_run_splits_its_training_set_by_series_before_grouping_it(plan_of_write):
     assert not re.search(BY_SERIES_DAY, plan_of_write("univariate_branch_end_to_end", "aic"))
+
+
+def test_series_are_validated_in_one_shuffle_without_their_attributes(spark, data_dir):
+    steps = re.findall("BroadcastHashJoin|- Exchange ", physical_plan(JOBS["validate_roles"](spark, data_dir)))
+    assert steps == ["BroadcastHashJoin", "BroadcastHashJoin", "- Exchange "]
