@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import cleaning, holidays, profiling, stationarity
 from shelfcast.operators.decomposition import decompose
-from shelfcast.operators.series import daily_values, lifecycle, regularize
+from shelfcast.operators.series import daily_values, lifecycle, regularize, series_values
 from shelfcast.plans.workspace import Workspace
 from shelfcast.settings import DEFAULTS, SERIES, SERIES_DAY, Settings
 
 
 def _daily(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return daily_values(Workspace(spark, data_dir, settings).fact)
+    return series_values(Workspace(spark, data_dir, settings).fact)
 
 
 def regularize_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -82,3 +82,7 @@ def test_a_run_splits_its_training_set_by_series_before_grouping_it(plan_of_writ
 def test_series_are_validated_in_one_shuffle_without_their_attributes(spark, data_dir):
     steps = re.findall("BroadcastHashJoin|- Exchange ", physical_plan(JOBS["validate_roles"](spark, data_dir)))
     assert steps == ["BroadcastHashJoin", "BroadcastHashJoin", "- Exchange "]
+
+
+def test_gaps_are_filled_in_one_shuffle(spark, data_dir):
+    assert physical_plan(JOBS["regularize_daily"](spark, data_dir)).count("- Exchange ") == 1
