@@ -86,3 +86,8 @@ def test_series_are_validated_in_one_shuffle_without_their_attributes(spark, dat
 
 def test_gaps_are_filled_in_one_shuffle(spark, data_dir):
     assert physical_plan(JOBS["regularize_daily"](spark, data_dir)).count("- Exchange ") == 1
+
+
+def test_regressors_are_fitted_from_the_sales_in_one_shuffle(plan_of_write):
+    plan = plan_of_write("arima_with_regressors", "slopes")
+    assert "units_sold" in plan and plan.count("- Exchange ") == 1
