@@ -91,3 +91,7 @@ def test_gaps_are_filled_in_one_shuffle(spark, data_dir):
 def test_regressors_are_fitted_from_the_sales_in_one_shuffle(plan_of_write):
     plan = plan_of_write("arima_with_regressors", "slopes")
     assert "units_sold" in plan and plan.count("- Exchange ") == 1
+
+
+def test_group_totals_need_no_shuffle_by_series_and_day(plan_of_write):
+    assert not re.search(BY_SERIES_DAY, plan_of_write("hierarchy_top_down", "aic"))
