@@ -95,3 +95,7 @@ def test_regressors_are_fitted_from_the_sales_in_one_shuffle(plan_of_write):
 
 def test_group_totals_need_no_shuffle_by_series_and_day(plan_of_write):
     assert not re.search(BY_SERIES_DAY, plan_of_write("hierarchy_top_down", "aic"))
+
+
+def test_models_with_events_need_no_shuffle_by_series_and_day(plan_of_write):
+    assert not re.search(BY_SERIES_DAY, plan_of_write("arima_with_custom_holidays", "aic"))
