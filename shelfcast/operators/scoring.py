@@ -13,7 +13,7 @@ from shelfcast.functions import metrics
 from shelfcast.functions.windows import days_away
 from shelfcast.operators import feeds
 from shelfcast.operators.relational import OVERALL, first_places, named
-from shelfcast.operators.series import daily_values
+from shelfcast.operators.series import daily_values, series_values
 from shelfcast.settings import SERIES, SERIES_DAY, Period
 
 
@@ -121,7 +121,7 @@ def rmsse_by_series(forecasts: DataFrame, fact: DataFrame, training: Period, hol
     """Each series' holdout RMSE, scaled by that of forecasting a training day with the day before."""
     day_before = days_away(F.col("units"), SERIES, -1)
     naive = (
-        daily_values(fact.where(training.contains()))
+        series_values(fact.where(training.contains()))
         .withColumn("change", F.col("units") - day_before)
         .groupBy(*SERIES)
         .agg(F.sqrt(F.avg(F.col("change") * F.col("change"))).alias("naive_rmse"))

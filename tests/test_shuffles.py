@@ -99,3 +99,7 @@ def test_group_totals_need_no_shuffle_by_series_and_day(plan_of_write):
 
 def test_models_with_events_need_no_shuffle_by_series_and_day(plan_of_write):
     assert not re.search(BY_SERIES_DAY, plan_of_write("arima_with_custom_holidays", "aic"))
+
+
+def test_only_the_holdout_is_shuffled_by_day_for_scaled_errors(spark, data_dir):
+    assert len(re.findall(BY_SERIES_DAY, physical_plan(JOBS["rmsse_by_series"](spark, data_dir)))) == 1
