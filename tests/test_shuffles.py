@@ -103,3 +103,9 @@ def test_models_with_events_need_no_shuffle_by_series_and_day(plan_of_write):
 
 def test_only_the_holdout_is_shuffled_by_day_for_scaled_errors(spark, data_dir):
     assert len(re.findall(BY_SERIES_DAY, physical_plan(JOBS["rmsse_by_series"](spark, data_dir)))) == 1
+
+
+@pytest.mark.parametrize("job", ["reconcile_mint", "reconcile_categories"])
+def test_the_days_of_a_node_are_prepared_without_its_names(plan_of_write, job):
+    plan = plan_of_write(job, "aic")
+    assert set(re.findall(r"windowspecdefinition\((\w+)#\d+L?, (\w+)#", plan)) == {("node_id", "day")}
