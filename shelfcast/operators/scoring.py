@@ -13,7 +13,7 @@ from shelfcast.functions import metrics
 from shelfcast.functions.windows import days_away
 from shelfcast.operators import feeds
 from shelfcast.operators.relational import OVERALL, first_places, named
-from shelfcast.operators.series import daily_values, series_values
+from shelfcast.operators.series import daily_values, series_values, spread
 from shelfcast.settings import SERIES, SERIES_DAY, Period
 
 
@@ -177,9 +177,10 @@ def series_coverage(forecasts: DataFrame, fact: DataFrame, horizon: int) -> Data
         .withColumn("sale_date", F.explode(F.sequence("run_date", F.date_add("run_date", horizon - 1))))
     )
     # A model has at most one run a day, so the calendar bounds what is broadcast.
-    actuals = sold(fact).select(*SERIES_DAY).join(F.broadcast(run_days), "sale_date")
+    actuals = spread(sold(fact).select(*SERIES_DAY)).join(F.broadcast(run_days), "sale_date")
+    # A sale counts once for every run that covers it, which is far too many rows for the few tasks that scan them.
     days = (
-        forecasts.unionByName(actuals.withColumn("was_sold", F.lit(True)), allowMissingColumns=True)
+        spread(forecasts.unionByName(actuals.withColumn("was_sold", F.lit(True)), allowMissingColumns=True))
         .groupBy(*run, *SERIES_DAY)
         .agg(*named(was_forecast=F.count("predicted") > 0, was_sold=F.count("was_sold") > 0))
     )

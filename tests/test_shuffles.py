@@ -109,3 +109,8 @@ def test_only_the_holdout_is_shuffled_by_day_for_scaled_errors(spark, data_dir):
 def test_the_days_of_a_node_are_prepared_without_its_names(plan_of_write, job):
     plan = plan_of_write(job, "aic")
     assert set(re.findall(r"windowspecdefinition\((\w+)#\d+L?, (\w+)#", plan)) == {("node_id", "day")}
+
+
+def test_coverage_is_grouped_only_after_the_shuffle_by_series(spark, data_dir):
+    plan = physical_plan(JOBS["forecast_coverage"](spark, data_dir))
+    assert not re.search(r"Exchange hashpartitioning\([^)]*sale_date", plan)
