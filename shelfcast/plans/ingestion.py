@@ -66,7 +66,7 @@ def validate_raw_sales(spark: SparkSession, data_dir: str, settings: Settings =
     """
     work = Workspace(spark, data_dir, settings, verify=True)
     checked = quality.with_defects(work.sales, work.stores, work.skus)
-    accepted = work.store(tables.ACCEPTED_SALES, quality.accepted_rows(checked))
+    accepted = work.store(tables.ACCEPTED_SALES.in_ranges(), quality.accepted_rows(checked))
     rejected = work.store(tables.QUARANTINED_SALES, quality.rejected_rows(checked, accepted))
     rows = union_all([accepted.drop("n_superseded").withColumn("outcome", F.lit("accepted")), rejected])
     return rows.groupBy(F.trunc("sale_date", "month").alias("month_start"), "outcome").agg(*control_totals())

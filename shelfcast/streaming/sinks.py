@@ -70,7 +70,8 @@ def _newest(versions: DataFrame) -> DataFrame:
 
 def update_daily_demand(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
     """Count each series-day's newest version in the totals, and take back the version that it replaces."""
-    history = warehouse.table(tables.SALES_VERSIONS).append(_newest(batch), label, condense=_newest).contents()
+    versions = warehouse.table(tables.SALES_VERSIONS.in_ranges())
+    history = versions.append(_newest(batch), label, condense=_newest).contents()
     arrived = history.added().rows()
     earlier = history_for(history.earlier(), arrived)
     contested = history_for(history.added(), earlier)
