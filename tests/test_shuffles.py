@@ -114,3 +114,8 @@ def test_the_days_of_a_node_are_prepared_without_its_names(plan_of_write, job):
 def test_coverage_is_grouped_only_after_the_shuffle_by_series(spark, data_dir):
     plan = physical_plan(JOBS["forecast_coverage"](spark, data_dir))
     assert not re.search(r"Exchange hashpartitioning\([^)]*sale_date", plan)
+
+
+def test_the_benchmark_fits_its_series_from_one_shuffle_and_short_frames(plan_of_write):
+    plan = plan_of_write("benchmark_end_to_end", "aic")
+    assert not re.search(BY_SERIES_DAY, plan) and "RowFrame, -28, -1" not in plan
