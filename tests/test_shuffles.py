@@ -119,3 +119,21 @@ def test_coverage_is_grouped_only_after_the_shuffle_by_series(spark, data_dir):
 def test_the_benchmark_fits_its_series_from_one_shuffle_and_short_frames(plan_of_write):
     plan = plan_of_write("benchmark_end_to_end", "aic")
     assert not re.search(BY_SERIES_DAY, plan) and "RowFrame, -28, -1" not in plan
+
+
+def sorts_before_joining(plan: str) -> bool:
+    steps = re.findall("BroadcastHashJoin|- Sort |Exchange hashpartitioning", plan)
+    return steps[:4] == ["BroadcastHashJoin", "BroadcastHashJoin", "- Sort ", "Exchange hashpartitioning"]
+
+
+def test_a_streamed_batch_is_sorted_without_its_attributes(spark, data_dir, monkeypatch):
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def write(writer, path):
+        if "is_holiday" in writer._df.columns:
+            plans.append(physical_plan(writer._df))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    JOBS["stream_curate_sales"](spark, data_dir)
+    assert plans and all(map(sorts_before_joining, plans))
