@@ -137,3 +137,7 @@ def test_a_streamed_batch_is_sorted_without_its_attributes(spark, data_dir, monk
     monkeypatch.setattr(DataFrameWriter, "parquet", write)
     JOBS["stream_curate_sales"](spark, data_dir)
     assert plans and all(map(sorts_before_joining, plans))
+
+
+def test_a_load_is_sorted_without_its_attributes(plan_of_write):
+    assert sorts_before_joining(plan_of_write("refresh_fact_incrementally", "is_holiday"))
