@@ -141,3 +141,7 @@ def test_a_streamed_batch_is_sorted_without_its_attributes(spark, data_dir, monk
 
 def test_a_load_is_sorted_without_its_attributes(plan_of_write):
     assert sorts_before_joining(plan_of_write("refresh_fact_incrementally", "is_holiday"))
+
+
+def test_the_curated_fact_is_sorted_without_its_attributes(plan_of_write):
+    assert sorts_before_joining(plan_of_write("curate_sales_fact", "is_holiday"))
