@@ -146,3 +146,11 @@ def test_a_model_does_not_hold_on_to_the_errors_of_its_rivals():
     model = orders.search(values, 5)
     held = [part if part.base is None else part.base for part in model.values() if isinstance(part, np.ndarray)]
     assert max(array.nbytes for array in held) <= values.nbytes
+
+
+def test_roots_are_found_only_for_polynomials_that_may_be_unstable(monkeypatch):
+    solved, eigvals = [], np.linalg.eigvals
+    monkeypatch.setattr(np.linalg, "eigvals", lambda companions: solved.append(companions) or eigvals(companions))
+    shrunk = orders._inside_unit_circle(np.array([[0.5, 0.2, 0.3, 0.0], [1.2, -0.5, 2.0, 0.0]]))
+    np.testing.assert_allclose(shrunk, [[0.5, 0.2, 0.3, 0.0], [1.2, -0.5, orders.MAX_ROOT, 0.0]])
+    assert np.concatenate(solved).reshape(-1, 2, 2)[:, 0].tolist() == [[1.2, -0.5], [-2.0, 0.0]]

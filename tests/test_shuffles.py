@@ -145,3 +145,8 @@ def test_a_load_is_sorted_without_its_attributes(plan_of_write):
 
 def test_the_curated_fact_is_sorted_without_its_attributes(plan_of_write):
     assert sorts_before_joining(plan_of_write("curate_sales_fact", "is_holiday"))
+
+
+def test_the_benchmark_sorts_its_fact_by_a_month_that_is_computed_once(plan_of_write):
+    plan = plan_of_write("benchmark_end_to_end", "is_holiday")
+    assert re.findall(r"- Sort \[(\w+)", plan) == ["period"] and sorts_before_joining(plan)
