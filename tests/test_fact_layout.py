@@ -60,3 +60,14 @@ def test_ranges_spread_the_copies_of_one_row(session):
     spread = placement.in_sorted_ranges(rows, "period", "store_id")
     per_task = dict(spread.groupBy(F.spark_partition_id()).count().collect())
     assert sum(per_task.values()) == 24000 and max(per_task.values()) < 2 * placement.MAX_ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("stores_fit", [True, False], ids=["stores broadcast", "stores shuffled"])
+def test_a_large_month_of_the_curated_fact_is_cut_by_store(session, data_dir, settings, warehouse, stores_fit):
+    if not stores_fit:
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", Path(data_dir, "stores.parquet").stat().st_size - 1)
+    stored = ingestion.curate_sales_fact(session, data_dir, settings).collect()
+    assert Counter(stored) == Counter(Workspace(session, data_dir, settings).fact.collect())
+    n_stores = stores_per_file(warehouse.table(tables.SALES_FACT))
+    assert sum(n_stores) < len(STORES) + len(n_stores)
+    assert len(n_stores) == 4
